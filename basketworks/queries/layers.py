@@ -24,7 +24,7 @@ from basketworks.plans.layers import BRONZE, GOLD, SILVER
 from basketworks.plans.ledger import GOLD_STAGE, LEDGER, SILVER_STAGE, Tracking
 from basketworks.plans.medallion import MedallionSettings, finished_layers, run_medallion
 from basketworks.plans.silver import build_silver, refresh_silver
-from basketworks.schemas import EXTRACTED_COLUMNS, RETAIL_COLUMNS, RETAIL_SCHEMA
+from basketworks.schemas import EXTRACTED_COLUMNS, RETAIL_COLUMNS
 from basketworks.sources.dataset import (
     LANDED_FILES,
     NOTICES,
@@ -34,7 +34,7 @@ from basketworks.sources.dataset import (
     read_retail_lines,
     read_table,
     read_transactions,
-    table_path,
+    warehouse_with_feed,
 )
 from basketworks.sources.literals import small_table
 from basketworks.sources.retail_csv import scan_landed_csv
@@ -45,13 +45,6 @@ SECOND_NOTICE_BATCH = "2025-01-01"
 BACKFILL_START = "2025-10-01"
 
 
-def warehouse_with_feed(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse in which the raw order lines can be read by their table name."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.attach(TRANSACTIONS, table_path(data_dir, TRANSACTIONS), RETAIL_SCHEMA)
-    return warehouse
-
-
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV files into Bronze, and return the stored table."""
     lines = scan_landed_csv(read_table(spark, data_dir, LANDED_FILES))

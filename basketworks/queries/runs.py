@@ -6,8 +6,7 @@ from basketworks.operators.run_history import compare_thresholds, metric_changes
 from basketworks.plans.gold import build_gold
 from basketworks.plans.ledger import GOLD_STAGE, LEDGER, Tracking
 from basketworks.plans.silver import build_silver
-from basketworks.queries.layers import warehouse_with_feed
-from basketworks.sources.dataset import TRACKING_RUNS, TRANSACTIONS, read_table
+from basketworks.sources.dataset import TRACKING_RUNS, TRANSACTIONS, read_table, warehouse_with_feed
 
 
 def run_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:

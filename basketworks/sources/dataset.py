@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.schemas import RETAIL_COLUMNS
+from basketworks.schemas import RETAIL_COLUMNS, RETAIL_SCHEMA
+from basketworks.sources.warehouse import Warehouse
 
 TRANSACTIONS = "retail_transactions"
 RESENDS = "retail_resends"
@@ -35,6 +36,13 @@ def read_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, data_dir).select(*RETAIL_COLUMNS)
 
 
+def warehouse_with_feed(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse in which the raw order lines can be read by their table name."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.attach(TRANSACTIONS, table_path(data_dir, TRANSACTIONS), RETAIL_SCHEMA)
+    return warehouse
+
+
 def landed_before(day: str) -> Column:
     """Whether a row landed before the start of a day, which is written as yyyy-MM-dd."""
     return F.col("landed_at") < F.lit(day).cast("timestamp_ntz")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from basketworks.operators.cleaning import sanitize_column_names
 from basketworks.operators.joins import join_on
 from basketworks.sources.files import qualified_path, read_json, write_json
 from basketworks.sources.scratch import measure, new_folder
@@ -95,8 +96,12 @@ class Warehouse:
         self.spark.catalog.createTable(self.table_name(name), location, self.file_format, schema)
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create the table or replace its schema and rows, and return it."""
+        """Create the table or replace its schema and rows, and return it.
+
+        Spaces in column names become underscores.
+        """
         self.create_namespace()
+        rows = sanitize_column_names(rows)
         writer = self._writer(_clustered(rows, partition_by), "overwrite", partition_by)
         writer.option("path", self.folder(name)).saveAsTable(self.table_name(name))
         self.set_note(name, _DEFINITION, schema=rows.schema.jsonValue(), partition_by=partition_by)
@@ -106,8 +111,8 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows in new files, creating the table if need be. Earlier files are not touched."""
         if self.exists(name):
-            writer = self._writer(_clustered(rows, partition_by), "append", partition_by)
-            writer.save(self.folder(name))
+            added = _clustered(sanitize_column_names(rows), partition_by)
+            self._writer(added, "append", partition_by).save(self.folder(name))
         else:
             self.overwrite(name, rows, partition_by)
 
