@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # A token: letters, marks and numbers with single inner dots, apostrophes or ampersands, or
 # one symbol. The repeats are possessive so that a very long token needs no stack.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]++(?:[.'&][\p{L}\p{M}\p{N}]++)*+|\p{S}"
+_BETWEEN_TOKENS = r"[^\p{L}\p{M}\p{N}\p{S}]*+"
 
 # Brand, product type and attributes of a line whose name is null or empty.
 MISSING_BRAND = "UNKNOWN_BRAND"
@@ -28,9 +29,15 @@ def lower_tokens(name: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(F.array_join(name_tokens(name), " ")), " "), "")
 
 
+def token_at(name: Column | str, position: int) -> Column:
+    """The token at a position counted from 0, or null; the search ends as soon as it is found."""
+    pattern = rf"\A(?:{_BETWEEN_TOKENS}({TOKEN_PATTERN})){{{position + 1}}}"
+    return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
+
+
 def leading_brand(name: Column | str) -> Column:
-    """The first token in upper case, or null; the search ends as soon as it is found."""
-    return F.upper(F.nullif(F.regexp_extract(name, TOKEN_PATTERN, 0), F.lit("")))
+    """The first token in upper case, or null."""
+    return F.upper(token_at(name, 0))
 
 
 def is_missing(name: Column | str) -> Column:

@@ -112,6 +112,9 @@ def _best_run(field_class: int) -> Column:
     def run(score: Column, first: Column, length: Column) -> Column:
         return F.struct(score.alias("score"), first.alias("first"), length.alias("length"))
 
+    def runs(open_run: Column, best: Column) -> Column:
+        return F.struct(open_run.alias("open"), best.alias("best"))
+
     def advance(state: Column, token: Column) -> Column:
         chance = F.coalesce(F.get(token["probabilities"], field_class), F.lit(0.0))
         log_odds = F.log((chance + 1e-9) / (1 - chance + 1e-9))
@@ -120,11 +123,11 @@ def _best_run(field_class: int) -> Column:
         ending_here = F.when(open_run["score"] > 0, longer).otherwise(
             run(log_odds, token["place"], F.lit(1))
         )
-        return F.struct(ending_here.alias("open"), F.greatest(state["best"], ending_here).alias("best"))
+        return runs(ending_here, F.greatest(state["best"], ending_here))
 
     def as_text(state: Column) -> Column:
         words = F.slice(F.col("scored.word"), state["best"]["first"] + 1, state["best"]["length"])
         return F.when(F.size(words) > 0, F.array_join(words, " "))
 
     nothing = run(F.lit(0.0), F.lit(0), F.lit(0))
-    return F.aggregate("scored", F.struct(nothing.alias("open"), nothing.alias("best")), advance, as_text)
+    return F.aggregate("scored", runs(nothing, nothing), advance, as_text)

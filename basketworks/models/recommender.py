@@ -39,8 +39,12 @@ def recommend(orders: DataFrame, k: int = 10, prior_purchases: float = 8.0) -> D
             "customer_id", "product", "category"
         )
     )
-    tastes = measure(owned.groupBy("customer_id", "category").agg(F.count("*").alias("in_category")))
-    customers = measure(tastes.frame.groupBy("customer_id").agg(F.sum("in_category").alias("in_all")))
+    tastes = measure(
+        owned.groupBy("customer_id", "category").agg(F.count("*").alias("in_category"))
+    )
+    customers = measure(
+        tastes.frame.groupBy("customer_id").agg(F.sum("in_category").alias("in_all"))
+    )
 
     own_lists = _places(
         tastes.frame.join(categories.lookup, "category"),
@@ -57,14 +61,16 @@ def recommend(orders: DataFrame, k: int = 10, prior_purchases: float = 8.0) -> D
     )
     everybody = prior_purchases * F.col("category_buyers") / max(purchases.rows, 1)
     taste = (F.zeroifnull("in_category") + everybody) / (F.col("in_all") + prior_purchases)
+    score = taste * F.col("buyers") / F.col("category_buyers")
     scored = (
         candidates.join(products.lookup.select("product", "category", "buyers"), "product")
         .join(categories.lookup, "category")
         .join(tastes.lookup, ["customer_id", "category"], "left")
         .join(customers.lookup, "customer_id")
-        .select("customer_id", "product", (taste * F.col("buyers") / F.col("category_buyers")).alias("score"))
+        .select("customer_id", "product", score.alias("score"))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product"], k, "suggestion_rank")
+    order = [F.desc("score"), "product"]
+    best = top_per_group(scored, ["customer_id"], order, k, "suggestion_rank")
     return best.join(products.lookup, "product").select(
         "customer_id", "suggestion_rank", "product_name", "score"
     )

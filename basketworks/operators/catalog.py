@@ -11,6 +11,7 @@ from basketworks.operators.cleaning import is_returned
 from basketworks.operators.enrichment import enrich_products
 from basketworks.operators.ordering import most_frequent, running_total, top_per_group
 from basketworks.schemas import EXTRACTED_COLUMNS
+from basketworks.sources.scratch import checkpoint
 
 # What a brand's reach is measured in, and the column whose distinct values that counts.
 REACH = {"orders": "order_id", "customers": "customer_id", "products": "product_name"}
@@ -78,7 +79,7 @@ def brand_type_rollup(enriched: DataFrame) -> DataFrame:
 def attribute_facets(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` attributes that most names of each product type have."""
     kind = "extracted_product_type"
-    products = (
+    products = checkpoint(
         lines.select("product_name")
         .distinct()
         .select(name_tokens("product_name").alias("tokens"))

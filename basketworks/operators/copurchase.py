@@ -52,7 +52,8 @@ def numbered_products(orders: DataFrame, min_orders: int) -> tuple[Measured, Dat
     """The products in at least ``min_orders`` orders, and their stored (order_id, product)."""
     held = order_products(orders)
     counts = held.groupBy("product_name").agg(F.count("*").alias("n_orders"))
-    products = number_rows(counts.where(F.col("n_orders") >= min_orders), ["product_name"], "product")
+    common = counts.where(F.col("n_orders") >= min_orders)
+    products = number_rows(common, ["product_name"], "product")
     members = held.join(products.lookup, "product_name").select("order_id", "product")
     return products, checkpoint(members)
 

@@ -27,9 +27,8 @@ def validate_lines(files: DataFrame) -> DataFrame:
     lines = data_lines(files, ["file_id"]).select(
         "*", cell_count("raw_line").alias("n_cells"), *typed_cells()
     )
-    unreadable = F.concat_ws(
-        ",", *(F.when(text_cell(name).isNotNull() & F.isnull(name), name) for name in NUMBER_COLUMNS)
-    )
+    faults = [F.when(text_cell(name).isNotNull() & F.isnull(name), name) for name in NUMBER_COLUMNS]
+    unreadable = F.concat_ws(",", *faults)
     reason = (
         F.when(without_byte_order_mark("raw_line") == F.col("header"), "repeated_header")
         .when(n_cells < width, "too_few_cells")

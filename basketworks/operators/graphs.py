@@ -182,7 +182,8 @@ def _move_once(graph: Graph, state: Measured, step: int) -> Measured:
     gain = F.col("pull") - share * F.when(is_own, volume - strength).otherwise(volume)
     if step == 0:
         # While all nodes are alone they may all move, as long as they move the same way.
-        is_larger = (volume > strength) | ((volume == strength) & (F.col("label") < F.col("source")))
+        wins_tie = (volume == strength) & (F.col("label") < F.col("source"))
+        is_larger = (volume > strength) | wins_tie
         gain, may_move = F.when(is_own | is_larger, gain), F.lit(True)
     else:
         may_move = F.xxhash64("source", F.lit(step)) / 2.0**64 + 0.5 < _MOVING_SHARE

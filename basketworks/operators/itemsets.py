@@ -11,7 +11,7 @@ only says that the basket exists. ``baskets.item_lines`` makes them from order l
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,16 +47,30 @@ class Thresholds:
 
 
 @dataclass(frozen=True)
-class WeightedBaskets:
-    """Distinct baskets: the ``by`` columns, ``n_baskets``, sorted ``items`` and a ``weight``.
+class Baskets:
+    """Baskets to mine: the ``by`` columns, ``n_baskets``, sorted ``items`` and a ``weight``.
 
-    ``total`` counts the baskets of all groups, empty ones included.
+    The weight is the number of baskets that a row stands for, and ``total`` counts the baskets
+    of all groups, empty ones included.
     """
 
     frame: DataFrame
     by: tuple[str, ...]
     total: int
 
+    def where(self, condition: Column) -> "Baskets":
+        """Only the rows that meet a condition; the totals stay."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def stored(self) -> "Baskets":
+        """The same rows, checkpointed for repeated passes."""
+        return replace(self, frame=checkpoint(self.frame, spread=True))
+
+    def merged(self, *facts: str) -> "Baskets":
+        """Baskets that agree in their items and in these columns as one stored row."""
+        equal = self.frame.groupBy(*self.by, "n_baskets", "items", *facts)
+        return replace(self, frame=equal.agg(F.sum("weight").alias("weight"))).stored()
+
 
 @dataclass(frozen=True)
 class Itemsets:
@@ -92,19 +106,20 @@ def frequent_itemsets(
     lines: DataFrame, thresholds: Thresholds = Thresholds(), by: Sequence[str] = ()
 ) -> Itemsets:
     """Every frequent set of any size, mined separately for each group of ``by``."""
-    return mine_baskets(weighted_baskets(lines, thresholds, by), thresholds)
+    return mine_baskets(candidate_baskets(lines, thresholds, by).merged(), thresholds)
 
 
 def candidate_items(
-    lines: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()
+    lines: DataFrame, thresholds: Thresholds, by: Sequence[str] = (), counted: Column | None = None
 ) -> tuple[Measured, int]:
     """The items with enough lines to be frequent, and the number of all baskets.
 
     Each item comes with the ``n_baskets`` of its group. A group has at most (lines per basket)
     / min_support of them, however much data there is, and that bounds every basket built from
-    them. Counting lines gives an upper bound without a shuffle by basket and item.
+    them. Counting lines gives an upper bound without a shuffle by basket and item. With
+    ``counted``, support is relative to the baskets that have a line meeting that condition.
     """
-    baskets = lines.select(*by, "basket").distinct()
+    baskets = (lines if counted is None else lines.where(counted)).select(*by, "basket").distinct()
     counts = lines.where(F.col("item").isNotNull()).groupBy(*by, "item").count()
     if by:
         sizes = baskets.groupBy(*by).agg(F.count("*").alias("n_baskets"))
@@ -116,42 +131,54 @@ def candidate_items(
     return measure(counts.where(thresholds.is_frequent("count")).drop("count")), total
 
 
-def weighted_baskets(
-    lines: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()
-) -> WeightedBaskets:
-    """Build the baskets that serve for mining at these thresholds or at higher ones."""
-    candidates, total = candidate_items(lines, thresholds, by)
-    scope = [*by, "n_baskets"]
+def candidate_baskets(
+    lines: DataFrame,
+    thresholds: Thresholds,
+    by: Sequence[str] = (),
+    facts: Sequence[Column] = (),
+    counted: Column | None = None,
+) -> Baskets:
+    """Each ``basket`` with its ``candidate_items``, for mining at these thresholds or higher ones.
+
+    ``facts`` are further aggregates over all lines of a basket, in which other items are null.
+    Without facts, those lines are dropped before the shuffle, and empty baskets with them.
+    """
+    candidates, total = candidate_items(lines, thresholds, by, counted)
     baskets = (
-        join_on(lines, candidates.lookup, [*by, "item"])
-        .groupBy(*scope, "basket")
-        .agg(sorted_items())
-        .groupBy(*scope, "items")
-        .agg(F.count("*").alias("weight"))
+        join_on(lines, candidates.lookup, [*by, "item"], "left" if facts else "inner")
+        .withColumn("item", F.when(F.isnotnull("n_baskets"), F.col("item")))
+        .groupBy(*by, "basket")
+        .agg(F.max("n_baskets").alias("n_baskets"), sorted_items(), *facts)
+        .withColumn("weight", F.lit(1))
     )
-    return WeightedBaskets(checkpoint(baskets, spread=True), tuple(by), total)
+    return Baskets(baskets, tuple(by), total)
 
 
-def mine_baskets(baskets: WeightedBaskets, thresholds: Thresholds) -> Itemsets:
-    """The frequent sets of prepared baskets, with one pass over them for each size."""
-    keys = [*baskets.by, "itemset"]
+def mine_baskets(baskets: Baskets, thresholds: Thresholds) -> Itemsets:
+    """The frequent sets of stored baskets, with one pass over them for each size.
 
-    def frequent(occurrences: DataFrame) -> DataFrame:
-        counts = occurrences.groupBy(*keys, "n_baskets").agg(F.sum("weight").alias("freq"))
-        return counts.where(thresholds.is_frequent())
-
-    size, occurrences = 1, _grow(_seed(baskets.frame))
-    levels = [frequent(occurrences)]
-    while size != thresholds.max_size:
-        size, occurrences = size + 1, _grow(occurrences)
-        level = measure(frequent(occurrences))
-        levels.append(level.frame)
-        # A frequent set with one more item would have size + 1 frequent subsets on this level.
-        if level.rows <= size:
+    While a set is counted its items are separate columns, which hash faster than an array.
+    """
+    scope = [*baskets.by, "n_baskets"]
+
+    def frequent(size: int, shorter: Measured | None) -> DataFrame:
+        found = _occurrences(baskets, size, shorter).groupBy(*scope, *_members(size))
+        return found.agg(F.sum("weight").alias("freq")).where(thresholds.is_frequent())
+
+    # Rare items are gone already, so pairs need not wait for the counts of single items.
+    levels, latest = [frequent(1, None)], None
+    while len(levels) != thresholds.max_size:
+        latest = measure(frequent(len(levels) + 1, latest))
+        levels.append(latest.frame)
+        # A frequent set with one more item would have more frequent subsets than this.
+        if latest.rows <= len(levels):
             break
-        occurrences = join_on(occurrences, level.lookup, keys, "left_semi")
-    all_levels = union_all(levels).hint("rebalance")
-    return Itemsets(measure(all_levels, largest=F.max(F.size("itemset"))), baskets.by)
+    itemsets = union_all(
+        level.select(*scope, F.array(*_members(size)).alias("itemset"), "freq")
+        for size, level in enumerate(levels, start=1)
+    )
+    largest = F.max(F.size("itemset"))
+    return Itemsets(measure(itemsets.hint("rebalance"), largest=largest), baskets.by)
 
 
 def sorted_items(item: Column | str = "item") -> Column:
@@ -159,45 +186,51 @@ def sorted_items(item: Column | str = "item") -> Column:
     return F.sort_array(F.collect_set(item)).alias("items")
 
 
-def blank_rare_items(lines: DataFrame, itemsets: Itemsets) -> DataFrame:
-    """Turn items that are in no frequent set into null, keeping every line."""
-    known = itemsets.items.withColumn("_known", F.lit(True))
-    marked = join_on(lines, known, [*itemsets.by, "item"], "left")
-    return marked.withColumn("item", F.when(F.col("_known"), F.col("item"))).drop("_known")
-
-
 def held_itemsets(baskets: DataFrame, itemsets: Itemsets) -> DataFrame:
     """One row for each basket and frequent ``itemset`` within its sorted ``items``.
 
     Every prefix of a frequent set is frequent, so the sets of a basket are reached by growing
     prefixes through equi-joins, without trying each set on each basket.
     """
-    keys = [*itemsets.by, "itemset"]
-    known = itemsets.table.lookup.select(*keys)
-    held = _seed(baskets)
+    known = itemsets.table.lookup.select(*itemsets.by, "itemset")
+    longer = F.when(F.isnull("_item"), F.col("itemset")).otherwise(
+        F.concat("itemset", F.array("_item"))
+    )
+    held = _seed(baskets).withColumn("itemset", F.array().cast("array<string>"))
     for size in range(max(itemsets.largest, 1)):
-        held = join_on(_grow(held, keep=size > 0), known, keys, "left_semi")
-    return held.drop("_next")
+        grown = _grow(held, "_item", or_nothing=size > 0).withColumn("itemset", longer)
+        held = join_on(grown, known, itemsets.by, "left_semi", strict=["itemset"])
+    return held.drop("_item", "_next")
+
+
+def _members(size: int) -> list[str]:
+    """The names of the columns that hold the items of a set."""
+    return [f"_item_{place}" for place in range(size)]
+
+
+def _occurrences(baskets: Baskets, size: int, shorter: Measured | None) -> DataFrame:
+    """A row for each basket and set of ``size`` of its items that extends a ``shorter`` set.
+
+    A set is given up as soon as no shorter set begins like it, so later passes get cheaper.
+    """
+    members, sets = _members(size), _seed(baskets.frame)
+    for place, member in enumerate(members):
+        if place and shorter:
+            sets = join_on(sets, shorter.lookup, baskets.by, "left_semi", strict=members[:place])
+        sets = _grow(sets, member)
+    return sets
 
 
 def _seed(baskets: DataFrame) -> DataFrame:
     """Start each basket with the empty set; ``_next`` is the first position still to try."""
-    return baskets.withColumns({"itemset": F.array().cast("array<string>"), "_next": F.lit(0)})
-
-
-def _grow(occurrences: DataFrame, keep: bool = False) -> DataFrame:
-    """Extend each set by every later item of its basket, and with ``keep`` also by nothing."""
-    n_items, position = F.size("items"), F.col("_position")
-    last = n_items if keep else n_items - 1
-    positions = F.when(F.col("_next") <= last, F.sequence("_next", last))
-    longer = F.concat("itemset", F.array(F.get("items", position)))
-    return (
-        occurrences.withColumn("_position", F.explode(positions))
-        .withColumns(
-            {
-                "itemset": F.when(position < n_items, longer).otherwise(F.col("itemset")),
-                "_next": F.least(position + 1, n_items),
-            }
-        )
-        .drop("_position")
+    return baskets.withColumn("_next", F.lit(0))
+
+
+def _grow(occurrences: DataFrame, name: str, or_nothing: bool = False) -> DataFrame:
+    """A row for each later item of the basket, as ``name``; ``or_nothing`` adds one with null."""
+    n_items, position = F.size("items"), F.col("_next")
+    last = n_items if or_nothing else n_items - 1
+    positions = F.explode(F.when(position <= last, F.sequence(position, last)))
+    return occurrences.withColumn("_next", positions).withColumns(
+        {name: F.get("items", position), "_next": F.least(position + 1, n_items)}
     )

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strict: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null equals null, keeping the left keys."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    """An inner, left, semi or anti equi-join in which null equals null, keeping the left keys.
+
+    ``strict`` names further keys that are never null, and so are cheaper to compare.
+    """
+    renamed = {key: f"_right_{key}" for key in (*keys, *strict)}
+    matches = [F.equal_null(key, renamed[key]) for key in keys]
+    matches += [F.col(key) == F.col(renamed[key]) for key in strict]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -4,6 +4,7 @@ Nothing here compares all names with each other. Each name gets a few signatures
 that near matches share one, and only names with a common signature are brought together.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.names import leading_brand, lower_tokens
 from basketworks.operators.graphs import connected_components
-from basketworks.operators.pairs import pairs_within
+from basketworks.operators.pairs import pairs_in_array
 from basketworks.sources.scratch import Measured, checkpoint, measure
 
 # Token sets that may lose up to this many tokens and still match have their subsets listed.
 _LISTED_LOSSES = 2
 
+# A bucket of more names than this is searched through its rare trigrams instead of pair by pair.
+CROWDED_BUCKET = 64
+
 
 def brand_spelling_variants(lines: DataFrame, min_length: int = 5) -> DataFrame:
     """For each brand, the commonest more common brand that is one edit away.
@@ -25,9 +29,8 @@ def brand_spelling_variants(lines: DataFrame, min_length: int = 5) -> DataFrame:
     differ only in the character that fills the gap, or in leaving it empty, so the size of
     the alphabet bounds a signature's brands.
     """
-    brands = checkpoint(
-        lines.groupBy(leading_brand("product_name").alias("brand")).agg(F.count("*").alias("n_rows"))
-    )
+    by_brand = lines.groupBy(leading_brand("product_name").alias("brand"))
+    brands = checkpoint(by_brand.agg(F.count("*").alias("n_rows")))
     brand, gap, length = F.col("brand"), F.col("gap"), F.length("brand")
     without_gap = F.concat(F.substr(brand, F.lit(1), gap), F.substr(brand, gap + 2))
     standing = F.struct((-F.col("n_rows")).alias("rank"), brand.alias("suggested_brand"))
@@ -48,12 +51,17 @@ def brand_spelling_variants(lines: DataFrame, min_length: int = 5) -> DataFrame:
 
 
 def similar_names(
-    lines: DataFrame, threshold: float = 0.8, bands: int = 16, band_size: int = 6
+    lines: DataFrame,
+    threshold: float = 0.8,
+    bands: int = 16,
+    band_size: int = 6,
+    crowded: int = CROWDED_BUCKET,
 ) -> DataFrame:
     """Pairs of names whose character trigrams have a Jaccard similarity of ``threshold`` or more.
 
     Candidates agree in a band of min-hashes and are then compared exactly. A pair of similarity
     s is missed with probability (1 - s^band_size)^bands: by default 0.8% at 0.8, and never at 1.
+    The way in which a ``crowded`` bucket is searched loses no further pair.
     """
     text = F.array_join(lower_tokens("product_name"), " ")
     trigrams = F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))."), 1))
@@ -72,8 +80,8 @@ def similar_names(
         .agg(F.array(*signatures).alias("signatures"))
         .select("id", F.explode("signatures").alias("signature"))
     )
-    matches = _verified(pairs_within(buckets, ["signature"], "id"), names, threshold)
-    return matches.select(
+    candidates = _bucket_candidates(buckets, names, Fraction(str(threshold)), crowded)
+    return _verified(candidates, names, threshold).select(
         F.least("product_name_a", "product_name_b").alias("name_a"),
         F.greatest("product_name_a", "product_name_b").alias("name_b"),
         "similarity",
@@ -149,27 +157,58 @@ def _short_set_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _long_set_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links (a, b) in which a set is too long to have its subsets listed.
-
-    With tokens ordered from rare to common, two matching sets share a token among the first
-    few of each (Chaudhuri, Ganti and Kaushik, 2006), so only rare tokens bring sets together.
-    """
+    """The links (a, b) in which a set is too long to have its subsets listed."""
     shortest_long = (_LISTED_LOSSES + 1) / (1 - threshold) if threshold < 1 else float("inf")
     long_sets = measure(sets.where(F.size("members") >= float(shortest_long * threshold)))
-    tokens = long_sets.frame.select(
-        "id",
-        _losses(F.size("members"), threshold).alias("losses"),
-        F.explode("members").alias("token"),
+    candidates = _rare_member_candidates(long_sets.frame, threshold)
+    return _verified(candidates, long_sets, float(threshold)).select("a", "b")
+
+
+def _bucket_candidates(
+    buckets: DataFrame, sets: Measured, threshold: Fraction, crowded: int
+) -> DataFrame:
+    """Pairs (a, b) that include all matching sets with a common ``signature``."""
+    crowds = measure(buckets.groupBy("signature").count().where(F.col("count") > crowded))
+    small = (
+        buckets.join(crowds.lookup, "signature", "left_anti")
+        .groupBy("signature")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    rarest_first = Window.partitionBy("id").orderBy("count", "token")
+    candidates = pairs_in_array(small.select("ids"), "ids", "a", "b")
+    if not crowds.rows:
+        return candidates
+    in_crowds = buckets.join(crowds.lookup, "signature", "left_semi").join(sets.lookup, "id")
+    return candidates.unionByName(_rare_member_candidates(in_crowds, threshold, ["signature"]))
+
+
+def _rare_member_candidates(
+    sets: DataFrame, threshold: Fraction, within: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs (a, b) that include all matching sets which agree in the ``within`` columns.
+
+    With members ordered from rare to common, a set shares one of its first few with any
+    smaller set that it matches, where it is among even fewer (Xiao, Wang, Lin and Yu, 2008).
+    What most sets have in common therefore brings none of them together.
+    """
+    keys, size = [*within, "member"], F.col("size")
+    members = sets.select(
+        *within, "id", F.size("members").alias("size"), F.explode("members").alias("member")
+    )
+    rarest_first = Window.partitionBy(*within, "id").orderBy("count", "member")
     leading = checkpoint(
-        tokens.join(measure(tokens.groupBy("token").count()).lookup, "token")
-        .withColumn("place", F.row_number().over(rarest_first))
-        .where((F.col("place") <= F.col("losses") + 1) & (F.col("count") > 1))
-        .select("id", "token")
+        members.join(measure(members.groupBy(*keys).count()).lookup, keys)
+        .withColumn("place", F.row_number().over(rarest_first) - 1)
+        .where((F.col("place") <= _losses(size, threshold)) & (F.col("count") > 1)),
+        spread=True,
+    )
+    is_foremost = F.col("place") <= _losses(size, 2 * threshold / (1 + threshold))
+    standing = F.struct("size", "id")
+    foremost = measure(leading.where(is_foremost).select(*keys, standing.alias("smaller")))
+    return (
+        leading.join(foremost.lookup, keys)
+        .where(F.col("smaller") < standing)
+        .select(F.least("id", "smaller.id").alias("a"), F.greatest("id", "smaller.id").alias("b"))
     )
-    candidates = pairs_within(leading, ["token"], "id")
-    return _verified(candidates, long_sets, float(threshold)).select("a", "b")
 
 
 def _verified(candidates: DataFrame, sets: Measured, threshold: float) -> DataFrame:

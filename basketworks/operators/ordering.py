@@ -27,8 +27,8 @@ def top_per_group(
     Spark applies such a limit before the shuffle too (``WindowGroupLimit``), so a hot group
     sends at most ``k`` rows from each input partition.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= k)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:

@@ -1,7 +1,7 @@
 """Mined patterns taken back to the orders: over time, in money, and as suggestions.
 
-Each operator reduces the baskets to their frequent items first, which bounds their size, and
-finds the sets that they hold with ``held_itemsets``.
+Each operator shuffles the lines into baskets once, with whatever else it needs to know about
+them. It mines these baskets, and then finds the sets that they hold with ``held_itemsets``.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,15 @@ from basketworks.functions.items import word_items
 from basketworks.functions.measures import rule_measures
 from basketworks.functions.numbers import finite, total
 from basketworks.functions.parsing import parse_order_date
-from basketworks.operators.baskets import basket_items, item_lines
+from basketworks.operators.baskets import item_lines
 from basketworks.operators.itemsets import (
+    Baskets,
     Itemsets,
     Thresholds,
-    blank_rare_items,
-    frequent_itemsets,
+    candidate_baskets,
+    candidate_items,
     held_itemsets,
+    mine_baskets,
     sorted_items,
 )
 from basketworks.operators.joins import join_on
@@ -34,47 +36,40 @@ def holdout_check(
 ) -> DataFrame:
     """Mine the orders that have a line meeting ``is_early``, and score the rules on the rest."""
     lines = item_lines(orders, keep=[is_early.alias("is_early")])
-    periods = measure(
-        lines.groupBy("basket").agg(F.bool_or("is_early").eqNullSafe(True).alias("is_training")),
-        n_test=F.count_if(~F.col("is_training")),
-    )
-    lines = join_on(lines.drop("is_early"), periods.lookup, ["basket"])
-    itemsets = frequent_itemsets(lines.where("is_training"), thresholds)
-    trained = rule_measures()
+    is_training = F.bool_or("is_early").eqNullSafe(True).alias("is_training")
+    baskets = candidate_baskets(lines, thresholds, facts=[is_training], counted=F.col("is_early"))
+    baskets = baskets.merged("is_training")
+    itemsets = mine_baskets(baskets.where(F.col("is_training")), thresholds)
+    later = baskets.frame.where(~F.col("is_training"))
+    measures = rule_measures()
     rules = association_rules(itemsets, thresholds.min_confidence).select(
         *RULE_SIDES,
         "itemset",
-        trained["confidence"].alias("train_confidence"),
-        trained["lift"].alias("train_lift"),
-        F.lit(periods.metrics["n_test"]).alias("n_baskets"),
+        measures["confidence"].alias("train_confidence"),
+        measures["lift"].alias("train_lift"),
+        later.agg(total("weight")).scalar().alias("n_baskets"),
     )
-    later = basket_items(lines.where(~F.col("is_training")).join(itemsets.items, "item"))
-    tested = rule_measures()
-    return _recounted(rules, _merged(later, ["items"]), itemsets).select(
+    return _recounted(rules, later, itemsets).select(
         *RULE_SIDES,
         "train_confidence",
         "train_lift",
         F.col("antecedent_baskets").alias("test_antecedent_baskets"),
         F.col("baskets").alias("test_baskets"),
-        tested["confidence"].alias("test_confidence"),
-        tested["lift"].alias("test_lift"),
+        measures["confidence"].alias("test_confidence"),
+        measures["lift"].alias("test_lift"),
     )
 
 
 def trend_by_quarter(orders: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Each rule of all orders, measured in every quarter in which some order was first dated."""
     lines = item_lines(orders, keep=[parse_order_date(F.col("order_date")).alias("day")])
-    itemsets = frequent_itemsets(lines, thresholds)
-    dated = (
-        blank_rare_items(lines, itemsets)
-        .groupBy("basket")
-        .agg(F.trunc(F.min("day"), "quarter").alias("quarter_start"), sorted_items())
-        .where(F.col("quarter_start").isNotNull())
-    )
-    baskets = _merged(dated, ["quarter_start", "items"])
+    quarter = F.trunc(F.min("day"), "quarter").alias("quarter_start")
+    baskets = candidate_baskets(lines, thresholds, facts=[quarter]).merged("quarter_start")
+    itemsets = mine_baskets(baskets, thresholds)
+    dated = baskets.frame.where(F.col("quarter_start").isNotNull())
     # The calendar bounds this list, whatever the number of orders.
     quarters = (
-        baskets.groupBy("quarter_start")
+        dated.groupBy("quarter_start")
         .agg(F.sum("weight").alias("n_baskets"))
         .agg(F.collect_list(F.struct("quarter_start", "n_baskets")))
     )
@@ -84,7 +79,7 @@ def trend_by_quarter(orders: DataFrame, thresholds: Thresholds = Thresholds()) -
         .select(*RULE_SIDES, "itemset", F.inline("quarters"))
     )
     measures = rule_measures()
-    measured = _recounted(rules, baskets, itemsets, ["quarter_start"]).select(
+    measured = _recounted(rules, dated, itemsets, ["quarter_start"]).select(
         *RULE_SIDES,
         "quarter_start",
         "baskets",
@@ -101,20 +96,14 @@ def bundle_revenue(orders: DataFrame, thresholds: Thresholds = Thresholds()) ->
         .groupBy("basket", "item")
         .agg(total(finite("sales")).alias("sales"))
     )
-    itemsets = frequent_itemsets(lines, thresholds)
     priced_item = F.when(F.col("item").isNotNull(), F.struct("item", "sales"))
-    baskets = (
-        blank_rare_items(lines, itemsets)
-        .groupBy("basket")
-        .agg(
-            sorted_items(),
-            F.map_from_entries(F.collect_list(priced_item)).alias("item_sales"),
-            F.sum("sales").alias("basket_sales"),
-        )
-        .where(F.size("items") > 1)
-    )
+    amounts = [
+        F.map_from_entries(F.collect_list(priced_item)).alias("item_sales"),
+        F.sum("sales").alias("basket_sales"),
+    ]
+    baskets = candidate_baskets(lines, thresholds, facts=amounts).stored()
     members = (
-        held_itemsets(baskets, itemsets)
+        held_itemsets(baskets.frame, mine_baskets(baskets.merged(), thresholds))
         .where(F.size("itemset") > 1)
         .select("*", F.posexplode("itemset").alias("place", "item"))
     )
@@ -131,12 +120,12 @@ def word_split_artifacts(orders: DataFrame, thresholds: Thresholds = Thresholds(
 
     A rule with no other baskets only reflects the splitting of a name, like Hair → Care.
     """
-    itemsets = frequent_itemsets(item_lines(orders, split_words=True), thresholds)
+    words, n_baskets = candidate_items(item_lines(orders, split_words=True), thresholds)
     phrases = measure(
         orders.select("sub_category")
         .distinct()
         .withColumn("item", F.explode(word_items("sub_category")))
-        .join(itemsets.items, "item")
+        .join(words.lookup, "item")
         .groupBy("sub_category")
         .agg(sorted_items().alias("phrase"))
     )
@@ -146,19 +135,29 @@ def word_split_artifacts(orders: DataFrame, thresholds: Thresholds = Thresholds(
         .agg(F.sort_array(F.collect_set("phrase")).alias("phrases"))
         .select(
             F.sort_array(F.array_distinct(F.flatten("phrases"))).alias("items"),
-            F.filter("phrases", lambda words: F.size(words) > 1).alias("phrases"),
+            F.filter("phrases", lambda phrase: F.size(phrase) > 1).alias("phrases"),
+            F.lit(n_baskets).cast("long").alias("n_baskets"),
+            F.lit(1).alias("weight"),
         )
     )
+    baskets = Baskets(phrased, (), n_baskets).merged("phrases")
+    itemsets = mine_baskets(baskets, thresholds)
+    # Only a phrase's words within the set matter, which leaves few variants of each set.
+    within_set = F.filter(
+        F.transform("phrases", lambda phrase: F.array_intersect(phrase, "itemset")),
+        lambda phrase: F.size(phrase) > 1,
+    )
     held = (
-        held_itemsets(_merged(phrased.where(F.size("phrases") > 0), ["items", "phrases"]), itemsets)
+        held_itemsets(baskets.frame.where(F.size("phrases") > 0), itemsets)
         .where(F.size("itemset") > 1)
-        .groupBy("itemset", "phrases")
+        .groupBy("itemset", within_set.alias("phrases"))
         .agg(F.sum("weight").alias("weight"))
     )
-    straddles = F.exists(
-        "phrases",
-        lambda words: F.arrays_overlap(words, "antecedents") & F.arrays_overlap(words, "consequents"),
-    )
+
+    def has_both_sides(phrase: Column) -> Column:
+        return F.arrays_overlap(phrase, "antecedents") & F.arrays_overlap(phrase, "consequents")
+
+    straddles = F.exists("phrases", has_both_sides)
     return (
         association_rules(itemsets, thresholds.min_confidence)
         .join(held, "itemset", "left")
@@ -173,8 +172,9 @@ def cross_sell(orders: DataFrame, k: int = 3, thresholds: Thresholds = Threshold
 
     Suggestions are worked out once for each distinct basket, and then handed to its orders.
     """
-    lines = item_lines(orders)
-    itemsets = frequent_itemsets(lines, thresholds)
+    baskets = candidate_baskets(item_lines(orders), thresholds).stored()
+    distinct = baskets.merged()
+    itemsets = mine_baskets(distinct, thresholds)
     rules = measure(
         association_rules(itemsets, thresholds.min_confidence)
         .where(F.size("consequents") == 1)
@@ -184,16 +184,15 @@ def cross_sell(orders: DataFrame, k: int = 3, thresholds: Thresholds = Threshold
             rule_measures()["confidence"].alias("confidence"),
         )
     )
-    baskets = checkpoint(basket_items(lines.join(itemsets.items, "item")))
     fired = (
-        held_itemsets(_merged(baskets, ["items"]), itemsets)
+        held_itemsets(distinct.frame, itemsets)
         .join(rules.lookup, "itemset")
         .where(~F.array_contains("items", F.col("suggestion")))
         .groupBy("items", "suggestion")
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
     )
     best = top_per_group(fired, ["items"], [F.desc("confidence"), "suggestion"], k, "rank")
-    return baskets.join(measure(best).lookup, "items").select(
+    return baskets.frame.join(measure(best).lookup, "items").select(
         F.col("basket").alias("order_id"),
         F.col("rank").alias("suggestion_rank"),
         F.col("suggestion").alias("sub_category"),
@@ -202,11 +201,6 @@ def cross_sell(orders: DataFrame, k: int = 3, thresholds: Thresholds = Threshold
     )
 
 
-def _merged(baskets: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Baskets that agree in ``columns`` as one row, with their number as ``weight``."""
-    return checkpoint(baskets.groupBy(*columns).agg(F.count("*").alias("weight")), spread=True)
-
-
 def _recounted(
     rules: DataFrame, baskets: DataFrame, itemsets: Itemsets, by: Sequence[str] = ()
 ) -> DataFrame:

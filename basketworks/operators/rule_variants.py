@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.items import whole_item
-from basketworks.functions.names import capitalize, name_tokens
+from basketworks.functions.names import capitalize, token_at
 from basketworks.operators.baskets import basket_items, item_lines
 from basketworks.operators.cleaning import is_returned
 from basketworks.operators.itemsets import (
     Itemsets,
     Thresholds,
+    candidate_baskets,
     candidate_items,
     frequent_itemsets,
     held_itemsets,
-    weighted_baskets,
 )
 from basketworks.operators.pairs import pairs_in_array
 from basketworks.operators.rules import pair_rules
@@ -65,13 +65,13 @@ def multilevel_rules(orders: DataFrame, thresholds: Thresholds = Thresholds()) -
     levels = {
         "category": whole_item("category"),
         "sub_category": whole_item("sub_category"),
-        "type": capitalize(F.get(name_tokens("product_name"), 1)),
+        "type": capitalize(token_at("product_name", 1)),
     }
     lines = orders.select(
         F.col("order_id").alias("basket"),
         F.xxhash64("product_name").alias("product"),
-        F.explode(F.array(*(_condition(*level) for level in levels.items()))).alias("item"),
-    )
+        *(_condition(name, value).alias(name) for name, value in levels.items()),
+    ).select("basket", "product", F.explode(F.array(*levels)).alias("item"))
     candidates, n_baskets = candidate_items(lines, thresholds)
     sole_product = F.when(F.min("product") == F.max("product"), F.min("product"))
     baskets = checkpoint(
@@ -146,7 +146,7 @@ def substitute_pairs(
     Pairs that never meet leave no trace in the baskets, so they come from the list of frequent
     items, whose length the support threshold bounds.
     """
-    baskets = weighted_baskets(lines, thresholds)
+    baskets = candidate_baskets(lines, thresholds).merged()
     singles = (
         baskets.frame.select(F.explode("items").alias("item"), "n_baskets", "weight")
         .groupBy("item", "n_baskets")

@@ -9,7 +9,7 @@ from basketworks.plans.bronze import merge_into_bronze
 from basketworks.plans.layers import BRONZE
 from basketworks.schemas import RETAIL_COLUMNS
 from basketworks.sources.retail_csv import CSV_SUFFIX, scan_landed_csv
-from basketworks.sources.scratch import measure
+from basketworks.sources.scratch import checkpoint, measure
 from basketworks.sources.warehouse import Warehouse
 
 LOADED_FILES = "loaded_files"
@@ -38,7 +38,9 @@ def load_announced_files(warehouse: Warehouse, notices: DataFrame, files: DataFr
 
 def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the files' sound lines typed and their faulty ones as text; returns the latter."""
-    lines, is_sound = validate_lines(files), F.col("reason").isNull()
+    is_sound = F.col("reason").isNull()
+    lines = checkpoint(
+        validate_lines(files).withColumn("raw_line", F.when(~is_sound, F.col("raw_line")))
+    )
     warehouse.overwrite(ACCEPTED_LINES, lines.where(is_sound).select("file_id", *RETAIL_COLUMNS))
-    faulty = lines.where(~is_sound).select("file_id", "raw_line", "n_cells", "reason", "bad_columns")
-    return warehouse.overwrite(QUARANTINE, faulty)
+    return warehouse.overwrite(QUARANTINE, lines.where(~is_sound).drop(*RETAIL_COLUMNS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.functions.english import ENGLISH_TOKEN_PATTERN
-from basketworks.functions.names import name_tokens
+from basketworks.functions.names import name_tokens, token_at
 from basketworks.operators import enrichment
 from basketworks.operators.joins import union_all
 from basketworks.operators.tokenizers import (
@@ -78,7 +78,8 @@ def enrich_linguistic_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose name yielded no product type, as a worklist for catalog staff."""
-    lines = enrichment.fallback_rows(enrich_products(spark, data_dir))
+    short = read_transactions(spark, data_dir).where(token_at("product_name", 1).isNull())
+    lines = enrichment.fallback_rows(enrichment.enrich_products(short))
     return lines.select("order_id", "product_name", "sub_category", "extracted_brand")
 
 
@@ -97,4 +98,5 @@ def _distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _field_by_name(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
-    return enrichment.enrich_products(_distinct_names(spark, data_dir)).select("product_name", field)
+    names = enrichment.enrich_products(_distinct_names(spark, data_dir))
+    return names.select("product_name", field)

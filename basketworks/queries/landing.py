@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketworks.operators import arrivals
 from basketworks.operators.csv_checks import audit_headers
 from basketworks.plans.intake import quarantine_lines
-from basketworks.sources.dataset import LANDED_FILES, NOTICES, read_table
+from basketworks.sources.dataset import LANDED_FILES, NOTICES, read_files_to_parse, read_table
 from basketworks.sources.retail_csv import scan_landed_csv
 from basketworks.sources.warehouse import Warehouse
 
@@ -48,12 +48,12 @@ def duplicate_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the landed CSV files under the retail schema; unreadable cells are null."""
-    return scan_landed_csv(read_table(spark, data_dir, LANDED_FILES), keep=["file_id"])
+    return scan_landed_csv(read_files_to_parse(spark, data_dir), keep=["file_id"])
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and faulty CSV lines apart, and return the faulty ones with their reason."""
-    return quarantine_lines(Warehouse.scratch(spark), read_table(spark, data_dir, LANDED_FILES))
+    return quarantine_lines(Warehouse.scratch(spark), read_files_to_parse(spark, data_dir))
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ csv_lines AS (
     SELECT *, {", ".join(map(_typed, RETAIL_COLUMNS))}
     FROM (
         SELECT *, list_transform(regexp_extract_all(raw_line || ',', '{_CELL}', 1), lambda cell:
-            nullif(if(cell LIKE '"%"', regexp_replace(cell[2:-2], '\\(["\\])', '\1', 'g'), cell), '')
+            nullif(if(cell LIKE '"%"',
+                regexp_replace(cell[2:-2], '\\(["\\])', '\1', 'g'), cell), '')
         ) AS cells
         FROM (SELECT file_id, landed_at, header, unnest(lines[2:]) AS raw_line FROM csv_files)
     )

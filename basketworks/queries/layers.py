@@ -31,6 +31,7 @@ from basketworks.sources.dataset import (
     RESENDS,
     TRANSACTIONS,
     landed_before,
+    read_files_to_parse,
     read_retail_lines,
     read_table,
     read_transactions,
@@ -47,7 +48,7 @@ BACKFILL_START = "2025-10-01"
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV files into Bronze, and return the stored table."""
-    lines = scan_landed_csv(read_table(spark, data_dir, LANDED_FILES))
+    lines = scan_landed_csv(read_files_to_parse(spark, data_dir))
     return load_bronze(Warehouse.scratch(spark), lines).table
 
 
@@ -68,10 +69,13 @@ def gold_empty_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         tracking = Tracking(run_id=f"run_{run_no}")
         gold = build_gold(warehouse, Thresholds(support), tracking, source=TRANSACTIONS).table
         runs.append((tracking.run_id, run_no, support, gold.count(), ",".join(gold.columns)))
-    schema = "run_id string, run_no int, min_support double, stored_rows long, stored_columns string"
+    schema = (
+        "run_id string, run_no int, min_support double, stored_rows long, stored_columns string"
+    )
+    n_rules = last_value("metrics", "total_rules_discovered").cast("long")
     recorded = warehouse.read(LEDGER).select(
         "run_id",
-        last_value("metrics", "total_rules_discovered").cast("long").alias("total_rules_discovered"),
+        n_rules.alias("total_rules_discovered"),
         last_value("metrics", "max_lift_metric").alias("max_lift_metric"),
     )
     return small_table(spark, runs, schema).join(recorded, "run_id").drop("run_id")
@@ -91,14 +95,15 @@ def support_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the landed CSV files through all layers to their exports, and return Gold."""
     warehouse = Warehouse.scratch(spark)
-    reports = run_medallion(warehouse, scan_landed_csv(read_table(spark, data_dir, LANDED_FILES)))
+    reports = run_medallion(warehouse, scan_landed_csv(read_files_to_parse(spark, data_dir)))
     export_tables(warehouse, layer_exports())
     return reports[GOLD].table
 
 
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break a run while it writes Silver, restart it, and list the layers."""
-    warehouse, lines, run_key = Warehouse.scratch(spark), read_retail_lines(spark, data_dir), "drill"
+    warehouse, lines = Warehouse.scratch(spark), read_retail_lines(spark, data_dir)
+    run_key = "drill"
     try:
         run_medallion(warehouse, lines, MedallionSettings(tokenizer=_Outage()), run_key)
     except (PySparkException, Py4JJavaError) as error:

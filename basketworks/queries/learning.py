@@ -58,7 +58,7 @@ def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store a vector for each product in ten or more orders, and list its closest five."""
+    """Learn and store a vector for each product in ten or more orders, and list five near it."""
     vectors = learn_vectors(read_transactions(spark, data_dir))
     return nearest_products(Warehouse.scratch(spark).overwrite("product_vectors", vectors))
 

@@ -16,7 +16,8 @@ SELECT product_name,
     (row_number() OVER (PARTITION BY product_name ORDER BY shared_orders DESC, partner_name))::INT
         AS partner_rank,
     partner_name, shared_orders, shared_orders / n_orders AS confidence
-FROM shared JOIN (SELECT product_name, count(*) AS n_orders FROM held GROUP BY 1) USING (product_name)
+FROM shared
+JOIN (SELECT product_name, count(*) AS n_orders FROM held GROUP BY 1) USING (product_name)
 WHERE shared_orders >= 2 QUALIFY partner_rank <= 5
 """
 

@@ -15,7 +15,8 @@ def run_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.overwrite(LEDGER, read_table(spark, data_dir, TRACKING_RUNS))
     build_silver(warehouse, tracking=Tracking(run_id="new_silver"), source=TRANSACTIONS)
     build_gold(warehouse, tracking=Tracking(run_id="new_gold"))
-    return metric_rows(warehouse.read(LEDGER)).select("run_id", "run_name", "metric", "metric_value")
+    metrics = metric_rows(warehouse.read(LEDGER))
+    return metrics.select("run_id", "run_name", "metric", "metric_value")
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

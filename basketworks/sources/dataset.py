@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.schemas import RETAIL_COLUMNS, RETAIL_SCHEMA
+from basketworks.sources.scratch import shared_out
 from basketworks.sources.warehouse import Warehouse
 
 TRANSACTIONS = "retail_transactions"
@@ -36,6 +37,11 @@ def read_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, data_dir).select(*RETAIL_COLUMNS)
 
 
+def read_files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files, shared among the cores, since each one unfolds into many lines."""
+    return shared_out(read_table(spark, data_dir, LANDED_FILES))
+
+
 def warehouse_with_feed(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse in which the raw order lines can be read by their table name."""
     warehouse = Warehouse.scratch(spark)

@@ -12,6 +12,15 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def has_other_entries(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder holds a file or folder whose name does not match a glob pattern."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return False
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return len(file_system.listStatus(location, matching)) < len(file_system.listStatus(location))
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create or replace a JSON file."""
     file_system, location = _locate(spark, path)

@@ -21,6 +21,7 @@ BROADCAST_SETTING = "spark.basketworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SLOT_BYTES = 8
+_SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 _SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
@@ -50,10 +51,19 @@ def checkpoint(frame: DataFrame, spread: bool = False) -> DataFrame:
     adaptive execution from merging them into fewer partitions than there are cores.
     """
     shared_folder(frame.sparkSession)
-    with overridden(frame.sparkSession, _SMALL_PARTITIONS if spread else {}):
+    with overridden(frame.sparkSession, _SPLIT_HOT_JOINS | (_SMALL_PARTITIONS if spread else {})):
         return frame.checkpoint()
 
 
+def shared_out(frame: DataFrame) -> DataFrame:
+    """Deal a table to all cores ahead of costly work on its rows, if it is read by fewer.
+
+    A table of any real size has more partitions than that, and is not shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed DataFrame whose real size is known."""
@@ -94,7 +104,8 @@ def measure_written(frame: DataFrame, **metrics: Column) -> Measured:
 
 def _written(frame: DataFrame) -> DataFrame:
     folder = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    with overridden(frame.sparkSession, _SPLIT_HOT_JOINS):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -1,12 +1,12 @@
 """Rules between two sub-categories, kept current while order lines arrive.
 
-Three tables carry the job from batch to batch: which order holds which item, the count of
-every item, and the count of every pair of frequent items. A batch only forms the pairs that
-its new items complete. Pairs of rare items are never formed; in the uncommon batch in which an
-item becomes frequent, the pairs are counted afresh from the stored orders.
+The state store remembers the distinct items of every order, and passes on only the orders that
+gain one. A batch adds the pairs that its new items complete to the stored counts, so it costs
+as much as its own lines. Pairs of rare items are never formed; in the uncommon batch in which
+an item becomes frequent, the pairs are counted afresh from a log of all orders' items.
 
-Each batch writes its own folders and reads only earlier ones, so repeating a batch after a
-failure gives the same result.
+A batch never changes what the batch before it wrote, so repeating it after a failure gives the
+same result.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.operators.baskets import item_lines
 from basketworks.operators.itemsets import Thresholds
-from basketworks.operators.joins import join_on
 from basketworks.operators.pairs import pairs_in_array
 from basketworks.operators.rules import PAIR_RULE_COLUMNS, pair_rules
 from basketworks.sources.literals import small_table
@@ -28,8 +27,8 @@ from basketworks.streaming.runtime import start
 PAIR_RULES = "pair_rules"
 
 # Every basket also holds the null item, whose count is therefore the number of baskets.
-_STATE_SCHEMAS = {
-    "members": "basket string, item string",
+_MEMBERS_SCHEMA = "basket string, item string"
+_COUNT_SCHEMAS = {
     "items": "item string, freq bigint, is_frequent boolean",
     "pairs": "item_a string, item_b string, baskets bigint",
 }
@@ -43,52 +42,58 @@ def start_pair_rules(
 ) -> StreamingQuery:
     """Rewrite the table of pair rules after each batch of a stream of order lines."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _Batch(warehouse, thresholds, batch_id).apply(batch)
+    def apply(members: DataFrame, batch_id: int) -> None:
+        _Batch(warehouse, thresholds, batch_id).apply(checkpoint(members))
 
-    writer = item_lines(lines).writeStream.foreachBatch(apply)
+    writer = _grown_baskets(lines).writeStream.outputMode("update").foreachBatch(apply)
     progress = warehouse.folder(f"{PAIR_RULES}__progress")
     return start(warehouse, writer.option("checkpointLocation", progress), every)
 
 
+def _grown_baskets(lines: DataFrame) -> DataFrame:
+    """In each batch, all items of the baskets that gained one, marked if they are new.
+
+    In a stream the current time is that of the batch, and a repeated batch keeps its time.
+    """
+    batch_time = F.current_timestamp()
+    return (
+        item_lines(lines)
+        .withColumn("item", F.explode(F.array("item", F.lit(None))))
+        .dropDuplicates()
+        .withColumn("since", batch_time)
+        .groupBy("basket")
+        .agg(F.collect_list(F.struct("item", "since")).alias("members"))
+        .select("basket", F.inline("members"))
+        .select("basket", "item", (F.col("since") == batch_time).alias("is_new"))
+    )
+
+
 @dataclass(frozen=True)
 class _Batch:
     warehouse: Warehouse
     thresholds: Thresholds
     number: int
 
-    def apply(self, lines: DataFrame) -> None:
-        """Add some item lines to the three tables, and store the rules that follow."""
-        touched = self._touched_baskets(lines)
-        fresh = touched.where("is_new")
-        self._write("members", fresh.drop("is_new"))
+    def apply(self, members: DataFrame) -> None:
+        """Count the new items of some grown baskets, and store the rules that follow."""
+        fresh, log = members.where("is_new"), self.warehouse.folder(f"{PAIR_RULES}__members")
+        fresh.drop("is_new").write.parquet(f"{log}/batch={self.number}", "overwrite")
         items = self._frequent_items(fresh)
         if items.metrics["newly_frequent"]:
-            history = self._read("members", range(self.number)).withColumn("is_new", F.lit(True))
-            parts = _new_pairs(history.unionByName(fresh), items)
+            history = self.warehouse.spark.read.schema(_MEMBERS_SCHEMA).parquet(log)
+            parts = _new_pairs(history.withColumn("is_new", F.lit(True)), items)
         else:
-            parts = self._previous("pairs").unionByName(_new_pairs(touched, items))
+            parts = self._counts("pairs", self.number - 1).unionByName(_new_pairs(members, items))
         pairs = parts.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
         counts = items.lookup.select("item", "freq", "n_baskets")
-        rules = pair_rules(self._write("pairs", pairs), counts, self.thresholds)
+        rules = pair_rules(self._store_counts("pairs", pairs), counts, self.thresholds)
         self.warehouse.overwrite(PAIR_RULES, rules.select(*PAIR_RULE_COLUMNS))
 
-    def _touched_baskets(self, lines: DataFrame) -> DataFrame:
-        """All items of the baskets that have a line in this batch, marked if they are new."""
-        with_null_item = F.explode(F.array("item", F.lit(None)))
-        arrived = measure(lines.withColumn("item", with_null_item).distinct())
-        history = self._read("members", range(self.number))
-        known = join_on(history, arrived.lookup.where(F.isnull("item")), ["basket"], "left_semi")
-        both = known.withColumn("is_new", F.lit(False)).unionByName(
-            arrived.frame.withColumn("is_new", F.lit(True))
-        )
-        return checkpoint(both.groupBy("basket", "item").agg(F.bool_and("is_new").alias("is_new")))
-
     def _frequent_items(self, fresh: DataFrame) -> Measured:
         """Store the new count of every item, and return the items that are now frequent."""
         gains = fresh.select("item", F.lit(1).alias("freq"), F.lit(False).alias("is_frequent"))
         counts = measure(
-            self._previous("items")
+            self._counts("items", self.number - 1)
             .unionByName(gains)
             .groupBy("item")
             .agg(F.sum("freq").alias("freq"), F.bool_or("is_frequent").alias("was_frequent")),
@@ -97,24 +102,24 @@ class _Batch:
         n_baskets = F.lit(counts.metrics["n_baskets"]).cast("long")
         judged = counts.frame.withColumn("n_baskets", n_baskets)
         judged = judged.withColumn("is_frequent", self.thresholds.is_frequent())
-        self._write("items", judged.select("item", "freq", "is_frequent"))
+        self._store_counts("items", judged.select("item", "freq", "is_frequent"))
         frequent = judged.where(F.col("is_frequent") & F.col("item").isNotNull())
         return measure(frequent, newly_frequent=F.count_if(~F.col("was_frequent")))
 
-    def _folder(self, state: str, number: int) -> str:
-        return f"{self.warehouse.folder(f'{PAIR_RULES}__{state}')}/{number}"
-
-    def _write(self, state: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self._folder(state, self.number), "overwrite")
-        return self._read(state, range(self.number, self.number + 1))
+    def _store_counts(self, kind: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self._counts_folder(kind, self.number), "overwrite")
+        return self._counts(kind, self.number)
 
-    def _previous(self, state: str) -> DataFrame:
-        return self._read(state, range(self.number)[-1:])
+    def _counts(self, kind: str, number: int) -> DataFrame:
+        """The counts as they stood after a batch; there are none before the first."""
+        spark, schema = self.warehouse.spark, _COUNT_SCHEMAS[kind]
+        if number < 0:
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(self._counts_folder(kind, number))
 
-    def _read(self, state: str, numbers: range) -> DataFrame:
-        spark, schema = self.warehouse.spark, _STATE_SCHEMAS[state]
-        folders = [self._folder(state, number) for number in numbers]
-        return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+    def _counts_folder(self, kind: str, number: int) -> str:
+        """Batches take turns at two folders, since each needs only the counts before its own."""
+        return self.warehouse.folder(f"{PAIR_RULES}__{kind}_{number % 2}")
 
 
 def _new_pairs(members: DataFrame, items: Measured) -> DataFrame:

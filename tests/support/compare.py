@@ -34,7 +34,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal rows in any order, up to rounding in doubles."""
     pairs = zip(sorted(actual, key=_order), sorted(expected, key=_order))
     differing = next((pair for pair in pairs if not all(map(_same, *pair))), None)
-    assert (len(actual), differing) == (len(expected), None), (len(actual), len(expected), differing)
+    message = f"{len(actual)} rows for {len(expected)}; the first to differ are {differing}"
+    assert len(actual) == len(expected) and differing is None, message
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
