@@ -15,9 +15,6 @@ from basketworks.sources.scratch import Measured, checkpoint, measure, measure_w
 
 _MAX_RANK_STEPS = 500
 
-# Neighbours that all moved at once would only swap places, so each step moves some of them.
-_MOVING_SHARE = 0.7
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -186,7 +183,7 @@ def _move_once(graph: Graph, state: Measured, step: int) -> Measured:
         is_larger = (volume > strength) | wins_tie
         gain, may_move = F.when(is_own | is_larger, gain), F.lit(True)
     else:
-        may_move = F.xxhash64("source", F.lit(step)) / 2.0**64 + 0.5 < _MOVING_SHARE
+        may_move = ~_sits_out(step)
     excess = (F.col("pull") + F.col("inner") - share * volume) / graph.total_strength
     choices = options.groupBy("source", "strength").agg(
         F.max_by("label", F.struct(gain, is_own, -F.col("label"))).alias("wanted"),
@@ -206,6 +203,15 @@ def _move_once(graph: Graph, state: Measured, step: int) -> Measured:
     )
 
 
+def _sits_out(step: int) -> Column:
+    """Whether a node stays put in a step: a random quarter do, and none twice in a row.
+
+    Neighbours that all moved at once would only swap places.
+    """
+    now, before = (F.xxhash64("source", F.lit(number)) > 0 for number in (step, step - 1))
+    return now & ~before
+
+
 def _compose(levels: Sequence[Measured]) -> DataFrame:
     """Follow (node, label) tables from the finest to the coarsest; an unlisted label is final."""
     labels = levels[-1]

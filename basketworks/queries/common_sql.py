@@ -17,14 +17,17 @@ FILLED = """REPLACE (
 WHOLE_ITEM = "nullif(sub_category, '')"
 WORD_ITEM = "nullif(unnest(string_split(coalesce(sub_category, ''), ' ')), '')"
 
-ORDER_DAY = r"""CASE
-    WHEN regexp_full_match(order_date, '\d{4}-\d\d-\d\d') THEN try_strptime(order_date, '%Y-%m-%d')
-    WHEN regexp_full_match(order_date, '\d\d/\d\d/\d{4}') THEN try_strptime(order_date, '%d/%m/%Y')
-END::DATE"""
-
 _TOKEN = r"[\p{L}\p{M}\p{N}]+(?:[.''&][\p{L}\p{M}\p{N}]+)*|\p{S}"
 
 
+def day(text: str) -> str:
+    """The real date that a text spells as yyyy-MM-dd or dd/MM/yyyy, or null."""
+    return rf"""CASE
+    WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') THEN try_strptime({text}, '%Y-%m-%d')
+    WHEN regexp_full_match({text}, '\d\d/\d\d/\d\d\d\d') THEN try_strptime({text}, '%d/%m/%Y')
+END::DATE"""
+
+
 def tokens(text: str) -> str:
     """The list of a text's tokens."""
     return f"regexp_extract_all(coalesce({text}, ''), '{_TOKEN}')"
@@ -133,5 +136,6 @@ rules AS MATERIALIZED (
 )"""
 
 
+ORDER_DAY = day("order_date")
 RULE_SUMMARY = """count(lift) AS total_rules_discovered,
     round_even(coalesce(max(lift), 0), 4) AS max_lift_metric"""

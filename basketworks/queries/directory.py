@@ -15,6 +15,7 @@ from basketworks.queries import (
     learning,
     mining,
     network,
+    quality,
     runs,
     storage,
     streams,
@@ -25,6 +26,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _TOPICS = (
     landing,
     cleaning,
+    quality,
     enrichment,
     catalog,
     baskets,

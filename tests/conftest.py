@@ -60,3 +60,14 @@ def empty_dir(tmp_path_factory):
 def data_dirs(samples, odd_dir, empty_dir):
     """The data sets on which every query is checked."""
     return [str(samples / "sf0.001"), odd_dir, empty_dir]
+
+
+@pytest.fixture(scope="session")
+def larger_dir(samples):
+    """A sample that is large enough to judge estimates and models."""
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def all_dirs(data_dirs, larger_dir):
+    return [*data_dirs, larger_dir]

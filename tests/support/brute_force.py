@@ -94,4 +94,14 @@ def links(rows: Iterable[dict]) -> dict[tuple[str, str], int]:
 
 def jaccard(one: set, other: set) -> float:
     """The share of their union that two sets have in common."""
-    return len(one & other) / len(one | other)
+    shared = len(one & other)
+    return shared / (len(one) + len(other) - shared)
+
+
+def similar_names(names: Iterable[str | None]) -> dict[tuple[str, str], float]:
+    """The similarity of every two names whose trigrams overlap by 0.8 or more."""
+    texts = {name: " ".join(words(name)) for name in set(names)}
+    grams = {name: set(zip(text, text[1:], text[2:])) for name, text in texts.items()}
+    pairs = combinations(sorted(name for name in grams if grams[name]), 2)
+    shares = (((one, other), jaccard(grams[one], grams[other])) for one, other in pairs)
+    return {pair: share for pair, share in shares if share >= 0.8}

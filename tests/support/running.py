@@ -1,12 +1,14 @@
-"""Running a query on several data sets at once."""
+"""Running queries and expressions, and fetching their results."""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketworks.queries.directory import Query
+from basketworks.sources.literals import small_table
+from tests.support.compare import rows_of
 
 
 def run_on_all(spark: SparkSession, query: Query, data_dirs: Sequence[str]) -> dict[str, pa.Table]:
@@ -14,3 +16,19 @@ def run_on_all(spark: SparkSession, query: Query, data_dirs: Sequence[str]) -> d
     with ThreadPoolExecutor(len(data_dirs)) as pool:
         results = pool.map(lambda folder: query(spark.newSession(), folder).toArrow(), data_dirs)
         return dict(zip(data_dirs, results))
+
+
+def rows_on_all(spark: SparkSession, query: Query, data_dirs: Sequence[str]) -> dict[str, list]:
+    """The same results as lists of dictionaries."""
+    return {at: table.to_pylist() for at, table in run_on_all(spark, query, data_dirs).items()}
+
+
+def collected(frame: DataFrame, *columns: Column | str) -> list[tuple]:
+    """The rows of a frame, or some of their columns, in the frame's order."""
+    return rows_of((frame.select(*columns) if columns else frame).toArrow())
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Sequence, kind="string") -> list:
+    """What an expression of the column ``value`` gives for each of the values."""
+    frame = small_table(spark, zip(values), f"value {kind}")
+    return [row[0] for row in collected(frame, expression.alias("result"))]

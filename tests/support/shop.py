@@ -99,6 +99,15 @@ def landed(file_id: int, content: bytes, key: str | None = None, **changes) -> d
     return usual | {"object_key": key or f"{file_id}.csv"} | changes
 
 
+def land(folder: Path, contents: dict[str, bytes]) -> str:
+    """Write files under their keys into a landing folder."""
+    folder.mkdir(exist_ok=True)
+    for key, content in contents.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_bytes(content)
+    return str(folder)
+
+
 def payload(*keys: str, bucket: str = "drop") -> str:
     """A notification of some already encoded keys."""
     records = [{"s3": {"bucket": {"name": bucket}, "object": {"key": key}}} for key in keys]

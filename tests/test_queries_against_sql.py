@@ -20,6 +20,8 @@ from basketworks.queries import (
     mining_sql,
     network,
     network_sql,
+    quality,
+    quality_sql,
     runs,
     runs_sql,
     storage,
@@ -48,6 +50,9 @@ EXPECTED = {
     cleaning.duplicate_key_conflicts: cleaning_sql.DUPLICATE_KEY_CONFLICTS,
     cleaning.column_profile: cleaning_sql.COLUMN_PROFILE,
     cleaning.preview: cleaning_sql.LATEST_LINES,
+    quality.order_line_checks: quality_sql.FAILED_LINES_BY_CHECK,
+    quality.mixed_orders: quality_sql.MIXED_ORDERS,
+    quality.misfiled_lines: quality_sql.MISFILED_LINES,
     enrichment.tokenize_names: enrichment_sql.TOKENIZE_NAMES,
     enrichment.enrich_products: enrichment_sql.ENRICH_PRODUCTS,
     enrichment.extract_brand: enrichment_sql.EXTRACT_BRAND,
