@@ -4,8 +4,10 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.operators.itemsets import Thresholds
 from basketworks.operators.tokenizers import (
@@ -25,11 +27,14 @@ from basketworks.plans.ledger import Tracking
 from basketworks.plans.medallion import MedallionSettings, run_medallion
 from basketworks.plans.silver import build_silver, refresh_silver
 from basketworks.queries.directory import all_queries
+from basketworks.schemas import DELIVERY_SCHEMA
 from basketworks.session import start_session
 from basketworks.sources.landing import read_landed_files, watch_landed_files
 from basketworks.sources.retail_csv import read_csv_folder
 from basketworks.sources.warehouse import Warehouse
 from basketworks.streaming.landing import start_bronze, start_file_audit, start_silver
+from basketworks.streaming.order_lines import start_basket_sessions, start_fallback_rate
+from basketworks.streaming.pair_rules import start_pair_rules
 from basketworks.streaming.runtime import finish
 
 logger = logging.getLogger(__name__)
@@ -105,22 +110,34 @@ def _watch(options: Namespace) -> None:
     """Audit the files that land in a folder, and add their new lines to Bronze and Silver."""
     warehouse, every = _warehouse(options), options.every
     files = watch_landed_files(warehouse.spark, options.source, options.bucket)
-    starts = (
+    _run_streams(
+        options,
         lambda: start_file_audit(warehouse, files, every),
         lambda: start_bronze(warehouse, files, every),
         lambda: start_silver(warehouse, options.tokenizer, every),
     )
-    for start in starts:
-        query = start()
-        if not every:
-            finish(query)
-    if every:
-        warehouse.spark.streams.awaitAnyTermination()
+
+
+def _monitor(options: Namespace) -> None:
+    """Keep the fallback rate, baskets and pair rules of arriving order lines current."""
+    warehouse, every = _warehouse(options), options.every
+    lines = warehouse.spark.readStream.schema(DELIVERY_SCHEMA).parquet(options.delivery)
+    _run_streams(
+        options,
+        lambda: start_fallback_rate(warehouse, lines, every=every),
+        lambda: start_pair_rules(warehouse, lines, _thresholds(options), every),
+        lambda: start_basket_sessions(warehouse, lines, lateness=options.lateness, every=every),
+    )
 
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables, and show or store its result."""
-    result = all_queries()[options.name](_session(options), options.data)
+    query = all_queries()[options.name]
+    if options.warehouse:
+        if "warehouse" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} stores nothing that could be kept in a warehouse.")
+        query = partial(query, warehouse=_warehouse(options))
+    result = query(_session(options), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -133,6 +150,16 @@ def _list(_: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _run_streams(options: Namespace, *starts: Callable[[], StreamingQuery]) -> None:
+    """Run streams side by side until one stops, or without an interval let each catch up."""
+    for start in starts:
+        query = start()
+        if not options.every:
+            finish(query)
+    if options.every:
+        _session(options).streams.awaitAnyTermination()
+
+
 def _session(options: Namespace) -> SparkSession:
     return start_session(f"basketworks {options.command_name}")
 
@@ -158,57 +185,67 @@ def _tokenizer(name: str) -> Tokenizer:
 
 
 def _parser() -> ArgumentParser:
-    tables, source, tokens, mining, words, tracking, exports, bucket = (
-        ArgumentParser(add_help=False) for _ in range(8)
-    )
-    tables.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    tables.add_argument("--namespace", default=Warehouse.namespace)
-    tables.add_argument("--format", default=Warehouse.file_format, choices=("parquet", "orc"))
-    source.add_argument("--source", required=True, help="folder in which the CSV files land")
-    bucket.add_argument("--bucket", help="the folder's bucket name, if not its own name")
-    tokens.add_argument(
-        "--tokenizer",
-        type=_tokenizer,
-        default=WORD_TOKENIZER,
-        help=f"{', '.join(_TOKENIZERS)}, or module:function that loads your own",
-    )
-    mining.add_argument("--min-support", type=float, default=Thresholds.min_support)
-    mining.add_argument("--min-confidence", type=float, default=Thresholds.min_confidence)
-    mining.add_argument("--max-size", type=int, help="most items in a rule; any by default")
-    words.add_argument(
-        "--whole-items", action="store_true", help="mine whole sub-categories, not their words"
-    )
-    tracking.add_argument("--experiment", default=Tracking.experiment)
-    tracking.add_argument("--dataset", default=Tracking.dataset, help="tag of the run records")
-    exports.add_argument("--export-root", help="where exports go, if not beside the tables")
-    exports.add_argument(
-        "--single-file", action="store_true", help="one file for each layer, for small data only"
-    )
-
     parser = ArgumentParser("basketworks", description=__doc__)
     commands = parser.add_subparsers(dest="command_name", required=True)
-
-    def add(command: Callable[[Namespace], int | None], *groups: ArgumentParser) -> ArgumentParser:
+    for command, options in _COMMANDS.items():
         name, text = command.__name__.removeprefix("_"), command.__doc__
-        added = commands.add_parser(name, parents=groups, help=text, description=text)
+        added = commands.add_parser(name, help=text, description=text)
         added.set_defaults(command=command)
-        return added
-
-    run = add(_run, source, tables, tokens, mining, words, tracking, exports)
-    run.add_argument("--run-key", help="give the same key again to resume a run that failed")
-    add(_bronze, source, tables)
-    add(_silver, tables, tokens, tracking)
-    add(_gold, tables, mining, words, tracking)
-    add(_export, tables, exports)
-    merge = add(_merge, tables, tokens, mining, tracking)
-    merge.add_argument("--delivery", required=True, help="the retail columns and landed_at")
-    intake = add(_intake, source, bucket, tables)
-    intake.add_argument("--notices", required=True, help="Parquet: notice_id, received_at, payload")
-    watch = add(_watch, source, bucket, tables, tokens)
-    watch.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
-    query = add(_query)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet")
-    add(_list)
+        for flag, settings in options.items():
+            added.add_argument(flag, **settings)
     return parser
+
+
+_TABLES = {
+    "--warehouse": dict(required=True, help="folder of the stored tables"),
+    "--namespace": dict(default=Warehouse.namespace),
+    "--format": dict(default=Warehouse.file_format, choices=("parquet", "orc")),
+}
+_SOURCE = {"--source": dict(required=True, help="folder in which the CSV files land")}
+_BUCKET = {"--bucket": dict(help="the folder's bucket name, if not its own name")}
+_DELIVERY = {"--delivery": dict(required=True, help="Parquet: the retail columns and landed_at")}
+_NOTICES = {"--notices": dict(required=True, help="Parquet: notice_id, received_at, payload")}
+_TOKENS = {
+    "--tokenizer": dict(
+        type=_tokenizer,
+        default=WORD_TOKENIZER,
+        help=f"{', '.join(_TOKENIZERS)}, or module:function that loads your own",
+    )
+}
+_MINING = {
+    "--min-support": dict(type=float, default=Thresholds.min_support),
+    "--min-confidence": dict(type=float, default=Thresholds.min_confidence),
+    "--max-size": dict(type=int, help="most items in a rule; any by default"),
+}
+_ITEMS = {"--whole-items": dict(action="store_true", help="mine sub-categories, not their words")}
+_TRACKING = {
+    "--experiment": dict(default=Tracking.experiment),
+    "--dataset": dict(default=Tracking.dataset, help="tag of the run records"),
+}
+_EXPORTS = {
+    "--export-root": dict(help="where exports go, if not beside the tables"),
+    "--single-file": dict(action="store_true", help="one file for each layer, for small data only"),
+}
+_RESUME = {"--run-key": dict(help="give the same key again to resume a run that failed")}
+_INTERVAL = {"--every": dict(help="such as '1 minute'; without it, catch up and stop")}
+_LATENESS = {"--lateness": dict(default=DEFAULT_LATENESS, help="how long a basket waits for lines")}
+_QUERY = {
+    "name": dict(choices=all_queries(), metavar="name"),
+    "--data": dict(required=True, help="folder of the input tables"),
+    "--output": dict(help="new folder for the result as Parquet"),
+    "--warehouse": dict(help="where to keep the model or tables that the query stores"),
+}
+
+_COMMANDS = {
+    _run: _SOURCE | _TABLES | _TOKENS | _MINING | _ITEMS | _TRACKING | _EXPORTS | _RESUME,
+    _bronze: _SOURCE | _TABLES,
+    _silver: _TABLES | _TOKENS | _TRACKING,
+    _gold: _TABLES | _MINING | _ITEMS | _TRACKING,
+    _export: _TABLES | _EXPORTS,
+    _merge: _DELIVERY | _TABLES | _TOKENS | _MINING | _TRACKING,
+    _intake: _SOURCE | _BUCKET | _NOTICES | _TABLES,
+    _watch: _SOURCE | _BUCKET | _TABLES | _TOKENS | _INTERVAL,
+    _monitor: _DELIVERY | _TABLES | _MINING | _INTERVAL | _LATENESS,
+    _query: _TABLES | _QUERY,
+    _list: {},
+}

@@ -10,7 +10,7 @@ ones among its first n + k. That gives the exact top k from about as many candid
 are purchases, without scoring every product for every customer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.operators.ordering import most_frequent, number_rows, top_per_group
@@ -34,41 +34,43 @@ def recommend(orders: DataFrame, k: int = 10, prior_purchases: float = 8.0) -> D
             F.max("product").alias("last"),
         )
     )
-    owned = checkpoint(
+    owned = measure(
         purchases.frame.join(products.lookup, "product_name").select(
             "customer_id", "product", "category"
         )
     )
     tastes = measure(
-        owned.groupBy("customer_id", "category").agg(F.count("*").alias("in_category"))
+        owned.frame.groupBy("customer_id", "category").agg(F.count("*").alias("in_category"))
     )
     customers = measure(
         tastes.frame.groupBy("customer_id").agg(F.sum("in_category").alias("in_all"))
     )
+    everybody = prior_purchases / max(purchases.rows, 1)
+    own_share = F.col("in_category") / F.col("category_buyers")
+    all_purchases = F.col("in_all") + prior_purchases
 
-    own_lists = _places(
-        tastes.frame.join(categories.lookup, "category"),
-        F.col("first"),
-        F.least("last", F.col("first") + F.col("in_category") + (k - 1)),
-        "product",
+    # A product's score is its buyers times the customer's ``pull`` towards its category.
+    own_lists = (
+        tastes.frame.join(categories.lookup, "category")
+        .join(customers.lookup, "customer_id")
+        .withColumn("last", F.least("last", F.col("first") + F.col("in_category") + (k - 1)))
+        .withColumn("pull", (own_share + everybody) / all_purchases)
     )
-    common_list = _places(customers.frame, F.lit(0), F.col("in_all") + (k - 1), "overall_place")
-    candidates = (
-        common_list.join(products.lookup, "overall_place")
-        .select("customer_id", "product")
-        .unionByName(own_lists)
-        .subtract(owned.select("customer_id", "product"))
+    common_lists = customers.frame.withColumns(
+        {"first": F.lit(0), "last": F.col("in_all") + (k - 1), "pull": everybody / all_purchases}
     )
-    everybody = prior_purchases * F.col("category_buyers") / max(purchases.rows, 1)
-    taste = (F.zeroifnull("in_category") + everybody) / (F.col("in_all") + prior_purchases)
-    score = taste * F.col("buyers") / F.col("category_buyers")
-    scored = (
-        candidates.join(products.lookup.select("product", "category", "buyers"), "product")
-        .join(categories.lookup, "category")
-        .join(tastes.lookup, ["customer_id", "category"], "left")
-        .join(customers.lookup, "customer_id")
-        .select("customer_id", "product", score.alias("score"))
+    familiar = (
+        _places(own_lists, "product")
+        .join(owned.lookup, ["customer_id", "product"], "left_anti")
+        .join(products.lookup, "product")
     )
+    unfamiliar = (
+        _places(common_lists, "overall_place")
+        .join(products.lookup, "overall_place")
+        .join(tastes.lookup, ["customer_id", "category"], "left_anti")
+    )
+    score = (F.col("pull") * F.col("buyers")).alias("score")
+    scored = familiar.unionByName(unfamiliar).select("customer_id", "product", score)
     order = [F.desc("score"), "product"]
     best = top_per_group(scored, ["customer_id"], order, k, "suggestion_rank")
     return best.join(products.lookup, "product").select(
@@ -92,14 +94,10 @@ def _ranked_products(orders: DataFrame, purchases: DataFrame) -> Measured:
     return number_rows(overall.frame, ["category", "overall_place"], "product")
 
 
-def _places(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Each customer with every number from first to last; a long range is shared among tasks."""
+def _places(lists: DataFrame, name: str) -> DataFrame:
+    """A row for each number from a list's first to its last; a long list is shared among tasks."""
     start = F.col("start")
-    pieces = rows.select(
-        "customer_id",
-        last.alias("end"),
-        F.explode(F.sequence(first.cast("long"), last, F.lit(_PLACES_PER_ROW))).alias("start"),
-    )
-    numbers = F.sequence(start, F.least("end", start + (_PLACES_PER_ROW - 1)))
-    shared = checkpoint(pieces.repartition("customer_id", "start"), spread=True)
-    return shared.select("customer_id", F.explode(numbers).alias(name))
+    starts = F.explode(F.sequence("first", "last", F.lit(_PLACES_PER_ROW))).alias("start")
+    pieces = lists.select("customer_id", "pull", "last", starts).repartition("customer_id", "start")
+    numbers = F.explode(F.sequence(start, F.least("last", start + (_PLACES_PER_ROW - 1))))
+    return checkpoint(pieces, spread=True).select("customer_id", "pull", numbers.alias(name))

@@ -10,7 +10,7 @@ The input is *item lines*: a ``basket`` column and a text ``item`` column, where
 only says that the basket exists. ``baskets.item_lines`` makes them from order lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from basketworks.operators.joins import join_on, union_all
 from basketworks.sources.scratch import Measured, checkpoint, measure
 
+# Gives a row for each way of adding an item to each row's pattern, with the item in a new column.
+Grow = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -155,14 +158,22 @@ def candidate_baskets(
 
 
 def mine_baskets(baskets: Baskets, thresholds: Thresholds) -> Itemsets:
-    """The frequent sets of stored baskets, with one pass over them for each size.
+    """The frequent sets of stored baskets."""
+    found = frequent_patterns(replace(baskets, frame=_seed(baskets.frame)), thresholds, _grow)
+    return Itemsets(measure(found.hint("rebalance"), largest=F.max(F.size("itemset"))), baskets.by)
+
+
+def frequent_patterns(
+    baskets: Baskets, thresholds: Thresholds, grow: Grow, may_repeat: bool = False
+) -> DataFrame:
+    """Each frequent ``itemset`` that ``grow`` can build, with one pass for each size.
 
-    While a set is counted its items are separate columns, which hash faster than an array.
+    While a pattern is counted its items are separate columns, which hash faster than an array.
     """
     scope = [*baskets.by, "n_baskets"]
 
     def frequent(size: int, shorter: Measured | None) -> DataFrame:
-        found = _occurrences(baskets, size, shorter).groupBy(*scope, *_members(size))
+        found = _occurrences(baskets, grow, size, shorter).groupBy(*scope, *_members(size))
         return found.agg(F.sum("weight").alias("freq")).where(thresholds.is_frequent())
 
     # Rare items are gone already, so pairs need not wait for the counts of single items.
@@ -170,15 +181,13 @@ def mine_baskets(baskets: Baskets, thresholds: Thresholds) -> Itemsets:
     while len(levels) != thresholds.max_size:
         latest = measure(frequent(len(levels) + 1, latest))
         levels.append(latest.frame)
-        # A frequent set with one more item would have more frequent subsets than this.
-        if latest.rows <= len(levels):
+        # Without repeats, a longer pattern has a different part on this level for each item.
+        if latest.rows < (1 if may_repeat else len(levels) + 1):
             break
-    itemsets = union_all(
+    return union_all(
         level.select(*scope, F.array(*_members(size)).alias("itemset"), "freq")
         for size, level in enumerate(levels, start=1)
     )
-    largest = F.max(F.size("itemset"))
-    return Itemsets(measure(itemsets.hint("rebalance"), largest=largest), baskets.by)
 
 
 def sorted_items(item: Column | str = "item") -> Column:
@@ -204,21 +213,21 @@ def held_itemsets(baskets: DataFrame, itemsets: Itemsets) -> DataFrame:
 
 
 def _members(size: int) -> list[str]:
-    """The names of the columns that hold the items of a set."""
+    """The names of the columns that hold the items of a pattern."""
     return [f"_item_{place}" for place in range(size)]
 
 
-def _occurrences(baskets: Baskets, size: int, shorter: Measured | None) -> DataFrame:
-    """A row for each basket and set of ``size`` of its items that extends a ``shorter`` set.
+def _occurrences(baskets: Baskets, grow: Grow, size: int, shorter: Measured | None) -> DataFrame:
+    """A row for each basket and pattern of ``size`` items in it that extends a ``shorter`` one.
 
-    A set is given up as soon as no shorter set begins like it, so later passes get cheaper.
+    A pattern is given up as soon as no shorter one begins like it, so later passes get cheaper.
     """
-    members, sets = _members(size), _seed(baskets.frame)
+    members, found = _members(size), baskets.frame
     for place, member in enumerate(members):
         if place and shorter:
-            sets = join_on(sets, shorter.lookup, baskets.by, "left_semi", strict=members[:place])
-        sets = _grow(sets, member)
-    return sets
+            found = join_on(found, shorter.lookup, baskets.by, "left_semi", strict=members[:place])
+        found = grow(found, member)
+    return found
 
 
 def _seed(baskets: DataFrame) -> DataFrame:

@@ -1,23 +1,20 @@
 """Items that customers buy one after another, on different days.
 
-Sequences grow level by level like item sets, by matching each next item at its earliest day.
-A customer's history holds each frequent item at most once per day, so the calendar bounds it,
-however many lines a shared customer id has.
+Sequences grow level by level like item sets, by matching each next item at its earliest visit.
+A visit is a day with a purchase, so the calendar bounds a customer's history, however many
+lines a shared customer id has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.parsing import parse_order_date
 from basketworks.operators.baskets import item_lines
-from basketworks.operators.itemsets import Thresholds, candidate_items
-from basketworks.operators.joins import union_all
-from basketworks.sources.scratch import checkpoint, measure
+from basketworks.operators.itemsets import Baskets, Thresholds, candidate_items, frequent_patterns
+from basketworks.sources.scratch import checkpoint
 
 SEQUENCE_THRESHOLDS = Thresholds(min_support=0.05, min_confidence=0.0, min_baskets=10)
 
-_BEFORE_ALL_DAYS = -(2**31)
-
 
 def purchase_sequences(
     orders: DataFrame, thresholds: Thresholds = SEQUENCE_THRESHOLDS
@@ -26,62 +23,62 @@ def purchase_sequences(
 
     Confidence is the share of those who, having followed all earlier steps, take the last.
     """
-    day = F.unix_date(parse_order_date(F.col("order_date"))).alias("day")
+    day = parse_order_date(F.col("order_date")).alias("day")
     purchases = item_lines(orders, basket="customer_id", keep=[day]).dropna()
     candidates, n_customers = candidate_items(purchases, thresholds)
+    histories = _histories(purchases.join(candidates.lookup, "item", "left_semi")).withColumns(
+        {"n_baskets": F.lit(n_customers), "weight": F.lit(1), "visit": F.lit(0)}
+    )
+    customers = Baskets(histories, (), n_customers).stored()
+    found = frequent_patterns(customers, thresholds, _next_step, may_repeat=True)
+    sequences = checkpoint(found.hint("rebalance"))
 
-    def frequent(matches: DataFrame) -> DataFrame:
-        counts = matches.groupBy("steps").agg(F.count("*").alias("n_customers"))
-        counts = counts.withColumn("n_baskets", F.lit(n_customers))
-        return counts.where(thresholds.is_frequent("n_customers"))
-
-    histories = _histories(purchases.join(candidates.lookup, "item", "left_semi"))
-    start = {"steps": F.array().cast("array<string>"), "reached": F.lit(_BEFORE_ALL_DAYS)}
-    matches = _next_step(histories.withColumns(start))
-    levels = [measure(frequent(matches))]
-    while levels[-1].rows and len(levels) != thresholds.max_size:
-        matches = _next_step(matches.join(levels[-1].lookup, "steps", "left_semi"))
-        levels.append(measure(frequent(matches)))
-
-    sequences = union_all(level.frame for level in levels)
-    prefixes = sequences.select(F.col("steps").alias("prefix"), F.col("n_customers").alias("began"))
+    prefixes = sequences.select(F.col("itemset").alias("prefix"), F.col("freq").alias("began"))
     return (
-        sequences.withColumn("prefix", F.slice("steps", 1, F.size("steps") - 1))
+        sequences.withColumn("prefix", F.slice("itemset", 1, F.size("itemset") - 1))
         .join(prefixes, "prefix")
         .select(
-            "steps",
-            "n_customers",
-            (F.col("n_customers") / F.col("n_baskets")).alias("support"),
-            (F.col("n_customers") / F.col("began")).alias("confidence"),
+            F.col("itemset").alias("steps"),
+            F.col("freq").alias("n_customers"),
+            (F.col("freq") / F.col("n_baskets")).alias("support"),
+            (F.col("freq") / F.col("began")).alias("confidence"),
         )
         .where(F.col("confidence") >= thresholds.min_confidence)
     )
 
 
 def _histories(purchases: DataFrame) -> DataFrame:
-    """Each customer's ``history``: item, day, and the day of that item's previous purchase."""
-    days = purchases.groupBy("basket", "item").agg(F.sort_array(F.collect_set("day")).alias("days"))
-    events = F.transform(
-        "days",
-        lambda day, place: F.struct(
-            "item",
-            day.alias("day"),
-            F.coalesce(F.get("days", place - 1), F.lit(_BEFORE_ALL_DAYS)).alias("previous_day"),
-        ),
+    """Each customer's ``history``: their items, each with its ``next_visits``.
+
+    Visits count from 1, and entry v is the first visit after v on which the item was bought.
+    A step of a sequence is then one lookup for each item, whatever the length of the history.
+    """
+
+    def visit(day: Column) -> Column:
+        return F.zeroifnull(F.array_position("visit_days", day)).cast("int")
+
+    def with_next_visits(bought: Column) -> Column:
+        def since_previous(day: Column, place: Column) -> Column:
+            return F.array_repeat(visit(day), visit(day) - visit(F.get(bought["days"], place - 1)))
+
+        next_visits = F.flatten(F.transform(bought["days"], since_previous))
+        return F.struct(bought["item"].alias("item"), next_visits.alias("next_visits"))
+
+    return (
+        purchases.groupBy("basket", "item")
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .groupBy("basket")
+        .agg(F.collect_list(F.struct("item", "days")).alias("bought"))
+        .withColumn("visit_days", F.sort_array(F.array_distinct(F.flatten("bought.days"))))
+        .select(F.transform("bought", with_next_visits).alias("history"))
     )
-    histories = days.groupBy("basket").agg(F.flatten(F.collect_list(events)).alias("history"))
-    return checkpoint(histories.drop("basket"), spread=True)
 
 
-def _next_step(matches: DataFrame) -> DataFrame:
-    """Extend each match by the first purchase of every item after the day it has ``reached``."""
-    reached = F.col("reached")
+def _next_step(matches: DataFrame, name: str) -> DataFrame:
+    """Extend each match by every item bought after its ``visit``, in the column ``name``."""
     return (
-        matches.select("*", F.inline("history"))
-        .where((F.col("previous_day") <= reached) & (reached < F.col("day")))
-        .select(
-            "history",
-            F.concat("steps", F.array("item")).alias("steps"),
-            F.col("day").alias("reached"),
-        )
+        matches.select("*", F.inline("history").alias(name, "next_visits"))
+        .withColumn("visit", F.get("next_visits", "visit"))
+        .where(F.col("visit").isNotNull())
+        .drop("next_visits")
     )

@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of the retailer's Parquet tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store tables do so in a
-fresh scratch warehouse, so they never touch production layers. The ``*_sql`` modules state
-the same results independently in DuckDB SQL, and the tests hold each job to them.
+fresh scratch warehouse, so they never touch production layers. Those that store something worth
+keeping, such as a model or the catalog, also take the ``warehouse`` to keep it in. The ``*_sql``
+modules state the same results independently in DuckDB SQL, and the tests hold each job to them.
 """

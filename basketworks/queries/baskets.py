@@ -40,9 +40,11 @@ def itemset_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.select(itemset_label("items").alias("itemset"), "n_orders")
 
 
-def basket_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_one_hot(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the order-by-word matrix with a key to its columns; rows come back as 0s and 1s."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     lines = baskets.item_lines(read_transactions(spark, data_dir), split_words=True)
     columns = baskets.matrix_columns(lines)
     legend = small_table(spark, columns.items(), "column_name string, item string")

@@ -9,10 +9,13 @@ from basketworks.sources.dataset import read_retail_lines, read_transactions
 from basketworks.sources.warehouse import Warehouse
 
 
-def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_catalog(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return each product's extracted fields, usual sub-category, reach and price."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     products = catalog.product_catalog(read_transactions(spark, data_dir))
-    return Warehouse.scratch(spark).overwrite("product_catalog", products)
+    return warehouse.overwrite("product_catalog", products)
 
 
 def brand_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +29,13 @@ def attribute_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.attribute_facets(read_transactions(spark, data_dir))
 
 
-def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_brand_reach(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each brand's distinct orders, customers and names, estimated from stored monthly sketches."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     sketches = catalog.monthly_brand_sketches(enrich_products(read_transactions(spark, data_dir)))
-    return catalog.brand_reach(Warehouse.scratch(spark).overwrite("brand_sketches", sketches))
+    return catalog.brand_reach(warehouse.overwrite("brand_sketches", sketches))
 
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

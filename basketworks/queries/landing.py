@@ -51,9 +51,12 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_landed_csv(read_files_to_parse(spark, data_dir), keep=["file_id"])
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store sound and faulty CSV lines apart, and return the faulty ones with their reason."""
-    return quarantine_lines(Warehouse.scratch(spark), read_files_to_parse(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return quarantine_lines(warehouse, read_files_to_parse(spark, data_dir))
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

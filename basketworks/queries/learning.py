@@ -22,23 +22,29 @@ from basketworks.sources.warehouse import Warehouse
 TRAINING_END = "2025-07-01"
 
 
-def learned_name_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_name_extraction(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn to find brand and type from marked names, and predict them for the held-out ones."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     labels = read_table(spark, data_dir, PRODUCT_LABELS)
     tagger = train_tagger(labels.where(~_is_held_out()))
     if tagger is not None:
-        tagger.save(Warehouse.scratch(spark).folder("name_tagger"))
+        tagger.write().overwrite().save(warehouse.folder("name_tagger"))
     return tag_names(labels.where(_is_held_out()), tagger).select(
         "label_id", "product_name", "predicted_brand", "predicted_product_type"
     )
 
 
-def sub_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def sub_category_classifier(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn sub-categories from names, and propose one for held-out and unfiled products."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     products = checkpoint(usual_sub_categories(read_transactions(spark, data_dir)), spread=True)
     is_example = ~_is_held_out() & F.col("sub_category").isNotNull()
     votes = train_classifier(products.where(is_example))
-    model = Warehouse.scratch(spark).overwrite("sub_category_votes", votes)
+    model = warehouse.overwrite("sub_category_votes", votes)
     asked = products.where(~is_example).withColumnRenamed("sub_category", "known_sub_category")
     return classify(asked, model)
 
@@ -48,19 +54,25 @@ def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(read_transactions(spark, data_dir).where(landed_before(TRAINING_END)))
 
 
-def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_segments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn eight kinds of shopping trip, store their profiles, and assign every order to one."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     segmented = segment_baskets(item_lines(read_transactions(spark, data_dir)))
-    Warehouse.scratch(spark).overwrite("segment_profiles", segment_profiles(segmented))
+    warehouse.overwrite("segment_profiles", segment_profiles(segmented))
     return segmented.select(
         F.col("basket").alias("order_id"), F.size("items").alias("n_items"), "segment_no"
     )
 
 
-def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_embeddings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn and store a vector for each product in ten or more orders, and list five near it."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     vectors = learn_vectors(read_transactions(spark, data_dir))
-    return nearest_products(Warehouse.scratch(spark).overwrite("product_vectors", vectors))
+    return nearest_products(warehouse.overwrite("product_vectors", vectors))
 
 
 def _is_held_out() -> Column:

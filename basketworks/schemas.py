@@ -46,6 +46,9 @@ RETAIL_COLUMNS = tuple(RETAIL_SCHEMA.names)
 LINE_KEY = ("order_id", "product_name")
 LINE_VALUES = tuple(name for name in RETAIL_COLUMNS if name not in LINE_KEY)
 
+# Order lines as they are delivered, each with the time at which it landed.
+DELIVERY_SCHEMA = StructType([*RETAIL_SCHEMA, StructField("landed_at", TimestampNTZType())])
+
 # The columns that Silver adds to Bronze.
 EXTRACTED_COLUMNS = ("extracted_brand", "extracted_product_type", "extracted_attributes")
 

@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 
 from basketworks.operators.cleaning import sanitize_column_names
 from basketworks.operators.joins import join_on
-from basketworks.sources.files import qualified_path, read_json, write_json
+from basketworks.sources.files import has_other_entries, qualified_path, read_json, write_json
 from basketworks.sources.scratch import measure, new_folder
 
 _DEFINITION = "definition"
 _UPSERT = "upsert"
 
+# The names in a table's folder: data files, partitions, and notes and markers.
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*}"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -98,8 +101,11 @@ class Warehouse:
     def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create the table or replace its schema and rows, and return it.
 
-        Spaces in column names become underscores.
+        Spaces in column names become underscores. A folder that holds something other than a
+        table is refused, so that a wrong path destroys nothing.
         """
+        if has_other_entries(self.spark, self.folder(name), _TABLE_ENTRIES):
+            raise FileExistsError(f"{self.folder(name)} is not a table, and was left alone.")
         self.create_namespace()
         rows = sanitize_column_names(rows)
         writer = self._writer(_clustered(rows, partition_by), "overwrite", partition_by)
@@ -130,7 +136,7 @@ class Warehouse:
         if changed.rows:
             touched = self.read(name).where(F.col(partition_by).isin(changed.metrics["partitions"]))
             kept = join_on(touched, changed.lookup.select(*keys), keys, "left_anti")
-            rows = _clustered(kept.unionByName(changed.frame), partition_by)
+            rows = kept.unionByName(_clustered(changed.frame, partition_by))
             self._writer(rows, "overwrite", None).save(self._staging_folder(name))
             self.set_note(name, _UPSERT, pending=True)
             self.finish_upsert(name)

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, TimestampNTZType
 
-from basketworks.schemas import LEDGER_SCHEMA, RETAIL_COLUMNS, RETAIL_SCHEMA, TEXT, struct_of
+from basketworks.schemas import (
+    DELIVERY_SCHEMA,
+    LEDGER_SCHEMA,
+    RETAIL_COLUMNS,
+    RETAIL_SCHEMA,
+    TEXT,
+    struct_of,
+)
 from basketworks.sources import dataset
 
 START = datetime(2025, 1, 6, 9)
@@ -26,7 +33,7 @@ SCHEMAS = {
     dataset.TRANSACTIONS: struct_of(
         **_RETAIL, unnamed=TEXT, operational_notes=TEXT, landed_at=_TIME
     ),
-    dataset.RESENDS: struct_of(**_RETAIL, landed_at=_TIME),
+    dataset.RESENDS: DELIVERY_SCHEMA,
     dataset.LANDED_FILES: struct_of(
         file_id=_ID, bucket=TEXT, object_key=TEXT, landed_at=_TIME, content=BinaryType()
     ),

@@ -1,13 +1,18 @@
 """The commands, from folders of files to stored tables and exports."""
 
+from datetime import timedelta
+
 import pytest
 
 from basketworks.cli import main
+from basketworks.models.sub_categories import classify
 from basketworks.plans.layers import BRONZE, GOLD, SILVER
 from basketworks.sources.dataset import NOTICES
 from basketworks.streaming.landing import FILE_AUDIT
+from basketworks.streaming.order_lines import BASKET_SESSIONS, FALLBACK_WINDOWS
+from basketworks.streaming.pair_rules import PAIR_RULES
 from tests.support.running import collected
-from tests.support.shop import csv_file, frame, land, line, notice, payload
+from tests.support.shop import START, csv_file, frame, land, line, notice, payload
 
 TEA = line("OD-1", "Brisko's Tea 100g", sub_category="Tea")
 
@@ -23,7 +28,7 @@ def command(warehouse):
     return lambda *arguments: main([*arguments, *place])
 
 
-def test_run_goes_from_a_folder_to_exports(command, source, warehouse, tmp_path):
+def test_run_goes_from_a_folder_to_exports(command, source, tmp_path):
     exports = ["--single-file", "--export-root", str(tmp_path / "out")]
     assert command("run", "--source", source, "--min-support", "0.5", *exports) == 0
     files = (tmp_path / "out").rglob("*.csv")
@@ -65,6 +70,23 @@ def test_watch_handles_only_new_files_after_a_restart(command, source, warehouse
     assert warehouse.read(BRONZE).count() == warehouse.read(SILVER).count() == 3
 
 
+def test_monitor_keeps_its_three_tables(spark, command, warehouse, tmp_path):
+    next_week = line("OD-2", landed_at=START + timedelta(days=7))
+    frame(spark, [line(), TEA, next_week]).write.parquet(str(tmp_path / "feed"))
+    assert command("monitor", "--delivery", str(tmp_path / "feed")) == 0
+    tables = (FALLBACK_WINDOWS, PAIR_RULES, BASKET_SESSIONS)
+    assert [warehouse.read(table).count() for table in tables] == [14, 2, 1]
+
+
+def test_a_model_that_a_query_keeps_can_be_used_later(spark, command, warehouse, odd_dir):
+    assert command("query", "sub_category_classifier", "--data", odd_dir) == 0
+    product = frame(spark, [line(product_name="Newbrand Cream")]).select("product_name")
+    predicted = classify(product, warehouse.read("sub_category_votes"))
+    assert collected(predicted) == [("Newbrand Cream", "Skin Care")]
+    with pytest.raises(SystemExit, match="stores nothing"):
+        command("query", "dedupe_audit", "--data", odd_dir)
+
+
 def test_queries_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "dedupe_audit: " in capsys.readouterr().out

@@ -26,7 +26,7 @@ from basketworks.sources.warehouse import Warehouse
 from tests.support import brute_force
 from tests.support.compare import connect
 from tests.support.running import collected, rows_on_all
-from tests.support.shop import START, csv_file, frame, landed, line, notice, payload
+from tests.support.shop import START, csv_file, frame, land, landed, line, notice, payload
 
 LATER = START + timedelta(days=40)
 LINES = [line(), line(), line("OD-1", "Tea", sub_category="Tea"), line("OD-2", landed_at=LATER)]
@@ -75,6 +75,13 @@ def test_a_half_written_table_cannot_be_read(spark, warehouse):
         warehouse.read("counts")
 
 
+def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
+    land(tmp_path, {"retail/bronze/orders.csv": b"kept"})
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).overwrite(BRONZE, spark.range(1))
+    assert (tmp_path / "retail/bronze/orders.csv").read_bytes() == b"kept"
+
+
 def test_a_table_name_cannot_lead_out_of_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="letters"):
         warehouse.overwrite("../other", spark.range(1))

@@ -7,13 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from basketworks.operators.itemsets import Thresholds
-from basketworks.sources.dataset import RESENDS
+from basketworks.queries.common_sql import FILLED, RETAIL, enriched
+from basketworks.queries.landing_sql import CSV_SCAN_TYPED
+from basketworks.queries.streams import stream_csv_to_silver
+from basketworks.schemas import DELIVERY_SCHEMA, LINE_KEY
 from basketworks.sources.warehouse import Warehouse
 from basketworks.streaming import order_lines
 from basketworks.streaming.pair_rules import PAIR_RULES, start_pair_rules
 from basketworks.streaming.runtime import finish
-from tests.support.running import collected
-from tests.support.shop import SCHEMAS, START, frame, line
+from tests.support.compare import connect, rows_of
+from tests.support.running import collected, run_on_all
+from tests.support.shop import START, frame, line
 
 
 @pytest.fixture
@@ -24,7 +28,7 @@ def deliver(spark, warehouse, tmp_path):
     def run(start_job, lines, **options):
         if lines:
             frame(spark, lines).coalesce(1).write.parquet(folder, "append")
-        stream = spark.readStream.schema(SCHEMAS[RESENDS]).parquet(folder)
+        stream = spark.readStream.schema(DELIVERY_SCHEMA).parquet(folder)
         finish(start_job(warehouse, stream, **options))
 
     return run
@@ -40,6 +44,15 @@ def landing_after(*minutes):
     return [line(landed_at=START + timedelta(minutes=amount)) for amount in minutes]
 
 
+def test_streamed_silver_holds_one_whole_input_line_for_each_key(spark, data_dirs):
+    lines = f"(SELECT * {FILLED} FROM (SELECT {RETAIL} FROM ({CSV_SCAN_TYPED})))"
+    for data_dir, silver in run_on_all(spark, stream_csv_to_silver, data_dirs).items():
+        allowed = connect(data_dir).sql(f"FROM {enriched(lines)}").to_arrow_table()
+        keys = rows_of(silver.select(LINE_KEY))
+        assert len(keys) == len(set(keys)) == len(set(rows_of(allowed.select(LINE_KEY))))
+        assert set(rows_of(silver)) <= set(rows_of(allowed))
+
+
 def test_pair_rules_follow_orders_across_batches(warehouse, deliver):
     def rules_after(lines):
         deliver(start_pair_rules, lines, thresholds=Thresholds(min_support=0.5))
