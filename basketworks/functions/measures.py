@@ -16,26 +16,19 @@ def rule_measures(
     threshold is not moved off it by rounding. A ratio with a zero divisor is null, except
     that a rule which always holds has infinite conviction and an undefined Zhang's metric is 0.
     """
-    antecedent_support = F.try_divide(antecedent, total)
-    consequent_support = F.try_divide(consequent, total)
-    support = F.try_divide(both, total)
-    confidence = F.try_divide(both, antecedent)
-    observed = F.col(both).cast("double") * F.col(total)
-    by_chance = F.col(antecedent).cast("double") * F.col(consequent)
-    leverage = support - antecedent_support * consequent_support
-    conviction = F.when(confidence == 1, float("inf")).otherwise(
-        F.try_divide(1 - consequent_support, 1 - confidence)
-    )
-    largest_leverage = F.greatest(
-        support * (1 - antecedent_support), antecedent_support * (consequent_support - support)
-    )
-    return {
-        "antecedent_support": antecedent_support,
-        "consequent_support": consequent_support,
+    given, implied, support = (f"try_divide({n}, {total})" for n in (antecedent, consequent, both))
+    confidence = f"try_divide({both}, {antecedent})"
+    leverage = f"{support} - {given} * {implied}"
+    largest_leverage = f"greatest({support} * (1 - {given}), {given} * ({implied} - {support}))"
+    conviction = f"try_divide(1 - {implied}, 1 - {confidence})"
+    formulas = {
+        "antecedent_support": given,
+        "consequent_support": implied,
         "support": support,
         "confidence": confidence,
-        "lift": F.try_divide(observed, by_chance),
+        "lift": f"try_divide(double({both}) * {total}, double({antecedent}) * {consequent})",
         "leverage": leverage,
-        "conviction": conviction,
-        "zhangs_metric": F.coalesce(F.try_divide(leverage, largest_leverage), F.lit(0.0)),
+        "conviction": f"if({confidence} = 1, double('Infinity'), {conviction})",
+        "zhangs_metric": f"zeroifnull(try_divide({leverage}, {largest_leverage}))",
     }
+    return {name: F.expr(formula) for name, formula in formulas.items()}

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from basketworks.operators.joins import join_on, union_all
 from basketworks.sources.scratch import Measured, checkpoint, measure
 
-# Gives a row for each way of adding an item to each row's pattern, with the item in a new column.
-Grow = Callable[[DataFrame, str], DataFrame]
+# Gives a row for each way of adding an item to each row's pattern. It is told the columns of the
+# pattern's items, the last of which it must add.
+Grow = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,7 @@ def candidate_baskets(
 
 def mine_baskets(baskets: Baskets, thresholds: Thresholds) -> Itemsets:
     """The frequent sets of stored baskets."""
-    found = frequent_patterns(replace(baskets, frame=_seed(baskets.frame)), thresholds, _grow)
+    found = frequent_patterns(baskets, thresholds, _add_later_item)
     return Itemsets(measure(found.hint("rebalance"), largest=F.max(F.size("itemset"))), baskets.by)
 
 
@@ -171,10 +172,11 @@ def frequent_patterns(
     While a pattern is counted its items are separate columns, which hash faster than an array.
     """
     scope = [*baskets.by, "n_baskets"]
+    freq, is_frequent = F.sum("weight").alias("freq"), thresholds.is_frequent()
 
     def frequent(size: int, shorter: Measured | None) -> DataFrame:
-        found = _occurrences(baskets, grow, size, shorter).groupBy(*scope, *_members(size))
-        return found.agg(F.sum("weight").alias("freq")).where(thresholds.is_frequent())
+        found = _occurrences(baskets, grow, size, shorter)
+        return found.groupBy(*scope, *_members(size)).agg(freq).where(is_frequent)
 
     # Rare items are gone already, so pairs need not wait for the counts of single items.
     levels, latest = [frequent(1, None)], None
@@ -202,14 +204,22 @@ def held_itemsets(baskets: DataFrame, itemsets: Itemsets) -> DataFrame:
     prefixes through equi-joins, without trying each set on each basket.
     """
     known = itemsets.table.lookup.select(*itemsets.by, "itemset")
-    longer = F.when(F.isnull("_item"), F.col("itemset")).otherwise(
-        F.concat("itemset", F.array("_item"))
-    )
-    held = _seed(baskets).withColumn("itemset", F.array().cast("array<string>"))
+    # A set that takes the null item is finished, and takes nothing but null from then on.
+    item = F.col("_item")
+    held = baskets.withColumns(
+        {
+            "_choices": F.array_append("items", F.lit(None).cast("string")),
+            "_last": F.explode("items"),
+        }
+    ).withColumn("itemset", F.array("_last"))
+    choice, may_follow = F.explode("_choices"), item.isNull() | (item > F.col("_last"))
+    longer = F.when(item.isNull(), F.col("itemset")).otherwise(F.concat("itemset", F.array(item)))
     for size in range(max(itemsets.largest, 1)):
-        grown = _grow(held, "_item", or_nothing=size > 0).withColumn("itemset", longer)
-        held = join_on(grown, known, itemsets.by, "left_semi", strict=["itemset"])
-    return held.drop("_item", "_next")
+        if size:
+            held = held.withColumn("_item", choice).where(may_follow)
+            held = held.withColumns({"itemset": longer, "_last": item})
+        held = join_on(held, known, itemsets.by, "left_semi", strict=["itemset"])
+    return held.drop("_choices", "_item", "_last")
 
 
 def _members(size: int) -> list[str]:
@@ -222,24 +232,15 @@ def _occurrences(baskets: Baskets, grow: Grow, size: int, shorter: Measured | No
 
     A pattern is given up as soon as no shorter one begins like it, so later passes get cheaper.
     """
-    members, found = _members(size), baskets.frame
-    for place, member in enumerate(members):
-        if place and shorter:
-            found = join_on(found, shorter.lookup, baskets.by, "left_semi", strict=members[:place])
-        found = grow(found, member)
+    found = baskets.frame
+    for length in range(size):
+        if length and shorter:
+            found = join_on(found, shorter.lookup, baskets.by, "left_semi", strict=_members(length))
+        found = grow(found, _members(length + 1))
     return found
 
 
-def _seed(baskets: DataFrame) -> DataFrame:
-    """Start each basket with the empty set; ``_next`` is the first position still to try."""
-    return baskets.withColumn("_next", F.lit(0))
-
-
-def _grow(occurrences: DataFrame, name: str, or_nothing: bool = False) -> DataFrame:
-    """A row for each later item of the basket, as ``name``; ``or_nothing`` adds one with null."""
-    n_items, position = F.size("items"), F.col("_next")
-    last = n_items if or_nothing else n_items - 1
-    positions = F.explode(F.when(position <= last, F.sequence(position, last)))
-    return occurrences.withColumn("_next", positions).withColumns(
-        {name: F.get("items", position), "_next": F.least(position + 1, n_items)}
-    )
+def _add_later_item(sets: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Extend each set by every item of its basket that sorts after its own."""
+    grown = sets.selectExpr("*", f"explode(items) AS {members[-1]}")
+    return grown.where(f"{members[-1]} > {members[-2]}") if len(members) > 1 else grown

@@ -18,10 +18,12 @@ def join_on(
 
     ``strict`` names further keys that are never null, and so are cheaper to compare.
     """
+    if not keys:
+        return left.join(right, list(strict), how)
     renamed = {key: f"_right_{key}" for key in (*keys, *strict)}
-    matches = [F.equal_null(key, renamed[key]) for key in keys]
-    matches += [F.col(key) == F.col(renamed[key]) for key in strict]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    tests = (f"`{key}` {'=' if key in strict else '<=>'} `{renamed[key]}`" for key in renamed)
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*renamed.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

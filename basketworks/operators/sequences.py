@@ -5,6 +5,8 @@ A visit is a day with a purchase, so the calendar bounds a customer's history, h
 lines a shared customer id has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,11 +76,10 @@ def _histories(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _next_step(matches: DataFrame, name: str) -> DataFrame:
-    """Extend each match by every item bought after its ``visit``, in the column ``name``."""
+def _next_step(matches: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Extend each match by every item bought after its ``visit``, as the last of its ``steps``."""
     return (
-        matches.select("*", F.inline("history").alias(name, "next_visits"))
-        .withColumn("visit", F.get("next_visits", "visit"))
-        .where(F.col("visit").isNotNull())
-        .drop("next_visits")
+        matches.selectExpr("*", f"inline(history) AS ({steps[-1]}, next_visits)")
+        .selectExpr("* EXCEPT (visit, next_visits)", "get(next_visits, visit) AS visit")
+        .where("visit IS NOT NULL")
     )

@@ -45,8 +45,12 @@ FROM baskets WHERE item_mode = 'whole' GROUP BY items
 
 BASKET_ONE_HOT = f"""
 WITH {_BASKETS}
-SELECT order_id, array_to_string(
-    list_transform(all_items, lambda item: if(list_contains(items, item), '1', '0')), ''
-) AS presence
-FROM baskets JOIN vocabularies USING (item_mode) WHERE item_mode = 'word'
+SELECT order_id, coalesce(string_agg(digit, '' ORDER BY item), '') AS presence
+FROM (
+    SELECT order_id, item, list_contains(items, item)::INT::TEXT AS digit
+    FROM baskets
+    LEFT JOIN (SELECT item_mode, unnest(all_items) AS item FROM vocabularies) USING (item_mode)
+    WHERE item_mode = 'word'
+)
+GROUP BY order_id
 """

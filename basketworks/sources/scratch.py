@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -73,7 +74,7 @@ class Measured:
     size_bytes: int
     metrics: dict[str, Any]
 
-    @property
+    @cached_property
     def lookup(self) -> DataFrame:
         """The frame as the side of a join that holds about one row for each key.
 
@@ -112,25 +113,26 @@ def _written(frame: DataFrame) -> DataFrame:
 def _measured(
     store: Callable[[DataFrame], DataFrame], frame: DataFrame, metrics: dict[str, Column]
 ) -> Measured:
-    row_bytes = sum(map(_value_bytes, frame.schema), F.lit(_SLOT_BYTES).cast("long"))
-    wanted = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes), **metrics}
+    contents = (f"zeroifnull({size})" for size in map(_content_bytes, frame.schema) if size)
+    row_bytes = " + ".join([f"{_SLOT_BYTES * (len(frame.schema) + 1)}L", *contents])
+    wanted = {"_rows": F.expr("count(*)"), "_bytes": F.expr(f"sum({row_bytes})"), **metrics}
     observation = Observation()
     stored = store(frame.observe(observation, *(wanted[name].alias(name) for name in wanted)))
     observed = dict(observation.get)
     return Measured(stored, observed.pop("_rows"), observed.pop("_bytes") or 0, observed)
 
 
-def _value_bytes(field: StructField) -> Column | int:
-    """Roughly the memory that one value of a column takes in a row."""
-    value, kind = F.col(f"`{field.name}`"), field.dataType
-    if isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, AtomicType):
-        return _SLOT_BYTES
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
-        content = F.size(value) * _SLOT_BYTES + F.octet_length(F.concat_ws("", value))
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
-        content = F.size(value) * _SLOT_BYTES
-    else:
-        content = F.octet_length(F.to_json(value))
-    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
+def _content_bytes(field: StructField) -> str | None:
+    """SQL for roughly the bytes that a value takes beyond its slot in the row, if any."""
+    value = f"`{field.name}`"
+    match field.dataType:
+        case StringType() | BinaryType():
+            return f"octet_length({value})"
+        case AtomicType():
+            return None
+        case ArrayType(elementType=StringType()):
+            return f"array_size({value}) * {_SLOT_BYTES} + octet_length(concat_ws('', {value}))"
+        case ArrayType(elementType=AtomicType()):
+            return f"array_size({value}) * {_SLOT_BYTES}"
+        case _:
+            return f"octet_length(to_json({value}))"
