@@ -35,7 +35,7 @@ from basketworks.sources.warehouse import Warehouse
 from basketworks.streaming.landing import start_bronze, start_file_audit, start_silver
 from basketworks.streaming.order_lines import start_basket_sessions, start_fallback_rate
 from basketworks.streaming.pair_rules import start_pair_rules
-from basketworks.streaming.runtime import finish
+from basketworks.streaming.runtime import DEFAULT_LATENESS, finish
 
 logger = logging.getLogger(__name__)
 
@@ -228,7 +228,7 @@ _EXPORTS = {
 }
 _RESUME = {"--run-key": dict(help="give the same key again to resume a run that failed")}
 _INTERVAL = {"--every": dict(help="such as '1 minute'; without it, catch up and stop")}
-_LATENESS = {"--lateness": dict(default=DEFAULT_LATENESS, help="how long a basket waits for lines")}
+_LATENESS = {"--lateness": dict(default=DEFAULT_LATENESS, help="how late a line may come")}
 _QUERY = {
     "name": dict(choices=all_queries(), metavar="name"),
     "--data": dict(required=True, help="folder of the input tables"),

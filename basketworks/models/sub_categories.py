@@ -14,7 +14,9 @@ from basketworks.operators.ordering import first_per_group
 from basketworks.sources.scratch import measure
 
 # Every name has this feature, so a name without familiar words gets the commonest sub-category.
+# Its votes are made too light to overrule a word, however common that sub-category is.
 _ANY_NAME = ""
+_ANY_NAME_WEIGHT = 0.001
 
 # Counted as names against every feature, so that one seen only once or twice is trusted less.
 _DOUBT = 1.5
@@ -28,7 +30,8 @@ def train_classifier(examples: DataFrame) -> DataFrame:
         .count()
     )
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("feature")) + _DOUBT)
-    return counts.select("feature", "sub_category", (share**2).alias("vote"))
+    weight = F.when(F.col("feature") == _ANY_NAME, _ANY_NAME_WEIGHT).otherwise(1)
+    return counts.select("feature", "sub_category", (weight * share**2).alias("vote"))
 
 
 def classify(products: DataFrame, model: DataFrame) -> DataFrame:

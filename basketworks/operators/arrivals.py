@@ -28,11 +28,16 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def has_valid_text() -> Column:
+    """Whether the whole content of a file is well-formed UTF-8."""
+    return F.is_valid_utf8(F.col("content").cast("string"))
+
+
 def audit_files(files: DataFrame, preview_length: int = PREVIEW_LENGTH) -> DataFrame:
     """Replace each file's content by its size, whether all of it is UTF-8, and how it begins."""
     text = F.col("content").cast("string")
     checked = files.withColumns(
-        {"size_bytes": F.octet_length("content").cast("long"), "valid_utf8": F.is_valid_utf8(text)}
+        {"size_bytes": F.octet_length("content").cast("long"), "valid_utf8": has_valid_text()}
     )
     preview = F.when(F.col("valid_utf8"), F.substring(text, 1, preview_length))
     return checked.withColumn("preview", preview).drop("content")

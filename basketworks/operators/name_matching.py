@@ -4,22 +4,15 @@ Nothing here compares all names with each other. Each name gets a few signatures
 that near matches share one, and only names with a common signature are brought together.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.names import leading_brand, lower_tokens
 from basketworks.operators.graphs import connected_components
-from basketworks.operators.pairs import pairs_in_array
-from basketworks.sources.scratch import Measured, checkpoint, measure
-
-# Token sets that may lose up to this many tokens and still match have their subsets listed.
-_LISTED_LOSSES = 2
-
-# A bucket of more names than this is searched through its rare trigrams instead of pair by pair.
-CROWDED_BUCKET = 64
+from basketworks.operators.set_matching import MinHashSearch, connecting_links, similar_sets
+from basketworks.sources.scratch import checkpoint, measure
 
 
 def brand_spelling_variants(lines: DataFrame, min_length: int = 5) -> DataFrame:
@@ -51,17 +44,11 @@ def brand_spelling_variants(lines: DataFrame, min_length: int = 5) -> DataFrame:
 
 
 def similar_names(
-    lines: DataFrame,
-    threshold: float = 0.8,
-    bands: int = 16,
-    band_size: int = 6,
-    crowded: int = CROWDED_BUCKET,
+    lines: DataFrame, threshold: float = 0.8, search: MinHashSearch = MinHashSearch()
 ) -> DataFrame:
     """Pairs of names whose character trigrams have a Jaccard similarity of ``threshold`` or more.
 
-    Candidates agree in a band of min-hashes and are then compared exactly. A pair of similarity
-    s is missed with probability (1 - s^band_size)^bands: by default 0.8% at 0.8, and never at 1.
-    The way in which a ``crowded`` bucket is searched loses no further pair.
+    Similarities are exact, but the ``search`` may miss a few pairs.
     """
     text = F.array_join(lower_tokens("product_name"), " ")
     trigrams = F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))."), 1))
@@ -71,17 +58,7 @@ def similar_names(
             F.monotonically_increasing_id().alias("id"), trigrams.alias("members"), "product_name"
         )
     )
-    least = [F.min(F.xxhash64("gram", F.lit(seed))) for seed in range(bands * band_size)]
-    signatures = [F.xxhash64(*least[band::bands]) for band in range(bands)]
-    buckets = checkpoint(
-        names.frame.select("id", F.explode("members").alias("gram"))
-        .withColumn("gram", F.xxhash64("gram"))
-        .groupBy("id")
-        .agg(F.array(*signatures).alias("signatures"))
-        .select("id", F.explode("signatures").alias("signature"))
-    )
-    candidates = _bucket_candidates(buckets, names, Fraction(str(threshold)), crowded)
-    return _verified(candidates, names, threshold).select(
+    return similar_sets(names, Fraction(str(threshold)), search).select(
         F.least("product_name_a", "product_name_b").alias("name_a"),
         F.greatest("product_name_a", "product_name_b").alias("name_b"),
         "similarity",
@@ -103,8 +80,7 @@ def name_clusters(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets = measure(
         names.select("members").distinct().withColumn("id", F.monotonically_increasing_id())
     )
-    exact = Fraction(str(threshold))
-    links = _short_set_links(sets.frame, exact).unionByName(_long_set_links(sets.frame, exact))
+    links = connecting_links(sets.frame, Fraction(str(threshold)))
     components = measure(connected_components(links)).lookup.toDF("id", "component")
     clustered = checkpoint(
         names.join(sets.lookup, "members")
@@ -117,106 +93,3 @@ def name_clusters(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.count("*").alias("cluster_size"),
     )
     return clustered.join(measure(clusters).lookup, "cluster").drop("cluster", "count")
-
-
-def _losses(size: Column, threshold: Fraction) -> Column:
-    """How many of its members a set can fail to share with another that it matches."""
-    spare = 1 - threshold
-    return F.floor(size * spare.numerator / spare.denominator).cast("int")
-
-
-def _short_set_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Enough links (a, b) to connect all matching short sets, without forming their pairs.
-
-    Each set lists the cores that remain when it loses a few tokens. Of the sets with a common
-    core, any that matches another also matches the smallest, so one link to that one suffices.
-    """
-    size, first, second = F.size("members"), F.col("first"), F.col("second")
-    losses = _losses(size, threshold)
-    # Positions count from 1, and 0 stands for losing nothing.
-    cores = checkpoint(
-        sets.where(losses <= _LISTED_LOSSES)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.when(losses > 0, size).otherwise(0))))
-        .withColumn("last", F.when(losses > 1, F.greatest(first - 1, F.lit(0))).otherwise(0))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), "last")))
-        .select(
-            "id",
-            size.alias("size"),
-            F.filter("members", lambda _, place: ~(place + 1).isin(first, second)).alias("core"),
-        )
-    )
-    shared = cores.groupBy("core").agg(
-        F.min(F.struct("size", "id")).alias("smallest"), F.count("*").alias("n_sets")
-    )
-    union = F.col("size") + F.col("smallest.size") - F.size("core")
-    return (
-        cores.join(measure(shared.where(F.col("n_sets") > 1)).lookup, "core")
-        .where((F.size("core") / union >= float(threshold)) & (F.col("id") != F.col("smallest.id")))
-        .select(F.col("id").alias("a"), F.col("smallest.id").alias("b"))
-    )
-
-
-def _long_set_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links (a, b) in which a set is too long to have its subsets listed."""
-    shortest_long = (_LISTED_LOSSES + 1) / (1 - threshold) if threshold < 1 else float("inf")
-    long_sets = measure(sets.where(F.size("members") >= float(shortest_long * threshold)))
-    candidates = _rare_member_candidates(long_sets.frame, threshold)
-    return _verified(candidates, long_sets, float(threshold)).select("a", "b")
-
-
-def _bucket_candidates(
-    buckets: DataFrame, sets: Measured, threshold: Fraction, crowded: int
-) -> DataFrame:
-    """Pairs (a, b) that include all matching sets with a common ``signature``."""
-    crowds = measure(buckets.groupBy("signature").count().where(F.col("count") > crowded))
-    small = (
-        buckets.join(crowds.lookup, "signature", "left_anti")
-        .groupBy("signature")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    )
-    candidates = pairs_in_array(small.select("ids"), "ids", "a", "b")
-    if not crowds.rows:
-        return candidates
-    in_crowds = buckets.join(crowds.lookup, "signature", "left_semi").join(sets.lookup, "id")
-    return candidates.unionByName(_rare_member_candidates(in_crowds, threshold, ["signature"]))
-
-
-def _rare_member_candidates(
-    sets: DataFrame, threshold: Fraction, within: Sequence[str] = ()
-) -> DataFrame:
-    """Pairs (a, b) that include all matching sets which agree in the ``within`` columns.
-
-    With members ordered from rare to common, a set shares one of its first few with any
-    smaller set that it matches, where it is among even fewer (Xiao, Wang, Lin and Yu, 2008).
-    What most sets have in common therefore brings none of them together.
-    """
-    keys, size = [*within, "member"], F.col("size")
-    members = sets.select(
-        *within, "id", F.size("members").alias("size"), F.explode("members").alias("member")
-    )
-    rarest_first = Window.partitionBy(*within, "id").orderBy("count", "member")
-    leading = checkpoint(
-        members.join(measure(members.groupBy(*keys).count()).lookup, keys)
-        .withColumn("place", F.row_number().over(rarest_first) - 1)
-        .where((F.col("place") <= _losses(size, threshold)) & (F.col("count") > 1)),
-        spread=True,
-    )
-    is_foremost = F.col("place") <= _losses(size, 2 * threshold / (1 + threshold))
-    standing = F.struct("size", "id")
-    foremost = measure(leading.where(is_foremost).select(*keys, standing.alias("smaller")))
-    return (
-        leading.join(foremost.lookup, keys)
-        .where(F.col("smaller") < standing)
-        .select(F.least("id", "smaller.id").alias("a"), F.greatest("id", "smaller.id").alias("b"))
-    )
-
-
-def _verified(candidates: DataFrame, sets: Measured, threshold: float) -> DataFrame:
-    """The candidates (a, b) whose sets really match, with both sets' columns and ``similarity``."""
-    pairs = candidates.distinct()
-    for end in ("a", "b"):
-        columns = [end if name == "id" else f"{name}_{end}" for name in sets.frame.columns]
-        pairs = pairs.join(sets.lookup.toDF(*columns), end)
-    shared = F.size(F.array_intersect("members_a", "members_b"))
-    similarity = shared / (F.size("members_a") + F.size("members_b") - shared)
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

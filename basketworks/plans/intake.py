@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.operators.arrivals import OBJECT, STATUS_OK, check_arrivals
+from basketworks.operators.arrivals import OBJECT, has_valid_text, notification_records
 from basketworks.operators.csv_checks import validate_lines
 from basketworks.plans.bronze import merge_into_bronze
 from basketworks.plans.layers import BRONZE
 from basketworks.schemas import RETAIL_COLUMNS
 from basketworks.sources.retail_csv import CSV_SUFFIX, scan_landed_csv
-from basketworks.sources.scratch import checkpoint, measure
+from basketworks.sources.scratch import checkpoint, measure, shared_out
 from basketworks.sources.warehouse import Warehouse
 
 LOADED_FILES = "loaded_files"
@@ -23,17 +23,21 @@ def load_announced_files(warehouse: Warehouse, notices: DataFrame, files: DataFr
     The newest file wins a key, so the order of batches does not matter. Files are listed as
     loaded only after their merge; if the job stops in between, it repeats a harmless merge.
     """
-    passed = check_arrivals(notices, files).where(F.col("status_code") == STATUS_OK)
-    wanted = passed.where(F.col("object_key").endswith(CSV_SUFFIX)).select(*OBJECT).distinct()
+    wanted = (
+        notification_records(notices, first_only=True)
+        .where(F.col("object_key").endswith(CSV_SUFFIX))
+        .select(*OBJECT)
+        .distinct()
+    )
     if warehouse.exists(LOADED_FILES):
         wanted = wanted.join(warehouse.read(LOADED_FILES), OBJECT, "left_anti")
-    pending = measure(wanted)
-    if pending.rows or not warehouse.exists(BRONZE):
+    sound = measure(_fetch(files, wanted).where(has_valid_text()))
+    if sound.rows or not warehouse.exists(BRONZE):
         version = ("landed_at", "file_id")
-        lines = scan_landed_csv(files.join(pending.lookup, OBJECT, "left_semi"), keep=version)
+        lines = scan_landed_csv(shared_out(sound.frame), keep=version)
         merge_into_bronze(warehouse, lines.select(*RETAIL_COLUMNS, *version), newest=version)
-        warehouse.append(LOADED_FILES, pending.frame)
-    return pending.rows
+        warehouse.append(LOADED_FILES, sound.frame.select(*OBJECT))
+    return sound.rows
 
 
 def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -44,3 +48,13 @@ def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     )
     warehouse.overwrite(ACCEPTED_LINES, lines.where(is_sound).select("file_id", *RETAIL_COLUMNS))
     return warehouse.overwrite(QUARANTINE, lines.where(~is_sound).drop(*RETAIL_COLUMNS))
+
+
+def _fetch(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted files. Listing them first lets the scan skip the content of all older ones."""
+    listed = measure(
+        files.select(*OBJECT, "landed_at").join(wanted, OBJECT, "left_semi"),
+        earliest=F.min("landed_at").cast("string"),
+    )
+    earliest = F.lit(listed.metrics["earliest"]).cast("timestamp_ntz")
+    return files.where(F.col("landed_at") >= earliest).join(listed.lookup, OBJECT, "left_semi")

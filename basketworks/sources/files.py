@@ -1,4 +1,4 @@
-"""Small control files on any file system that Spark can reach."""
+"""Folders and small control files on any file system that Spark can reach."""
 
 import json
 from typing import Any
@@ -21,6 +21,17 @@ def has_other_entries(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(file_system.listStatus(location, matching)) < len(file_system.listStatus(location))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a folder a path that is not yet taken, and tell whether there was such a folder."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not file_system.exists(old):
+        return False
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+    return True
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create or replace a JSON file."""
     file_system, location = _locate(spark, path)

@@ -32,11 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="basketworks-"))
+    if folder := context.getCheckpointDir():
+        return folder
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not configured and context.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="basketworks-"))
     return context.getCheckpointDir()
 
 

@@ -4,40 +4,49 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.functions.times import epoch_micros, to_clock_time
 from basketworks.operators.joins import union_all
 from basketworks.session import overridden
+from basketworks.sources.files import move_folder
 from basketworks.sources.scratch import new_folder
 from basketworks.streaming.runtime import finish
 
-_ROWS_PER_STATE_PARTITION = 100_000
+MIN_PERIODS = 3
+ROWS_PER_PERIOD = 500_000_000
+
+_ROWS_PER_STATE_PARTITION = 50_000
 
 
 class Replay:
     """Tables, each given with its arrival-time column, delivered to watched folders.
 
-    The history is cut into periods of about equal size. After each delivery the job is started
-    from its stored progress and stops when it has caught up, just as on a schedule.
+    A copy of the history is cut into periods of equal length, as many as keep the batches at
+    ``rows_per_period`` on average. After each delivery the job is started from its stored
+    progress and stops when it has caught up, just as on a schedule.
     """
 
     def __init__(
-        self, spark: SparkSession, tables: Mapping[str, tuple[DataFrame, str]], periods: int = 3
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, tuple[DataFrame, str]],
+        rows_per_period: int = ROWS_PER_PERIOD,
     ) -> None:
-        self._spark, self._tables, self._periods = spark, tables, periods
+        self._spark, self._tables, self._rows_per_period = spark, tables, rows_per_period
         self._folder = new_folder(spark, "replay")
 
     def stream(self, table: str) -> DataFrame:
         """The deliveries of one table, under its schema."""
         schema = self._tables[table][0].schema
-        return self._spark.readStream.schema(schema).parquet(f"{self._folder}/feed_{table}")
+        return self._spark.readStream.schema(schema).parquet(f"{self._folder}/feed/{table}/*")
 
     def clock(self) -> DataFrame:
         """A stream whose only ``tick`` comes with the last delivery, long after its rows."""
-        return self._spark.readStream.schema("tick timestamp_ntz").parquet(f"{self._folder}/clock")
+        reader = self._spark.readStream.schema("tick timestamp_ntz")
+        return reader.parquet(f"{self._folder}/clock/*")
 
     def run(
         self, *jobs: Callable[[], StreamingQuery], closing_delay: timedelta | None = None
@@ -46,29 +55,41 @@ class Replay:
 
         Jobs that read ``clock`` need a ``closing_delay`` longer than they wait for late rows.
         """
-        cuts, n_rows, last = self._measure_history()
-        for period, (begin, end) in enumerate(zip([None, *cuts], [*cuts, None])):
-            for table, (rows, time_column) in self._tables.items():
-                delivery = rows.where(_between(F.col(time_column), begin, end))
-                delivery.write.mode("append").parquet(f"{self._folder}/feed_{table}")
-            is_last = end is None
-            if closing_delay and (period == 0 or is_last):
-                tick = _clock_time(last + closing_delay // timedelta(microseconds=1))
-                ticks = self._spark.range(0, int(is_last), 1, 1).select(tick.alias("tick"))
-                ticks.write.mode("append").parquet(f"{self._folder}/clock")
+        n_rows, first, last = self._measure_history()
+        n_periods = max(MIN_PERIODS, math.ceil(n_rows / self._rows_per_period))
+        self._stage(first, length=(last - first) // n_periods + 1)
+        for period in range(n_periods):
+            self._deliver(period)
+            is_last = period == n_periods - 1
+            if is_last and closing_delay:
+                tick = to_clock_time(F.timestamp_micros(F.lit(last))) + closing_delay
+                ticks = self._spark.range(0, 1, 1, 1).select(tick.alias("tick"))
+                ticks.write.parquet(f"{self._folder}/clock/{period}")
             self._catch_up(jobs, n_rows, is_last)
 
-    def _measure_history(self) -> tuple[list[int], int, int]:
-        """The times that part the periods, the number of rows, and the last time."""
+    def _measure_history(self) -> tuple[int, int, int]:
+        """The number of rows, and the first and last time in microseconds."""
         times = union_all(
             rows.select(epoch_micros(F.col(time_column)).alias("time"))
             for rows, time_column in self._tables.values()
         )
-        shares = [period / self._periods for period in range(1, self._periods)]
-        cuts, n_rows, last = times.agg(
-            F.percentile_approx("time", shares, 100), F.count("*"), F.max("time")
-        ).first()
-        return cuts or [], n_rows, last or 0
+        n_rows, first, last = times.agg(F.count("*"), F.min("time"), F.max("time")).first()
+        return n_rows, first or 0, last or 0
+
+    def _stage(self, first: int, length: int) -> None:
+        """Copy each table, in one pass, into a folder for each period."""
+        for table, (rows, time_column) in self._tables.items():
+            period = F.floor((epoch_micros(F.col(time_column)) - first) / length)
+            writer = rows.withColumn("period", period).write.partitionBy("period")
+            writer.parquet(f"{self._folder}/staged/{table}")
+
+    def _deliver(self, period: int) -> None:
+        """Move a period's copies to the watched folders; a quiet period is an empty delivery."""
+        for table, (rows, _) in self._tables.items():
+            staged = f"{self._folder}/staged/{table}/period={period}"
+            delivered = f"{self._folder}/feed/{table}/{period}"
+            if not move_folder(self._spark, staged, delivered):
+                rows.limit(0).write.parquet(delivered)
 
     def _catch_up(
         self, jobs: Iterable[Callable[[], StreamingQuery]], n_rows: int, is_last: bool
@@ -87,12 +108,3 @@ class Replay:
             with overridden(self._spark, settings):
                 query = job()
             finish(query)
-
-
-def _clock_time(micros: int) -> Column:
-    return to_clock_time(F.timestamp_micros(F.lit(micros)))
-
-
-def _between(time: Column, begin: int | None, end: int | None) -> Column:
-    after = F.lit(True) if begin is None else time >= _clock_time(begin)
-    return after if end is None else after & (time < _clock_time(end))

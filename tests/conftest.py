@@ -11,6 +11,9 @@ from basketworks.session import start_session
 from basketworks.sources.warehouse import Warehouse
 from tests.support.shop import odd_shop, write_tables
 
+# Thousands of tiny jobs are over before the JVM's optimizing compiler could pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
 
@@ -22,6 +25,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -64,7 +68,7 @@ def data_dirs(samples, odd_dir, empty_dir):
 
 @pytest.fixture(scope="session")
 def larger_dir(samples):
-    """A sample that is large enough to judge estimates and models."""
+    """A sample that is large enough to score estimates and models."""
     return str(samples / "sf0.01")
 
 

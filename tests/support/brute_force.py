@@ -44,7 +44,7 @@ def grouped(rows: Iterable[dict], key: str, value: str) -> dict[Hashable, set]:
     """For each key, its values other than null and empty text."""
     groups = defaultdict(set)
     for row in rows:
-        groups[row[key]].update(filter(None, [row[value]]))
+        groups[row[key]] |= {row[value]} - {None, ""}
     return dict(groups)
 
 
@@ -92,6 +92,18 @@ def links(rows: Iterable[dict]) -> dict[tuple[str, str], int]:
     return {pair: count for pair, count in shared.items() if count >= 2}
 
 
+def components(pairs: Iterable[tuple]) -> set[frozenset]:
+    """The groups of two or more values that chains of pairs connect."""
+    groups = {}
+    for one, other in pairs:
+        group = groups.setdefault(one, {one})
+        if other not in group:
+            smaller, larger = sorted([group, groups.setdefault(other, {other})], key=len)
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return {frozenset(group) for group in groups.values() if len(group) > 1}
+
+
 def jaccard(one: set, other: set) -> float:
     """The share of their union that two sets have in common."""
     shared = len(one & other)

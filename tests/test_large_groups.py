@@ -1,6 +1,7 @@
 """The ways taken only by hot groups and large tables, forced here on small ones."""
 
 import random
+from fractions import Fraction
 from itertools import accumulate, combinations
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from basketworks.operators import ordering
 from basketworks.operators.copurchase import copurchases
 from basketworks.operators.graphs import Graph, communities, connected_components
-from basketworks.operators.name_matching import name_clusters, similar_names
+from basketworks.operators.name_matching import similar_names
 from basketworks.operators.pairs import pairs_within
+from basketworks.operators.set_matching import MinHashSearch, connecting_links
 from basketworks.queries import catalog, catalog_sql, mining, mining_sql, network, network_sql
 from basketworks.session import overridden
 from basketworks.sources.literals import small_table
@@ -72,25 +74,35 @@ def test_crowded_buckets_lose_no_similar_names(spark):
     chance = random.Random(2)
     endings = ("".join(chance.choices("abc ", k=chance.randrange(14))) for _ in range(150))
     lines = frame(spark, [line("OD-1", f"Lumo kettle steel {ending}") for ending in endings])
-    pair_by_pair = sorted(collected(similar_names(lines, crowded=1_000)))
-    assert pair_by_pair and sorted(collected(similar_names(lines, crowded=1))) == pair_by_pair
+    pair_by_pair, as_crowds = (
+        sorted(collected(similar_names(lines, search=MinHashSearch(crowd=crowd))))
+        for crowd in (1_000, 1)
+    )
+    assert pair_by_pair and as_crowds == pair_by_pair
 
 
-def test_clusters_follow_every_link_between_names_of_any_length(spark):
+@pytest.mark.parametrize("crowd", [1_000, 1])
+def test_links_connect_all_matching_sets_of_any_length(spark, crowd):
     chance = random.Random(3)
-    names = {
-        " ".join(f"s{size}w{word}" for word in range(size) if chance.random() < 0.82)
+    sets = [
+        {f"{size}.{member}" for member in range(size) if member == 0 or chance.random() < 0.82}
         for size in range(4, 32)
-        for _ in range(8)
-    } - {""}
-    cluster = {name: {name} for name in names}
-    for one, other in combinations(names, 2):
-        if brute_force.jaccard(set(one.split()), set(other.split())) >= 0.8:
-            joined = cluster[one] | cluster[other]
-            cluster.update(dict.fromkeys(joined, joined))
-    found = name_clusters(frame(spark, [line("OD-1", name) for name in names]))
-    expected = [(name, min(cluster[name]), len(cluster[name])) for name in names]
-    assert sorted(collected(found)) == sorted(expected)
+        for _ in range(12)
+    ]
+    table = small_table(spark, enumerate(map(sorted, sets)), "id long, members array<string>")
+    links = collected(connecting_links(table, Fraction(4, 5), crowd))
+    pairs = combinations(range(len(sets)), 2)
+    matches = [(a, b) for a, b in pairs if brute_force.jaccard(sets[a], sets[b]) >= 0.8]
+    assert brute_force.components(links) == brute_force.components(matches)
+
+
+@pytest.mark.parametrize("length", [9, 40])
+def test_a_family_of_near_copies_is_linked_without_forming_its_pairs(spark, length):
+    members = F.array_append(F.lit(list(range(-length, 0))).cast("array<long>"), F.col("id"))
+    family = spark.range(2_000).withColumn("members", members)
+    links = collected(connecting_links(family, Fraction(4, 5)))
+    assert len(links) <= 20 * 2_000
+    assert brute_force.components(links) == {frozenset(range(2_000))}
 
 
 def test_long_chains_become_components(spark):

@@ -14,6 +14,7 @@ from basketworks.schemas import DELIVERY_SCHEMA, LINE_KEY
 from basketworks.sources.warehouse import Warehouse
 from basketworks.streaming import order_lines
 from basketworks.streaming.pair_rules import PAIR_RULES, start_pair_rules
+from basketworks.streaming.replay import Replay
 from basketworks.streaming.runtime import finish
 from tests.support.compare import connect, rows_of
 from tests.support.running import collected, run_on_all
@@ -53,6 +54,15 @@ def test_streamed_silver_holds_one_whole_input_line_for_each_key(spark, data_dir
         assert set(rows_of(silver)) <= set(rows_of(allowed))
 
 
+def test_a_long_history_is_replayed_in_more_batches_in_order(spark, tmp_path):
+    history = frame(spark, landing_after(59, 0, 1, 25, 45, 44)).repartition(2)
+    replay, sizes = Replay(spark, {"lines": (history, "landed_at")}, rows_per_period=1), []
+    writer = replay.stream("lines").writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    replay.run(writer.option("checkpointLocation", str(tmp_path)).start)
+    assert sizes == [2, 0, 1, 0, 2, 1]
+
+
 def test_pair_rules_follow_orders_across_batches(warehouse, deliver):
     def rules_after(lines):
         deliver(start_pair_rules, lines, thresholds=Thresholds(min_support=0.5))
