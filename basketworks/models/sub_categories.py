@@ -1,9 +1,9 @@
 """Learning a product's sub-category from the words of its name.
 
 The model is a table of votes, one row for each word or word pair and sub-category. A feature
-votes with the square of the share of its names that have the sub-category, so a telling word
-such as 'kettle' outweighs many that occur everywhere. Training is one aggregation, applying is
-one join, and the vocabulary may be of any size.
+votes with the square of how far the sub-category's share of its names exceeds that of all names,
+so a telling word such as 'kettle' outweighs many that occur everywhere. Training is one
+aggregation, applying is one join, and the vocabulary may be of any size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,14 +24,20 @@ _DOUBT = 1.5
 
 def train_classifier(examples: DataFrame) -> DataFrame:
     """The model (feature, sub_category, vote) of rows with a product_name and a sub_category."""
+    classes = measure(examples.groupBy("sub_category").count(), n_names=F.sum("count"))
+    usual = F.try_divide("count", F.lit(classes.metrics["n_names"])).alias("usual_share")
     counts = (
         examples.select(F.explode(_features("product_name")).alias("feature"), "sub_category")
         .groupBy("feature", "sub_category")
         .count()
+        .join(classes.lookup.select("sub_category", usual), "sub_category")
     )
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("feature")) + _DOUBT)
-    weight = F.when(F.col("feature") == _ANY_NAME, _ANY_NAME_WEIGHT).otherwise(1)
-    return counts.select("feature", "sub_category", (weight * share**2).alias("vote"))
+    with_feature = F.sum("count").over(Window.partitionBy("feature"))
+    excess = (F.col("count") - F.col("usual_share") * with_feature) / (with_feature + _DOUBT)
+    vote = F.when(F.col("feature") == _ANY_NAME, _ANY_NAME_WEIGHT * F.col("usual_share")).when(
+        excess > 0, excess**2
+    )
+    return counts.select("feature", "sub_category", vote.alias("vote")).dropna()
 
 
 def classify(products: DataFrame, model: DataFrame) -> DataFrame:

@@ -14,7 +14,10 @@ from basketworks.sources.warehouse import Warehouse
 
 
 def basket_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's sub-categories as one string, repeats kept."""
+    """Each order's sub-categories as one string, repeats kept.
+
+    The values are sorted, so that the text is the same on every run.
+    """
     return baskets.basket_text(read_transactions(spark, data_dir))
 
 

@@ -24,7 +24,11 @@ def fill_and_drop_noise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line for each order and product, the same one on every run."""
+    """One line for each order and product, the same one on every run.
+
+    Keys compare exactly, with null equal to null. Of a key's lines, the least by the other
+    columns is kept as it is; nothing is summed.
+    """
     return cleaning.dedupe_by_key(read_retail_lines(spark, data_dir))
 
 
@@ -34,7 +38,10 @@ def dedupe_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys whose lines disagree, so that de-duplication loses information."""
+    """The keys whose lines disagree, so that de-duplication loses information.
+
+    ``versions`` counts a key's distinct lines, in which null differs from every value.
+    """
     return cleaning.key_conflicts(read_retail_lines(spark, data_dir))
 
 

@@ -25,7 +25,10 @@ from basketworks.sources.dataset import (
 
 
 def tokenize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of every distinct product name by position, for search and further extraction."""
+    """The tokens of every distinct product name by position, for search and further extraction.
+
+    Spaces and most punctuation only separate, so 'Tea-Pot + lid (1.5 l)' has six tokens.
+    """
     return enrichment.token_table(read_transactions(spark, data_dir))
 
 
@@ -84,12 +87,18 @@ def fallback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often extraction falls back, in each category and overall."""
+    """How often extraction falls back, in each category and overall.
+
+    A name falls back if it has fewer than two tokens. Null and empty names are counted apart.
+    """
     return enrichment.enrichment_metrics(enrich_products(spark, data_dir))
 
 
 def extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well extraction by position agrees with the hand-marked brands and product types."""
+    """How well extraction by position agrees with the hand-marked brands and product types.
+
+    A token that is only one of a mark's several words counts as 'partial'.
+    """
     return enrichment.extraction_accuracy(read_table(spark, data_dir, PRODUCT_LABELS))
 
 

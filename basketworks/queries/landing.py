@@ -11,7 +11,10 @@ from basketworks.sources.warehouse import Warehouse
 
 
 def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every object named in the notifications, with its decoded key and its address."""
+    """Every object named in the notifications, with its decoded key and its address.
+
+    A redelivered notice repeats its rows, and one without readable records keeps a row of nulls.
+    """
     records = arrivals.notification_records(read_table(spark, data_dir, NOTICES))
     return records.select("notice_id", "record_pos", "bucket", "object_key", "uri")
 
@@ -22,7 +25,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to each notification, from finding and checking the first file that it names."""
+    """The answer to each notification, from finding and checking the first file that it names.
+
+    The status is 200 for a file of valid UTF-8, 400 for a notice without records, and otherwise
+    500 with the error 'bad_payload', 'missing_file' or 'invalid_utf8'.
+    """
     return arrivals.check_arrivals(*_notices_and_files(spark, data_dir))
 
 
@@ -32,7 +39,11 @@ def notification_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which objects were handled, overlooked, never announced, or announced but never stored."""
+    """Which objects were handled, overlooked, never announced, or announced but never stored.
+
+    An overlooked object is never a notice's first record, which is all that ``arrival_check``
+    reads.
+    """
     return arrivals.reconcile_landing(*_notices_and_files(spark, data_dir))
 
 
@@ -42,7 +53,10 @@ def arrival_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that repeat an earlier one byte for byte, and so need not be loaded."""
+    """Files that repeat an earlier one byte for byte, and so need not be loaded.
+
+    The original is the copy that landed first, then the one with the least id.
+    """
     return arrivals.duplicate_files(read_table(spark, data_dir, LANDED_FILES))
 
 
@@ -54,13 +68,20 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store sound and faulty CSV lines apart, and return the faulty ones with their reason."""
+    """Store sound and faulty CSV lines apart, and return the faulty ones with their reason.
+
+    A line is rejected as a repeated header, for too few or too many cells, for an unreadable
+    number or for a missing key, whichever applies first.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return quarantine_lines(warehouse, read_files_to_parse(spark, data_dir))
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each CSV file's cleaned header, and whether its layout has drifted from the schema."""
+    """Each CSV file's cleaned header, and whether its layout has drifted from the schema.
+
+    Loading binds columns by position and ignores their names, so it would not notice a drift.
+    """
     return audit_headers(read_table(spark, data_dir, LANDED_FILES))
 
 

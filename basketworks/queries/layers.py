@@ -58,12 +58,18 @@ def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_mine_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Gold from the raw order lines, record the run, and return the stored rules."""
+    """Build Gold from the raw order lines, record the run, and return the stored rules.
+
+    Items are the words of the sub-categories; ``association_rules`` keeps the names whole.
+    """
     return build_gold(warehouse_with_feed(spark, data_dir), source=TRANSACTIONS).table
 
 
 def gold_empty_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold and its run record after a usual run, and after one whose threshold nothing meets."""
+    """Gold and its run record after a usual run, and after one whose threshold nothing meets.
+
+    A run without rules must leave an empty table with all its columns, and no stale rules.
+    """
     warehouse, runs = warehouse_with_feed(spark, data_dir), []
     for run_no, support in enumerate((0.005, 0.9), start=1):
         tracking = Tracking(run_id=f"run_{run_no}")
@@ -134,7 +140,10 @@ def arrival_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the resent lines into a stored Bronze, and return it with what happened to each row."""
+    """Merge the resent lines into a stored Bronze, and return it with what happened to each row.
+
+    A resent line replaces the stored one only if it landed strictly later. Nothing is deleted.
+    """
     warehouse = Warehouse.scratch(spark)
     for delivery in (TRANSACTIONS, RESENDS):
         merge_into_bronze(warehouse, read_table(spark, data_dir, delivery))
@@ -161,7 +170,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order month's rows before and after adding the lines that landed from October 2025."""
+    """Each order month's rows before and after adding the lines that landed from October 2025.
+
+    Only months that gain a row are written. Lines without a readable date go to 'unknown'.
+    """
     warehouse, lines = Warehouse.scratch(spark), read_transactions(spark, data_dir)
 
     def month_sizes(name: str) -> DataFrame:

@@ -57,7 +57,10 @@ def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_segments(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Learn eight kinds of shopping trip, store their profiles, and assign every order to one."""
+    """Learn eight kinds of shopping trip, store their profiles, and assign every order to one.
+
+    Orders are grouped by which sub-categories they hold; those without any are left out.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     segmented = segment_baskets(item_lines(read_transactions(spark, data_dir)))
     warehouse.overwrite("segment_profiles", segment_profiles(segmented))
@@ -69,7 +72,10 @@ def basket_segments(
 def product_embeddings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Learn and store a vector for each product in ten or more orders, and list five near it."""
+    """Learn and store a vector for each product in ten or more orders, and list five near it.
+
+    Vectors come from shared orders only, and nearness is their cosine.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     vectors = learn_vectors(read_transactions(spark, data_dir))
     return nearest_products(warehouse.overwrite("product_vectors", vectors))

@@ -1,7 +1,8 @@
 """Jobs that mine item sets and rules, and review and apply them.
 
 Unless a job says otherwise, a basket is an order, its items are whole sub-categories, and the
-thresholds are a support of 0.005 and a confidence of 0.05.
+thresholds are a support of 0.005 and a confidence of 0.05, both inclusive. Lines without an order
+id form one basket, and baskets without items still count towards the total.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,10 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets as estimated from a random sample of orders, for a quick look."""
+    """The frequent sets as estimated from a random sample of orders, for a quick look.
+
+    The sample has a fixed size, at which a support near the threshold is off by under 0.002.
+    """
     found = rule_variants.sampled_itemsets(_lines(spark, data_dir))
     return _labelled(found.frame).select(
         "itemset",
@@ -40,14 +44,20 @@ def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets of words condensed to the closed ones, with the maximal ones marked."""
+    """The frequent sets of words condensed to the closed ones, with the maximal ones marked.
+
+    A set is closed if every larger set is rarer, and maximal if no larger set is frequent.
+    """
     words = item_lines(read_transactions(spark, data_dir), split_words=True)
     closed = rule_review.closed_itemsets(itemsets.frequent_itemsets(words))
     return _labelled(closed).select("itemset", "n_items", "freq", "is_maximal")
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sub-categories are bought together, with all eight measures."""
+    """Which sub-categories are bought together, with all eight measures.
+
+    Both sides of a rule may hold several items; ``baskets`` counts the orders with all of them.
+    """
     return rule_table(rules.mine_rules(_lines(spark, data_dir)), [*GOLD_COLUMNS, "baskets"])
 
 
@@ -77,14 +87,21 @@ def brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every region's own rules, each resting on at least ten orders, mined in one job."""
+    """Every region's own rules, each resting on at least ten orders, mined in one job.
+
+    An order whose lines name several regions is a basket in each, and null is a region too.
+    """
     lines = item_lines(read_transactions(spark, data_dir), keep=["region"])
     found = rules.mine_rules(lines, Thresholds(min_baskets=10), by=["region"])
     return rule_table(found, ["region", *BRIEF_RULE_COLUMNS])
 
 
 def multilevel_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules across category, sub-category and product type that no single product explains."""
+    """Rules across category, sub-category and product type that no single product explains.
+
+    A shampoo always brings its own category along, so a rule's two items must come from different
+    products of the order.
+    """
     found = rule_variants.multilevel_rules(read_transactions(spark, data_dir))
     return found.select(*PAIR_RULE_COLUMNS)
 
@@ -103,18 +120,27 @@ def customer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment modes, regions, segments and sub-categories that go with returned lines."""
+    """The payment modes, regions, segments and sub-categories that go with returned lines.
+
+    Here a case is a de-duplicated line, and lift compares with the overall share of returns.
+    """
     found = rule_variants.return_rules(clean_lines(read_retail_lines(spark, data_dir)))
     return found.withColumn("conditions", F.array_join("conditions", WIDE_SEPARATOR))
 
 
 def substitute_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sub-categories that meet at most half as often as chance suggests."""
+    """Sub-categories that meet at most half as often as chance suggests.
+
+    Only pairs that chance would put in five or more orders are listed.
+    """
     return rule_variants.substitute_pairs(_lines(spark, data_dir))
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sub-categories that at least one customer in twenty buys one after another."""
+    """Sub-categories that at least one customer in twenty buys one after another.
+
+    Each step is on a later day than the one before, however much later, and an item may recur.
+    """
     return sequences.purchase_sequences(read_transactions(spark, data_dir)).select(
         F.array_join("steps", " > ").alias("purchase_sequence"),
         F.size("steps").alias("n_steps"),
@@ -137,7 +163,10 @@ def non_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule tested against chance, so that those resting on a few orders are not acted on."""
+    """Each rule tested against chance, so that those resting on a few orders are not acted on.
+
+    The test is a chi-square test of independence at the 0.1% level.
+    """
     tested = rule_review.rule_significance(rules.mine_rules(_lines(spark, data_dir)))
     cells = ("n_both", "n_antecedent_only", "n_consequent_only", "n_neither")
     return rule_table(tested, [*RULE_SIDES, *cells, "chi_square", "odds_ratio", "is_significant"])
@@ -150,7 +179,10 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's strength from quarter to quarter, to tell lasting patterns from seasonal ones."""
+    """Each rule's strength from quarter to quarter, to tell lasting patterns from seasonal ones.
+
+    An order belongs to the quarter of its earliest readable date. Thresholds apply only overall.
+    """
     return rules.with_labels(rule_usage.trend_by_quarter(read_transactions(spark, data_dir)))
 
 
@@ -160,13 +192,20 @@ def word_split_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bundle_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each frequent combination sells for, and what the orders that hold it are worth."""
+    """What each frequent combination sells for, and what the orders that hold it are worth.
+
+    Lines are de-duplicated first. An order counts for every set in it, so rows do not add up.
+    """
     bundles = rule_usage.bundle_revenue(clean_lines(read_retail_lines(spark, data_dir)))
     return bundles.withColumn("itemset", itemset_label("itemset"))
 
 
 def cross_sell_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three sub-categories that the rules suggest adding to each order."""
+    """Up to three sub-categories that the rules suggest adding to each order.
+
+    A rule with one consequent fires if the order holds all its antecedents. An item ranks by the
+    most confident rule that fires for it.
+    """
     return rule_usage.cross_sell(read_transactions(spark, data_dir))
 
 

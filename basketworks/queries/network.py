@@ -10,23 +10,35 @@ HEAVY_PAIR_SHARE = 0.00015
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five products most often bought with each product, however rare it is."""
+    """The five products most often bought with each product, however rare it is.
+
+    A partner needs two shared orders. Confidence is their share of the product's own orders.
+    """
     return copurchase.bought_together(_network(spark, data_dir))
 
 
 def approx_frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product pairs bought together most, found without keeping a count for every pair."""
+    """The product pairs bought together most, found without keeping a count for every pair.
+
+    A pair is listed if it makes up ``HEAVY_PAIR_SHARE`` of all pairs in all orders.
+    """
     pairs = copurchase.heavy_pairs(read_transactions(spark, data_dir), HEAVY_PAIR_SHARE)
     return pairs.withColumnRenamed("shared_orders", "estimated_orders")
 
 
 def anchor_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by how central they are, to choose anchors for layout and promotions."""
+    """Products ranked by how central they are, to choose anchors for layout and promotions.
+
+    The score is PageRank over links of two or more shared orders, weighted by these orders.
+    """
     return shelves.anchor_products(_network(spark, data_dir))
 
 
 def shelf_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of products that are mostly bought with each other, as a proposal for shelves."""
+    """Groups of products that are mostly bought with each other, as a proposal for shelves.
+
+    The groups come from the links alone, not from names or categories.
+    """
     return shelves.shelf_communities(_network(spark, data_dir))
 
 

@@ -20,10 +20,16 @@ def run_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past mining runs by their thresholds: how many rules, how often none, and the best run."""
+    """Past mining runs by their thresholds: how many rules, how often none, and the best run.
+
+    Only finished runs count, and thresholds compare as numbers, so '5e-3' is '0.005'.
+    """
     return compare_thresholds(read_table(spark, data_dir, TRACKING_RUNS), GOLD_STAGE.run_name)
 
 
 def run_metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each metric moved since the previous run of its stage, to spot drift."""
+    """How each metric moved since the previous run of its stage, to spot drift.
+
+    Runs are compared within their experiment; unfinished ones and unusable values are skipped.
+    """
     return metric_changes(read_table(spark, data_dir, TRACKING_RUNS))

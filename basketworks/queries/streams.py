@@ -29,7 +29,10 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep Bronze and Silver current as CSV files land, and return Silver."""
+    """Keep Bronze and Silver current as CSV files land, and return Silver.
+
+    The first line to arrive for an order and product stays, however late its repeats come.
+    """
     warehouse, replay = Warehouse.scratch(spark), _replay_files(spark, data_dir)
     replay.run(
         lambda: landing.start_bronze(warehouse, replay.stream(LANDED_FILES)),
@@ -39,7 +42,10 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrival_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match landing files with arriving notices, and flag the files not announced in time."""
+    """Match landing files with arriving notices, and flag the files not announced in time.
+
+    A notice is in time from 1 minute before the landing to 15 minutes after it.
+    """
     warehouse = Warehouse.scratch(spark)
     files = read_table(spark, data_dir, LANDED_FILES).drop("content")
     notices = read_table(spark, data_dir, NOTICES)
@@ -75,7 +81,11 @@ def stream_basket_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules between two sub-categories, refreshed after each batch of arriving lines."""
+    """Rules between two sub-categories, refreshed after each batch of arriving lines.
+
+    An order stays one basket even if its lines come weeks apart, so the final rules are the
+    one-to-one rules of ``association_rules``.
+    """
     warehouse = Warehouse.scratch(spark)
     replay = _replay_lines(spark, data_dir, "order_id", "sub_category")
     replay.run(lambda: pair_rules.start_pair_rules(warehouse, replay.stream(TRANSACTIONS)))

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -198,6 +199,18 @@ def test_a_second_run_leaves_the_same_layers_and_two_more_records(spark, warehou
     assert warehouse.read(LEDGER).count() == 4
 
 
+def test_tasks_that_fail_halfway_and_are_retried_leave_no_trace(spark, warehouse):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    lines = frame(spark, LINES)
+    reports = medallion.run_medallion(warehouse, lines.mapInArrow(fail_once, lines.schema))
+    assert reports[BRONZE].figures == {"rows_read": 4, "repeats_removed": 1, "rows_stored": 3}
+    assert [warehouse.read(layer).count() for layer in LAYERS] == [3, 3, 12]
+
+
 def test_a_search_records_each_step_and_stores_the_last(spark, warehouse):
     warehouse.overwrite(SILVER, frame(spark, LINES))
     steps = search_support(warehouse, 2, Thresholds(min_support=1.0), fewest_baskets=0)

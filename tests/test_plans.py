@@ -74,6 +74,20 @@ def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, plan):
         assert "Broadcast" not in plan(spark.range(5).join(texts.lookup, "id"))
 
 
+def test_a_hot_key_is_split_when_a_table_is_too_large_to_broadcast(spark, plan):
+    lines = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(hex(id))")
+    scaled_down = {
+        BROADCAST_SETTING: "0",
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with overridden(spark, scaled_down):
+        joined = lines.join(measure(lines.groupBy("key").count()).lookup, "key")
+        assert len(joined.collect()) == 60_000
+    assert "SortMergeJoin(skew=true)" in plan(joined)
+
+
 def test_a_table_that_fills_all_cores_is_not_shuffled_to_share_it_out(spark, plan):
     wide = spark.range(0, 1_000, 1, spark.sparkContext.defaultParallelism)
     assert "Exchange" not in plan(shared_out(wide))
