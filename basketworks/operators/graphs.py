@@ -68,29 +68,29 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> D
             "node", F.col("strength").alias("outflow"), guess.alias("score"), guess.alias("before")
         )
     )
-    is_own, boost = F.col("source") == F.col("node"), 1.0
+    is_own, is_target = F.col("source") == F.col("node"), F.col("target") == F.col("node")
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("outflow"))
+    gathered = [
+        (base + damping * inflow).alias("implied"),
+        F.max(F.when(is_own, F.col("score"))).alias("current"),
+        F.max(F.when(is_own, F.col("before"))).alias("earlier"),
+    ]
+    residual, boost = F.max(F.abs(F.col("implied") - F.col("before"))), 1.0
     for step in range(_MAX_RANK_STEPS):
         if step:
             boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
-        gathered = (
-            graph.edges.join(state.lookup, F.col("target") == F.col("node"))
-            .groupBy("source", "strength")
-            .agg(
-                (base + damping * inflow).alias("implied"),
-                F.max(F.when(is_own, F.col("score"))).alias("current"),
-                F.max(F.when(is_own, F.col("before"))).alias("earlier"),
-            )
-        )
         state = measure(
-            gathered.select(
-                F.col("source").alias("node"),
-                F.col("strength").alias("outflow"),
-                (F.col("earlier") + boost * (F.col("implied") - F.col("earlier"))).alias("score"),
-                F.col("current").alias("before"),
+            graph.edges.join(state.lookup, is_target)
+            .groupBy("source", "strength")
+            .agg(*gathered)
+            .selectExpr(
+                "source AS node",
+                "strength AS outflow",
+                f"earlier + double({boost}) * (implied - earlier) AS score",
+                "current AS before",
                 "implied",
             ),
-            residual=F.max(F.abs(F.col("implied") - F.col("before"))),
+            residual=residual,
         )
         if (state.metrics["residual"] or 0) <= tolerance * base:
             return state.frame.select("node", F.col("implied").alias("score"))

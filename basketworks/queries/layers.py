@@ -2,8 +2,6 @@
 
 from dataclasses import astuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,7 +110,7 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run_key = "drill"
     try:
         run_medallion(warehouse, lines, MedallionSettings(tokenizer=_Outage()), run_key)
-    except (PySparkException, Py4JJavaError) as error:
+    except Exception as error:
         if _Outage.message not in str(error):
             raise
     run_medallion(warehouse, lines, run_key=run_key)
@@ -190,8 +188,12 @@ def bronze_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Outage:
     """A tokenizer that fails inside the tasks, once the write has begun."""
 
-    library = "drill"
     message = "Planned outage of the recovery drill"
 
+    @property
+    def library(self) -> str:
+        """Without rows no task fails, so the run then breaks when it is to be recorded."""
+        raise RuntimeError(self.message)
+
     def tokenize(self, text: Column) -> tuple[Column, Column]:
-        return F.raise_error(self.message).cast("array<string>"), F.lit(self.library)
+        return F.raise_error(self.message).cast("array<string>"), F.lit("outage")

@@ -8,7 +8,6 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -75,7 +74,7 @@ class Measured:
     size_bytes: int
     metrics: dict[str, Any]
 
-    @cached_property
+    @property
     def lookup(self) -> DataFrame:
         """The frame as the side of a join that holds about one row for each key.
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Warehouse:
 
     def __post_init__(self) -> None:
         _check_name(self.namespace)
-        object.__setattr__(self, "root", qualified_path(self.spark, self.root))
+        object.__setattr__(self, "root", qualified_path(self.spark, self.root).rstrip("/"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -81,6 +82,7 @@ class Warehouse:
         if self.note(name, _UPSERT).get("pending"):
             raise RuntimeError(f"A merge into {table} was interrupted; run it again first.")
         if definition:
+            self._claim_namespace()
             if not self.spark.catalog.tableExists(table):
                 self._register(name)
             if definition["partition_by"]:
@@ -94,7 +96,7 @@ class Warehouse:
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Let files that lie elsewhere be read as a table in this session, without a copy."""
-        self.create_namespace()
+        self._claim_namespace()
         location = qualified_path(self.spark, path)
         self.spark.catalog.createTable(self.table_name(name), location, self.file_format, schema)
 
@@ -106,7 +108,7 @@ class Warehouse:
         """
         if has_other_entries(self.spark, self.folder(name), _TABLE_ENTRIES):
             raise FileExistsError(f"{self.folder(name)} is not a table, and was left alone.")
-        self.create_namespace()
+        self._claim_namespace()
         rows = sanitize_column_names(rows)
         writer = self._writer(_clustered(rows, partition_by), "overwrite", partition_by)
         writer.option("path", self.folder(name)).saveAsTable(self.table_name(name))
@@ -166,6 +168,16 @@ class Warehouse:
         writer = rows.writeStream.format(self.file_format).outputMode("append")
         return writer.options(path=folder, checkpointLocation=f"{folder}/_progress")
 
+    def _claim_namespace(self) -> None:
+        """Create the namespace, but refuse one that lies elsewhere and so holds others' tables."""
+        catalog = self.spark.catalog
+        if not catalog.databaseExists(self.namespace):
+            self.create_namespace()
+            return
+        taken = qualified_path(self.spark, unquote(catalog.getDatabase(self.namespace).locationUri))
+        if taken != f"{self.root}/{self.namespace}":
+            raise ValueError(f"The namespace {self.namespace} already lies in {taken}.")
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.note(name, _DEFINITION)["schema"]).toNullable()
 
@@ -178,7 +190,6 @@ class Warehouse:
         return writer.partitionBy(partition_by) if partition_by else writer
 
     def _register(self, name: str) -> None:
-        self.create_namespace()
         columns, partition_by = self._schema(name).toDDL(), self.partition_column(name)
         partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
         self.spark.sql(

@@ -40,7 +40,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "tables"), f"shop_{uuid.uuid4().hex}")
+    return Warehouse(spark, str(tmp_path / "stored tables"), f"shop_{uuid.uuid4().hex}")
 
 
 @pytest.fixture(scope="session")

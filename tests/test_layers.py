@@ -83,6 +83,13 @@ def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
     assert (tmp_path / "retail/bronze/orders.csv").read_bytes() == b"kept"
 
 
+def test_two_warehouses_cannot_share_a_namespace(spark, warehouse, tmp_path):
+    warehouse.overwrite("counts", spark.range(3))
+    with pytest.raises(ValueError, match="already lies"):
+        replace(warehouse, root=str(tmp_path / "other")).overwrite("counts", spark.range(1))
+    assert warehouse.read("counts").count() == 3
+
+
 def test_a_table_name_cannot_lead_out_of_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="letters"):
         warehouse.overwrite("../other", spark.range(1))
