@@ -1,5 +1,6 @@
 """Folders and small control files on any file system that Spark can reach."""
 
+import codecs
 import json
 from typing import Any
 
@@ -12,6 +13,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_complete_listing(spark: SparkSession, folder: str) -> None:
+    """Refuse a local folder if the JVM would pass over its files with non-ASCII names."""
+    if qualified_path(spark, folder).startswith("file:") and _file_name_encoding(spark) == "ascii":
+        raise RuntimeError(f"Set LANG=C.UTF-8, or Spark will miss non-ASCII names in {folder}.")
+
+
 def has_other_entries(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether a folder holds a file or folder whose name does not match a glob pattern."""
     file_system, location = _locate(spark, folder)
@@ -56,6 +63,10 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def _file_name_encoding(spark: SparkSession) -> str:
+    return codecs.lookup(spark._jvm.System.getProperty("sun.jnu.encoding", "UTF-8")).name
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

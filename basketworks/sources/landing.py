@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.functions.times import to_clock_time
-from basketworks.sources.files import qualified_path
+from basketworks.sources.files import qualified_path, require_complete_listing
 
 DEFAULT_BATCH_BYTES = 16 * 1024**3
 
@@ -41,6 +41,7 @@ def watch_landed_files(
 
 
 def _as_landed(files: DataFrame, folder: str, bucket: str | None) -> DataFrame:
+    require_complete_listing(files.sparkSession, folder)
     root = qualified_path(files.sparkSession, folder).rstrip("/")
     return files.select(
         F.xxhash64("path").alias("file_id"),

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from basketworks.functions.parsing import parse_decimal, parse_integer
 from basketworks.schemas import RETAIL_COLUMNS, RETAIL_SCHEMA, TEXT, struct_of
+from basketworks.sources.files import require_complete_listing
 from basketworks.sources.scratch import measure
 
 CSV_SUFFIX = ".csv"
@@ -30,6 +31,7 @@ def read_csv_folder(spark: SparkSession, folder: str, **options: str) -> DataFra
     Files of any size are split among tasks. A line end is never part of a longer character,
     so a file is valid UTF-8 exactly if each of its lines is.
     """
+    require_complete_listing(spark, folder)
     listing = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_SUFFIX}"}
     path = F.col("_metadata.file_path").alias("path")
     text = spark.read.text(folder, **listing)

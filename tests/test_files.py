@@ -1,6 +1,7 @@
 """Reading folders of sellers' files, and writing exports. All damage is made up for the tests."""
 
 import csv
+from unittest.mock import patch
 
 import pytest
 
@@ -8,7 +9,7 @@ from basketworks.operators.arrivals import audit_files
 from basketworks.session import overridden
 from basketworks.sources.csv_export import read_csv, read_header, write_csv
 from basketworks.sources.dataset import LANDED_FILES, read_table
-from basketworks.sources.landing import read_landed_files
+from basketworks.sources.landing import read_landed_files, watch_landed_files
 from basketworks.sources.literals import small_table
 from basketworks.sources.retail_csv import read_csv_folder, scan_landed_csv
 from tests.support.brute_force import read_rows
@@ -45,6 +46,13 @@ def test_files_of_a_folder_keep_their_keys(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("read", [read_csv_folder, read_landed_files, watch_landed_files])
+def test_a_locale_in_which_files_would_be_missed_is_refused(spark, tmp_path, read):
+    with patch("basketworks.sources.files._file_name_encoding", return_value="ascii"):
+        with pytest.raises(RuntimeError, match="LANG"):
+            read(spark, str(tmp_path))
+
+
 def test_awkward_values_survive_an_export(spark, tmp_path):
     texts = [" a ", "a,b", '"', '""', '\\"', "a\\", "\t", "a\r\nb\r", "\n", "#a", "﻿a", "null"]
     numbers = [NAN, INFINITY, -INFINITY, 0.1 + 0.2, 5e-324, None]
