@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketworks.functions.casing import capitalize, lower_case, upper_case
+
 # A token: letters, marks and numbers with single inner dots, apostrophes or ampersands, or
 # one symbol. The repeats are possessive so that a very long token needs no stack.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]++(?:[.'&][\p{L}\p{M}\p{N}]++)*+|\p{S}"
@@ -26,7 +28,7 @@ def name_tokens(name: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
 
 def lower_tokens(name: Column | str) -> Column:
     """The tokens of a text in lower case."""
-    return F.array_remove(F.split(F.lower(F.array_join(name_tokens(name), " ")), " "), "")
+    return F.array_remove(F.split(lower_case(F.array_join(name_tokens(name), " ")), " "), "")
 
 
 def token_at(name: Column | str, position: int) -> Column:
@@ -37,7 +39,7 @@ def token_at(name: Column | str, position: int) -> Column:
 
 def leading_brand(name: Column | str) -> Column:
     """The first token in upper case, or null."""
-    return F.upper(token_at(name, 0))
+    return upper_case(token_at(name, 0))
 
 
 def is_missing(name: Column | str) -> Column:
@@ -45,19 +47,9 @@ def is_missing(name: Column | str) -> Column:
     return F.coalesce(name, F.lit("")) == ""
 
 
-def capitalize(text: Column) -> Column:
-    """The first character in title case and all others lower, also after a space.
-
-    The whole text is lowered at once, because a letter's lower case can depend on what
-    precedes it, as with the Greek final sigma.
-    """
-    first = F.substring(text, 1, 1)
-    return F.concat(F.initcap(first), F.substr(F.lower(text), F.length(F.lower(first)) + 1))
-
-
 def extract_brand(name: Column | str, tokens: Column) -> Column:
     """The first token in upper case."""
-    brand = F.coalesce(F.upper(F.get(tokens, 0)), F.lit(FALLBACK_BRAND))
+    brand = F.coalesce(upper_case(F.get(tokens, 0)), F.lit(FALLBACK_BRAND))
     return F.when(is_missing(name), MISSING_BRAND).otherwise(brand)
 
 

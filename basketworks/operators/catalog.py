@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.functions.casing import capitalize, lower_case
 from basketworks.functions.items import whole_item
-from basketworks.functions.names import attribute_tokens, capitalize, name_tokens
+from basketworks.functions.names import attribute_tokens, name_tokens
 from basketworks.functions.numbers import finite, total
 from basketworks.functions.times import month_label
 from basketworks.operators.cleaning import is_returned
@@ -79,13 +80,14 @@ def brand_type_rollup(enriched: DataFrame) -> DataFrame:
 def attribute_facets(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` attributes that most names of each product type have."""
     kind = "extracted_product_type"
+    attributes = F.array_distinct(F.transform(attribute_tokens("tokens"), lower_case))
     products = checkpoint(
         lines.select("product_name")
         .distinct()
         .select(name_tokens("product_name").alias("tokens"))
         .select(
             capitalize(F.get("tokens", 1)).alias(kind),
-            F.array_distinct(F.transform(attribute_tokens("tokens"), F.lower)).alias("attributes"),
+            attributes.alias("attributes"),
         )
     )
     sizes = products.groupBy(kind).agg(F.count("*").alias("all_products"))

@@ -204,21 +204,20 @@ def held_itemsets(baskets: DataFrame, itemsets: Itemsets) -> DataFrame:
     prefixes through equi-joins, without trying each set on each basket.
     """
     known = itemsets.table.lookup.select(*itemsets.by, "itemset")
-    # A set that takes the null item is finished, and takes nothing but null from then on.
     item = F.col("_item")
-    held = baskets.withColumns(
-        {
-            "_choices": F.array_append("items", F.lit(None).cast("string")),
-            "_last": F.explode("items"),
-        }
-    ).withColumn("itemset", F.array("_last"))
-    choice, may_follow = F.explode("_choices"), item.isNull() | (item > F.col("_last"))
+    # A set that takes the null item is finished, and takes nothing but null from then on.
+    choices = F.array_append("items", F.lit(None).cast("string"))
+    may_follow = item.isNull() | (item > F.col("_last"))
     longer = F.when(item.isNull(), F.col("itemset")).otherwise(F.concat("itemset", F.array(item)))
-    for size in range(max(itemsets.largest, 1)):
-        if size:
-            held = held.withColumn("_item", choice).where(may_follow)
-            held = held.withColumns({"itemset": longer, "_last": item})
-        held = join_on(held, known, itemsets.by, "left_semi", strict=["itemset"])
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        return join_on(sets, known, itemsets.by, "left_semi", strict=["itemset"])
+
+    singles = baskets.withColumn("_choices", choices).withColumn("_last", F.explode("items"))
+    held = frequent(singles.withColumn("itemset", F.array("_last")))
+    for _ in range(itemsets.largest - 1):
+        grown = held.withColumn("_item", F.explode("_choices")).where(may_follow)
+        held = frequent(grown.withColumns({"itemset": longer, "_last": item}))
     return held.drop("_choices", "_item", "_last")
 
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.functions.casing import lower_case, upper_case
 from basketworks.functions.names import is_missing
 from basketworks.functions.numbers import finite
 from basketworks.functions.parsing import parse_order_date
@@ -20,7 +21,7 @@ def line_faults() -> dict[str, Column]:
     ordered, shipped = parse_order_date(F.col("order_date")), parse_order_date(F.col("ship_date"))
     return {
         "missing_order_id": is_missing(order_id),
-        "padded_or_lower_case_order_id": order_id != F.upper(F.trim(order_id)),
+        "padded_or_lower_case_order_id": order_id != upper_case(F.trim(order_id)),
         "missing_product_name": is_missing("product_name"),
         "missing_sub_category": is_missing("sub_category"),
         "unreadable_order_date": ordered.isNull(),
@@ -51,7 +52,7 @@ def mixed_orders(lines: DataFrame) -> DataFrame:
     """
     facts = {
         "n_customers": F.col("customer_id"),
-        "n_regions": F.lower("region"),
+        "n_regions": lower_case(F.col("region")),
         "n_days": parse_order_date(F.col("order_date")),
     }
     variants = lines.groupBy("order_id", *(fact.alias(name) for name, fact in facts.items()))

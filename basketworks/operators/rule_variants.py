@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.functions.casing import capitalize
 from basketworks.functions.items import whole_item
-from basketworks.functions.names import capitalize, token_at
+from basketworks.functions.names import token_at
 from basketworks.operators.baskets import basket_items, item_lines
 from basketworks.operators.cleaning import is_returned
 from basketworks.operators.itemsets import (

@@ -150,7 +150,7 @@ class Warehouse:
             schema = self._schema(name)
             staged = self.spark.read.load(self._staging_folder(name), self.file_format, schema)
             writer = self._writer(staged, "overwrite", self.partition_column(name))
-            writer.option("partitionOverwriteMode", "dynamic").save(self.folder(name))
+            writer.option("partitionOverwriteMode", "DYNAMIC").save(self.folder(name))
             self.set_note(name, _UPSERT, pending=False)
 
     def stream_into(self, name: str, rows: DataFrame) -> DataStreamWriter:
@@ -186,7 +186,7 @@ class Warehouse:
 
     def _writer(self, rows: DataFrame, mode: str, partition_by: str | None) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode(mode)
-        writer = writer.option("partitionOverwriteMode", "static")
+        writer = writer.option("partitionOverwriteMode", "STATIC")
         return writer.partitionBy(partition_by) if partition_by else writer
 
     def _register(self, name: str) -> None:

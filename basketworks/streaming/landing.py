@@ -14,7 +14,7 @@ from basketworks.plans.layers import BRONZE, SILVER
 from basketworks.schemas import LINE_KEY
 from basketworks.sources.retail_csv import scan_landed_csv
 from basketworks.sources.warehouse import Warehouse
-from basketworks.streaming.runtime import DEFAULT_LATENESS, start, with_event_time
+from basketworks.streaming.runtime import DEFAULT_LATENESS, start, thin_repeats, with_event_time
 
 FILE_AUDIT = "file_audit"
 NOTICE_MATCHES = "notice_matches"
@@ -39,8 +39,8 @@ def start_bronze(
     A repeat may come at any time, so the keys seen are kept in the state store for good. A
     batch then costs as much as its own lines, and never reads the table.
     """
-    lines = fill_defaults(scan_landed_csv(files).dropDuplicates(list(LINE_KEY)))
-    return start(warehouse, warehouse.stream_into(BRONZE, lines), every)
+    lines = thin_repeats(scan_landed_csv(files), LINE_KEY).dropDuplicates(list(LINE_KEY))
+    return start(warehouse, warehouse.stream_into(BRONZE, fill_defaults(lines)), every)
 
 
 def start_silver(
@@ -68,8 +68,8 @@ def start_notice_matching(
     landings = with_event_time(
         files.select("file_id", *OBJECT, "landed_at"), "landed_at", "landed", lateness, clock
     ).withColumn("hour", F.explode(F.sequence(_hour(opens), _hour(closes))))
-    mentions = named_objects(with_event_time(notices, "received_at", "received", lateness, clock))
-    mentions = mentions.withColumn("hour", _hour(received))
+    timed = with_event_time(thin_repeats(notices), "received_at", "received", lateness, clock)
+    mentions = named_objects(timed).withColumn("hour", _hour(received))
     same_key = [F.col(f"file.{name}") == F.col(f"notice.{name}") for name in (*OBJECT, "hour")]
     matches = landings.alias("file").join(
         mentions.alias("notice"), [*same_key, received >= opens, received <= closes], "left"

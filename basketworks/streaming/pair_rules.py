@@ -22,7 +22,7 @@ from basketworks.operators.rules import PAIR_RULE_COLUMNS, pair_rules
 from basketworks.sources.literals import small_table
 from basketworks.sources.scratch import Measured, checkpoint, measure
 from basketworks.sources.warehouse import Warehouse
-from basketworks.streaming.runtime import start
+from basketworks.streaming.runtime import start, thin_repeats
 
 PAIR_RULES = "pair_rules"
 
@@ -56,9 +56,9 @@ def _grown_baskets(lines: DataFrame) -> DataFrame:
     In a stream the current time is that of the batch, and a repeated batch keeps its time.
     """
     batch_time = F.current_timestamp()
+    members = item_lines(lines).withColumn("item", F.explode(F.array("item", F.lit(None))))
     return (
-        item_lines(lines)
-        .withColumn("item", F.explode(F.array("item", F.lit(None))))
+        thin_repeats(members)
         .dropDuplicates()
         .withColumn("since", batch_time)
         .groupBy("basket")

@@ -1,5 +1,9 @@
-"""Starting streams, running them to the end of their input, and moving their event time."""
+"""Starting streams, running them to the end of their input, and preparing rows for state."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +44,23 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"{dropped} rows came too late to be counted; allow more lateness.")
 
 
+def thin_repeats(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Drop the repeats of a key, by default the whole row, that lie close together in a task.
+
+    Streaming joins and de-duplication combine nothing before their shuffle, so without this
+    every copy of a hot key would travel to one task.
+    """
+    names = list(keys or rows.columns)
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)
+
+
 def with_event_time(
     rows: DataFrame, time_column: str, name: str, lateness: str, clock: DataFrame | None
 ) -> DataFrame:

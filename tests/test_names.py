@@ -61,6 +61,16 @@ def test_fields_of_every_kind_of_name(spark):
     assert enriched(spark, FIELDS) == (list(FIELDS.values()), {"words"})
 
 
+def test_case_does_not_follow_the_locale_of_the_machine(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert enriched(spark, ["piña iñIGO"])[0] == [("PIÑA", "Iñigo", "Standard")]
+    finally:
+        locale.setDefault(usual)
+
+
 @given(st.lists(st.text("aZß9é́İΣ .'&-+😀\n(", max_size=12), min_size=50))
 def test_fields_and_single_tokens_agree_with_plain_python(spark, names):
     assert enriched(spark, names)[0] == list(map(brute_force.fields, names))

@@ -15,7 +15,7 @@ from basketworks.sources.warehouse import Warehouse
 from basketworks.streaming import order_lines
 from basketworks.streaming.pair_rules import PAIR_RULES, start_pair_rules
 from basketworks.streaming.replay import Replay
-from basketworks.streaming.runtime import finish
+from basketworks.streaming.runtime import finish, thin_repeats
 from tests.support.compare import connect, rows_of
 from tests.support.running import collected, run_on_all
 from tests.support.shop import START, frame, line
@@ -63,6 +63,12 @@ def test_a_long_history_is_replayed_in_more_batches_in_order(spark, tmp_path):
     assert sizes == [2, 0, 1, 0, 2, 1]
 
 
+def test_a_hot_key_is_thinned_out_and_no_key_is_lost(spark):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    keys = [key for key, _ in collected(thin_repeats(rows, ["key"]))]
+    assert len(set(keys)) == 20_001 and keys.count(None) <= 3
+
+
 def test_pair_rules_follow_orders_across_batches(warehouse, deliver):
     def rules_after(lines):
         deliver(start_pair_rules, lines, thresholds=Thresholds(min_support=0.5))
