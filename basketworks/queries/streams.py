@@ -10,6 +10,7 @@ from basketworks.sources.dataset import (
     LANDED_FILES,
     NOTICES,
     TRANSACTIONS,
+    read_files_to_parse,
     read_table,
     read_transactions,
 )
@@ -23,7 +24,8 @@ CLOSING_DELAY = timedelta(days=2)
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file as it lands, exactly once across restarts, and return the audit table."""
-    warehouse, replay = Warehouse.scratch(spark), _replay_files(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    replay = _replay_files(read_table(spark, data_dir, LANDED_FILES))
     replay.run(lambda: landing.start_file_audit(warehouse, replay.stream(LANDED_FILES)))
     return warehouse.read(landing.FILE_AUDIT).drop("file_id", "landed_at")
 
@@ -33,7 +35,8 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first line to arrive for an order and product stays, however late its repeats come.
     """
-    warehouse, replay = Warehouse.scratch(spark), _replay_files(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    replay = _replay_files(read_files_to_parse(spark, data_dir))
     replay.run(
         lambda: landing.start_bronze(warehouse, replay.stream(LANDED_FILES)),
         lambda: landing.start_silver(warehouse),
@@ -92,8 +95,8 @@ def stream_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(pair_rules.PAIR_RULES)
 
 
-def _replay_files(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(spark, {LANDED_FILES: (read_table(spark, data_dir, LANDED_FILES), "landed_at")})
+def _replay_files(files: DataFrame) -> Replay:
+    return Replay(files.sparkSession, {LANDED_FILES: (files, "landed_at")})
 
 
 def _replay_lines(spark: SparkSession, data_dir: str, *columns: str) -> Replay:

@@ -18,7 +18,7 @@ from basketworks.streaming.runtime import finish
 MIN_PERIODS = 3
 ROWS_PER_PERIOD = 500_000_000
 
-_ROWS_PER_STATE_PARTITION = 50_000
+_SHORT_HISTORY = 10_000_000
 
 
 class Replay:
@@ -94,12 +94,10 @@ class Replay:
     def _catch_up(
         self, jobs: Iterable[Callable[[], StreamingQuery]], n_rows: int, is_last: bool
     ) -> None:
-        # Every state partition costs files in every batch, so a short history gets few.
-        most = max(
-            int(self._spark.conf.get("spark.sql.shuffle.partitions")),
-            self._spark.sparkContext.defaultParallelism,
-        )
-        partitions = min(math.ceil((n_rows + 1) / _ROWS_PER_STATE_PARTITION), most)
+        # Every state partition costs files in every batch, so a short history gets one per core.
+        usual = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = self._spark.sparkContext.defaultParallelism
+        partitions = min(usual, cores) if n_rows < _SHORT_HISTORY else max(usual, cores)
         settings = {
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
