@@ -10,14 +10,19 @@ from basketworks.sources.scratch import checkpoint, measure
 
 
 def segment_baskets(lines: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
-    """Each non-empty ``basket`` of some item lines, with its ``items`` and its ``segment_no``."""
-    baskets = measure(basket_items(lines.where(F.col("item").isNotNull())))
-    if not baskets.rows:
-        return baskets.frame.withColumn("segment_no", F.lit(0))
-    encoder = CountVectorizer(inputCol="items", outputCol="features").fit(baskets.frame)
-    vectors = encoder.transform(baskets.frame)
-    model = KMeans(k=k, seed=seed, tol=1e-3, predictionCol="segment_no").fit(vectors)
-    return checkpoint(model.transform(vectors).drop("features"))
+    """Each non-empty ``basket`` of some item lines, with its ``items`` and its ``segment_no``.
+
+    Equal baskets are one weighted point, so the iterations run over distinct baskets only.
+    """
+    baskets = checkpoint(basket_items(lines.where(F.col("item").isNotNull())))
+    distinct = measure(baskets.groupBy("items").count())
+    if not distinct.rows:
+        return baskets.withColumn("segment_no", F.lit(0))
+    encoder = CountVectorizer(inputCol="items", outputCol="features").fit(distinct.frame)
+    points = encoder.transform(distinct.frame)
+    means = KMeans(k=k, seed=seed, tol=1e-3, weightCol="count", predictionCol="segment_no")
+    segments = measure(means.fit(points).transform(points).select("items", "segment_no"))
+    return baskets.join(segments.lookup, "items")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

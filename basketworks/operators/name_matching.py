@@ -6,13 +6,13 @@ that near matches share one, and only names with a common signature are brought
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.names import leading_brand, lower_tokens
 from basketworks.operators.graphs import connected_components
 from basketworks.operators.set_matching import MinHashSearch, connecting_links, similar_sets
-from basketworks.sources.scratch import checkpoint, measure
+from basketworks.sources.scratch import Measured, checkpoint, measure
 
 
 def brand_spelling_variants(lines: DataFrame, min_length: int = 5) -> DataFrame:
@@ -48,20 +48,27 @@ def similar_names(
 ) -> DataFrame:
     """Pairs of names whose character trigrams have a Jaccard similarity of ``threshold`` or more.
 
-    Similarities are exact, but the ``search`` may miss a few pairs.
+    Similarities are exact, but the ``search`` may miss a few pairs. Names with the same trigrams
+    are searched as one, and only the pairs of the result are spelled out.
     """
     text = F.array_join(lower_tokens("product_name"), " ")
-    trigrams = F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))."), 1))
-    distinct_names = checkpoint(lines.select("product_name").dropna().distinct(), spread=True)
-    names = measure(
-        distinct_names.select(
-            F.monotonically_increasing_id().alias("id"), trigrams.alias("members"), "product_name"
-        )
+    trigrams = F.regexp_extract_all(text, F.lit("(?=(...))."), 1)
+    names, sets = _with_sets(lines.select("product_name").dropna().distinct(), trigrams)
+    copies = sets.frame.where((F.col("count") > 1) & (F.size("members") > 0))
+    matches = similar_sets(sets, Fraction(str(threshold)), search).unionByName(
+        copies.selectExpr("id AS a", "id AS b", "1D AS similarity")
     )
-    return similar_sets(names, Fraction(str(threshold)), search).select(
-        F.least("product_name_a", "product_name_b").alias("name_a"),
-        F.greatest("product_name_a", "product_name_b").alias("name_b"),
-        "similarity",
+    named = measure(names.select("id", "product_name")).lookup
+    halves = matches.join(named.toDF("a", "one"), "a").repartition("one")
+    return (
+        checkpoint(halves, spread=True)
+        .join(named.toDF("b", "other"), "b")
+        .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("name_a"),
+            F.greatest("one", "other").alias("name_b"),
+            "similarity",
+        )
     )
 
 
@@ -72,20 +79,14 @@ def name_clusters(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     least ``threshold``. No link is missed.
     """
     counts = lines.where(F.col("product_name") != "").groupBy("product_name").count()
-    token_set = F.sort_array(F.array_distinct(lower_tokens("product_name")))
-    names = checkpoint(counts, spread=True).withColumn("members", token_set)
     # A name without tokens is linked to nothing, so it gets a set that no other name has.
-    lone_set = F.when(F.size("members") == 0, F.array("product_name"))
-    names = checkpoint(names.withColumn("members", F.coalesce(lone_set, "members")))
-    sets = measure(
-        names.select("members").distinct().withColumn("id", F.monotonically_increasing_id())
-    )
+    tokens = F.coalesce(F.nullif(lower_tokens("product_name"), F.array()), F.array("product_name"))
+    names, sets = _with_sets(counts, tokens)
     links = connecting_links(sets.frame, Fraction(str(threshold)))
     components = measure(connected_components(links)).lookup.toDF("id", "component")
+    cluster = F.coalesce("component", "id").alias("cluster")
     clustered = checkpoint(
-        names.join(sets.lookup, "members")
-        .join(components, "id", "left")
-        .select("product_name", "count", F.coalesce("component", "id").alias("cluster"))
+        names.join(components, "id", "left").select("product_name", "count", cluster)
     )
     standing = F.struct(-F.col("count"), "product_name")
     clusters = clustered.groupBy("cluster").agg(
@@ -93,3 +94,12 @@ def name_clusters(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.count("*").alias("cluster_size"),
     )
     return clustered.join(measure(clusters).lookup, "cluster").drop("cluster", "count")
+
+
+def _with_sets(names: DataFrame, parts: Column) -> tuple[DataFrame, Measured]:
+    """The names with the ``id`` of their set of parts, and the distinct sets with their count."""
+    members = F.sort_array(F.array_distinct(parts))
+    described = checkpoint(checkpoint(names, spread=True).withColumn("members", members))
+    counts = described.groupBy("members").count()
+    sets = measure(counts.withColumn("id", F.monotonically_increasing_id()))
+    return described.join(sets.lookup.drop("count"), "members").drop("members"), sets

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.operators.pairs import pairs_in_array
-from basketworks.sources.scratch import Measured, checkpoint, measure
+from basketworks.sources.scratch import Measured, checkpoint, measure, shared_out
 
 # More sets than this under one signature are a crowd, which is never taken pair by pair.
 CROWD = 64
@@ -35,8 +35,8 @@ class MinHashSearch:
 
 
 def similar_sets(sets: Measured, threshold: Fraction, search: MinHashSearch) -> DataFrame:
-    """Nearly all matching pairs, with their ``similarity`` and both sets' columns, suffixed."""
-    buckets = checkpoint(_band_signatures(sets.frame, search))
+    """Nearly all links between matching sets, with their ``similarity``."""
+    buckets = checkpoint(_band_signatures(shared_out(sets.frame), search))
     crowds = measure(buckets.groupBy("signature").count().where(F.col("count") > search.crowd))
     small = (
         buckets.join(crowds.lookup, "signature", "left_anti")
@@ -167,11 +167,14 @@ def _sharing_a_member(
 
 
 def _verified(candidates: DataFrame, sets: Measured, threshold: Fraction) -> DataFrame:
-    """The candidates whose sets really match, with both sets' columns and ``similarity``."""
-    pairs = candidates.distinct()
-    for end in ("a", "b"):
-        columns = [end if name == "id" else f"{name}_{end}" for name in sets.frame.columns]
-        pairs = pairs.join(sets.lookup.toDF(*columns), end)
+    """The candidates whose sets really match, with their ``similarity``."""
+    members = sets.lookup.select("id", "members")
     shared = F.size(F.array_intersect("members_a", "members_b"))
     similarity = shared / (F.size("members_a") + F.size("members_b") - shared)
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= float(threshold))
+    return (
+        candidates.distinct()
+        .join(members.toDF("a", "members_a"), "a")
+        .join(members.toDF("b", "members_b"), "b")
+        .select("a", "b", similarity.alias("similarity"))
+        .where(F.col("similarity") >= float(threshold))
+    )

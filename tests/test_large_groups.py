@@ -81,6 +81,14 @@ def test_crowded_buckets_lose_no_similar_names(spark):
     assert pair_by_pair and as_crowds == pair_by_pair
 
 
+def test_every_spelling_of_two_similar_names_is_paired(spark):
+    stems = ("Lumo kettle steel 1 l", "LUMO kettle steel 1 lt", "?", "ab")
+    names = [stem + "!" * marks for stem in stems for marks in range(12)]
+    found = collected(similar_names(frame(spark, [line("OD-1", name) for name in names])))
+    expected = [(*pair, share) for pair, share in brute_force.similar_names(names).items()]
+    assert len(found) == 24 * 23 // 2 and sorted(found) == sorted(expected)
+
+
 @pytest.mark.parametrize("crowd", [1_000, 1])
 def test_links_connect_all_matching_sets_of_any_length(spark, crowd):
     chance = random.Random(3)
