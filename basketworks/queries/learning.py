@@ -10,6 +10,7 @@ from basketworks.models.segments import segment_baskets, segment_profiles
 from basketworks.models.sub_categories import classify, train_classifier
 from basketworks.operators.baskets import item_lines
 from basketworks.operators.catalog import usual_sub_categories
+from basketworks.plans.ledger import utc_now
 from basketworks.sources.dataset import (
     PRODUCT_LABELS,
     landed_before,
@@ -25,12 +26,15 @@ TRAINING_END = "2025-07-01"
 def learned_name_extraction(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Learn to find brand and type from marked names, and predict them for the held-out ones."""
+    """Learn to find brand and type from marked names, and predict them for the held-out ones.
+
+    Each model is saved in a folder of its own, ``name_tagger_<date>_<time>``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     labels = read_table(spark, data_dir, PRODUCT_LABELS)
     tagger = train_tagger(labels.where(~_is_held_out()))
     if tagger is not None:
-        tagger.write().overwrite().save(warehouse.folder("name_tagger"))
+        tagger.save(warehouse.folder(f"name_tagger_{utc_now():%Y%m%d_%H%M%S}"))
     return tag_names(labels.where(_is_held_out()), tagger).select(
         "label_id", "product_name", "predicted_brand", "predicted_product_type"
     )

@@ -134,9 +134,15 @@ class Warehouse:
         partition_by = self.partition_column(name)
         if partition_by is None:
             raise ValueError(f"{self.table_name(name)} must be partitioned to be merged into.")
-        changed = measure(changes, partitions=F.collect_set(partition_by))
+        partition = F.col(partition_by)
+        changed = measure(
+            changes, values=F.collect_set(partition), has_null=F.bool_or(partition.isNull())
+        )
         if changed.rows:
-            touched = self.read(name).where(F.col(partition_by).isin(changed.metrics["partitions"]))
+            is_touched = partition.isin(changed.metrics["values"])
+            if changed.metrics["has_null"]:
+                is_touched |= partition.isNull()
+            touched = self.read(name).where(is_touched)
             kept = join_on(touched, changed.lookup.select(*keys), keys, "left_anti")
             rows = kept.unionByName(_clustered(changed.frame, partition_by))
             self._writer(rows, "overwrite", None).save(self._staging_folder(name))

@@ -67,6 +67,13 @@ def test_tables_outlive_the_session_catalog(spark, warehouse, file_format):
     assert collected(warehouse.overwrite("counts", spark.range(1))) == [(0,)]
 
 
+def test_an_upsert_keeps_the_other_rows_of_the_null_partition(spark, warehouse):
+    rows = spark.sql("FROM VALUES (1, 'old', NULL), (2, 'old', NULL), (3, 'old', 'a') t(id, v, p)")
+    warehouse.overwrite("counts", rows, "p")
+    assert warehouse.upsert("counts", rows.where("id = 1").replace("old", "new"), ["id"]) == 1
+    assert dict(collected(warehouse.read("counts"), "id", "v")) == {1: "new", 2: "old", 3: "old"}
+
+
 def test_a_half_written_table_cannot_be_read(spark, warehouse):
     warehouse.overwrite("counts", spark.range(3))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
