@@ -39,16 +39,21 @@ def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Create or replace a JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Create or replace a JSON file."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a JSON file; empty if the file is absent or its writer was cut off."""
     file_system, location = _locate(spark, path)

@@ -21,7 +21,11 @@ BROADCAST_SETTING = "spark.basketworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SLOT_BYTES = 8
-_SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_WHILE_STORING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a result is stored, nothing comes back to the shuffles that made it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
@@ -52,10 +56,18 @@ def checkpoint(frame: DataFrame, spread: bool = False) -> DataFrame:
     adaptive execution from merging them into fewer partitions than there are cores.
     """
     shared_folder(frame.sparkSession)
-    with overridden(frame.sparkSession, _SPLIT_HOT_JOINS | (_SMALL_PARTITIONS if spread else {})):
+    with overridden(frame.sparkSession, _WHILE_STORING | (_SMALL_PARTITIONS if spread else {})):
         return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through a Parquet table, which is smaller and can be read by column."""
+    folder = new_folder(frame.sparkSession, "table")
+    with overridden(frame.sparkSession, _WHILE_STORING):
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def shared_out(frame: DataFrame) -> DataFrame:
     """Deal a table to all cores ahead of costly work on its rows, if it is read by fewer.
 
@@ -100,14 +112,7 @@ def measure_written(frame: DataFrame, **metrics: Column) -> Measured:
     A checkpoint hands on Spark's estimate of its size. In such a loop the estimate is squared
     at every step, until planning takes longer than the work; a table starts from its real size.
     """
-    return _measured(_written, frame, metrics)
-
-
-def _written(frame: DataFrame) -> DataFrame:
-    folder = new_folder(frame.sparkSession, "table")
-    with overridden(frame.sparkSession, _SPLIT_HOT_JOINS):
-        frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _measured(written, frame, metrics)
 
 
 def _measured(
