@@ -68,7 +68,7 @@ def _suspect_blocks(texts: DataFrame, window: int) -> DataFrame:
             "anchor long, document long, first long, last long",
         )
     )
-    repeated = anchors.groupBy("anchor").count().where("count > 1")
+    repeated = written(anchors.groupBy("anchor").count().where("count > 1").drop("count"))
     suspects = measure(
         anchors.join(repeated, "anchor", "left_semi")
         .select("document", F.explode(F.sequence("first", "last")).alias("number"))
@@ -86,8 +86,9 @@ def _reference_index(blocks: DataFrame, window: int) -> DataFrame:
     windows = map_batches(blocks.select("block", "words"), hashed, "hash long, block long")
     holders = windows.groupBy("hash").agg(F.min("block").alias("low"), F.max("block").alias("high"))
     other = F.when(F.col("block") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    shared = windows.join(holders.where("low < high"), "hash")
-    return shared.select("block", other.alias("reference")).distinct()
+    # Adaptive execution splits a hot key's join with a table, but not with an aggregation.
+    shared = windows.join(written(holders.where("low < high")), "hash")
+    return written(shared.select("block", other.alias("reference")).distinct())
 
 
 def _anchors(window: int, batch: pa.RecordBatch) -> Columns:
