@@ -2,14 +2,18 @@
 
 # Words that keep their full stop.
 ABBREVIATIONS = (
-    "approx assn bros co corp dept dia dr ed est etc inc incl intl jr ltd mfg mr mrs ms mt "
-    "no pvt qty sr st vol vs"
+    "adm approx assn asst ave blvd bros capt cmdr co col corp dept dia dr ed esq est etc excl "
+    "gen gov hon inc incl intl jr lt ltd maj messrs mfd mfg misc mr mrs ms mt natl no nos pkg pkt "
+    "prof pvt qty rd rev sen sgt sr st ste std vol vs wt"
 ).split()
 
-# Units that are split from the number before them.
+# Units that are split from the number before them, in any case and also with a plural s.
 UNITS = (
-    "mg g gm kg oz lb lbs ml cl l ltr mm cm m km in ft yd kb mb gb tb w kw v mah hz khz mhz "
-    "ghz mp rpm pc pcs pk ct"
+    "mcg mg gm gr gram kg kilo kilogram oz ounce lb pound "
+    "ml cl dl cc l lt ltr litre liter gal gallon qt "
+    "mm cm km mtr metre meter in inch inches ft foot feet yd yard "
+    "kb mb gb tb mbps gbps w kw watt v volt amp ah mah hz khz mhz ghz mp rpm "
+    "sec min hr hour pc piece pk pack ct count"
 ).split()
 
 # Endings after an apostrophe that are tokens of their own.
@@ -22,19 +26,28 @@ _END = rf"(?!{_LETTER})"
 _NUMBER = r"\d++(?:[.,/]\d++)*+"
 _CLITIC = rf"['’](?i:{'|'.join(CLITICS)}){_END}"
 _NEGATION = rf"(?i:n['’]t){_END}"
+# After a single digit, a capital G or M makes a name, as in 5G and 3M.
+_UNIT = rf"(?:(?i:(?:{'|'.join(UNITS)})s?)|[gm]|(?<=[\d.,]\d)[GM]){_END}"
+_WITH_DIGIT = rf"(?=\p{{L}}*+\d){_LETTER}++"
+_CODE_PART = rf"(?:[-/.]{_WITH_DIGIT}|[-/]\p{{L}}{{1,3}}{_END})"
 
 # At each place in a name, the first of these forms that matches is the token.
 _TOKEN_FORMS = {
+    "unit after an amount": rf"(?<=\d){_UNIT}",
     "initials, as in U.S.A.": rf"(?:\p{{L}}\.){{2,}}+{_END}",
     "abbreviation, as in Ltd.": rf"(?i:{'|'.join(ABBREVIATIONS)})\.(?!\p{{L}})",
     "with or without, as in w/o": rf"(?i:w/o{_END}|w/)",
     "clitic, as in men's": rf"(?<=\S){_CLITIC}",
     "verb before a negation, as in don't": rf"\p{{L}}+(?={_NEGATION})",
-    "amount before a unit, as in 200g": rf"{_NUMBER}(?=(?i:{'|'.join(UNITS)}){_END})",
-    "number, as in 1,299.00 or 3/4": rf"{_NUMBER}{_END}",
-    "model code, as in WH-1000XM4": (
-        rf"\p{{L}}{_LETTER}*+(?:[-/.](?=\p{{L}}*+\d){_LETTER}++)++"
+    "model code, as in RX-7-GT": (
+        rf"\p{{L}}{_LETTER}*+(?:-\p{{Lu}}{{1,3}}(?=-))?[-/.]{_WITH_DIGIT}{_CODE_PART}*+"
+    ),
+    "model code, as in X200-GT": rf"(?=\p{{L}}){_WITH_DIGIT}{_CODE_PART}++",
+    "model code, as in 55-QX900": (
+        rf"\d{_LETTER}*+(?=-\p{{L}}|[/.]\p{{L}}++\d)(?!-{_UNIT}(?!-\d)){_CODE_PART}++"
     ),
+    "amount before a unit, as in 200g or 6x30ml": rf"{_NUMBER}(?:[xX]{_NUMBER})*+(?={_UNIT})",
+    "number, as in 1,299.00 or 3/4": rf"{_NUMBER}{_END}",
     "word, as in O'Neil or A&B": rf"{_LETTER}++(?:(?!{_CLITIC})[.'’&]{_LETTER}++)*+",
     "symbol": r"\p{S}",
 }

@@ -45,6 +45,49 @@ ENGLISH_TOKENS = {
     "Lumo headset QX-1000M4, black": "Lumo headset QX-1000M4 black",
     "Wi-Fi hub w/o cable 1.5m": "Wi Fi hub w/o cable 1.5 m",
     "O'Neil don't-slip mat 3/4 (₹1,299.00)": "O'Neil do n't slip mat 3/4 ₹ 1,299.00",
+    "Lumo RX-7-GT coupe": "Lumo RX-7-GT coupe",
+    "Lumo 55-QX900 screen": "Lumo 55-QX900 screen",
+    "phone SM-G991B/DS": "phone SM-G991B/DS",
+    "drill X200-GT": "drill X200-GT",
+    "sander PS-A-180": "sander PS-A-180",
+    "mixer hl7756/00": "mixer hl7756/00",
+    "cable v2.1": "cable v2.1",
+    "Omega-3 oil": "Omega-3 oil",
+    "2-in-1 shampoo": "2-in-1 shampoo",
+    "3M tape": "3M tape",
+    "5G router": "5G router",
+    "4K monitor": "4K monitor",
+    "7Up can": "7Up can",
+    "A4 paper": "A4 paper",
+    "Prof. Lumo's kit": "Prof. Lumo 's kit",
+    "Capt. Brisko rum": "Capt. Brisko rum",
+    "St. Ives scrub": "St. Ives scrub",
+    "Inkwell Bros. pen": "Inkwell Bros. pen",
+    "J.K. Lumo": "J.K. Lumo",
+    "Green tea.": "Green tea",
+    "ink No.5": "ink No. 5",
+    "rice 5kgs": "rice 5 kgs",
+    "butter 250gms": "butter 250 gms",
+    "pan 10inch": "pan 10 inch",
+    "pan 10-inch": "pan 10 inch",
+    "ruler 12inches": "ruler 12 inches",
+    "cola 1.5L": "cola 1.5 L",
+    "oil 2Ltrs": "oil 2 Ltrs",
+    "SUGAR 500G": "SUGAR 500 G",
+    "saffron 5g": "saffron 5 g",
+    "rope 3m": "rope 3 m",
+    "bulb 9W": "bulb 9 W",
+    "card 64GB": "card 64 GB",
+    "cell 5000mAh": "cell 5000 mAh",
+    "juice 6x200ml": "juice 6x200 ml",
+    "jug 500ml/1L": "jug 500 ml 1 L",
+    "socks 3-pack": "socks 3 pack",
+    "men’s shirt": "men ’s shirt",
+    "KID'S CAP": "KID 'S CAP",
+    "girls' shoes": "girls shoes",
+    "we're nuts": "we 're nuts",
+    "sugar-free gum": "sugar free gum",
+    "M&M bites": "M&M bites",
 }
 
 MISSING_LOADER = imported_splitter("no_such_package:load")
