@@ -5,45 +5,33 @@ products that it is bought with (Rychalska et al., 2021). The average is taken t
 order's sum, so the work grows with the number of order lines and no pair is ever formed.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.models.nearest import nearest_vectors
 from basketworks.operators.copurchase import numbered_products
-from basketworks.operators.ordering import number_rows, top_per_group
-from basketworks.operators.pairs import with_tiles
-from basketworks.sources.scratch import Measured, measure
+from basketworks.sources.scratch import Measured, checkpoint, measure
 
 # A product keeps a little of its own vector, so one that is always bought alone still has one.
 _INERTIA = 0.01
 
-_PLANES = 32
-
 
 def learn_vectors(
     orders: DataFrame, size: int = 32, min_orders: int = 10, passes: int = 3
 ) -> DataFrame:
-    """Each product held by ``min_orders`` orders, with a unit ``vector`` of ``size`` numbers.
-
-    A very large order is dealt into tiles, each of which is the context of its own products.
-    """
+    """Each product held by ``min_orders`` orders, with a unit ``vector`` of ``size`` numbers."""
     products, members = numbered_products(orders, min_orders)
-    contexts = with_tiles(members, ["order_id"], "product")
+    contexts = checkpoint(members.select("order_id", "product"))
     axes = [f"v{axis}" for axis in range(size)]
     random = [(F.xxhash64("product", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
     vectors = _normalized(products.frame.select("product", *random), axes)
 
-    context = Window.partitionBy("order_id", "tile")
+    others = F.greatest(F.count("*") - 1, F.lit(1)).alias("others")
+    sums = [F.expr(f"sum({axis}) AS all_{axis}") for axis in axes]
     for _ in range(passes):
-        shared = contexts.join(vectors.lookup, "product").select(
-            "product",
-            *axes,
-            F.greatest(F.count("*").over(context) - 1, F.lit(1)).alias("others"),
-            *(F.sum(axis).over(context).alias(f"all_{axis}") for axis in axes),
-        )
+        placed = contexts.join(vectors.lookup, "product")
+        totals = measure(placed.groupBy("order_id").agg(others, *sums))
+        shared = placed.join(totals.lookup, "order_id")
         pulls = [f"avg((all_{v} - {v}) / others + {_INERTIA} * {v}) AS {v}" for v in axes]
         vectors = _normalized(shared.groupBy("product").agg(*map(F.expr, pulls)), axes)
     return products.frame.join(vectors.lookup, "product").select(
@@ -52,44 +40,15 @@ def learn_vectors(
 
 
 def nearest_products(
-    vectors: DataFrame, k: int = 5, block_size: int = 2_048, orderings: int = 6
+    vectors: DataFrame, k: int = 5, effort: float = 3.0, tile_size: int = 4_096
 ) -> DataFrame:
     """The ``k`` products with the highest cosine similarity found for each of ``learn_vectors``.
 
-    Products are sorted by the sides of random planes on which they lie, which puts similar
-    ones close together, and compared within blocks of that order; several orderings make up
-    for the cuts. The search is exact when all products fit in one block.
+    Each product is compared with those in its nearest k-means cells: ``effort`` times the root
+    of the number of cells.
     """
-    products = measure(vectors, size=F.max(F.size("vector")))
-    n_blocks = math.ceil(products.rows / block_size)
-    points = products.frame.select("product", "vector")
-    if n_blocks <= 1:
-        blocks = points.withColumn("block", F.lit(0))
-    else:
-        sides = [_sides(products.metrics["size"], ordering) for ordering in range(orderings)]
-        signed = points.select("*", F.posexplode(F.array(*sides)).alias("ordering", "sides"))
-        placed = number_rows(signed, ["ordering", "sides", "product"], "place").frame
-        blocks = placed.withColumn("block", F.expr(f"place * {n_blocks} div {products.rows}"))
-
-    def nearest_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        ids, matrix = block["product"].to_numpy(), np.stack(block["vector"])
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -np.inf)
-        found = min(k, len(ids) - 1)
-        closest = np.argpartition(-cosines, found, axis=1)[:, :found]
-        similarity = np.take_along_axis(cosines, closest, axis=1).clip(-1, 1).ravel()
-        return pd.DataFrame(
-            {"product": ids.repeat(found), "other": ids[closest].ravel(), "similarity": similarity}
-        )
-
-    close = (
-        blocks.select("block", "product", "vector")
-        .groupBy("block")
-        .applyInPandas(nearest_in_block, "product long, other long, similarity double")
-        .groupBy("product", "other")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best = top_per_group(close, ["product"], [F.desc("similarity"), "other"], k, "neighbour_rank")
+    products = measure(vectors)
+    best = nearest_vectors(products, k, effort, tile_size)
     neighbours = products.lookup.select("product", "product_name").toDF("other", "neighbour_name")
     return (
         best.join(products.lookup, "product")
@@ -103,10 +62,3 @@ def _normalized(vectors: DataFrame, axes: list[str]) -> Measured:
     length = " + ".join(f"{axis} * {axis}" for axis in axes)
     sized = vectors.selectExpr("*", f"greatest(sqrt({length}), 1e-300) AS length")
     return measure(sized.selectExpr("product", *(f"{axis} / length AS {axis}" for axis in axes)))
-
-
-def _sides(size: int, seed: int) -> Column:
-    """On which side ``vector`` lies of some random planes, each of which compares two axes."""
-    planes = np.random.default_rng(seed).integers(size, size=(_PLANES, 2))
-    sides = ", ".join(f"vector[{one}] > vector[{other}]" for one, other in planes)
-    return F.expr(f"array({sides})")

@@ -18,8 +18,9 @@ def segment_baskets(lines: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     distinct = measure(baskets.groupBy("items").count())
     if not distinct.rows:
         return baskets.withColumn("segment_no", F.lit(0))
-    encoder = CountVectorizer(inputCol="items", outputCol="features").fit(distinct.frame)
-    points = encoder.transform(distinct.frame)
+    n_items = distinct.frame.select(F.explode("items")).distinct().count()
+    encoder = CountVectorizer(inputCol="items", outputCol="features", vocabSize=n_items)
+    points = encoder.fit(distinct.frame).transform(distinct.frame)
     means = KMeans(k=k, seed=seed, tol=1e-3, weightCol="count", predictionCol="segment_no")
     segments = measure(means.fit(points).transform(points).select("items", "segment_no"))
     return baskets.join(segments.lookup, "items")

@@ -1,16 +1,18 @@
 """Orders as baskets of items. Every order is a basket, also the null one and empty ones."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.items import WIDE_SEPARATOR, item_of, itemset_label
 from basketworks.operators.itemsets import sorted_items
+from basketworks.operators.ordering import number_rows
 from basketworks.sources.scratch import checkpoint
 
-# Spark plans and Parquet footers become unworkable somewhere beyond this many columns.
-MAX_MATRIX_COLUMNS = 10_000
+# Spark plans and Parquet footers grow unwieldy with more columns than this.
+COLUMNS_PER_GROUP = 500
 
 
 def item_lines(
@@ -72,19 +74,42 @@ def basket_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def matrix_columns(lines: DataFrame, limit: int = MAX_MATRIX_COLUMNS) -> dict[str, str]:
-    """A column name for each distinct item, in the items' order.
+@dataclass(frozen=True)
+class PresenceMatrix:
+    """One boolean column for each item, in groups of columns so that any vocabulary fits.
 
-    Columns are numbered, since items may differ only in case or hold any character.
+    ``rows`` has a row for each ``basket`` and ``column_group``. ``legend`` gives the ``item``
+    of each column_group and ``column_name``; the names are numbers in the items' order, since
+    items may differ only in case or hold any character.
     """
-    items = lines.select("item").dropna().distinct().orderBy("item").limit(limit + 1).collect()
-    if len(items) > limit:
-        raise ValueError(f"Over {limit} items do not fit a table's columns; use basket_items.")
-    return {f"item_{place}": row.item for place, row in enumerate(items)}
 
-
-def basket_one_hot(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """The presence matrix: each ``basket`` with one boolean for each of ``matrix_columns``."""
-    listed = F.when(F.col("item").isin(*columns.values()), F.col("item"))
-    flags = [F.array_contains("items", item).alias(name) for name, item in columns.items()]
-    return lines.groupBy("basket").agg(sorted_items(listed)).select("basket", *flags)
+    rows: DataFrame
+    legend: DataFrame
+    n_items: int
+
+    def as_digits(self) -> DataFrame:
+        """Each ``basket`` with its whole row as ``presence``, a text of 0s and 1s."""
+        flags = (name for name in self.rows.columns if name.startswith("item_"))
+        digits = F.concat(*(F.expr(f"if({name}, '1', '0')") for name in flags)).alias("digits")
+        groups = F.sort_array(F.collect_list(F.struct("column_group", "digits")))
+        presence = F.left(F.array_join(groups["digits"], ""), F.lit(self.n_items))
+        parts = self.rows.select("basket", "column_group", digits)
+        return parts.groupBy("basket").agg(presence.alias("presence"))
+
+
+def basket_one_hot(lines: DataFrame, group_size: int = COLUMNS_PER_GROUP) -> PresenceMatrix:
+    """Which basket of some item lines holds which item."""
+    items = number_rows(lines.select("item").dropna().distinct(), ["item"], "place")
+    legend = items.frame.selectExpr(
+        f"place div {group_size} AS column_group",
+        f"concat('item_', place % {group_size}) AS column_name",
+        "item",
+    )
+    groups = f"explode(sequence(0L, {max(items.rows - 1, 0) // group_size})) AS column_group"
+    flags = (
+        f"array_contains(items, column_group * {group_size} + {at}) AS item_{at}"
+        for at in range(min(items.rows, group_size))
+    )
+    baskets = lines.join(items.lookup, "item", "left").groupBy("basket").agg(sorted_items("place"))
+    rows = baskets.selectExpr("*", groups).selectExpr("basket", "column_group", *flags)
+    return PresenceMatrix(rows, legend, items.rows)

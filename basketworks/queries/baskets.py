@@ -1,6 +1,7 @@
 """Jobs that turn orders into baskets and describe them."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from basketworks.functions.items import WIDE_SEPARATOR, itemset_label
 from basketworks.operators import baskets
 from basketworks.operators.joins import union_all
 from basketworks.sources.dataset import read_transactions
-from basketworks.sources.literals import small_table
 from basketworks.sources.warehouse import Warehouse
 
 
@@ -49,12 +49,10 @@ def basket_one_hot(
     """Store the order-by-word matrix with a key to its columns; rows come back as 0s and 1s."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = baskets.item_lines(read_transactions(spark, data_dir), split_words=True)
-    columns = baskets.matrix_columns(lines)
-    legend = small_table(spark, columns.items(), "column_name string, item string")
-    warehouse.overwrite("basket_matrix_columns", legend.coalesce(1))
-    matrix = warehouse.overwrite("basket_matrix", baskets.basket_one_hot(lines, columns))
-    digits = (F.expr(f"if({name}, '1', '0')") for name in columns)
-    return matrix.select(F.col("basket").alias("order_id"), F.concat(*digits).alias("presence"))
+    matrix = baskets.basket_one_hot(lines)
+    warehouse.overwrite("basket_matrix_columns", matrix.legend)
+    stored = replace(matrix, rows=warehouse.overwrite("basket_matrix", matrix.rows))
+    return stored.as_digits().withColumnRenamed("basket", "order_id")
 
 
 def _in_both_modes(orders: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:

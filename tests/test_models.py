@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from basketworks.models.embeddings import nearest_products
 from basketworks.models.name_tagger import tag_names, train_tagger
 from basketworks.queries import learning
+from basketworks.queries.baskets import basket_one_hot
 from basketworks.sources.dataset import PRODUCT_LABELS
 from basketworks.sources.literals import small_table
 from tests.support.brute_force import commonest, grouped, read_rows, words
@@ -127,24 +128,53 @@ def test_neighbouring_products_tend_to_share_a_category(spark, all_dirs):
             assert np.mean(same) >= 1.5 * by_chance
 
 
-@pytest.mark.parametrize(("block_size", "recall"), [(1_000, 1.0), (100, 0.9)])
-def test_the_search_in_blocks_finds_the_nearest_vectors(spark, block_size, recall):
+@pytest.mark.parametrize(("count", "tile_size"), [(2_000, 500), (40_000, 4_096)])
+def test_the_search_in_cells_finds_the_nearest_vectors_at_any_size(spark, count, tile_size):
     chance = np.random.default_rng(0)
-    points = chance.normal(size=(30, 32)).repeat(20, 0) + 0.4 * chance.normal(size=(600, 32))
+    points = chance.normal(size=(count // 20, 32)).repeat(20, 0)
+    points += 0.6 * chance.normal(size=points.shape)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = small_table(
         spark,
-        [(number, str(number), 10, list(point)) for number, point in enumerate(points)],
+        [(number, str(number), 10, point) for number, point in enumerate(points.tolist())],
         "product long, product_name string, n_orders long, vector array<double>",
     )
-    found = collected(nearest_products(vectors, block_size=block_size))
-
-    cosines = points @ points.T
-    nearest = np.argsort(-cosines)[:, 1:6]
-    pairs = [(int(name), int(other)) for name, _, _, other, _ in found]
-    assert [row[-1] for row in found] == pytest.approx([cosines[pair] for pair in pairs])
-    assert len(set(pairs)) == nearest.size
-    assert np.mean([other in nearest[one] for one, other in pairs]) >= recall
+    found = collected(nearest_products(vectors, tile_size=tile_size))
+
+    similarity = {(int(name), int(other)): value for name, _, _, other, value in found}
+    one, other = np.array(list(similarity)).T
+    assert len(similarity) == 5 * count
+    assert np.allclose(list(similarity.values()), (points[one] * points[other]).sum(axis=1))
+    asked = range(0, count, count // 200)
+    true = [(at, near) for at in asked for near in np.argsort(-points @ points[at])[1:6]]
+    assert np.mean([pair in similarity for pair in true]) >= 0.95
+
+
+def test_the_stored_vectors_are_those_that_were_compared(spark, warehouse, odd_dir):
+    result = learning.product_embeddings(spark, odd_dir, warehouse)
+    vectors = dict(collected(warehouse.read("product_vectors"), "product_name", "vector"))
+    assert {len(vector) for vector in vectors.values()} == {32}
+    for name, other, cosine in collected(result, "product_name", "neighbour_name", "similarity"):
+        assert np.dot(vectors[name], vectors[other]) == pytest.approx(cosine)
+
+
+def test_the_stored_profiles_describe_the_assigned_baskets(spark, warehouse, odd_dir):
+    assigned = collected(learning.basket_segments(spark, odd_dir, warehouse))
+    items = grouped(read_rows(odd_dir), "order_id", "sub_category")
+    sizes = Counter(segment for _, _, segment in assigned)
+    held = Counter((segment, item) for order, _, segment in assigned for item in items[order])
+    expected = {(at, sizes[at], item, count / sizes[at]) for (at, item), count in held.items()}
+    assert set(collected(warehouse.read("segment_profiles"))) == expected
+
+
+def test_the_stored_legend_explains_the_stored_matrix(spark, warehouse, odd_dir):
+    basket_one_hot(spark, odd_dir, warehouse)
+    legend = dict(collected(warehouse.read("basket_matrix_columns"), "column_name", "item"))
+    matrix = warehouse.read("basket_matrix").collect()
+    names = grouped(read_rows(odd_dir), "order_id", "sub_category")
+    assert {row.basket: {legend[name] for name in legend if row[name]} for row in matrix} == {
+        order: set(" ".join(held).split(" ")) - {""} for order, held in names.items()
+    }
 
 
 def _is_held_out(name: str | None) -> bool:
