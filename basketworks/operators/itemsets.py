@@ -13,7 +13,7 @@ only says that the basket exists. ``baskets.item_lines`` makes them from order l
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketworks.operators.joins import join_on, union_all
@@ -23,6 +23,10 @@ from basketworks.sources.scratch import Measured, checkpoint, measure
 # pattern's items, the last of which it must add.
 Grow = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Before the baskets are built, their number is estimated, and taken ten standard errors lower.
+_ESTIMATE_ERROR = 0.02
+_SAFE_SHARE = 1 - 10 * _ESTIMATE_ERROR
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -76,6 +80,42 @@ class Baskets:
         return replace(self, frame=equal.agg(F.sum("weight").alias("weight"))).stored()
 
 
+@dataclass(frozen=True)
+class CountedLines:
+    """Item lines after one scan: each item's ``n_lines``, and a floor on the number of baskets."""
+
+    lines: DataFrame
+    items: DataFrame
+    fewest_baskets: float
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "CountedLines":
+        """Count the items, without a shuffle by basket."""
+        seen, estimate = Observation(), F.approx_count_distinct("basket", _ESTIMATE_ERROR)
+        watched = lines.observe(seen, estimate.alias("baskets"))
+        counts = measure(watched.groupBy("item").agg(F.count("*").alias("n_lines")))
+        fewest = max(1, _SAFE_SHARE * seen.get["baskets"]) if counts.rows else 0
+        return cls(lines, counts.frame.dropna(), fewest)
+
+    def baskets(self, thresholds: Thresholds) -> Baskets:
+        """Merged and stored baskets of the items that can be frequent, from one more scan."""
+        floored = self.items.withColumn("fewest", F.lit(self.fewest_baskets))
+        possible = measure(floored.where(thresholds.is_frequent("n_lines", "fewest")).select("item"))
+        merged = (
+            self.lines.join(possible.lookup.withColumn("kept", F.col("item")), "item", "left")
+            .groupBy("basket")
+            .agg(sorted_items("kept"))
+            .groupBy("items")
+            .agg(F.count("*").alias("weight"))
+        )
+        seen = Observation()
+        stored = checkpoint(merged.observe(seen, F.sum("weight").alias("total")), spread=True)
+        total = seen.get["total"] if self.fewest_baskets else 0
+        if total < self.fewest_baskets:
+            return replace(self, fewest_baskets=total).baskets(thresholds)
+        return Baskets(stored.withColumn("n_baskets", F.lit(total).cast("long")), (), total)
+
+
 @dataclass(frozen=True)
 class Itemsets:
     """Frequent sets: the ``by`` columns, ``n_baskets``, a sorted ``itemset`` and its ``freq``."""
@@ -110,7 +150,9 @@ def frequent_itemsets(
     lines: DataFrame, thresholds: Thresholds = Thresholds(), by: Sequence[str] = ()
 ) -> Itemsets:
     """Every frequent set of any size, mined separately for each group of ``by``."""
-    return mine_baskets(candidate_baskets(lines, thresholds, by).merged(), thresholds)
+    if by:
+        return mine_baskets(candidate_baskets(lines, thresholds, by).merged(), thresholds)
+    return mine_baskets(CountedLines.of(lines).baskets(thresholds), thresholds)
 
 
 def candidate_items(

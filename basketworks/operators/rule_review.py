@@ -10,10 +10,10 @@ from basketworks.functions.numbers import exact_product
 from basketworks.operators.itemsets import Itemsets, Thresholds, frequent_itemsets
 from basketworks.operators.joins import join_on
 from basketworks.operators.rules import (
+    ITEMS_PER_STEP,
     association_rules,
-    proper_subset_masks,
+    leave_out,
     rule_summary,
-    subset,
     with_count,
     with_measures,
 )
@@ -48,10 +48,11 @@ def non_redundant_rules(rules: DataFrame, itemsets: Itemsets) -> DataFrame:
 
     The simpler rules need not pass any threshold, and the simplest has no antecedent at all.
     """
-    simpler = (
-        rules.withColumn("_mask", F.explode(proper_subset_masks("antecedents")))
-        .withColumn("_given", subset("antecedents", "_mask"))
-        .withColumn("_both", F.sort_array(F.concat("_given", "consequents")))
+    parts = rules.withColumn("_given", F.col("antecedents"))
+    for first in range(0, itemsets.largest, ITEMS_PER_STEP):
+        parts = leave_out(parts, "_given", "antecedents", first)
+    simpler = parts.where(F.col("_given") != F.col("antecedents")).withColumn(
+        "_both", F.sort_array(F.concat("_given", "consequents"))
     )
     counted = join_on(
         with_count(simpler, itemsets, "_both", "_both_baskets"),

@@ -17,8 +17,8 @@ from basketworks.operators.itemsets import Itemsets, Thresholds, frequent_itemse
 from basketworks.operators.joins import join_on
 from basketworks.schemas import GOLD_COLUMNS, RULE_SIDES
 
-# A set of k items splits into 2^k - 2 rules, which are listed in one array.
-MAX_RULE_ITEMS = 24
+# Subsets are formed by deciding on this many items at a time.
+ITEMS_PER_STEP = 8
 
 # The short forms of a rule table: sides of any size, and single items.
 BRIEF_RULE_COLUMNS = (*RULE_SIDES, "baskets", "support", "confidence", "lift")
@@ -35,24 +35,19 @@ def mine_rules(
 def association_rules(
     itemsets: Itemsets, min_confidence: float = Thresholds.min_confidence
 ) -> DataFrame:
-    """Every split of a frequent set into two non-empty sides that is confident enough."""
-    if itemsets.largest > MAX_RULE_ITEMS:
-        raise ValueError(
-            f"A set of {itemsets.largest} items is frequent, which gives too many rules. "
-            "Raise min_support or set max_size."
-        )
-    splits = (
-        itemsets.frame.withColumn("_mask", F.explode(proper_subset_masks("itemset")))
-        .where(F.col("_mask") > 0)
-        .withColumn("antecedents", subset("itemset", "_mask"))
-        .withColumn("consequents", F.array_except("itemset", "antecedents"))
-        .withColumnRenamed("freq", "baskets")
-        .drop("_mask")
-    )
-    confident = with_count(splits, itemsets, "antecedents", "antecedent_baskets").where(
-        F.col("baskets") / F.col("antecedent_baskets") >= min_confidence
-    )
-    return with_count(confident, itemsets, "consequents", "consequent_baskets")
+    """Every split of a frequent set into two non-empty sides that is confident enough.
+
+    Items move to the consequent a few at a time. Confidence only falls as they do, so a split
+    that fails is not taken any further.
+    """
+    splits = itemsets.frame.withColumnRenamed("freq", "baskets")
+    splits = splits.withColumn("antecedents", F.col("itemset"))
+    for first in range(0, max(itemsets.largest, 1), ITEMS_PER_STEP):
+        smaller = leave_out(splits.drop("antecedent_baskets"), "antecedents", "itemset", first)
+        counted = with_count(smaller, itemsets, "antecedents", "antecedent_baskets")
+        splits = counted.where(F.col("baskets") / F.col("antecedent_baskets") >= min_confidence)
+    rules = splits.withColumn("consequents", F.array_except("itemset", "antecedents"))
+    return with_count(rules, itemsets, "consequents", "consequent_baskets")
 
 
 def with_count(rows: DataFrame, itemsets: Itemsets, side: str, name: str) -> DataFrame:
@@ -60,14 +55,12 @@ def with_count(rows: DataFrame, itemsets: Itemsets, side: str, name: str) -> Dat
     return join_on(rows, itemsets.counts(side, name), [*itemsets.by, side])
 
 
-def proper_subset_masks(items: str) -> Column:
-    """One bit mask for each proper subset of an array, beginning with 0 for the empty one."""
-    return F.sequence(F.lit(0), (F.pow(F.lit(2), F.size(items)) - 2).cast("int"))
-
-
-def subset(items: str, mask: str) -> Column:
-    """The elements of an array whose bits are set in the mask."""
-    return F.filter(items, lambda _, place: F.getbit(mask, place) == 1)
+def leave_out(rows: DataFrame, part: str, whole: str, first: int) -> DataFrame:
+    """A row for each way to take from ``part`` some of one step's items of ``whole``, or none."""
+    step = f"slice({whole}, {first + 1}, {ITEMS_PER_STEP})"
+    masks = F.expr(f"explode(sequence(0, shiftleft(1, size({step})) - 1))")
+    rest = F.expr(f"array_except({part}, filter({step}, (item, at) -> getbit(_mask, at) = 1))")
+    return rows.withColumn("_mask", masks).withColumn(part, rest).drop("_mask")
 
 
 def with_measures(rules: DataFrame) -> DataFrame:

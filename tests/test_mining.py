@@ -1,6 +1,7 @@
 """Item sets, rules and their measures on baskets small enough to work out independently."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -8,8 +9,13 @@ from hypothesis import strategies as st
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from basketworks.operators.baskets import basket_items, item_lines, matrix_columns
-from basketworks.operators.itemsets import Thresholds, frequent_itemsets, held_itemsets
+from basketworks.operators.baskets import basket_items, basket_one_hot, item_lines
+from basketworks.operators.itemsets import (
+    CountedLines,
+    Thresholds,
+    frequent_itemsets,
+    held_itemsets,
+)
 from basketworks.operators.rules import association_rules, mine_rules, rule_summary, rule_table
 from basketworks.operators.sequences import purchase_sequences
 from basketworks.schemas import GOLD_COLUMNS
@@ -114,9 +120,24 @@ def test_impossible_thresholds_are_refused(wrong):
         Thresholds(**wrong)
 
 
-def test_a_matrix_that_would_be_too_wide_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="basket_items"):
-        matrix_columns(lines_of(spark, ["ABC"]), limit=2)
+def test_a_vocabulary_wider_than_a_column_group_is_stored_whole(spark):
+    matrix = basket_one_hot(lines_of(spark, ["ABE", "CD", "E"]), group_size=2)
+    assert sorted(collected(matrix.as_digits(), "presence")) == [("00001",), ("00110",), ("11001",)]
+    assert sorted(collected(matrix.legend))[-2:] == [(1, "item_1", "D"), (2, "item_0", "E")]
+
+
+def test_rules_of_sets_that_are_split_in_several_steps_equal_brute_force(spark):
+    baskets = ["ABCDEFGHIJ", "ABCDEFGHIJ", "ABCDEFG", "AJ", "EFGHIJ", "BI"]
+    rules = mine_rules(lines_of(spark, baskets), Thresholds(0.3, min_confidence=0.9))
+    found = [tuple(map(tuple, sides)) for sides in collected(rules, "antecedents", "consequents")]
+    expected = brute_force.rules(brute_force.itemsets(list(map(set, baskets)), 0.3), 0.9)
+    assert sorted(found) == sorted(expected)
+
+
+def test_no_item_is_lost_if_the_number_of_baskets_is_overestimated(spark):
+    counted = replace(CountedLines.of(lines_of(spark, ["AB", "A"])), fewest_baskets=4)
+    baskets = counted.baskets(Thresholds(min_support=0.5))
+    assert sorted(collected(baskets.frame, "items")) == [(["A"],), (["A", "B"],)]
 
 
 def test_a_sequence_needs_different_days_and_may_repeat_an_item(spark):
