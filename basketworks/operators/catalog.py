@@ -10,9 +10,10 @@ from basketworks.functions.numbers import finite, total
 from basketworks.functions.times import month_label
 from basketworks.operators.cleaning import is_returned
 from basketworks.operators.enrichment import enrich_products
+from basketworks.operators.joins import join_on
 from basketworks.operators.ordering import most_frequent, running_total, top_per_group
 from basketworks.schemas import EXTRACTED_COLUMNS
-from basketworks.sources.scratch import checkpoint
+from basketworks.sources.scratch import checkpoint, measure
 
 # What a brand's reach is measured in, and the column whose distinct values that counts.
 REACH = {"orders": "order_id", "customers": "customer_id", "products": "product_name"}
@@ -20,6 +21,12 @@ REACH = {"orders": "order_id", "customers": "customer_id", "products": "product_
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A pack size in a name, as in "12 x 30g": an optional count, a number and a unit.
+_PACK_SIZE = (
+    r"(?i)(?<![\p{L}\p{N}.])(?:([0-9]{1,9}) ?x ?)?([0-9]{1,9}(?:\.[0-9]{1,9})?) ?"
+    r"(kg|g|ml|litre|l)(?![\p{L}\p{N}])"
+)
+
 
 def usual_sub_categories(lines: DataFrame) -> DataFrame:
     """Each non-empty product name with its commonest non-empty ``sub_category``, or null."""
@@ -30,13 +37,8 @@ def usual_sub_categories(lines: DataFrame) -> DataFrame:
 
 def median_prices(lines: DataFrame) -> DataFrame:
     """The exact median of each product's finite list prices, without gathering them."""
-    prices = lines.select("product_name", finite("list_price").alias("price")).dropna()
-    counts = prices.groupBy("product_name", "price").count()
-    ranked = running_total(counts, ["product_name"], ["price"], "count", "up_to", "all")
-    half, up_to = F.col("all") / 2, F.col("up_to")
-    middle = ranked.where((up_to - F.col("count") <= half) & (half <= up_to))
-    median = F.min("price") / 2 + F.max("price") / 2
-    return middle.groupBy("product_name").agg(median.alias("median_price"))
+    prices = lines.select("product_name", finite("list_price").alias("price"))
+    return _medians(prices, ["product_name"], "price", "median_price")
 
 
 def product_catalog(lines: DataFrame) -> DataFrame:
@@ -67,13 +69,45 @@ def product_catalog(lines: DataFrame) -> DataFrame:
 
 def brand_type_rollup(enriched: DataFrame) -> DataFrame:
     """Sales, buyers and returns by brand and type; a null type or brand marks a total."""
-    return enriched.rollup("extracted_brand", "extracted_product_type").agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        total("quantity").alias("units"),
-        total(finite("sales")).alias("sales_total"),
-        F.count_if(is_returned()).alias("returned_lines"),
+    levels = ["extracted_brand", "extracted_product_type"]
+    facts = ["order_id", "customer_id", "quantity", "sales", "returned_status"]
+    lines = checkpoint(enriched.select(*levels, *facts))
+    sums = {
+        "n_lines": F.count("*"),
+        "units": total("quantity"),
+        "sales_total": total(finite("sales")),
+        "returned_lines": F.count_if(is_returned()),
+    }
+    finest = lines.groupBy(*levels).agg(*(value.alias(name) for name, value in sums.items()))
+    report = finest.rollup(*levels).agg(*(F.sum(name).alias(name) for name in sums))
+    # Two distinct counts in one rollup would make nine rows of each line.
+    for name, column in {"n_orders": "order_id", "n_customers": "customer_id"}.items():
+        counts = lines.rollup(*levels).agg(F.count_distinct(column).alias(name))
+        report = join_on(report, counts, levels)
+    return report.select(*levels, "n_lines", "n_orders", "n_customers", *list(sums)[1:])
+
+
+def unit_prices(lines: DataFrame) -> DataFrame:
+    """Each product's pack in grams or millilitres, and its median price for 100 of them.
+
+    ``price_index`` relates that to the median product of the same sub-category and unit.
+    """
+    count, number, unit = (F.regexp_extract("product_name", _PACK_SIZE, at) for at in (1, 2, 3))
+    unit = F.lower(F.nullif(unit, F.lit("")))
+    amount = F.ifnull(count.try_cast("double"), F.lit(1.0)) * number.try_cast("double")
+    is_priced = (F.col("median_price") > 0) & (F.col("pack_amount") > 0)
+    products = checkpoint(
+        usual_sub_categories(lines)
+        .join(median_prices(lines), "product_name", "left")
+        .withColumn("pack_amount", amount * F.when(unit.isin("g", "ml"), 1).otherwise(1000))
+        .withColumn("pack_unit", F.when(unit.endswith("g"), "g").when(unit.isNotNull(), "ml"))
+        .withColumn("price_per_100", F.when(is_priced, F.expr("100 * median_price / pack_amount")))
+    )
+    shelf = ["sub_category", "pack_unit"]
+    usual = measure(_medians(products, shelf, "price_per_100", "usual"))
+    return products.join(usual.lookup, shelf, "left").select(
+        *products.drop("median_price").columns,
+        F.try_divide("price_per_100", "usual").alias("price_index"),
     )
 
 
@@ -122,3 +156,12 @@ def brand_reach(sketches: DataFrame) -> DataFrame:
         F.sum("n_lines").alias("n_lines"),
         *(F.hll_sketch_estimate(F.hll_union_agg(what)).alias(f"approx_{what}") for what in REACH),
     )
+
+
+def _medians(rows: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+    """Each group's exact median, leaving out rows with a null in the group or the value."""
+    counts = rows.select(*group, value).dropna().groupBy(*group, value).count()
+    ranked = running_total(counts, group, [value], "count", "up_to", "all")
+    half, up_to = F.col("all") / 2, F.col("up_to")
+    middle = ranked.where((up_to - F.col("count") <= half) & (half <= up_to))
+    return middle.groupBy(*group).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketworks.functions.names import leading_brand, lower_tokens
 from basketworks.operators.graphs import connected_components
+from basketworks.operators.ordering import number_rows
 from basketworks.operators.set_matching import MinHashSearch, connecting_links, similar_sets
 from basketworks.sources.scratch import Measured, checkpoint, measure
 
@@ -20,27 +21,30 @@ def brand_spelling_variants(lines: DataFrame, min_length: int = 5) -> DataFrame:
 
     A signature is a gap's position and the text around it. Brands share one exactly if they
     differ only in the character that fills the gap, or in leaving it empty, so the size of
-    the alphabet bounds a signature's brands.
+    the alphabet bounds a signature's brands. Only its hash and the brand's rank are shuffled.
     """
     by_brand = lines.groupBy(leading_brand("product_name").alias("brand"))
-    brands = checkpoint(by_brand.agg(F.count("*").alias("n_rows")))
-    brand, gap, length = F.col("brand"), F.col("gap"), F.length("brand")
+    counted = checkpoint(by_brand.agg(F.count("*").alias("n_rows")))
+    long_enough = counted.where(F.length("brand") >= min_length)
+    brands = number_rows(long_enough, [F.desc("n_rows"), "brand"], "rank")
+    brand, gap = F.col("brand"), F.col("gap")
     without_gap = F.concat(F.substr(brand, F.lit(1), gap), F.substr(brand, gap + 2))
-    standing = F.struct((-F.col("n_rows")).alias("rank"), brand.alias("suggested_brand"))
+    signatures = F.array(F.xxhash64(gap, brand), F.xxhash64(gap, without_gap))
     best = (
-        brands.where(length >= min_length)
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("rest", F.explode(F.array_distinct(F.array(brand, without_gap))))
-        .withColumn("best", F.min(standing).over(Window.partitionBy("gap", "rest")))
-        .groupBy("brand", "n_rows")
+        brands.frame.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(brand))))
+        .select("rank", F.explode(signatures).alias("signature"))
+        .withColumn("best", F.min("rank").over(Window.partitionBy("signature")))
+        .where("best < rank")
+        .groupBy("rank")
         .agg(F.min("best").alias("best"))
     )
-    return best.select(
-        brand.alias("extracted_brand"),
-        "n_rows",
-        "best.suggested_brand",
-        (-F.col("best.rank")).alias("suggested_rows"),
-    ).where(F.col("suggested_rows") > F.col("n_rows"))
+    suggestions = brands.lookup.toDF("suggested_brand", "suggested_rows", "best")
+    return (
+        best.join(brands.lookup, "rank")
+        .join(suggestions, "best")
+        .where("suggested_rows > n_rows AND levenshtein(brand, suggested_brand, 1) = 1")
+        .select(brand.alias("extracted_brand"), "n_rows", "suggested_brand", "suggested_rows")
+    )
 
 
 def similar_names(

@@ -21,6 +21,11 @@ def product_catalog(
     return warehouse.overwrite("product_catalog", products)
 
 
+def catalog_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price for 100 g or ml, read from its name, against its sub-category's."""
+    return catalog.unit_prices(read_transactions(spark, data_dir))
+
+
 def brand_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, buyers and returns by brand and product type, with subtotals and a grand total.
 

@@ -26,6 +26,29 @@ SELECT product_name, extracted_brand, extracted_product_type, extracted_attribut
 FROM {enriched("products")} LEFT JOIN usual USING (product_name)
 """
 
+UNIT_PRICES = rf"""
+WITH packs AS (
+    SELECT product_name, sub_category, median_price, regexp_extract(product_name,
+        '(?i)(?:^|[^\pL\pN.])(?:([0-9]{{1,9}}) ?x ?)?([0-9]{{1,9}}(?:\.[0-9]{{1,9}})?) ?'
+        || '(kg|g|ml|litre|l)(?:$|[^\pL\pN])', ['count', 'number', 'unit']) AS pack
+    FROM ({PRODUCT_CATALOG})
+),
+priced AS (
+    SELECT product_name, sub_category,
+        coalesce(try_cast(pack.count AS DOUBLE), 1) * try_cast(pack.number AS DOUBLE)
+            * if(lower(pack.unit) IN ('g', 'ml'), 1, 1000) AS pack_amount,
+        CASE WHEN lower(pack.unit) IN ('g', 'kg') THEN 'g' WHEN pack.unit <> '' THEN 'ml' END
+            AS pack_unit,
+        if(median_price > 0 AND pack_amount > 0, 100 * median_price / pack_amount, NULL)
+            AS price_per_100
+    FROM packs
+)
+SELECT *, if(sub_category IS NULL, NULL,
+    price_per_100 / median(price_per_100) OVER (PARTITION BY sub_category, pack_unit)
+) AS price_index
+FROM priced
+"""
+
 BRAND_TYPE_ROLLUP = f"""
 SELECT extracted_brand, extracted_product_type, count(*) AS n_lines,
     count(DISTINCT order_id) AS n_orders, count(DISTINCT customer_id) AS n_customers,
