@@ -2,6 +2,8 @@
 
 import codecs
 import json
+from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,10 +26,43 @@ def has_other_entries(spark: SparkSession, folder: str, pattern: str) -> bool:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return False
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    matching = _hadoop(spark, "GlobFilter")(pattern)
     return len(file_system.listStatus(location, matching)) < len(file_system.listStatus(location))
 
 
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, greatest first."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    entries = file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+    return sorted((entry.getPath().getName() for entry in entries), reverse=True)
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, datetime, int]]:
+    """The path, time and size of each file under a folder that is empty or hidden from Spark."""
+    file_system, root = _locate(spark, folder)
+    waiting = [(root, False)]
+    while waiting:
+        location, in_hidden = waiting.pop()
+        for entry in file_system.listStatus(location):
+            path = entry.getPath()
+            name = path.getName()
+            hidden = name.startswith(".") or name.startswith("_") and "=" not in name
+            if entry.isDirectory():
+                is_summary = name.startswith(("_metadata", "_common_metadata"))
+                waiting.append((path, in_hidden or hidden and not is_summary))
+            elif (in_hidden or hidden or not entry.getLen()) and not name.endswith("._COPYING_"):
+                modified = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+                yield path.toString(), modified, entry.getLen()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     """Give a folder a path that is not yet taken, and tell whether there was such a folder."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
@@ -72,6 +107,11 @@ def _file_name_encoding(spark: SparkSession) -> str:
     return codecs.lookup(spark._jvm.System.getProperty("sun.jnu.encoding", "UTF-8")).name
 
 
+def _hadoop(spark: SparkSession, name: str) -> Any:
+    """A class by its full name, which spares a failed search for each package on the way."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -77,6 +77,11 @@ def shared_out(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured size, in bytes, from which a table is no longer broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed DataFrame whose real size is known."""
@@ -93,8 +98,8 @@ class Measured:
         It is broadcast if its measured size allows. A larger one is joined by sort-merge,
         which spills to disk and whose hot partitions adaptive execution splits.
         """
-        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.frame.hint("broadcast" if self.size_bytes < int(limit) else "merge")
+        fits = self.size_bytes < broadcast_limit(self.frame.sparkSession)
+        return self.frame.hint("broadcast" if fits else "merge")
 
     def select(self, *columns: Column | str) -> "Measured":
         """The same rows with fewer or renamed columns, which cannot be any larger."""

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -14,23 +14,51 @@ from pyspark.sql.types import StructType
 
 from basketworks.operators.cleaning import sanitize_column_names
 from basketworks.operators.joins import join_on
-from basketworks.sources.files import has_other_entries, qualified_path, read_json, write_json
-from basketworks.sources.scratch import measure, new_folder
+from basketworks.sources.files import (
+    has_other_entries,
+    names_descending,
+    qualified_path,
+    read_json,
+    write_json,
+)
+from basketworks.sources.scratch import new_folder
 
-_DEFINITION = "definition"
-_UPSERT = "upsert"
+_DEFINITION = "_definition.json"
+_VERSION = "version_"
+_REMOVED = "_removed"
+_MOST_CHANGE_SETS = 16
 
-# The names in a table's folder: data files, partitions, and notes and markers.
-_TABLE_ENTRIES = "{part-*,*=*,_*,.*}"
+# The names in a table's folder: data files and partitions, then versions, notes and markers.
+_DATA_ENTRIES = "part-*,*.parquet,*.orc,*=*"
+_TABLE_ENTRIES = f"{_DATA_ENTRIES},{_VERSION}*,_*,.*"
+
+
+@dataclass(frozen=True)
+class _Definition:
+    """A table's columns and sub-folders: a ``base``, and ``changes`` that replace its ``keys``."""
+
+    schema: dict[str, Any]
+    partition_by: str | None = None
+    streamed: bool = False
+    base: str = ""
+    changes: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    facts: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> StructType:
+        """The columns as they are read, with that of the partitions last."""
+        fields = StructType.fromJson(self.schema).toNullable()
+        return StructType(sorted(fields, key=lambda column: column.name == self.partition_by))
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables ``namespace.name``, each in the folder ``root/namespace/name``.
 
-    A table's definition is noted in its folder once the table is completely written. A new
-    session therefore finds the tables without a persistent metastore, and never a half-written
-    one. As with any plain file table, only one job may write a table at a time.
+    An overwrite or upsert fills a new numbered sub-folder and puts the table's definition there
+    last. The newest definition counts, so readers in any session see the old table until the new
+    one is whole, and no write deletes anything. Only one job may write a table at a time.
     """
 
     spark: SparkSession
@@ -55,6 +83,17 @@ class Warehouse:
         """The folder of a table, or of anything else kept beside the tables."""
         return f"{self.root}/{self.namespace}/{_check_name(name)}"
 
+    def data_folders(self, name: str) -> list[str]:
+        """Where the table's current rows lie: its base, then each set of changes."""
+        table = self._definition(name)
+        return [self._part(name, part) for part in (table.base, *table.changes)]
+
+    def superseded_folders(self, name: str) -> list[str]:
+        """Earlier versions and failed writes, which can go once no job is reading them."""
+        current = self.data_folders(name)
+        versions = (self._part(name, version) for version in self._versions(name))
+        return [folder for folder in versions if folder not in current and folder < max(current)]
+
     def create_namespace(self) -> None:
         """Create the namespace and its folder if they are missing."""
         location = _sql_text(f"{self.root}/{self.namespace}")
@@ -62,37 +101,37 @@ class Warehouse:
 
     def note(self, name: str, topic: str) -> dict[str, Any]:
         """What was noted about a table since it was last overwritten."""
-        return read_json(self.spark, f"{self.folder(name)}/_{topic}.json")
+        return read_json(self.spark, self._note_path(name, topic))
 
     def set_note(self, name: str, topic: str, **content: Any) -> None:
         """Keep a few facts with a table until it is next overwritten."""
-        write_json(self.spark, f"{self.folder(name)}/_{topic}.json", content)
+        write_json(self.spark, self._note_path(name, topic), content)
+
+    def facts(self, name: str) -> dict[str, Any]:
+        """The facts that were stored in one step with the table's rows; none without a table."""
+        table = self._definition(name)
+        return table.facts if table else {}
 
     def exists(self, name: str) -> bool:
-        """Whether this warehouse holds a completely written table of that name."""
-        return bool(self.note(name, _DEFINITION))
+        """Whether there is a completely written table, or plain files that others put there."""
+        return self._definition(name) is not None
 
     def partition_column(self, name: str) -> str | None:
         """The column whose values name the table's sub-folders, if it has any."""
-        return self.note(name, _DEFINITION).get("partition_by")
+        table = self._definition(name)
+        return table and table.partition_by
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        table, definition = self.table_name(name), self.note(name, _DEFINITION)
-        if self.note(name, _UPSERT).get("pending"):
-            raise RuntimeError(f"A merge into {table} was interrupted; run it again first.")
-        if definition:
-            self._claim_namespace()
-            if not self.spark.catalog.tableExists(table):
-                self._register(name)
-            if definition["partition_by"]:
-                self.spark.catalog.recoverPartitions(table)
-            self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
+        """The current rows of a table, to which its name in the catalog then refers."""
+        if table := self._definition(name):
+            self._register(name, table)
+        return self.spark.table(self.table_name(name))
 
     def read_stream(self, name: str) -> DataFrame:
-        """The rows of a table that ``stream_into`` fills, as they are added."""
-        return self.spark.readStream.load(self.folder(name), self.file_format, self._schema(name))
+        """The rows that ``stream_into`` or ``append`` add to a table, as they come."""
+        table = self._definition(name)
+        folder = self._part(name, table.base)
+        return self.spark.readStream.load(folder, self.file_format, table.columns)
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Let files that lie elsewhere be read as a table in this session, without a copy."""
@@ -100,80 +139,124 @@ class Warehouse:
         location = qualified_path(self.spark, path)
         self.spark.catalog.createTable(self.table_name(name), location, self.file_format, schema)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create the table or replace its schema and rows, and return it.
+    def overwrite(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, **facts: Any
+    ) -> DataFrame:
+        """Create the table or replace its schema, rows and ``facts``, and return it.
 
-        Spaces in column names become underscores. A folder that holds something other than a
-        table is refused, so that a wrong path destroys nothing.
+        The rows may derive from the table itself. Spaces in column names become underscores.
         """
-        if has_other_entries(self.spark, self.folder(name), _TABLE_ENTRIES):
-            raise FileExistsError(f"{self.folder(name)} is not a table, and was left alone.")
-        self._claim_namespace()
-        rows = sanitize_column_names(rows)
-        writer = self._writer(_clustered(rows, partition_by), "overwrite", partition_by)
-        writer.option("path", self.folder(name)).saveAsTable(self.table_name(name))
-        self.set_note(name, _DEFINITION, schema=rows.schema.jsonValue(), partition_by=partition_by)
-        self.spark.catalog.refreshTable(self.table_name(name))
-        return self.spark.table(self.table_name(name))
+        rows, version = sanitize_column_names(rows), self._next_version(name)
+        self._writer(rows, partition_by).save(self._part(name, version))
+        table = _Definition(rows.schema.jsonValue(), partition_by, base=version, facts=facts)
+        self._publish(name, version, table)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows in new files, creating the table if need be. Earlier files are not touched."""
-        if self.exists(name):
-            added = _clustered(sanitize_column_names(rows), partition_by)
-            self._writer(added, "append", partition_by).save(self.folder(name))
-        else:
+        """Add rows in new files, creating the table if need be. Its columns must be theirs."""
+        table, rows = self._definition(name), sanitize_column_names(rows)
+        if table is None:
             self.overwrite(name, rows, partition_by)
-
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> int:
-        """Put ``changes`` in the place of the rows with the same keys, and count them.
-
-        The table must be partitioned, and a key must stay in its partition. Only partitions
-        with changes are rewritten. Their new rows are staged first, so that an interruption
-        either leaves the table as it was or can be completed by ``finish_upsert``.
+        elif table.changes or table.streamed or _types(table.columns) != _types(rows.schema):
+            raise ValueError(f"These rows cannot be appended to {self.table_name(name)}.")
+        else:
+            self._writer(rows, table.partition_by).save(self._part(name, table.base), mode="append")
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        removed: DataFrame | None = None,
+        **facts: Any,
+    ) -> int:
+        """Put ``rows`` in the place of all rows with their keys, and drop the ``removed`` keys.
+
+        Only these changes are written, and their number is returned. Readers join them with the
+        base until the table is compacted.
         """
-        partition_by = self.partition_column(name)
-        if partition_by is None:
-            raise ValueError(f"{self.table_name(name)} must be partitioned to be merged into.")
-        partition = F.col(partition_by)
-        changed = measure(
-            changes, values=F.collect_set(partition), has_null=F.bool_or(partition.isNull())
-        )
-        if changed.rows:
-            is_touched = partition.isin(changed.metrics["values"])
-            if changed.metrics["has_null"]:
-                is_touched |= partition.isNull()
-            touched = self.read(name).where(is_touched)
-            kept = join_on(touched, changed.lookup.select(*keys), keys, "left_anti")
-            rows = kept.unionByName(_clustered(changed.frame, partition_by))
-            self._writer(rows, "overwrite", None).save(self._staging_folder(name))
-            self.set_note(name, _UPSERT, pending=True)
-            self.finish_upsert(name)
-        return changed.rows
-
-    def finish_upsert(self, name: str) -> None:
-        """Move staged partitions into the table, if an upsert has not yet done so."""
-        if self.note(name, _UPSERT).get("pending"):
-            schema = self._schema(name)
-            staged = self.spark.read.load(self._staging_folder(name), self.file_format, schema)
-            writer = self._writer(staged, "overwrite", self.partition_column(name))
-            writer.option("partitionOverwriteMode", "DYNAMIC").save(self.folder(name))
-            self.set_note(name, _UPSERT, pending=False)
+        table = self._definition(name)
+        if table.changes and list(table.keys) != list(keys):
+            raise ValueError(f"{self.table_name(name)} has changes by other keys: {table.keys}.")
+        changes = rows.select(*table.columns.names).withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            gone = removed.select(*keys).withColumn(_REMOVED, F.lit(True))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        version, stored = self._write_changes(name, changes)
+        if count := stored.count():
+            earlier = table.changes
+            if len(earlier) >= _MOST_CHANGE_SETS:
+                latest = self.spark.sql(self._latest_changes(name, table))
+                together = join_on(latest, stored.select(*keys), keys, "anti").unionByName(stored)
+                earlier, (version, _) = (), self._write_changes(name, together)
+            now = replace(table, changes=[*earlier, version], keys=keys, facts=table.facts | facts)
+            self._publish(name, version, now)
+            self._register(name, now)
+        return count
+
+    def compact(self, name: str) -> None:
+        """Fold a table's changes into a new base, which makes it cheaper to read."""
+        table = self._definition(name)
+        if table.changes:
+            self.overwrite(name, self.read(name), table.partition_by, **table.facts)
 
     def stream_into(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to a table exactly once.
 
         Its progress lies in the table's folder, so the two cannot get out of step.
         """
-        definition = self.note(name, _DEFINITION)
-        if not definition:
-            schema = rows.schema.jsonValue()
-            self.set_note(name, _DEFINITION, schema=schema, partition_by=None, streamed=True)
-        elif not definition.get("streamed"):
+        table, folder = self._definition(name), self.folder(name)
+        if table is None:
+            self._publish(name, "", _Definition(rows.schema.jsonValue(), streamed=True))
+        elif not table.streamed:
             raise ValueError(f"A stream would hide the batch rows of {self.table_name(name)}.")
-        folder = self.folder(name)
         writer = rows.writeStream.format(self.file_format).outputMode("append")
         return writer.options(path=folder, checkpointLocation=f"{folder}/_progress")
 
+    def _part(self, name: str, part: str) -> str:
+        return f"{self.folder(name)}/{part}".rstrip("/")
+
+    def _note_path(self, name: str, topic: str) -> str:
+        table = self._definition(name)
+        return f"{self._part(name, table.base if table else '')}/_{topic}.json"
+
+    def _versions(self, name: str) -> list[str]:
+        return names_descending(self.spark, self.folder(name), f"{_VERSION}*")
+
+    def _next_version(self, name: str) -> str:
+        """An unused sub-folder. A folder that holds something other than a table is refused."""
+        if has_other_entries(self.spark, self.folder(name), f"{{{_TABLE_ENTRIES}}}"):
+            raise FileExistsError(f"{self.folder(name)} is not a table, and was left alone.")
+        self._claim_namespace()
+        last = max(self._versions(name), default="0").removeprefix(_VERSION)
+        return f"{_VERSION}{int(last) + 1:09}"
+
+    def _publish(self, name: str, version: str, table: _Definition) -> None:
+        write_json(self.spark, f"{self._part(name, version)}/{_DEFINITION}", asdict(table))
+
+    def _definition(self, name: str) -> _Definition | None:
+        folder = self.folder(name)
+        for version in (*self._versions(name), ""):
+            if found := read_json(self.spark, f"{self._part(name, version)}/{_DEFINITION}"):
+                return _Definition(**found)
+        if entries := names_descending(self.spark, folder, f"{{{_DATA_ENTRIES}}}"):
+            schema = self.spark.read.load(folder, self.file_format).schema
+            return _Definition(schema.jsonValue(), entries[0].rpartition("=")[0] or None)
+        return None
+
+    def _writer(self, rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+        """Gathers each partition into few files; a rebalance still splits a hot partition."""
+        if partition_by is None:
+            return rows.write.format(self.file_format)
+        clustered = rows.hint("rebalance", partition_by)
+        return clustered.write.format(self.file_format).partitionBy(partition_by)
+
+    def _write_changes(self, name: str, changes: DataFrame) -> tuple[str, DataFrame]:
+        version = self._next_version(name)
+        folder = self._part(name, version)
+        self._writer(changes, None).save(folder)
+        return version, self.spark.read.load(folder, self.file_format, changes.schema)
+
     def _claim_namespace(self) -> None:
         """Create the namespace, but refuse one that lies elsewhere and so holds others' tables."""
         catalog = self.spark.catalog
@@ -184,29 +267,62 @@ class Warehouse:
         if taken != f"{self.root}/{self.namespace}":
             raise ValueError(f"The namespace {self.namespace} already lies in {taken}.")
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self.note(name, _DEFINITION)["schema"]).toNullable()
-
-    def _staging_folder(self, name: str) -> str:
-        return self.folder(f"{name}__staged")
-
-    def _writer(self, rows: DataFrame, mode: str, partition_by: str | None) -> DataFrameWriter:
-        writer = rows.write.format(self.file_format).mode(mode)
-        writer = writer.option("partitionOverwriteMode", "STATIC")
-        return writer.partitionBy(partition_by) if partition_by else writer
-
-    def _register(self, name: str) -> None:
-        columns, partition_by = self._schema(name).toDDL(), self.partition_column(name)
-        partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.table_name(name)} ({columns}) USING {self.file_format} "
-            f"{partitioning} LOCATION {_sql_text(self.folder(name))}"
-        )
-
-
-def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Gather each partition into few files; a rebalance still splits a hot partition."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+    def _register(self, name: str, table: _Definition) -> None:
+        """Make the name a table over the base, or a view that applies the changes to that."""
+        self._claim_namespace()
+        title = self.table_name(name)
+        base = f"{title}__base" if table.changes else title
+        self._register_folder(base, self._part(name, table.base), table.columns, table.partition_by)
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(base)
+        self.spark.catalog.refreshTable(base)
+        if table.changes and self._vacate(title, unless=table.changes[-1]):
+            same_key = " AND ".join(f"base.`{key}` <=> latest.`{key}`" for key in table.keys)
+            self.spark.sql(
+                f"CREATE VIEW {title} COMMENT '{table.changes[-1]}' AS "
+                f"WITH latest AS ({self._latest_changes(name, table)}) "
+                f"SELECT * FROM {base} base ANTI JOIN latest ON {same_key} "
+                f"UNION ALL SELECT * EXCEPT ({_REMOVED}) FROM latest WHERE NOT {_REMOVED}"
+            )
+
+    def _latest_changes(self, name: str, table: _Definition) -> str:
+        """SQL for the rows of each changed key in the last set of changes that has the key."""
+        sets = [f"{self.table_name(name)}__{version}" for version in table.changes]
+        columns = table.columns.add(_REMOVED, "boolean")
+        for title, version in zip(sets, table.changes):
+            self._register_folder(title, self._part(name, version), columns, None)
+        if len(sets) == 1:
+            return f"SELECT * FROM {sets[0]}"
+        numbered = (f"SELECT *, {number} AS _set FROM {title}" for number, title in enumerate(sets))
+        keys = ", ".join(f"`{key}`" for key in table.keys)
+        ranked = f"SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY _set DESC) AS _age"
+        every = " UNION ALL ".join(numbered)
+        return f"SELECT * EXCEPT (_set, _age) FROM ({ranked} FROM ({every})) WHERE _age = 1"
+
+    def _register_folder(
+        self, title: str, folder: str, columns: StructType, partition_by: str | None
+    ) -> None:
+        if self._vacate(title, unless=folder):
+            partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {title} ({columns.toDDL()}) USING {self.file_format} "
+                f"{partitioning} LOCATION {_sql_text(folder)} COMMENT {_sql_text(folder)}"
+            )
+
+    def _vacate(self, title: str, unless: str) -> bool:
+        """Free a name in the catalog unless its comment shows it to be current. No file goes."""
+        if self.spark.catalog.tableExists(title):
+            entry = self.spark.catalog.getTable(title)
+            if entry.description == unless:
+                return False
+            if entry.tableType == "MANAGED":
+                raise ValueError(f"{title} is a managed table, and was left alone.")
+            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {title}")
+        return True
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
 
 
 def _check_name(name: str) -> str:
