@@ -73,12 +73,7 @@ def stream_basket_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets assembled from arriving lines, each closed after 30 quiet minutes."""
     warehouse = Warehouse.scratch(spark)
     replay = _replay_lines(spark, data_dir, "order_id", "sub_category")
-    replay.run(
-        lambda: order_lines.start_basket_sessions(
-            warehouse, replay.stream(TRANSACTIONS), replay.clock()
-        ),
-        closing_delay=CLOSING_DELAY,
-    )
+    replay.run(lambda: order_lines.start_basket_sessions(warehouse, replay.stream(TRANSACTIONS)))
     sessions = warehouse.read(order_lines.BASKET_SESSIONS)
     return sessions.withColumn("item_list", itemset_label("items", WIDE_SEPARATOR)).drop("items")
 

@@ -1,19 +1,23 @@
 """Streams over arriving order lines: the fallback rate, and baskets as sessions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.functions.items import whole_item
+from basketworks.functions.times import epoch_micros, to_instant
 from basketworks.operators.enrichment import (
     count_fallbacks,
     enrich_products,
     sum_fallbacks,
     with_fallback_rate,
 )
-from basketworks.operators.itemsets import sorted_items
+from basketworks.operators.joins import join_on
+from basketworks.sources.scratch import checkpoint, measure
 from basketworks.sources.warehouse import Warehouse
-from basketworks.streaming.runtime import DEFAULT_LATENESS, start, with_event_time
+from basketworks.streaming.runtime import start
 
 FALLBACK_WINDOWS = "fallback_windows"
 BASKET_SESSIONS = "basket_sessions"
@@ -42,24 +46,60 @@ def start_fallback_rate(
 def start_basket_sessions(
     warehouse: Warehouse,
     lines: DataFrame,
-    clock: DataFrame | None = None,
-    gap: str = "30 minutes",
-    lateness: str = DEFAULT_LATENESS,
+    gap: timedelta = timedelta(minutes=30),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store an order's basket once it has been quiet for longer than ``gap``.
+    """Keep a table of baskets, each closed by a quiet time longer than ``gap``.
+
+    Later lines of the order start a follow-up basket. A batch is merged into the stored baskets
+    of the orders that it touches, so no line is ever too late: it may extend a closed basket, or
+    join two. The batch's number is stored with its rows, so none is merged twice.
+    """
+    if warehouse.exists(BASKET_SESSIONS) and "batch" not in warehouse.facts(BASKET_SESSIONS):
+        raise ValueError(f"A stream would hide the batch rows of {BASKET_SESSIONS}.")
+
+    def merge(batch: DataFrame, number: int) -> None:
+        new = checkpoint(_joined_sessions(batch, gap))
+        if not warehouse.exists(BASKET_SESSIONS):
+            warehouse.overwrite(BASKET_SESSIONS, new, batch=number)
+        elif number > warehouse.facts(BASKET_SESSIONS)["batch"]:
+            orders = measure(new.select("order_id")).lookup
+            stored = join_on(warehouse.read(BASKET_SESSIONS), orders, ["order_id"], "left_semi")
+            sessions = _joined_sessions(new.unionByName(stored), gap)
+            warehouse.upsert(BASKET_SESSIONS, sessions, ["order_id"], batch=number)
+
+    single_lines = lines.select(
+        "order_id",
+        F.col("landed_at").alias("first_at"),
+        F.col("landed_at").alias("last_at"),
+        F.lit(1).alias("n_lines"),
+        F.array_compact(F.array(whole_item("sub_category"))).alias("items"),
+    )
+    progress = f"{warehouse.folder(BASKET_SESSIONS)}/_progress"
+    writer = single_lines.writeStream.foreachBatch(merge).option("checkpointLocation", progress)
+    return start(warehouse, writer, every)
+
+
+def _joined_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
+    """Join the sessions of an order that overlap or lie at most ``gap`` apart.
 
-    Later lines of the order start a follow-up basket.
+    Those that begin in one stretch of that length are summed first, which thins out a hot order.
     """
-    sessions = (
-        with_event_time(lines, "landed_at", "landed", lateness, clock)
-        .groupBy("order_id", F.session_window("landed", gap))
-        .agg(
-            F.min("landed_at").alias("first_at"),
-            F.max("landed_at").alias("last_at"),
-            F.count("*").alias("n_lines"),
-            sorted_items(whole_item("sub_category")),
-        )
+    first, last = F.col("first_at"), F.col("last_at")
+    gap_micros = gap // timedelta(microseconds=1)
+    micros = epoch_micros(last) - epoch_micros(first) + gap_micros
+    reach = F.make_interval(secs=(micros.cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)"))
+    summary = [
+        F.min(first).alias("first_at"),
+        F.max(last).alias("last_at"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+    ]
+    return (
+        sessions.groupBy("order_id", F.floor(epoch_micros(first) / gap_micros))
+        .agg(*summary)
+        .withColumn("opens", to_instant(first))
+        .groupBy("order_id", F.session_window("opens", reach))
+        .agg(*summary)
         .drop("session_window")
     )
-    return start(warehouse, warehouse.stream_into(BASKET_SESSIONS, sessions), every)

@@ -1,9 +1,9 @@
 """Rules between two sub-categories, kept current while order lines arrive.
 
-The state store remembers the distinct items of every order, and passes on only the orders that
-gain one. A batch adds the pairs that its new items complete to the stored counts, so it costs
-as much as its own lines. Pairs of rare items are never formed; in the uncommon batch in which
-an item becomes frequent, the pairs are counted afresh from a log of all orders' items.
+The state store passes on each item of an order once, and these go to a log. A batch looks up
+the orders that it touches there, and adds the pairs that its items complete to the stored
+counts. An item's pairs are counted from the time that it comes near the threshold, and for good,
+so the orders of its past are revisited just once.
 
 A batch never changes what the batch before it wrote, so repeating it after a failure gives the
 same result.
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketworks.operators.baskets import item_lines
 from basketworks.operators.itemsets import Thresholds
+from basketworks.operators.joins import join_on
 from basketworks.operators.pairs import pairs_in_array
 from basketworks.operators.rules import PAIR_RULE_COLUMNS, pair_rules
 from basketworks.sources.literals import small_table
@@ -26,10 +27,13 @@ from basketworks.streaming.runtime import start, thin_repeats
 
 PAIR_RULES = "pair_rules"
 
+# The share of the support threshold from which an item's pairs are counted.
+_TRACKED_FROM = 0.25
+
 # Every basket also holds the null item, whose count is therefore the number of baskets.
-_MEMBERS_SCHEMA = "basket string, item string"
+_MEMBERS_SCHEMA = "basket string, item string, batch bigint"
 _COUNT_SCHEMAS = {
-    "items": "item string, freq bigint, is_frequent boolean",
+    "items": "item string, freq bigint, is_tracked boolean",
     "pairs": "item_a string, item_b string, baskets bigint",
 }
 
@@ -45,66 +49,53 @@ def start_pair_rules(
     def apply(members: DataFrame, batch_id: int) -> None:
         _Batch(warehouse, thresholds, batch_id).apply(checkpoint(members))
 
-    writer = _grown_baskets(lines).writeStream.outputMode("update").foreachBatch(apply)
+    members = item_lines(lines).withColumn("item", F.explode(F.array("item", F.lit(None))))
+    writer = thin_repeats(members).dropDuplicates().writeStream.foreachBatch(apply)
     progress = warehouse.folder(f"{PAIR_RULES}__progress")
     return start(warehouse, writer.option("checkpointLocation", progress), every)
 
 
-def _grown_baskets(lines: DataFrame) -> DataFrame:
-    """In each batch, all items of the baskets that gained one, marked if they are new.
-
-    In a stream the current time is that of the batch, and a repeated batch keeps its time.
-    """
-    batch_time = F.current_timestamp()
-    members = item_lines(lines).withColumn("item", F.explode(F.array("item", F.lit(None))))
-    return (
-        thin_repeats(members)
-        .dropDuplicates()
-        .withColumn("since", batch_time)
-        .groupBy("basket")
-        .agg(F.collect_list(F.struct("item", "since")).alias("members"))
-        .select("basket", F.inline("members"))
-        .select("basket", "item", (F.col("since") == batch_time).alias("is_new"))
-    )
-
-
 @dataclass(frozen=True)
 class _Batch:
     warehouse: Warehouse
     thresholds: Thresholds
     number: int
 
-    def apply(self, members: DataFrame) -> None:
-        """Count the new items of some grown baskets, and store the rules that follow."""
-        fresh, log = members.where("is_new"), self.warehouse.folder(f"{PAIR_RULES}__members")
-        fresh.drop("is_new").write.parquet(f"{log}/batch={self.number}", "overwrite")
-        items = self._frequent_items(fresh)
-        if items.metrics["newly_frequent"]:
-            history = self.warehouse.spark.read.schema(_MEMBERS_SCHEMA).parquet(log)
-            parts = _new_pairs(history.withColumn("is_new", F.lit(True)), items)
-        else:
-            parts = self._counts("pairs", self.number - 1).unionByName(_new_pairs(members, items))
+    def apply(self, fresh: DataFrame) -> None:
+        """Count the items that are new to their baskets, and store the rules that follow."""
+        log = self.warehouse.folder(f"{PAIR_RULES}__members")
+        fresh.dropna(subset="item").write.parquet(f"{log}/batch={self.number}", "overwrite")
+        history = self.warehouse.spark.read.schema(_MEMBERS_SCHEMA).parquet(log)
+        items, touched = self._tracked_items(fresh), fresh.select("basket")
+        if items.metrics["newly_tracked"] and self.number:
+            touched = touched.union(_past_baskets(history, items))
+        members = join_on(history, measure(touched.distinct()).lookup, ["basket"], "left_semi")
+        is_new = (F.col("batch") == self.number) | ~F.col("was_tracked")
+        gained = _new_pairs(members.join(items.lookup, "item").withColumn("is_new", is_new))
+        parts = self._counts("pairs", self.number - 1).unionByName(gained)
         pairs = parts.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
         counts = items.lookup.select("item", "freq", "n_baskets")
         rules = pair_rules(self._store_counts("pairs", pairs), counts, self.thresholds)
         self.warehouse.overwrite(PAIR_RULES, rules.select(*PAIR_RULE_COLUMNS))
 
-    def _frequent_items(self, fresh: DataFrame) -> Measured:
-        """Store the new count of every item, and return the items that are now frequent."""
-        gains = fresh.select("item", F.lit(1).alias("freq"), F.lit(False).alias("is_frequent"))
+    def _tracked_items(self, fresh: DataFrame) -> Measured:
+        """Store the new count of every item, and return those whose pairs are counted."""
+        gains = fresh.select("item", F.lit(1).alias("freq"), F.lit(False).alias("is_tracked"))
         counts = measure(
             self._counts("items", self.number - 1)
             .unionByName(gains)
             .groupBy("item")
-            .agg(F.sum("freq").alias("freq"), F.bool_or("is_frequent").alias("was_frequent")),
+            .agg(F.sum("freq").alias("freq"), F.bool_or("is_tracked").alias("was_tracked")),
             n_baskets=F.max("freq"),
         )
         n_baskets = F.lit(counts.metrics["n_baskets"]).cast("long")
-        judged = counts.frame.withColumn("n_baskets", n_baskets)
-        judged = judged.withColumn("is_frequent", self.thresholds.is_frequent())
-        self._store_counts("items", judged.select("item", "freq", "is_frequent"))
-        frequent = judged.where(F.col("is_frequent") & F.col("item").isNotNull())
-        return measure(frequent, newly_frequent=F.count_if(~F.col("was_frequent")))
+        is_near = F.col("freq") >= n_baskets * self.thresholds.min_support * _TRACKED_FROM
+        judged = counts.frame.withColumns(
+            {"n_baskets": n_baskets, "is_tracked": F.col("was_tracked") | is_near}
+        )
+        self._store_counts("items", judged.select("item", "freq", "is_tracked"))
+        tracked = judged.where(F.col("is_tracked") & F.col("item").isNotNull())
+        return measure(tracked, newly_tracked=F.count_if(~F.col("was_tracked")))
 
     def _store_counts(self, kind: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(self._counts_folder(kind, self.number), "overwrite")
@@ -122,13 +113,15 @@ class _Batch:
         return self.warehouse.folder(f"{PAIR_RULES}__{kind}_{number % 2}")
 
 
-def _new_pairs(members: DataFrame, items: Measured) -> DataFrame:
-    """One row for each basket and pair of its frequent items of which at least one is new."""
-    baskets = (
-        members.join(items.lookup, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "is_new"))).alias("members"))
-    )
+def _past_baskets(history: DataFrame, items: Measured) -> DataFrame:
+    """The baskets that hold an item whose pairs have not been counted so far."""
+    return history.join(items.lookup.where("NOT was_tracked"), "item", "semi").select("basket")
+
+
+def _new_pairs(members: DataFrame) -> DataFrame:
+    """One row for each basket and pair of its items of which at least one ``is_new``."""
+    listed = F.sort_array(F.collect_list(F.struct("item", "is_new")))
+    baskets = members.groupBy("basket").agg(listed.alias("members"))
     pairs = pairs_in_array(baskets, "members", "a", "b")
     return pairs.where(F.col("a.is_new") | F.col("b.is_new")).select(
         F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"), F.lit(1).alias("baskets")

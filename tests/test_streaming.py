@@ -1,5 +1,6 @@
 """Streams across restarts and failures."""
 
+import random
 from datetime import timedelta
 from unittest.mock import patch
 
@@ -12,7 +13,7 @@ from basketworks.queries.landing_sql import CSV_SCAN_TYPED
 from basketworks.queries.streams import stream_csv_to_silver
 from basketworks.schemas import DELIVERY_SCHEMA, LINE_KEY
 from basketworks.sources.warehouse import Warehouse
-from basketworks.streaming import order_lines
+from basketworks.streaming import order_lines, pair_rules
 from basketworks.streaming.pair_rules import PAIR_RULES, start_pair_rules
 from basketworks.streaming.replay import Replay
 from basketworks.streaming.runtime import finish, thin_repeats
@@ -81,6 +82,24 @@ def test_pair_rules_follow_orders_across_batches(warehouse, deliver):
     assert rules_after(baskets(e="BC")) == {"BC": 3}
 
 
+def test_an_items_past_is_revisited_only_when_it_first_nears_the_threshold(warehouse, deliver):
+    def singles(item, first, last):
+        return baskets(**{f"order {number}": item for number in range(first, last)})
+
+    batches = [
+        baskets(early="AB") + singles("A", 0, 9),
+        singles("B", 0, 4),
+        singles("A", 9, 12),
+        singles("B", 4, 12),
+    ]
+    counts = []
+    with patch.object(pair_rules, "_past_baskets", wraps=pair_rules._past_baskets) as revisits:
+        for lines in batches:
+            deliver(start_pair_rules, lines, thresholds=Thresholds(min_support=0.5))
+            counts.append({count for (count,) in collected(warehouse.read(PAIR_RULES), "baskets")})
+    assert counts == [set(), {5}, set(), {13}] and revisits.call_count == 1
+
+
 def test_a_batch_that_fails_after_storing_its_counts_is_counted_once(warehouse, deliver):
     deliver(start_pair_rules, baskets(a="AB", b="A"))
     with patch.object(Warehouse, "overwrite", side_effect=ConnectionError):
@@ -94,13 +113,31 @@ def test_a_basket_stays_open_across_a_restart_for_exactly_the_gap(warehouse, del
     for lines in (landing_after(0), landing_after(60.001, 30), landing_after(10_000)):
         deliver(order_lines.start_basket_sessions, lines)
     sessions = warehouse.read(order_lines.BASKET_SESSIONS).orderBy("first_at")
-    assert collected(sessions, "n_lines") == [(2,), (1,)]
+    assert collected(sessions, "n_lines") == [(2,), (1,), (1,)]
+
+
+@pytest.mark.parametrize("arrange", [list.reverse, random.Random(0).shuffle])
+def test_baskets_do_not_depend_on_the_order_of_batches(warehouse, deliver, arrange):
+    minutes = [0, 30, 60, 60, 90.001, 20_000, 20_029, 50_000]
+    arrange(minutes)
+    for first in range(3):
+        deliver(order_lines.start_basket_sessions, landing_after(*minutes[first::3]))
+    sessions = warehouse.read(order_lines.BASKET_SESSIONS).orderBy("first_at")
+    assert collected(sessions, "n_lines") == [(4,), (1,), (2,), (1,)]
+
+
+def test_a_batch_that_fails_after_storing_its_baskets_is_merged_once(warehouse, deliver):
+    upsert = Warehouse.upsert
 
+    def store_and_fail(*arguments, **facts):
+        upsert(*arguments, **facts)
+        raise ConnectionError
 
-def test_lines_that_come_too_late_are_not_dropped_in_silence(deliver):
-    deliver(order_lines.start_basket_sessions, landing_after(10_000))
-    with pytest.raises(RuntimeError, match="too late"):
-        deliver(order_lines.start_basket_sessions, landing_after(0))
+    deliver(order_lines.start_basket_sessions, landing_after(0))
+    with patch.object(Warehouse, "upsert", store_and_fail), pytest.raises(StreamingQueryException):
+        deliver(order_lines.start_basket_sessions, landing_after(1))
+    deliver(order_lines.start_basket_sessions, [])
+    assert collected(warehouse.read(order_lines.BASKET_SESSIONS), "n_lines") == [(2,)]
 
 
 def test_the_fallback_rate_counts_lines_however_late(warehouse, deliver):
