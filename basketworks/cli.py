@@ -20,8 +20,9 @@ from basketworks.operators.tokenizers import (
 )
 from basketworks.plans.bronze import load_bronze, merge_into_bronze
 from basketworks.plans.export import export_tables, layer_exports
+from basketworks.plans.folder_sync import sync_bronze
 from basketworks.plans.gold import build_gold, refresh_gold
-from basketworks.plans.intake import load_announced_files
+from basketworks.plans.intake import load_announced_files, trace_intake
 from basketworks.plans.layers import SILVER
 from basketworks.plans.ledger import Tracking
 from basketworks.plans.medallion import MedallionSettings, run_medallion
@@ -29,13 +30,19 @@ from basketworks.plans.silver import build_silver, refresh_silver
 from basketworks.queries.directory import all_queries
 from basketworks.schemas import DELIVERY_SCHEMA
 from basketworks.session import start_session
-from basketworks.sources.landing import read_landed_files, watch_landed_files
+from basketworks.sources.landing import read_landed_files
 from basketworks.sources.retail_csv import read_csv_folder
 from basketworks.sources.warehouse import Warehouse
-from basketworks.streaming.landing import start_bronze, start_file_audit, start_silver
+from basketworks.streaming.landing import (
+    start_bronze,
+    start_file_audit,
+    start_listing,
+    start_silver,
+    watch_folder,
+)
 from basketworks.streaming.order_lines import start_basket_sessions, start_fallback_rate
 from basketworks.streaming.pair_rules import start_pair_rules
-from basketworks.streaming.runtime import DEFAULT_LATENESS, finish
+from basketworks.streaming.runtime import finish
 
 logger = logging.getLogger(__name__)
 
@@ -103,13 +110,33 @@ def _intake(options: Namespace) -> None:
     warehouse = _warehouse(options)
     files = read_landed_files(warehouse.spark, options.source, options.bucket)
     loaded = load_announced_files(warehouse, warehouse.spark.read.parquet(options.notices), files)
-    logger.info("Loaded %d files", loaded)
+    outcomes = dict(trace_intake(warehouse).groupBy("outcome").count().collect())
+    logger.info("Loaded %d files. All notices so far, by outcome: %s", loaded, outcomes)
+
+
+def _sync(options: Namespace) -> None:
+    """Bring Bronze in step with a folder in which files were added, replaced or withdrawn."""
+    warehouse = _warehouse(options)
+    files = read_landed_files(warehouse.spark, options.source, options.bucket)
+    logger.info("%d files had changed", sync_bronze(warehouse, files))
+
+
+def _compact(options: Namespace) -> None:
+    """Fold a table's merged changes into its base, and print the folders that it no longer uses."""
+    warehouse = _warehouse(options)
+    if not warehouse.exists(options.table):
+        raise SystemExit(f"There is no table {warehouse.table_name(options.table)}.")
+    warehouse.compact(options.table)
+    for folder in warehouse.superseded_folders(options.table):
+        print(folder)
 
 
 def _watch(options: Namespace) -> None:
     """Audit the files that land in a folder, and add their new lines to Bronze and Silver."""
     warehouse, every = _warehouse(options), options.every
-    files = watch_landed_files(warehouse.spark, options.source, options.bucket)
+    files = watch_folder(warehouse, options.source, options.bucket)
+    if every:
+        start_listing(warehouse, options.source, every)
     _run_streams(
         options,
         lambda: start_file_audit(warehouse, files, every),
@@ -126,7 +153,7 @@ def _monitor(options: Namespace) -> None:
         options,
         lambda: start_fallback_rate(warehouse, lines, every=every),
         lambda: start_pair_rules(warehouse, lines, _thresholds(options), every),
-        lambda: start_basket_sessions(warehouse, lines, lateness=options.lateness, every=every),
+        lambda: start_basket_sessions(warehouse, lines, every=every),
     )
 
 
@@ -228,7 +255,6 @@ _EXPORTS = {
 }
 _RESUME = {"--run-key": dict(help="give the same key again to resume a run that failed")}
 _INTERVAL = {"--every": dict(help="such as '1 minute'; without it, catch up and stop")}
-_LATENESS = {"--lateness": dict(default=DEFAULT_LATENESS, help="how late a line may come")}
 _QUERY = {
     "name": dict(choices=all_queries(), metavar="name"),
     "--data": dict(required=True, help="folder of the input tables"),
@@ -244,8 +270,10 @@ _COMMANDS = {
     _export: _TABLES | _EXPORTS,
     _merge: _DELIVERY | _TABLES | _TOKENS | _MINING | _TRACKING,
     _intake: _SOURCE | _BUCKET | _NOTICES | _TABLES,
+    _sync: _SOURCE | _BUCKET | _TABLES,
     _watch: _SOURCE | _BUCKET | _TABLES | _TOKENS | _INTERVAL,
-    _monitor: _DELIVERY | _TABLES | _MINING | _INTERVAL | _LATENESS,
+    _monitor: _DELIVERY | _TABLES | _MINING | _INTERVAL,
+    _compact: _TABLES | {"table": dict(help="such as bronze or silver")},
     _query: _TABLES | _QUERY,
     _list: {},
 }

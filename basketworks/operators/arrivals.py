@@ -5,15 +5,16 @@ notice_id, received_at and a JSON payload. Content is reduced to a few facts whe
 and never shuffled.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.parsing import decode_object_key
 from basketworks.functions.times import epoch_micros
-from basketworks.schemas import NOTIFICATION_RECORD_SCHEMA
-from basketworks.sources.scratch import checkpoint, measure
+from basketworks.operators.ordering import running_total
+from basketworks.sources.scratch import broadcast_limit, checkpoint, measure
 
 OBJECT = ["bucket", "object_key"]
 PREVIEW_LENGTH = 100
@@ -25,6 +26,8 @@ STATUS_FAILED = 500
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
+_NAME_OVERHEAD = 32
+_SMALLEST_PIECE = 1024
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -53,26 +56,62 @@ def notification_records(notices: DataFrame, first_only: bool = False) -> DataFr
     bracketed = F.concat(F.lit("["), "payload", F.lit("]"))
     documents = F.from_json(bracketed, "array<string>", _STRICT_JSON)
     is_object = (F.size(documents) == 1) & F.col("payload").rlike(r"(?s)\A\s*\{.*\}\s*\z")
-    listing = F.from_json("payload", "Records string", _STRICT_JSON)["Records"]
-    # Records are read one by one, so that a malformed one does not take the others with it.
-    records = F.from_json("_listing", "array<string>", _STRICT_JSON)
+    listing = F.from_json("payload", "Records variant", _STRICT_JSON)["Records"]
+    # Variants keep the JSON types, so text that merely looks like a record is none.
+    records = F.col("_listing").try_cast("array<variant>")
     wanted = F.slice(records, 1, 1) if first_only else records
+    has_nothing = F.ifnull(F.to_json("_listing"), F.lit("null")).isin("null", "[]", "{}", '""')
     return (
-        notices.withColumn("_listing", F.when(is_object, F.coalesce(listing, F.lit(""))))
+        notices.withColumn("_is_object", is_object)
+        .withColumn("_listing", F.when(F.col("_is_object"), listing))
+        .withColumn("is_empty", (F.col("_is_object") & has_nothing).eqNullSafe(True))
         .select("*", F.posexplode_outer(wanted).alias("record_pos", "_record"))
-        .withColumn("_record", F.from_json("_record", NOTIFICATION_RECORD_SCHEMA, _STRICT_JSON))
-        .withColumns(
-            {
-                "is_empty": F.col("_listing").isin("", "[]", "{}").eqNullSafe(True),
-                "bucket": F.col("_record.s3.bucket.name"),
-                "object_key": decode_object_key(F.col("_record.s3.object.key")),
-            }
-        )
+        .withColumns({"bucket": _text_at("s3.bucket.name"), "_key": _text_at("s3.object.key")})
+        .withColumn("object_key", decode_object_key(F.col("_key")))
         .withColumn("uri", F.concat(F.lit("s3://"), "bucket", F.lit("/"), "object_key"))
-        .drop("payload", "_listing", "_record")
+        .drop("payload", "_is_object", "_listing", "_record", "_key")
     )
 
 
+def named_records(notices: DataFrame, first_only: bool = True) -> DataFrame:
+    """The ``notification_records``, with neither bucket nor key unless both are there."""
+    names = {name: F.when(F.col("uri").isNotNull(), F.col(name)) for name in OBJECT}
+    return notification_records(notices, first_only).withColumns(names)
+
+
+def join_files(records: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the facts on each record's object. Records that name none are spread over all tasks."""
+    salt = F.when(F.isnull("bucket"), F.xxhash64("notice_id", "received_at")).otherwise(0)
+    unsalted = F.when(F.isnotnull("bucket"), F.lit(0).cast("long"))
+    known = facts.withColumn("_salt", unsalted)
+    return records.withColumn("_salt", salt).join(known, [*OBJECT, "_salt"], "left").drop("_salt")
+
+
+def fetch_files(files: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
+    """The wanted objects among the files, in one or more pieces, without moving any content.
+
+    The names in a piece are few enough to be broadcast. Each piece covers its own span of
+    landing times, which lets its scan skip the other files.
+    """
+    name_bytes = F.octet_length(F.concat(*OBJECT)) + _NAME_OVERHEAD
+    span = {"first": F.min("landed_at").cast("string"), "last": F.max("landed_at").cast("string")}
+    found = files.select(*OBJECT, "landed_at", name_bytes.alias("size")).join(wanted, OBJECT, "semi")
+    listed = measure(found, size=F.zeroifnull(F.sum("size")), **span)
+    limit = max(broadcast_limit(files.sparkSession), _SMALLEST_PIECE)
+    pieces = [listed]
+    if listed.metrics["size"] > limit:
+        order = ["landed_at", *OBJECT]
+        placed = checkpoint(running_total(listed.frame, [], order, "size", "end", "all"))
+        pieces = (
+            measure(placed.where(F.ceil(F.col("end") / limit) == number + 1), **span)
+            for number in range(math.ceil(listed.metrics["size"] / limit))
+        )
+    for piece in pieces:
+        first, last = (F.lit(piece.metrics[end]).cast("timestamp_ntz") for end in span)
+        in_span = files.where(F.col("landed_at").between(first, last))
+        yield in_span.join(F.broadcast(piece.frame.select(*OBJECT)), OBJECT, "left_semi")
+
+
 def named_objects(notices: DataFrame) -> DataFrame:
     """The records that name both a bucket and a key."""
     records = notification_records(notices).where(F.col("uri").isNotNull())
@@ -85,9 +124,6 @@ def check_arrivals(notices: DataFrame, files: DataFrame, first_only: bool = True
     A failure is a row with status 500 and an ``error``, so that it stops no other notice.
     """
     is_named = F.col("uri").isNotNull()
-    records = notification_records(notices, first_only).withColumns(
-        {name: F.when(is_named, F.col(name)) for name in OBJECT}
-    )
     audit = audit_files(files).select(*OBJECT, "valid_utf8", "preview")
     is_empty, is_valid = F.col("is_empty"), F.col("valid_utf8")
     status = F.when(is_empty, STATUS_EMPTY).when(is_valid, STATUS_OK).otherwise(STATUS_FAILED)
@@ -96,7 +132,7 @@ def check_arrivals(notices: DataFrame, files: DataFrame, first_only: bool = True
         .when(is_named & is_valid.isNull(), "missing_file")
         .when(~is_valid, "invalid_utf8")
     )
-    return records.join(audit, OBJECT, "left").select(
+    return join_files(named_records(notices, first_only), audit).select(
         "notice_id",
         "received_at",
         *([] if first_only else ["record_pos"]),
@@ -177,3 +213,9 @@ def arrival_latency(
         *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
         F.max("delay").alias("max_ms"),
     )
+
+
+def _text_at(path: str) -> Column:
+    """The JSON string at a path of ``_record``; null for a value of any other type."""
+    value = F.try_variant_get("_record", f"$.{path}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

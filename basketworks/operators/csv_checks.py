@@ -1,5 +1,6 @@
 """Strict checks of landed CSV files, for what the tolerant reader lets through."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,36 @@ from pyspark.sql import functions as F
 from basketworks.operators.cleaning import NOISE_COLUMNS
 from basketworks.schemas import RETAIL_COLUMNS
 from basketworks.sources.retail_csv import (
+    CSV_SUFFIX,
     NUMBER_COLUMNS,
     cell_count,
     data_lines,
     file_lines,
+    non_blank_lines,
     text_cell,
     typed_cells,
     without_byte_order_mark,
 )
 
+LOADED = "loaded"
+
+
+def file_outcomes(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What loading makes of each file: its ``outcome``, ``size_bytes`` and ``lines_read``."""
+    text = F.col("content").cast("string")
+    outcome = (
+        F.when(~F.is_valid_utf8(text), "invalid_utf8")
+        .when(~F.col("object_key").endswith(CSV_SUFFIX), "not_csv")
+        .otherwise(LOADED)
+    )
+    after_header = F.when(F.col("outcome") == LOADED, F.size(non_blank_lines(text)) - 1)
+    return files.withColumn("outcome", outcome).select(
+        *keep,
+        "outcome",
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        F.greatest(after_header, F.lit(0)).cast("long").alias("lines_read"),
+    )
+
 
 def validate_lines(files: DataFrame) -> DataFrame:
     """Every data line, typed, with the first ``reason`` to reject it, or null for a sound one.

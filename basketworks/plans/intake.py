@@ -1,43 +1,81 @@
-"""From the landing store into tables: the hand-over to Bronze, and the quarantine."""
+"""From the landing store into tables: the hand-over to Bronze, its trace, and the quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.operators.arrivals import OBJECT, has_valid_text, notification_records
-from basketworks.operators.csv_checks import validate_lines
+from basketworks.operators.arrivals import OBJECT, fetch_files, join_files, named_records
+from basketworks.operators.csv_checks import LOADED, file_outcomes, validate_lines
+from basketworks.operators.joins import union_all
 from basketworks.plans.bronze import merge_into_bronze
 from basketworks.plans.layers import BRONZE
 from basketworks.schemas import RETAIL_COLUMNS
-from basketworks.sources.retail_csv import CSV_SUFFIX, scan_landed_csv
-from basketworks.sources.scratch import checkpoint, measure, shared_out
+from basketworks.sources.retail_csv import scan_landed_csv
+from basketworks.sources.scratch import checkpoint, measure
 from basketworks.sources.warehouse import Warehouse
 
 LOADED_FILES = "loaded_files"
+NOTICE_ANSWERS = "notice_answers"
+INTAKE_TRACE = "intake_trace"
 ACCEPTED_LINES = "accepted_lines"
 QUARANTINE = "quarantine"
 
+_NOTICE = ["received_at", "notice_id", "payload_hash"]
+_FILE_VERSION = ("landed_at", "file_id")
+
 
 def load_announced_files(warehouse: Warehouse, notices: DataFrame, files: DataFrame) -> int:
     """Merge the sound CSV files that these notices announce into Bronze, and count them.
 
-    The newest file wins a key, so the order of batches does not matter. Files are listed as
-    loaded only after their merge; if the job stops in between, it repeats a harmless merge.
+    Every notice gets a stored answer, refused ones too. The newest file wins a key, so the order
+    of batches does not matter. Files are listed as loaded only after their merge, and answers
+    come last: a job that stops on the way can be given the same notices again.
     """
-    wanted = (
-        notification_records(notices, first_only=True)
-        .where(F.col("object_key").endswith(CSV_SUFFIX))
-        .select(*OBJECT)
-        .distinct()
-    )
+    hashed = notices.withColumn("payload_hash", F.xxhash64("payload"))
+    distinct = named_records(hashed).groupBy(*_NOTICE, *OBJECT, "is_empty")
+    records = checkpoint(distinct.agg(F.count("*").alias("copies")))
+    wanted = records.select(*OBJECT).dropna().distinct()
     if warehouse.exists(LOADED_FILES):
         wanted = wanted.join(warehouse.read(LOADED_FILES), OBJECT, "left_anti")
-    sound = measure(_fetch(files, wanted).where(has_valid_text()))
-    if sound.rows or not warehouse.exists(BRONZE):
-        version = ("landed_at", "file_id")
-        lines = scan_landed_csv(shared_out(sound.frame), keep=version)
-        merge_into_bronze(warehouse, lines.select(*RETAIL_COLUMNS, *version), newest=version)
-        warehouse.append(LOADED_FILES, sound.frame.select(*OBJECT))
-    return sound.rows
+
+    n_loaded, refused, is_sound = 0, [], F.col("outcome") == LOADED
+    for piece in fetch_files(files, wanted):
+        checked = measure(file_outcomes(piece, [*OBJECT, "file_id"]), sound=F.count_if(is_sound))
+        if checked.metrics["sound"] or not warehouse.exists(LOADED_FILES):
+            lines = scan_landed_csv(piece, _FILE_VERSION).select(*RETAIL_COLUMNS, *_FILE_VERSION)
+            merge_into_bronze(warehouse, lines, newest=_FILE_VERSION)
+            warehouse.append(LOADED_FILES, checked.frame.where(is_sound))
+        n_loaded += checked.metrics["sound"]
+        refused.append(checked.frame.where(~is_sound))
+    _store_answers(warehouse, records, union_all([warehouse.read(LOADED_FILES), *refused]))
+    return n_loaded
+
+
+def trace_intake(warehouse: Warehouse) -> DataFrame:
+    """Store and return a row for every notice so far: what it loaded, or why it was refused.
+
+    A file's earliest notice is 'loaded', with the file's lines and the Bronze rows that still
+    come from it. Its other notices are 'already_loaded'.
+    """
+    answers, notice = warehouse.read(NOTICE_ANSWERS), F.struct(*_NOTICE)
+    is_accepted = F.col("outcome") == LOADED
+    firsts = answers.where(is_accepted).groupBy(*OBJECT, "file_id").agg(F.min(notice).alias("first"))
+    kept = firsts.join(warehouse.read(BRONZE).groupBy("file_id").count(), "file_id", "left")
+    is_first = is_accepted & (notice == F.col("first")) & (F.col("copy") == 1)
+    outcome = F.when(is_accepted & ~is_first, "already_loaded").otherwise(F.col("outcome"))
+    trace = (
+        join_files(answers, kept.drop("file_id"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(
+            "notice_id",
+            "received_at",
+            *OBJECT,
+            "file_id",
+            outcome.alias("outcome"),
+            F.zeroifnull(F.when(is_first, F.col("lines_read"))).alias("lines_read"),
+            F.zeroifnull(F.when(is_first, F.col("count"))).alias("rows_kept"),
+        )
+    )
+    return warehouse.overwrite(INTAKE_TRACE, trace)
 
 
 def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -50,11 +88,14 @@ def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.overwrite(QUARANTINE, lines.where(~is_sound).drop(*RETAIL_COLUMNS))
 
 
-def _fetch(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted files. Listing them first lets the scan skip the content of all older ones."""
-    listed = measure(
-        files.select(*OBJECT, "landed_at").join(wanted, OBJECT, "left_semi"),
-        earliest=F.min("landed_at").cast("string"),
+def _store_answers(warehouse: Warehouse, records: DataFrame, outcomes: DataFrame) -> None:
+    without_file = (
+        F.when(F.col("is_empty"), "empty_records")
+        .when(F.isnull("bucket"), "bad_payload")
+        .otherwise("missing_file")
     )
-    earliest = F.lit(listed.metrics["earliest"]).cast("timestamp_ntz")
-    return files.where(F.col("landed_at") >= earliest).join(listed.lookup, OBJECT, "left_semi")
+    answers = join_files(records, outcomes).withColumn("outcome", F.ifnull("outcome", without_file))
+    if warehouse.exists(NOTICE_ANSWERS):
+        warehouse.upsert(NOTICE_ANSWERS, answers.subtract(warehouse.read(NOTICE_ANSWERS)), _NOTICE)
+    else:
+        warehouse.overwrite(NOTICE_ANSWERS, answers)

@@ -12,6 +12,12 @@ _KEY_PIECE = (
     "|%[0-9A-F]{2}|."
 )
 
+
+def _text_at(path: str) -> str:
+    is_text = f"json_type(listing -> place, '$.{path}') = 'VARCHAR'"
+    return f"if({is_text}, listing -> place ->> '$.{path}', NULL)"
+
+
 RECORDS = f"""
 notices AS (
     SELECT notice_id, received_at,
@@ -23,9 +29,9 @@ notices AS (
 ),
 records AS (
     SELECT notice_id, received_at, is_empty, if(n_records > 0, place, NULL)::INT AS record_pos,
-        listing -> place ->> '$.s3.bucket.name' AS bucket,
+        {_text_at("s3.bucket.name")} AS bucket,
         array_to_string(list_transform(
-            regexp_extract_all(replace(listing -> place ->> '$.s3.object.key', '+', ' '),
+            regexp_extract_all(replace({_text_at("s3.object.key")}, '+', ' '),
                 '{_KEY_PIECE}'),
             lambda piece: if(length(piece) = 1, piece, coalesce(try(url_decode(piece)), chr(65533)))
         ), '') AS object_key,

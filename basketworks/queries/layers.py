@@ -1,6 +1,9 @@
 """Jobs that build, merge into, refresh and export the stored layers."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import astuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,8 @@ from basketworks.plans.bronze import (
 )
 from basketworks.plans.export import export_tables, layer_exports
 from basketworks.plans.gold import build_gold, refresh_gold, search_support
-from basketworks.plans.intake import load_announced_files
-from basketworks.plans.layers import BRONZE, GOLD, SILVER
+from basketworks.plans.intake import load_announced_files, trace_intake
+from basketworks.plans.layers import BRONZE, GOLD, LAYERS, SILVER
 from basketworks.plans.ledger import GOLD_STAGE, LEDGER, SILVER_STAGE, Tracking
 from basketworks.plans.medallion import MedallionSettings, finished_layers, run_medallion
 from basketworks.plans.silver import build_silver, refresh_silver
@@ -100,7 +103,9 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the landed CSV files through all layers to their exports, and return Gold."""
     warehouse = Warehouse.scratch(spark)
     reports = run_medallion(warehouse, scan_landed_csv(read_files_to_parse(spark, data_dir)))
-    export_tables(warehouse, layer_exports())
+    results = export_tables(warehouse, layer_exports())
+    if failed := {result.export.stage: result.error for result in results if result.error}:
+        raise RuntimeError(f"The layers are stored, but exports failed: {failed}")
     return reports[GOLD].table
 
 
@@ -108,11 +113,8 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break a run while it writes Silver, restart it, and list the layers."""
     warehouse, lines = Warehouse.scratch(spark), read_retail_lines(spark, data_dir)
     run_key = "drill"
-    try:
+    with _planned_outage():
         run_medallion(warehouse, lines, MedallionSettings(tokenizer=_Outage()), run_key)
-    except Exception as error:
-        if _Outage.message not in str(error):
-            raise
     run_medallion(warehouse, lines, run_key=run_key)
 
     run_names = {SILVER: SILVER_STAGE.run_name, GOLD: GOLD_STAGE.run_name}
@@ -128,13 +130,41 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layers_survive_failed_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: each layer before a rebuild, after its write has failed, and once retried.
+
+    The rebuild adds the resent lines. A failed write must leave the earlier table as it was.
+    """
+    warehouse, lines = Warehouse.scratch(spark), read_retail_lines(spark, data_dir)
+    run_medallion(warehouse, lines)
+    delivered = lines.unionByName(read_table(spark, data_dir, RESENDS).select(*RETAIL_COLUMNS))
+    builders = (lambda tables: load_bronze(tables, delivered), build_silver, build_gold)
+
+    def described(layer: str, phase: str) -> tuple:
+        returned, lift = "count_if(returned_status = 'Yes')", "zeroifnull(max(lift))"
+        figures = ("NULL", lift) if layer == GOLD else (returned, "NULL")
+        return layer, phase, *warehouse.read(layer).selectExpr("count(*)", *figures).first()
+
+    states = []
+    for layer, build in zip(LAYERS, builders):
+        states.append(described(layer, "before"))
+        with _planned_outage():
+            build(_FailingWarehouse(spark, warehouse.root, warehouse.namespace))
+        states.append(described(layer, "after_failure"))
+        build(warehouse)
+        states.append(described(layer, "after_retry"))
+    schema = "layer string, phase string, stored_rows long, returned_lines long, max_lift double"
+    return small_table(spark, states, schema)
+
+
 def arrival_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the announced files into Bronze in two batches of notices; the newest file wins."""
-    warehouse, notices = Warehouse.scratch(spark), read_table(spark, data_dir, NOTICES)
-    is_early = F.col("received_at") < F.lit(SECOND_NOTICE_BATCH).cast("timestamp_ntz")
-    for batch in (notices.where(is_early), notices.where(~is_early)):
-        load_announced_files(warehouse, batch, read_table(spark, data_dir, LANDED_FILES))
-    return warehouse.read(BRONZE).select(*RETAIL_COLUMNS, "file_id")
+    return _after_intake(spark, data_dir).read(BRONZE).select(*RETAIL_COLUMNS, "file_id")
+
+
+def intake_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the intake, and give each notice with what it loaded or why it was refused."""
+    return trace_intake(_after_intake(spark, data_dir))
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +215,36 @@ def bronze_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select(ORDER_MONTH, "rows_before", "rows_after", rewritten)
 
 
+def _after_intake(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, notices = Warehouse.scratch(spark), read_table(spark, data_dir, NOTICES)
+    is_early = F.col("received_at") < F.lit(SECOND_NOTICE_BATCH).cast("timestamp_ntz")
+    # The second run is given all notices, and knows from the stored tables what is done.
+    for received in (notices.where(is_early), notices):
+        load_announced_files(warehouse, received, read_table(spark, data_dir, LANDED_FILES))
+    return warehouse
+
+
+@contextmanager
+def _planned_outage() -> Iterator[None]:
+    """Expect the failure of a drill to be reported, and let any other failure through."""
+    try:
+        yield
+    except Exception as error:
+        if _Outage.message not in str(error):
+            raise
+    else:
+        raise RuntimeError("The planned outage went unreported.")
+
+
+class _FailingWarehouse(Warehouse):
+    """A warehouse in which the last task of every overwrite fails."""
+
+    def overwrite(self, name: str, rows: DataFrame, *layout: str | None, **facts: Any) -> DataFrame:
+        failing = self.spark.range(0, 1, 1, 1).where(F.raise_error(_Outage.message).cast("boolean"))
+        doomed = rows.unionByName(failing.select(), allowMissingColumns=True)
+        return super().overwrite(name, doomed, *layout, **facts)
+
+
 class _Outage:
     """A tokenizer that fails inside the tasks, once the write has begun."""
 

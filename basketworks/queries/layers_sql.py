@@ -73,6 +73,45 @@ SELECT * {FILLED}
 FROM {deduplicated("announced", f"{RETAIL}, file_id", "landed_at DESC, file_id DESC,")}
 """
 
+NOTICE_OUTCOMES = f"""
+WITH {RECORDS}, {CSV_LINES}, {ANSWERS},
+judged AS (
+    SELECT notice_id, received_at, bucket, object_key, file_id,
+        CASE
+            WHEN status_code = 400 THEN 'empty_records'
+            WHEN status_code = 500 THEN error
+            WHEN NOT ends_with(object_key, '.csv') THEN 'not_csv'
+            WHEN row_number() OVER (PARTITION BY file_id ORDER BY received_at, notice_id) = 1
+                THEN 'loaded'
+            ELSE 'already_loaded'
+        END AS outcome
+    FROM answers WHERE coalesce(record_pos, 0) = 0
+)
+SELECT judged.*, if(outcome = 'loaded', coalesce(n_lines, 0), 0) AS lines_read,
+    if(outcome = 'loaded', coalesce(n_rows, 0), 0) AS rows_kept
+FROM judged
+LEFT JOIN (SELECT file_id, count(*) AS n_lines FROM csv_lines GROUP BY 1) USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) AS n_rows FROM ({ARRIVAL_TO_BRONZE}) GROUP BY 1) USING (file_id)
+"""
+
+
+def _layer_figures(source: str, *phases: str) -> str:
+    return f"""(
+WITH bronze AS {deduplicated(source)}
+SELECT layer, unnest({list(phases)}) AS phase, * EXCLUDE (layer) FROM (
+    SELECT unnest(['bronze', 'silver']) AS layer, count(*) AS stored_rows,
+        count(*) FILTER (returned_status = 'Yes') AS returned_lines, NULL AS max_lift FROM bronze
+    UNION ALL SELECT 'gold', count(*), NULL, coalesce(max(lift), 0) FROM {word_rules("bronze")}
+))"""
+
+
+_ALL_LINES = "(FROM retail_transactions UNION ALL BY NAME FROM retail_resends)"
+
+LAYERS_AROUND_A_REBUILD = f"""
+{_layer_figures("retail_transactions", "before", "after_failure")}
+UNION ALL {_layer_figures(_ALL_LINES, "after_retry")}
+"""
+
 BRONZE_UPSERT = f"WITH {_MERGED} SELECT * FROM merged"
 
 REFRESHED_SILVER = f"WITH {_MERGED} SELECT * FROM {enriched(f'(SELECT {RETAIL} FROM merged)')}"

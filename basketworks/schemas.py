@@ -66,11 +66,6 @@ RULE_MEASURES = (
 )
 GOLD_COLUMNS = RULE_SIDES + RULE_MEASURES
 
-# The fields read from one record of an object store's arrival notification.
-NOTIFICATION_RECORD_SCHEMA = struct_of(
-    s3=struct_of(bucket=struct_of(name=TEXT), object=struct_of(key=TEXT))
-)
-
 # One run of a job. Entries are in logging order, and the last entry of a key counts.
 LEDGER_SCHEMA = struct_of(
     run_id=TEXT,

@@ -2,42 +2,87 @@
 
 The columns are those of the ``landed_files`` table: file_id, bucket, object_key, landed_at and
 content. Spark's file sources pass over empty files and names that begin with ``_`` or ``.``.
+These *overlooked* files are listed separately, and the executors read them through Arrow's file
+systems. Only Hadoop's own checksum files and unfinished copies are left out.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.functions.times import to_clock_time
-from basketworks.sources.files import qualified_path, require_complete_listing
+from basketworks.sources.files import overlooked_files, qualified_path, require_complete_listing
+from basketworks.sources.literals import small_table
+from basketworks.sources.shipping import ship_package
 
 DEFAULT_BATCH_BYTES = 16 * 1024**3
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long"
 
 
 def read_landed_files(spark: SparkSession, folder: str, bucket: str | None = None) -> DataFrame:
     """Every file under ``folder``. The bucket is the folder's own name unless one is given."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _as_landed(files, folder, bucket)
+    usual = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    overlooked = with_content(list_overlooked(spark, folder), folder, bucket)
+    return _as_landed(usual, folder, bucket).unionByName(overlooked)
 
 
 def watch_landed_files(
     spark: SparkSession,
     folder: str,
+    overlooked: DataFrame,
     bucket: str | None = None,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """The files under ``folder`` as they land, in batches of about ``batch_bytes``."""
-    files = spark.readStream.load(
+    """The files under ``folder`` as they land, in batches of about ``batch_bytes``.
+
+    ``overlooked`` is a stream that has each row of ``list_overlooked`` once.
+    """
+    usual = spark.readStream.load(
         folder,
         "binaryFile",
-        _BINARY_FILE_SCHEMA,
+        f"{_LISTING_SCHEMA}, content binary",
         recursiveFileLookup=True,
         maxBytesPerTrigger=batch_bytes,
         # A copied file may keep its date, and by default Spark ignores one over a week old.
         maxFileAge="36500d",
-    )
-    return _as_landed(files, folder, bucket)
+    ).where("length > 0")
+    return _as_landed(usual, folder, bucket).unionByName(with_content(overlooked, folder, bucket))
+
+
+def list_overlooked(spark: SparkSession, folder: str) -> DataFrame:
+    """The path, modificationTime and length of each file that Spark's sources pass over."""
+    return small_table(spark, overlooked_files(spark, folder), _LISTING_SCHEMA)
+
+
+def with_content(listing: DataFrame, folder: str, bucket: str | None = None) -> DataFrame:
+    """Listed files as landed files. A file is opened only where its content is asked for."""
+    ship_package(listing.sparkSession)
+    return _as_landed(listing.withColumn("content", _content()), folder, bucket)
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path as Spark reports it, which is not URL-encoded."""
+    scheme, rest = path.split(":", 1)
+    return FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{quote(rest, '/:@')}")
+
+
+def _content() -> Column:
+    def read_one(path: str, length: int) -> bytes:
+        if not length:
+            return b""
+        file_system, location = arrow_location(path)
+        with file_system.open_input_file(location) as file:
+            return file.read()
+
+    def read_all(paths: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(map(read_one, paths.to_pylist(), lengths.to_pylist()), pa.binary())
+
+    return F.arrow_udf(read_all, "binary")("path", "length")
 
 
 def _as_landed(files: DataFrame, folder: str, bucket: str | None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from basketworks.functions.parsing import parse_decimal, parse_integer
 from basketworks.schemas import RETAIL_COLUMNS, RETAIL_SCHEMA, TEXT, struct_of
 from basketworks.sources.files import require_complete_listing
+from basketworks.sources.landing import list_overlooked, with_content
 from basketworks.sources.scratch import measure
 
 CSV_SUFFIX = ".csv"
@@ -29,7 +30,8 @@ def read_csv_folder(spark: SparkSession, folder: str, **options: str) -> DataFra
     """The order lines of all CSV files under a folder; ``options`` go to Spark's CSV reader.
 
     Files of any size are split among tasks. A line end is never part of a longer character,
-    so a file is valid UTF-8 exactly if each of its lines is.
+    so a file is valid UTF-8 exactly if each of its lines is. Files whose names hide them from
+    Spark's reader are read whole.
     """
     require_complete_listing(spark, folder)
     listing = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_SUFFIX}"}
@@ -41,28 +43,36 @@ def read_csv_folder(spark: SparkSession, folder: str, **options: str) -> DataFra
         .csv(folder, _CELLS_SCHEMA)
         .select(path, F.struct(*RETAIL_COLUMNS).alias("cells"))
     )
-    return cells.join(damaged.lookup, "path", "left_anti").select(*typed_cells())
+    usual = cells.join(damaged.lookup, "path", "left_anti").select(*typed_cells())
+    hidden = with_content(list_overlooked(spark, folder), folder)
+    return usual.unionByName(scan_landed_csv(hidden, **options))
 
 
-def scan_landed_csv(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def scan_landed_csv(files: DataFrame, keep: Sequence[str] = (), **options: str) -> DataFrame:
     """The order lines in a table or stream of landed files, after the ``keep`` columns."""
-    return data_lines(files, keep).select(*keep, *typed_cells())
+    return data_lines(files, keep, **options).select(*keep, *typed_cells())
 
 
 def file_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each readable CSV file as its non-blank ``lines`` and its ``header``, which may be null."""
     text = F.col("content").cast("string")
     readable = files.where(F.col("object_key").endswith(CSV_SUFFIX) & F.is_valid_utf8(text))
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: F.btrim(line, F.lit(" \t")) != "")
+    lines = non_blank_lines(text)
     header = without_byte_order_mark(F.get("lines", 0))
     return readable.select(*keep, lines.alias("lines")).withColumn("header", header)
 
 
-def data_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def data_lines(files: DataFrame, keep: Sequence[str], **options: str) -> DataFrame:
     """One row for each line after the header: ``raw_line``, its text ``cells`` and ``header``."""
     body = F.slice("lines", 2, F.size("lines"))
     lines = file_lines(files, keep).select(*keep, "header", F.explode(body).alias("raw_line"))
-    return lines.withColumn("cells", F.from_csv("raw_line", _CELLS_SCHEMA.simpleString(), _DIALECT))
+    cells = F.from_csv("raw_line", _CELLS_SCHEMA.simpleString(), _DIALECT | options)
+    return lines.withColumn("cells", cells)
+
+
+def non_blank_lines(text: Column) -> Column:
+    """The lines of a text that hold more than spaces and tabs."""
+    return F.filter(F.split(text, r"\r?\n"), lambda line: F.btrim(line, F.lit(" \t")) != "")
 
 
 def text_cell(name: str) -> Column:

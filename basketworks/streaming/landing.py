@@ -12,18 +12,39 @@ from basketworks.operators.enrichment import enrich_products
 from basketworks.operators.tokenizers import WORD_TOKENIZER, Tokenizer
 from basketworks.plans.layers import BRONZE, SILVER
 from basketworks.schemas import LINE_KEY
+from basketworks.sources.landing import list_overlooked, watch_landed_files
 from basketworks.sources.retail_csv import scan_landed_csv
+from basketworks.sources.scratch import measure, new_folder
 from basketworks.sources.warehouse import Warehouse
 from basketworks.streaming.runtime import DEFAULT_LATENESS, start, thin_repeats, with_event_time
 
 FILE_AUDIT = "file_audit"
 NOTICE_MATCHES = "notice_matches"
+OVERLOOKED_FILES = "overlooked_files"
 
 # How long before and after a file's landing a notice of it counts as timely.
 EARLIEST_NOTICE = timedelta(minutes=1)
 LATEST_NOTICE = timedelta(minutes=15)
 
 
+def watch_folder(warehouse: Warehouse, folder: str, bucket: str | None = None) -> DataFrame:
+    """Every file that lands in a folder, as a stream.
+
+    Streams that keep running need ``start_listing`` beside them to see further overlooked files.
+    """
+    _note_overlooked(warehouse, folder)
+    overlooked = warehouse.read_stream(OVERLOOKED_FILES)
+    return watch_landed_files(warehouse.spark, folder, overlooked, bucket)
+
+
+def start_listing(warehouse: Warehouse, folder: str, every: str) -> StreamingQuery:
+    """Look for new empty and hidden files at an interval, and pass them to ``watch_folder``."""
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    writer = ticks.writeStream.foreachBatch(lambda *_: _note_overlooked(warehouse, folder))
+    progress = new_folder(warehouse.spark, "listing")
+    return start(warehouse, writer.option("checkpointLocation", progress), every)
+
+
 def start_file_audit(
     warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -86,5 +107,13 @@ def file_statuses(warehouse: Warehouse) -> DataFrame:
     return first.select("file_id", status.alias("status"), "first.notice_id", "first.received_at")
 
 
+def _note_overlooked(warehouse: Warehouse, folder: str) -> None:
+    listing = list_overlooked(warehouse.spark, folder)
+    if not warehouse.exists(OVERLOOKED_FILES):
+        warehouse.overwrite(OVERLOOKED_FILES, listing)
+    elif (new := measure(listing.join(warehouse.read(OVERLOOKED_FILES), "path", "anti"))).rows:
+        warehouse.append(OVERLOOKED_FILES, new.frame)
+
+
 def _hour(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / 3600)

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         {
             # A task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,11 +1,14 @@
 """The commands, from folders of files to stored tables and exports."""
 
+import time
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from basketworks.cli import main
 from basketworks.models.sub_categories import classify
+from basketworks.plans.intake import INTAKE_TRACE
 from basketworks.plans.layers import BRONZE, GOLD, SILVER
 from basketworks.sources.dataset import NOTICES
 from basketworks.streaming.landing import FILE_AUDIT
@@ -15,6 +18,10 @@ from tests.support.running import collected
 from tests.support.shop import START, csv_file, frame, land, line, notice, payload
 
 TEA = line("OD-1", "Brisko's Tea 100g", sub_category="Tea")
+OVERLOOKED = {
+    "empty.csv": b"",
+    **{key: csv_file(line(key)) for key in ("_b.csv", ".c.csv", "_dir/d.csv")},
+}
 
 
 @pytest.fixture
@@ -60,6 +67,44 @@ def test_intake_loads_only_announced_files(spark, command, source, warehouse, tm
     assert collected(warehouse.read(BRONZE), "order_id") == [("OD-1",)] * 2
 
 
+def test_intake_answers_for_empty_and_hidden_files(spark, command, warehouse, tmp_path):
+    source, notices = land(tmp_path / "drop", OVERLOOKED), str(tmp_path / "notices")
+    rows = [notice(1, payload(key)) for key in (*OVERLOOKED, "absent.csv")]
+    frame(spark, rows, NOTICES).write.parquet(notices)
+    assert command("intake", "--source", source, "--notices", notices) == 0
+    outcomes = dict(collected(warehouse.read(INTAKE_TRACE), "object_key", "outcome"))
+    assert outcomes == dict.fromkeys(OVERLOOKED, "loaded") | {"absent.csv": "missing_file"}
+    assert warehouse.read(BRONZE).count() == 3
+
+
+def test_sync_takes_a_withdrawn_files_rows_out_again(command, source, warehouse, tmp_path, capsys):
+    land(tmp_path / "drop", {"_late.csv": csv_file(TEA | {"quantity": 9}, line("OD-2"))})
+    assert command("sync", "--source", source) == 0
+    assert warehouse.read(BRONZE).count() == 3
+    (tmp_path / "drop/_late.csv").unlink()
+    assert command("sync", "--source", source) == command("sync", "--source", source) == 0
+    assert command("compact", BRONZE) == 0 and len(capsys.readouterr().out.splitlines()) == 2
+    assert collected(warehouse.read(BRONZE), "order_id", "quantity") == [("OD-1", 2)] * 2
+
+
+def test_watch_at_an_interval_sees_empty_and_hidden_files(
+    spark, command, source, warehouse, tmp_path
+):
+    def land_more_and_wait(streams):
+        land(tmp_path / "drop", OVERLOOKED)
+        deadline = time.monotonic() + 120
+        while [warehouse.read(table).count() for table in (FILE_AUDIT, SILVER)] != [5, 5]:
+            assert time.monotonic() < deadline
+            time.sleep(1)
+
+    try:
+        with patch.object(type(spark.streams), "awaitAnyTermination", land_more_and_wait):
+            assert command("watch", "--source", source, "--every", "1 second") == 0
+    finally:
+        for stream in spark.streams.active:
+            stream.stop()
+
+
 def test_watch_handles_only_new_files_after_a_restart(command, source, warehouse, tmp_path):
     assert command("watch", "--source", source) == 0
     # The second file's damage is made up for the test.
@@ -75,7 +120,7 @@ def test_monitor_keeps_its_three_tables(spark, command, warehouse, tmp_path):
     frame(spark, [line(), TEA, next_week]).write.parquet(str(tmp_path / "feed"))
     assert command("monitor", "--delivery", str(tmp_path / "feed")) == 0
     tables = (FALLBACK_WINDOWS, PAIR_RULES, BASKET_SESSIONS)
-    assert [warehouse.read(table).count() for table in tables] == [14, 2, 1]
+    assert [warehouse.read(table).count() for table in tables] == [14, 2, 2]
 
 
 def test_a_model_that_a_query_keeps_can_be_used_later(spark, command, warehouse, odd_dir):

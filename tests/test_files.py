@@ -1,21 +1,23 @@
 """Reading folders of sellers' files, and writing exports. All damage is made up for the tests."""
 
 import csv
+import json
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
-from basketworks.operators.arrivals import audit_files
+from basketworks.operators.arrivals import audit_files, check_arrivals, notification_records
 from basketworks.session import overridden
 from basketworks.sources.csv_export import read_csv, read_header, write_csv
-from basketworks.sources.dataset import LANDED_FILES, read_table
+from basketworks.sources.dataset import LANDED_FILES, NOTICES, read_table
 from basketworks.sources.landing import read_landed_files, watch_landed_files
 from basketworks.sources.literals import small_table
 from basketworks.sources.retail_csv import read_csv_folder, scan_landed_csv
 from tests.support.brute_force import read_rows
 from tests.support.compare import assert_same_rows, assert_same_table
 from tests.support.running import collected
-from tests.support.shop import INFINITY, NAN, csv_file, land, line
+from tests.support.shop import INFINITY, NAN, csv_file, frame, land, landed, line, notice, payload
 
 
 def test_a_folder_reads_like_the_table_of_the_same_files(spark, data_dirs, tmp_path):
@@ -46,7 +48,29 @@ def test_files_of_a_folder_keep_their_keys(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("read", [read_csv_folder, read_landed_files, watch_landed_files])
+def test_empty_and_hidden_files_are_read_like_any_other(spark, tmp_path):
+    keys = ["a.csv", "_b.csv", ".c é%20.csv", "_dir/d.csv", "_day=1/e.csv", "_metadata/f.csv"]
+    folder = land(tmp_path / "in box", {"empty.csv": b""} | {k: csv_file(line(k)) for k in keys})
+    files = read_landed_files(spark, folder)
+    audit = collected(audit_files(files), "object_key", "valid_utf8")
+    assert sorted(audit) == sorted((key, True) for key in [*keys, "empty.csv"])
+    for lines in (scan_landed_csv(files), read_csv_folder(spark, folder)):
+        assert sorted(collected(lines, "order_id")) == sorted(zip(keys))
+
+
+def test_json_of_the_wrong_type_is_a_bad_payload(spark):
+    records = json.loads(payload("1.csv"))["Records"]
+    keyed = [[{"s3": {"bucket": {"name": "drop"}, "object": {"key": k}}}] for k in ({"x": 1}, 1)]
+    listings = [json.dumps(records), [json.dumps(records[0])], "[]", *keyed]
+    notices = frame(spark, [notice(1, json.dumps({"Records": x})) for x in listings], NOTICES)
+    answers = check_arrivals(notices, frame(spark, [landed(1, b"")], LANDED_FILES))
+    assert collected(answers, "status_code", "error") == [(500, "bad_payload")] * len(listings)
+    assert collected(notification_records(notices), "object_key") == [(None,)] * len(listings)
+
+
+@pytest.mark.parametrize(
+    "read", [read_csv_folder, read_landed_files, partial(watch_landed_files, overlooked=None)]
+)
 def test_a_locale_in_which_files_would_be_missed_is_refused(spark, tmp_path, read):
     with patch("basketworks.sources.files._file_name_encoding", return_value="ascii"):
         with pytest.raises(RuntimeError, match="LANG"):

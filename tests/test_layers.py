@@ -7,19 +7,23 @@ from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from basketworks.operators.itemsets import Thresholds
 from basketworks.plans import medallion
 from basketworks.plans.bronze import add_by_order_month, load_bronze, merge_into_bronze
 from basketworks.plans.gold import build_gold, refresh_gold, search_support
-from basketworks.plans.intake import ACCEPTED_LINES, load_announced_files, quarantine_lines
+from basketworks.plans.intake import (
+    ACCEPTED_LINES,
+    load_announced_files,
+    quarantine_lines,
+    trace_intake,
+)
 from basketworks.plans.layers import BRONZE, GOLD, LAYERS, SILVER
 from basketworks.plans.ledger import LEDGER, Tracking
 from basketworks.plans.silver import build_silver, refresh_silver
 from basketworks.queries import layers_sql
-from basketworks.queries.layers import support_threshold_search
+from basketworks.queries.layers import medallion_run, support_threshold_search
 from basketworks.queries.storage import export_layers
 from basketworks.schemas import EXTRACTED_COLUMNS, GOLD_COLUMNS, RETAIL_COLUMNS
 from basketworks.sources.dataset import LANDED_FILES, NOTICES
@@ -34,10 +38,22 @@ LINES = [line(), line(), line("OD-1", "Tea", sub_category="Tea"), line("OD-2", l
 
 
 def data_files(warehouse, table, partition):
-    folder = Path(warehouse.folder(table).removeprefix("file:"), partition)
+    folder = Path(warehouse.data_folders(table)[0].removeprefix("file:"), partition)
     return sorted(folder.glob("*.parquet"))
 
 
+def failing_to_publish(table):
+    """Make a job stop once it has written a table's new rows, just before they would count."""
+    publish = Warehouse._publish
+
+    def publish_or_fail(warehouse, name, *details):
+        if name == table:
+            raise ConnectionError
+        publish(warehouse, name, *details)
+
+    return patch.object(Warehouse, "_publish", publish_or_fail)
+
+
 def failing_at_note(is_fatal):
     """Make a job stop at the moment that it would note something about a table."""
     set_note = Warehouse.set_note
@@ -74,13 +90,43 @@ def test_an_upsert_keeps_the_other_rows_of_the_null_partition(spark, warehouse):
     assert dict(collected(warehouse.read("counts"), "id", "v")) == {1: "new", 2: "old", 3: "old"}
 
 
-def test_a_half_written_table_cannot_be_read(spark, warehouse):
+def test_many_upserts_are_folded_together_and_compaction_changes_no_row(spark, warehouse):
+    warehouse.overwrite("counts", spark.range(5).withColumn("step", F.lit(-1)))
+    with patch("basketworks.sources.warehouse._MOST_CHANGE_SETS", 2):
+        for step in range(4):
+            rows = spark.range(step, step + 2).withColumn("step", F.lit(step))
+            warehouse.upsert("counts", rows, ["id"], removed=spark.range(1), step=step)
+    expected = [(1, 1), (2, 2), (3, 3), (4, 3)]
+    assert sorted(collected(spark.table(warehouse.table_name("counts")))) == expected
+    in_use = warehouse.data_folders("counts")
+    warehouse.compact("counts")
+    assert sorted(collected(warehouse.read("counts"))) == expected
+    assert len(in_use) == 3 and set(in_use) < set(warehouse.superseded_folders("counts"))
+    assert warehouse.facts("counts") == {"step": 3}
+
+
+def test_a_failed_overwrite_leaves_the_old_table_readable(spark, warehouse):
     warehouse.overwrite("counts", spark.range(3))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        warehouse.overwrite("counts", spark.range(0, 9, 1, 1).selectExpr("1 / (8 - id) AS id"))
-    assert not warehouse.exists("counts")
-    with pytest.raises(AnalysisException):
-        warehouse.read("counts")
+        warehouse.overwrite("counts", spark.range(0, 9, 1, 3).selectExpr("1 / (8 - id) AS other"))
+    assert spark.table(warehouse.table_name("counts")).count() == 3
+    spark.sql(f"DROP TABLE {warehouse.table_name('counts')}")
+    elsewhere = replace(warehouse, spark=spark.newSession())
+    assert sorted(collected(elsewhere.read("counts"), "id")) == [(0,), (1,), (2,)]
+
+
+def test_a_plain_parquet_folder_keeps_its_rows_when_it_is_added_to(spark, warehouse):
+    spark.range(3_000).write.parquet(warehouse.folder("counts"))
+    warehouse.append("counts", spark.range(-1, 0))
+    with pytest.raises(ValueError, match="cannot be appended"):
+        warehouse.append("counts", spark.range(1).toDF("other"))
+    warehouse.upsert("counts", spark.range(-2, 1), ["id"])
+    assert warehouse.read("counts").count() == 3_002
+
+    frame(spark, LINES).write.parquet(warehouse.folder(BRONZE))
+    with pytest.raises(ValueError, match="no versions"):
+        merge_into_bronze(warehouse, frame(spark, LINES))
+    assert warehouse.read(BRONZE).count() == len(LINES)
 
 
 def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
@@ -120,7 +166,7 @@ def test_runs_are_recorded_with_what_really_ran(spark, warehouse):
     assert dict(gold.tags) == {"pipeline_stage": "Gold_Consumption", "dataset_focus": "corner_shop"}
 
 
-def test_a_merge_touches_only_changed_months_and_can_be_repeated(spark, warehouse):
+def test_a_merge_writes_only_the_changed_rows_and_can_be_repeated(spark, warehouse):
     merge_into_bronze(warehouse, frame(spark, LINES))
     build_silver(warehouse)
     january = [data_files(warehouse, layer, "first_month=2025-01") for layer in (BRONZE, SILVER)]
@@ -131,23 +177,18 @@ def test_a_merge_touches_only_changed_months_and_can_be_repeated(spark, warehous
     assert (merge_into_bronze(warehouse, delivery), refresh_silver(warehouse)) == (0, 0)
     for layer, files in zip((BRONZE, SILVER), january):
         assert files and data_files(warehouse, layer, "first_month=2025-01") == files
+        _, changes = warehouse.data_folders(layer)
+        assert spark.read.parquet(changes).count() == 2
         actions = sorted(collected(warehouse.read(layer), "merge_action", "quantity"))
         assert actions == [("inserted", 2), ("kept", 2), ("kept", 2), ("updated", 7)]
 
 
-@pytest.mark.parametrize("before_the_swap", [True, False])
-def test_an_interrupted_merge_loses_and_doubles_nothing(spark, warehouse, before_the_swap):
+def test_an_interrupted_merge_loses_and_doubles_nothing(spark, warehouse):
     merge_into_bronze(warehouse, frame(spark, LINES))
     delivery = frame(spark, [line(quantity=7, landed_at=LATER), line("OD-3", quantity=1)])
-    with failing_at_note(lambda _, __, content: content.get("pending") == before_the_swap):
-        with pytest.raises(ConnectionError):
-            merge_into_bronze(warehouse, delivery)
-    if not before_the_swap:
-        # A swap that is cut off can leave a month without its files.
-        for file in data_files(warehouse, BRONZE, "first_month=2025-01"):
-            file.unlink()
-        with pytest.raises(RuntimeError, match="interrupted"):
-            warehouse.read(BRONZE)
+    with failing_to_publish(BRONZE), pytest.raises(ConnectionError):
+        merge_into_bronze(warehouse, delivery)
+    assert collected(warehouse.read(BRONZE), "quantity") == [(2,)] * 3
 
     merge_into_bronze(warehouse, delivery)
     assert sorted(collected(warehouse.read(BRONZE), "quantity")) == [(1,), (2,), (2,), (7,)]
@@ -184,6 +225,17 @@ def test_the_newest_file_wins_even_if_announced_first_and_none_loads_twice(spark
     assert collected(warehouse.read(BRONZE), "file_id", "quantity") == [(2, 9)]
 
 
+@pytest.mark.parametrize("stopping_at", [BRONZE, "loaded_files", "notice_answers"])
+def test_a_restarted_intake_traces_every_notice_once(spark, warehouse, stopping_at):
+    files = frame(spark, [landed(1, csv_file(line(), line()))], LANDED_FILES)
+    notices = frame(spark, [*[notice(1, payload("1.csv"))] * 2, notice(2, None)], NOTICES)
+    with failing_to_publish(stopping_at), pytest.raises(ConnectionError):
+        load_announced_files(warehouse, notices, files)
+    load_announced_files(warehouse, notices, files)
+    trace = sorted(collected(trace_intake(warehouse), "outcome", "lines_read", "rows_kept"))
+    assert trace == [("already_loaded", 0, 0), ("bad_payload", 0, 0), ("loaded", 2, 1)]
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, warehouse):
     content = csv_file(line(), line(quantity="2.0", sales="n/a"), "OD-9,short")
     faulty = quarantine_lines(warehouse, frame(spark, [landed(1, content)], LANDED_FILES))
@@ -255,3 +307,9 @@ def test_a_failed_export_does_not_stop_the_later_ones(spark, data_dirs):
         assert [tuple(row.values()) for row in result] == [
             (name, "exported", sizes[name], ",".join(headers[name]), None) for name in LAYERS
         ]
+
+
+def test_the_whole_run_reports_a_failed_export(spark, empty_dir):
+    with patch("basketworks.plans.export.write_csv", side_effect=OSError("disk full")):
+        with pytest.raises(RuntimeError, match="disk full"):
+            medallion_run(spark, empty_dir)

@@ -1,13 +1,16 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketworks.queries import baskets, cleaning, enrichment, landing, mining, runs
+from basketworks.operators.arrivals import OBJECT, fetch_files
+from basketworks.plans.gold import build_gold
+from basketworks.queries import baskets, catalog, cleaning, enrichment, landing, mining, runs
 from basketworks.session import overridden
+from basketworks.sources.dataset import LANDED_FILES, read_table, read_transactions
 from basketworks.sources.scratch import (
     BROADCAST_SETTING,
     CHECKPOINT_SETTING,
@@ -15,6 +18,7 @@ from basketworks.sources.scratch import (
     shared_folder,
     shared_out,
 )
+from basketworks.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -67,6 +71,43 @@ def test_rules_meet_baskets_through_equi_joins(spark, odd_dir, plan, query):
     assert not re.search("CartesianProduct|NestedLoop", plan(query(spark, odd_dir)))
 
 
+def shuffled_columns(plan_text):
+    return " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text))
+
+
+def test_content_stays_where_it_is_read_however_many_files_are_wanted(spark, larger_dir, plan):
+    files = read_table(spark, larger_dir, LANDED_FILES)
+    with overridden(spark, {BROADCAST_SETTING: "8000"}):
+        pieces = list(fetch_files(files, files.select(*OBJECT)))
+    assert len(pieces) > 1 and sum(piece.count() for piece in pieces) == files.count()
+    for text in map(plan, pieces):
+        assert re.search("ReadSchema: .*content", text) and not shuffled_columns(text)
+
+
+def test_gold_scans_its_source_twice(spark, warehouse, odd_dir):
+    lines, rows_read = read_transactions(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    read, source = Warehouse.read, lines.mapInArrow(counted, lines.schema)
+    with patch.object(Warehouse, "read", lambda *at: source if "feed" in at else read(*at)):
+        build_gold(warehouse, source="feed")
+    assert rows_read.value == 2 * lines.count()
+
+
+def test_the_brand_rollup_expands_no_row_twice(spark, odd_dir, plan):
+    text = plan(catalog.brand_type_rollup(spark, odd_dir), "simple")
+    assert [branch.count("Expand") for branch in text.split("Scan")[:-1]] == [1, 1, 1]
+
+
+def test_spelling_signatures_are_shuffled_without_their_brands(spark, odd_dir, plan):
+    shuffled = shuffled_columns(plan(catalog.brand_spelling_variants(spark, odd_dir)))
+    assert "signature" in shuffled and "brand" not in shuffled
+
+
 def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, plan):
     texts = measure(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1_000)))
     assert "BroadcastHashJoin" in plan(spark.range(5).join(texts.lookup, "id"))

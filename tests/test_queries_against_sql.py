@@ -63,6 +63,7 @@ EXPECTED = {
     enrichment.enrichment_metrics: enrichment_sql.ENRICHMENT_METRICS,
     enrichment.extraction_accuracy: enrichment_sql.EXTRACTION_ACCURACY,
     catalog.product_catalog: catalog_sql.PRODUCT_CATALOG,
+    catalog.catalog_unit_prices: catalog_sql.UNIT_PRICES,
     catalog.brand_type_rollup: catalog_sql.BRAND_TYPE_ROLLUP,
     catalog.attribute_facets: catalog_sql.ATTRIBUTE_FACETS,
     catalog.brand_spelling_variants: catalog_sql.BRAND_SPELLING_VARIANTS,
@@ -101,6 +102,8 @@ EXPECTED = {
     layers.gold_empty_rules: layers_sql.GOLD_AFTER_TWO_RUNS,
     layers.medallion_run: layers_sql.MEDALLION_GOLD,
     layers.medallion_resume: layers_sql.RESUMED_LAYERS,
+    layers.layers_survive_failed_rebuild: layers_sql.LAYERS_AROUND_A_REBUILD,
+    layers.intake_trace: layers_sql.NOTICE_OUTCOMES,
     layers.arrival_to_bronze: layers_sql.ARRIVAL_TO_BRONZE,
     layers.bronze_upsert: layers_sql.BRONZE_UPSERT,
     layers.silver_incremental_refresh: layers_sql.REFRESHED_SILVER,
