@@ -5,6 +5,7 @@ with their links, and the query is sent once to each shard that holds some of th
 Neither the graph nor the queries are broadcast.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from basketworks.llm.neighbour_graph import NeighbourGraph, usable_vectors
 from basketworks.llm.neighbour_lists import OFFERS, accept_offers, empty_lists, score_to_beat
 from basketworks.llm.vectors import as_matrix
 from basketworks.operators.ordering import top_per_group
-from basketworks.sources.scratch import written
+from basketworks.sources.scratch import measure_written, written
 
 _ENTRY_NODES = 64
 
@@ -46,9 +47,10 @@ def search_graph(
     Ranks start at 1, ties go to the lesser id, and no query finds its own id. Scores are exact,
     in double precision. Queries take part by the same rules as indexed rows.
 
-    A walk ends when all of the ``beam`` best nodes that it has seen were followed. Up to
-    ``probes`` queries are also answered by one scan of all nodes, only to measure recall. The
-    beam of all queries is doubled, and the walks go on, until that reaches ``min_recall``.
+    A walk follows the ``beam`` best nodes that it has seen, and ends with a hop that leaves the
+    best quarter of them unchanged. Up to ``probes`` queries are also answered by one scan of all
+    nodes, only to measure recall. Until that reaches ``min_recall``, the beam of all queries is
+    doubled and the walks go on.
     """
     asked = written(usable_vectors(queries).withColumnRenamed("vec_id", "id"))
     beam = max(beam, k + 1)
@@ -68,8 +70,9 @@ def _spread_nodes(graph: NeighbourGraph, count: int) -> Column:
 
 
 def _entry_nodes(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
-    """A query starts at the node with its own vector, or else at nodes spread over the graph."""
-    homes = graph.nodes.select(F.array("id").alias("home"), "vector")
+    """A query starts around the node with its vector, or else at nodes spread over the graph."""
+    home = F.array_append("neighbours", F.col("id")).alias("home")
+    homes = graph.nodes.join(graph.links, "id").select(home, "vector")
     start = F.ifnull("home", _spread_nodes(graph, _ENTRY_NODES))
     return asked.join(homes, "vector", "left").select("id", start.alias("next"))
 
@@ -77,14 +80,16 @@ def _entry_nodes(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
 def _walk(graph: NeighbourGraph, beams: DataFrame, steps: DataFrame, beam: int) -> DataFrame:
     """Score each query's ``next`` nodes, and follow the links of all that enter its beam."""
     links = graph.links.toDF("node", "linked")
+    is_moving = F.array_contains(F.slice("fresh", 1, math.ceil(beam / 4)), True)
     while True:
         walks = beams.select("id", "vector", "neighbours", score_to_beat(beam)).join(steps, "id")
         improved = accept_offers(beams, _score(graph, walks, beam), beam)
-        beams = improved.frame
-        if not improved.metrics["fresh"]:
+        stored = measure_written(improved, moving=F.count_if(is_moving))
+        beams = stored.frame
+        if not stored.metrics["moving"]:
             return beams
         unfollowed = F.filter("neighbours", lambda _, at: F.col("fresh")[at])
-        frontier = beams.select("id", F.explode(unfollowed).alias("node"))
+        frontier = beams.where(is_moving).select("id", F.explode(unfollowed).alias("node"))
         reached = frontier.join(links, "node").groupBy("id")
         steps = reached.agg(F.flatten(F.collect_list("linked")).alias("next"))
 

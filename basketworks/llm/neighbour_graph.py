@@ -74,7 +74,8 @@ def build_graph(
 
     def introduce(circles: DataFrame, lists: DataFrame) -> tuple[DataFrame, int]:
         offers = _local_join(circles, lists, shards, dimensions, degree)
-        improved = accept_offers(lists, offers, degree)
+        fresh = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
+        improved = measure_written(accept_offers(lists, offers, degree), fresh=fresh)
         return improved.frame, improved.metrics["fresh"]
 
     strangers = _random_circles(nodes, size // (_RANDOM_CIRCLE_DEGREES * degree) or 1, seed)

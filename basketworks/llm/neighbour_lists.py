@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.llm.batches import Columns, list_rows, with_computed
-from basketworks.sources.scratch import Measured, measure_written
 
 OFFERS = "id long, neighbours array<long>, scores array<double>"
 
@@ -31,8 +30,8 @@ def score_to_beat(length: int) -> Column:
     return F.ifnull(F.get("scores", length - 1), F.lit(float("-inf"))).alias("floor")
 
 
-def accept_offers(lists: DataFrame, offers: DataFrame, length: int) -> Measured:
-    """Keep each list's best ``length``, ties to the lesser node; measures the ``fresh`` ones."""
+def accept_offers(lists: DataFrame, offers: DataFrame, length: int) -> DataFrame:
+    """Keep each list's best ``length``, ties to the lesser node. Those that enter are fresh."""
     entries = F.collect_list(F.struct("neighbours", "scores"))
     gathered = offers.groupBy("id").agg(
         F.flatten(entries["neighbours"]).alias("offered"),
@@ -44,8 +43,7 @@ def accept_offers(lists: DataFrame, offers: DataFrame, length: int) -> Measured:
         ["neighbours", "scores", "offered", "offered_scores"],
         ", ".join(f"{name} {kind}" for name, kind in _ARRAYS.items()),
     )
-    fresh = F.sum(F.size(F.array_remove("fresh", False)))
-    return measure_written(merged.select("id", "vector", *_ARRAYS), fresh=F.zeroifnull(fresh))
+    return merged.select("id", "vector", *_ARRAYS)
 
 
 def _keep_best(length: int, *columns: pa.Array) -> Columns:
