@@ -60,7 +60,8 @@ def notification_records(notices: DataFrame, first_only: bool = False) -> DataFr
     # Variants keep the JSON types, so text that merely looks like a record is none.
     records = F.col("_listing").try_cast("array<variant>")
     wanted = F.slice(records, 1, 1) if first_only else records
-    has_nothing = F.ifnull(F.to_json("_listing"), F.lit("null")).isin("null", "[]", "{}", '""')
+    is_absent = F.from_json("payload", "Records string", _STRICT_JSON)["Records"].isNull()
+    has_nothing = F.ifnull(F.to_json("_listing").isin("null", "[]", "{}", '""'), is_absent)
     return (
         notices.withColumn("_is_object", is_object)
         .withColumn("_listing", F.when(F.col("_is_object"), listing))
@@ -95,8 +96,8 @@ def fetch_files(files: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
     """
     name_bytes = F.octet_length(F.concat(*OBJECT)) + _NAME_OVERHEAD
     span = {"first": F.min("landed_at").cast("string"), "last": F.max("landed_at").cast("string")}
-    found = files.select(*OBJECT, "landed_at", name_bytes.alias("size")).join(wanted, OBJECT, "semi")
-    listed = measure(found, size=F.zeroifnull(F.sum("size")), **span)
+    names = files.select(*OBJECT, "landed_at", name_bytes.alias("size"))
+    listed = measure(names.join(wanted, OBJECT, "semi"), size=F.zeroifnull(F.sum("size")), **span)
     limit = max(broadcast_limit(files.sparkSession), _SMALLEST_PIECE)
     pieces = [listed]
     if listed.metrics["size"] > limit:

@@ -100,7 +100,8 @@ class CountedLines:
     def baskets(self, thresholds: Thresholds) -> Baskets:
         """Merged and stored baskets of the items that can be frequent, from one more scan."""
         floored = self.items.withColumn("fewest", F.lit(self.fewest_baskets))
-        possible = measure(floored.where(thresholds.is_frequent("n_lines", "fewest")).select("item"))
+        may_be_frequent = thresholds.is_frequent("n_lines", "fewest")
+        possible = measure(floored.where(may_be_frequent).select("item"))
         merged = (
             self.lines.join(possible.lookup.withColumn("kept", F.col("item")), "item", "left")
             .groupBy("basket")

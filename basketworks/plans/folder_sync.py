@@ -40,10 +40,10 @@ def sync_bronze(warehouse: Warehouse, files: DataFrame) -> int:
     records = []
     for piece in fetch_files(files, arrived.select(*OBJECT)):
         records.append(checkpoint(file_outcomes(piece, _FILE)))
-        replaced = records[-1].unionByName(withdrawn)
-        _replace(warehouse, OFFERED_LINES, scan_landed_csv(piece, ["file_id"]), ["file_id"], replaced)
+        lines, replaced = scan_landed_csv(piece, ["file_id"]), records[-1].unionByName(withdrawn)
+        _replace(warehouse, OFFERED_LINES, lines, ["file_id"], replaced)
     _choose_lines(warehouse, changed.lookup)
-    _replace(warehouse, SEEN_FILES, union_all([*records, withdrawn]), ["file_id"])
+    _replace(warehouse, SEEN_FILES, union_all([*records, withdrawn]), ["file_id"], gone=None)
     return changed.rows
 
 
@@ -58,7 +58,7 @@ def _choose_lines(warehouse: Warehouse, changed_files: DataFrame) -> None:
 
 
 def _replace(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: list[str], gone: DataFrame | None = None
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: list[str], gone: DataFrame | None
 ) -> None:
     if warehouse.exists(table):
         warehouse.upsert(table, rows, keys, gone)

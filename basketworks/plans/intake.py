@@ -58,7 +58,8 @@ def trace_intake(warehouse: Warehouse) -> DataFrame:
     """
     answers, notice = warehouse.read(NOTICE_ANSWERS), F.struct(*_NOTICE)
     is_accepted = F.col("outcome") == LOADED
-    firsts = answers.where(is_accepted).groupBy(*OBJECT, "file_id").agg(F.min(notice).alias("first"))
+    by_file = answers.where(is_accepted).groupBy(*OBJECT, "file_id")
+    firsts = by_file.agg(F.min(notice).alias("first"))
     kept = firsts.join(warehouse.read(BRONZE).groupBy("file_id").count(), "file_id", "left")
     is_first = is_accepted & (notice == F.col("first")) & (F.col("copy") == 1)
     outcome = F.when(is_accepted & ~is_first, "already_loaded").otherwise(F.col("outcome"))
