@@ -35,7 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows the text. Null, blank and untouched texts stay exactly as they are.
     """
     cut = remove_repeats(shared_out(_packed(docs, "doc_id", "text")), window=35)
-    document, untouched = F.col("document").withField("text", F.col("text")), F.col("n_removed") == 0
+    document = F.col("document").withField("text", F.col("text"))
+    untouched = F.col("n_removed") == 0
     if "n_chars" in docs.columns:
         length = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
         document = document.withField("n_chars", length)
