@@ -116,7 +116,8 @@ def test_a_single_language_is_always_the_answer(spark):
 def test_models_fitted_on_nothing_give_neutral_answers(spark):
     nothing = small_table(spark, [], "text string, lang string, toxic int")
     texts = documents(spark, ["some words"])
-    toxicity, quality, language = fit_toxicity(nothing), fit_quality(nothing), fit_languages(nothing)
+    toxicity, quality = fit_toxicity(nothing), fit_quality(nothing)
+    language = fit_languages(nothing)
     assert collected(score_toxicity(texts, toxicity), "score", "predicted") == [(0.5, 0)]
     assert collected(score_quality(texts, quality), "score", "kept") == [(0.5, True)]
     assert collected(identify_languages(texts, language), "lang_pred", "score") == [("und", 0.0)]

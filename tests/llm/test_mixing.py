@@ -60,7 +60,8 @@ def test_contradicting_targets_are_reported(spark, caplog):
     margins = [Margin("lang", {"en": 1, "de": 3}), Margin("source", {"web": 3, "books": 1})]
     mixture = rake(frame, margins)
     assert mixture.error == pytest.approx(0.5) and "missed" in caplog.text
-    assert expected_tokens(draw(frame, mixture), "source") == pytest.approx({"web": 75, "books": 25})
+    by_source = expected_tokens(draw(frame, mixture), "source")
+    assert by_source == pytest.approx({"web": 75, "books": 25})
 
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 5] * 2 + [(1, "web", None, 0, 8)] * 2])

@@ -1,12 +1,14 @@
 """The two-pass shuffle, against a Fisher-Yates shuffle that swaps in place."""
 
 import random
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from basketworks.llm.queries import training_shards
 from basketworks.llm.sharding import fisher_yates_places, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python, with_clashes
 from tests.support.running import collected, evaluate
@@ -39,7 +41,7 @@ def test_traced_swaps_equal_swaps_in_place(spark):
 def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     frame = documents(spark, ["text"] * 1003)
     first, again, other = (
-        sorted(collected(shuffled(rows, 7, seed=seed, bucket_bytes=9000), "doc_id", "shard", "slot"))
+        sorted(collected(shuffled(rows, 7, seed=seed, bucket_bytes=9000).drop("text")))
         for rows, seed in ((frame, 1), (frame.repartition(5), 1), (frame, 2))
     )
     assert first == again != other
@@ -64,3 +66,13 @@ def test_a_shards_files_hold_its_records_in_slot_order(spark, tmp_path):
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
     slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
     assert len(files) > 1 and slots == list(range(100))
+
+
+@pytest.mark.parametrize("texts", [(), ODD_TEXTS * 5])
+def test_the_query_describes_the_stored_documents(spark, tmp_path, texts):
+    with_clashes(documents(spark, texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(collected(training_shards(spark, str(tmp_path))))
+    contents = enumerate((text or "").encode() for text in texts)
+    expected = [(at, len(content) + 1, zlib.crc32(content), "rows") for at, content in contents]
+    assert [row[:4] for row in rows] == expected
+    assert_even_and_gapless([row[4:6] for row in rows], 16)
