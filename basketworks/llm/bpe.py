@@ -43,9 +43,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed_ids = self._pieces.__getitem__
+        packed_ids, split = self._pieces.__getitem__, self.pattern.findall
         packed = [
-            b"".join(map(packed_ids, self.pattern.findall(text.decode(errors="replace"))))
+            b"".join(map(packed_ids, split(text.decode(errors="replace"), concurrent=False)))
             for text in text_bytes(texts)
         ]
         ids = np.frombuffer(b"".join(packed), np.int32)
@@ -98,10 +98,14 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """
     size, rank_of = len(piece), ranks.get
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    tree = [_NO_PAIR] * (2 * size)
-
-    def set_pair(start: int, end: int) -> None:
-        rank = rank_of(piece[start:end]) if end <= size else None
+    pairs = enumerate([rank_of(piece[start : start + 2]) for start in range(size - 1)])
+    leaves = [_NO_PAIR if rank is None else rank * size + start for start, rank in pairs]
+    tree = [_NO_PAIR] * size + leaves + [_NO_PAIR]
+    for node in range(size - 1, 0, -1):
+        one, other = tree[2 * node], tree[2 * node + 1]
+        tree[node] = one if one < other else other
+
+    def set_pair(start: int, rank: int | None) -> None:
         node, least = size + start, _NO_PAIR if rank is None else rank * size + start
         while node and tree[node] != least:
             tree[node] = least
@@ -109,17 +113,16 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
                 least = tree[node ^ 1]
             node >>= 1
 
-    for start in range(size - 1):
-        set_pair(start, start + 2)
     while size and tree[1] != _NO_PAIR:
         left = tree[1] % size
         right = following[left]
         following[left] = after = following[right]
         preceding[after] = left
-        set_pair(right, _NO_PAIR)
-        set_pair(left, following[after])
+        set_pair(right, None)
         if left:
-            set_pair(preceding[left], after)
+            set_pair(preceding[left], rank_of(piece[preceding[left] : after]))
+        # The merged leaf comes last, so that only this update has to climb to the root.
+        set_pair(left, rank_of(piece[left : following[after]]) if after < size else None)
 
     ids, start = [], 0
     while start < size:
