@@ -4,10 +4,9 @@ The vocabulary is broadcast, and texts are encoded where they lie, without a shu
 """
 
 import base64
-import sys
-from array import array
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +16,12 @@ import regex
 from pyspark.sql import DataFrame
 
 from basketworks.llm.batches import list_column, text_bytes, with_computed
+from basketworks.llm.merge_trees import Merger
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = sys.maxsize
-_REMEMBERED_PIECES = 1 << 19
+_REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_LENGTH = 32
 
 
@@ -43,13 +42,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed_ids, split = self._pieces.__getitem__, self.pattern.findall
-        packed = [
-            b"".join(map(packed_ids, split(text.decode(errors="replace"), concurrent=False)))
-            for text in text_bytes(texts)
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_column(ids, [len(row) // ids.itemsize for row in packed])
+        split = partial(self.pattern.findall, concurrent=False)
+        return self._pieces.ids([split(raw.decode(errors="replace")) for raw in text_bytes(texts)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for; null if it holds anything but known ids."""
@@ -59,8 +53,8 @@ class Vocabulary:
         return pc.binary_join(list_column(tokens, ids.value_lengths().fill_null(0)), b"")
 
     @cached_property
-    def _pieces(self) -> "_PieceIds":
-        return _PieceIds(self.ranks)
+    def _pieces(self) -> "_PieceMemory":
+        return _PieceMemory(Merger(self.ranks))
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -90,57 +84,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Merge the leftmost pair of lowest rank for as long as any pair is a token.
+class _PieceMemory:
+    """Merges a batch's new pieces together, and remembers a bounded number of short ones."""
 
-    Leaf i of a segment tree holds ``rank * size + i`` for the pair that starts at byte i, so
-    the root names the next merge. A merge changes three leaves: n bytes take O(n log n) steps.
-    """
-    size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pairs = enumerate([rank_of(piece[start : start + 2]) for start in range(size - 1)])
-    leaves = [_NO_PAIR if rank is None else rank * size + start for start, rank in pairs]
-    tree = [_NO_PAIR] * size + leaves + [_NO_PAIR]
-    for node in range(size - 1, 0, -1):
-        one, other = tree[2 * node], tree[2 * node + 1]
-        tree[node] = one if one < other else other
-
-    def set_pair(start: int, rank: int | None) -> None:
-        node, least = size + start, _NO_PAIR if rank is None else rank * size + start
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    while size and tree[1] != _NO_PAIR:
-        left = tree[1] % size
-        right = following[left]
-        following[left] = after = following[right]
-        preceding[after] = left
-        set_pair(right, None)
-        if left:
-            set_pair(preceding[left], rank_of(piece[preceding[left] : after]))
-        # The merged leaf comes last, so that only this update has to climb to the root.
-        set_pair(left, rank_of(piece[left : following[after]]) if after < size else None)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PieceIds(dict):
-    """The packed ids of any piece. A bounded number of short pieces is remembered."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        ids = [self.ranks[raw]] if raw in self.ranks else merge_piece(raw, self.ranks)
-        packed = array("i", ids).tobytes()
-        if len(self) < _REMEMBERED_PIECES and len(raw) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
+    def __init__(self, merger: Merger) -> None:
+        self._merger = merger
+        self._packed_ids: dict[str, bytes] = {}
+
+    def ids(self, texts: list[list[str]]) -> pa.ListArray:
+        known = self._packed_ids
+        new = list(set().union(*texts).difference(known))
+        known.update(zip(new, self._merge(new)))
+        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+        for piece in new:
+            if len(known) > _REMEMBERED_PIECES or len(piece) > _REMEMBERED_LENGTH:
+                del known[piece]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return list_column(ids, [len(row) // ids.itemsize for row in packed])
+
+    def _merge(self, pieces: list[str]) -> list[bytes]:
+        merged = self._merger.ids([piece.encode() for piece in pieces])
+        ids = merged.values.to_numpy()
+        packed, bounds = ids.tobytes(), (merged.offsets.to_numpy() * ids.itemsize).tolist()
+        return [packed[start:end] for start, end in pairwise(bounds)]

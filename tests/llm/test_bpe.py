@@ -10,7 +10,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketworks.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, merge_piece
+from basketworks.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from basketworks.llm.merge_trees import Merger
 from basketworks.llm.queries import standard_vocabulary, token_round_trip
 from basketworks.sources.dataset import read_table
 from basketworks.sources.literals import small_table
@@ -33,11 +34,8 @@ def library_ids(vocabulary):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-@settings(max_examples=300)
-@given(st.text("ab", max_size=40), st.lists(st.sampled_from(TOKENS), unique=True))
-def test_the_leftmost_pair_of_lowest_rank_merges_first(text, merges):
-    ranks = {token: rank for rank, token in enumerate([b"a", b"b", *merges])}
-    parts = [letter.encode() for letter in text]
+def merged_by_scanning(piece, ranks):
+    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
     while pairs := [
         (ranks[one + other], at)
         for at, (one, other) in enumerate(itertools.pairwise(parts))
@@ -45,7 +43,26 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first(text, merges):
     ]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    assert merge_piece(text.encode(), ranks) == [ranks[part] for part in parts]
+    return [ranks[part] for part in parts]
+
+
+@settings(max_examples=300)
+@given(
+    st.lists(st.text("ab", max_size=40) | st.text("ab", min_size=60, max_size=140), max_size=8),
+    st.lists(st.sampled_from(TOKENS), unique=True),
+)
+def test_the_leftmost_pair_of_lowest_rank_merges_first(texts, merges):
+    single_bytes = [bytes([byte]) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate([*single_bytes, *merges])}
+    pieces = [text.encode() for text in texts]
+    expected = [merged_by_scanning(piece, ranks) for piece in pieces]
+    assert Merger(ranks).ids(pieces).to_pylist() == expected
+
+
+def test_pieces_of_every_length_encode_side_by_side(vocabulary, library_ids):
+    letters = "".join(filter(str.isalpha, prose(3, 100)))
+    texts = [text[:size] for size in range(140) for text in (letters, "a" * size, "é" * size)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
 @settings(max_examples=500)
