@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.operators.ordering import running_total
-from basketworks.sources.scratch import measure
+from basketworks.sources.scratch import checkpoint, measure
 
 # What a record takes in memory beyond its stated size.
 _RECORD_OVERHEAD = 256
@@ -30,14 +30,12 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. ``size`` gives a record's bytes, null counting
     as none. The order depends on the keys, the total size and the seed, and not on partitioning.
-    Rows with equal or null keys get slots of their own but share a bucket, so choose a key that
-    tells most rows apart.
+    Rows with equal or null keys are scattered like all others, however many they are; only where
+    there are such rows does the order also depend on how the input is laid out.
     """
     rows, total = records.agg(F.count("*"), F.sum(F.zeroifnull(size) + _RECORD_OVERHEAD)).first()
     buckets = max(shards, math.ceil((total or 0) / bucket_bytes))
-    scattered = records.select(
-        F.xxhash64(F.lit(seed), key).alias("draw"), F.struct("*").alias("record")
-    ).withColumn("bucket", F.pmod("draw", buckets).cast("int"))
+    scattered = _drawn(records, key, seed).withColumn("bucket", F.pmod("draw", buckets).cast("int"))
     counts = scattered.groupBy("bucket").count()
     ends = running_total(counts, [], ["bucket"], "count", "end", "all")
     offsets = measure(ends.select("bucket", (F.col("end") - F.col("count")).alias("offset")))
@@ -110,6 +108,20 @@ def fisher_yates_places(swaps: Column) -> Column:
     return _let(swaps, places)
 
 
+def _drawn(records: DataFrame, key: str, seed: int) -> DataFrame:
+    """Each ``record`` with a ``draw`` of its own, so that no common key overfills a bucket."""
+    drawn = records.select(
+        F.xxhash64(F.lit(seed), key).alias("draw"), F.struct("*").alias("record")
+    )
+    shared = measure(drawn.groupBy("draw").count().where("count > 1").drop("count"))
+    if not shared.rows:
+        return drawn
+    # Row numbers can change when a task runs again, so the draws made from them are stored.
+    salted = F.xxhash64("draw", F.monotonically_increasing_id())
+    redrawn = checkpoint(drawn.join(shared.lookup, "draw", "left_semi").withColumn("draw", salted))
+    return drawn.join(shared.lookup, "draw", "left_anti").union(redrawn)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often the lambdas in ``body`` look at it."""
     return F.transform(F.array(value), body)[0]

@@ -59,6 +59,17 @@ def test_odd_and_repeated_rows_each_get_a_slot(spark, texts):
     assert_even_and_gapless(collected(result, "shard", "slot"), 20)
 
 
+@pytest.mark.parametrize("common_id", [None, 7])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_shards(spark, common_id):
+    ids = [1000 + at if at % 3 else common_id for at in range(1200)]
+    result = shuffled(documents(spark, ["text"] * len(ids), ids), 8, bucket_bytes=9000)
+    rows = collected(result, "doc_id", "shard", "slot")
+    assert Counter(row[0] for row in rows) == Counter(ids)
+    assert_even_and_gapless([row[1:] for row in rows], 8)
+    by_shard = Counter(shard for doc_id, shard, _ in rows if doc_id == common_id)
+    assert all(25 < by_shard[shard] < 75 for shard in range(8))
+
+
 def test_a_shards_files_hold_its_records_in_slot_order(spark, tmp_path):
     frame = documents(spark, map(str, range(300)))
     stored = write_shards(shuffled(frame, 3, bucket_bytes=8000), str(tmp_path / "shards"))
