@@ -36,7 +36,8 @@ FAMILIES = {
 
 _OTHER_FAMILY = "other"
 _HAS_LETTER = r"\p{L}"
-_SLOT_BITS = 18
+_MOST_SLOT_BITS = 18
+_WEIGHT_BYTES = 4
 # Odd multipliers that hash the n-grams of each length.
 _GRAM_MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 _LETTERS_ONLY = bytes(byte * (byte > 0x7F or chr(byte).isalpha()) for byte in range(256))
@@ -44,6 +45,7 @@ _PIECE_BYTES = (16, 40, 100, 250)
 _EPOCHS = 3
 _COST = 0.3
 _SHARPNESS = 3.0
+_MACHINES = "match long, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,13 @@ class Tournament:
 
     names: list[str]
     machines: dict[tuple[str, str], np.ndarray]
+    slot_bits: int
 
     def play(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's winner, and a confidence from the winner's narrowest margin."""
         wins = np.zeros((len(self.names), len(texts)))
         narrowest = np.full(wins.shape, np.inf)
-        grams = _Grams.of(texts) if self.machines else None
+        grams = _Grams.of(texts, self.slot_bits) if self.machines else None
         for pair, weights in self.machines.items():
             margins = grams.margins(weights)
             for side, lead in zip(map(self.names.index, pair), (margins, -margins)):
@@ -70,7 +73,7 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tournament among the families, and that within each. A machine takes 1 MiB."""
+    """The tournament among the families, and that within each."""
 
     families: Tournament
     within: dict[str, Tournament]
@@ -93,11 +96,13 @@ def fit_languages(
     examples: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     per_language: SampleBound = SampleBound(rows=20_000, text_bytes=1024 * 1024),
+    model_bytes: int = 64 * 1024 * 1024,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone, on at most ``per_language`` of each language.
 
     Rows without a language or without a letter are left out, and repeated rows count once.
+    A machine takes 1 MiB, or hashes into fewer slots if all would exceed ``model_bytes``.
     """
     prepare_workers(examples.sparkSession)
     usable = examples.select("text", "lang").dropna().where(F.col("text").rlike(_HAS_LETTER))
@@ -108,7 +113,7 @@ def fit_languages(
         members[family_of.get(code, _OTHER_FAMILY)].append(code)
 
     fields = [members, *({code: [code] for code in codes} for codes in members.values())]
-    among_families, *within = _fit_tournaments(sample, fields, seed)
+    among_families, *within = _fit_tournaments(sample, fields, model_bytes, seed)
     return LanguageModel(among_families, dict(zip(members, within)))
 
 
@@ -137,7 +142,7 @@ class _Grams:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[bytes]) -> "_Grams":
+    def of(cls, texts: Sequence[bytes], slot_bits: int) -> "_Grams":
         gap = b" " * max(_GRAM_MULTIPLIERS)
         data = (b" " + gap.join([*texts, gap])).translate(_LETTERS_ONLY)
         bounds = np.cumsum([0, *(len(text) + len(gap) for text in texts)])
@@ -145,7 +150,7 @@ class _Grams:
         # The last n-grams of a gap would reach into the next text.
         loads[bounds[1:, None] - np.arange(1, len(gap))] = 0
         slots = [
-            (loads & np.uint32(256**size - 1)) * np.uint32(multiplier) >> 32 - _SLOT_BITS
+            (loads & np.uint32(256**size - 1)) * np.uint32(multiplier) >> 32 - slot_bits
             for size, multiplier in _GRAM_MULTIPLIERS.items()
         ]
         return cls(np.stack(slots), bounds[:-1])
@@ -167,11 +172,13 @@ class _Grams:
 
 
 def _fit_tournaments(
-    sample: DataFrame, fields: list[dict[str, list[str]]], seed: int
+    sample: DataFrame, fields: list[dict[str, list[str]]], model_bytes: int, seed: int
 ) -> list[Tournament]:
     """Fit all machines in one job. A field gives the languages behind each of its names."""
-    tournaments = [Tournament(list(field), {}) for field in fields]
     matches = [(at, pair) for at, field in enumerate(fields) for pair in combinations(field, 2)]
+    affordable = model_bytes // (_WEIGHT_BYTES * max(1, len(matches)))
+    bits = min(_MOST_SLOT_BITS, max(1, affordable.bit_length() - 1))
+    tournaments = [Tournament(list(field), {}, bits) for field in fields]
     sides = [
         (code, match, side)
         for match, (at, pair) in enumerate(matches)
@@ -183,7 +190,7 @@ def _fit_tournaments(
         sample.join(roles, "lang")
         .repartition(max(1, len(matches)) * 4, "match")
         .groupBy("match")
-        .applyInArrow(lambda rows: _fit_machine(rows, seed), "match long, weights array<float>")
+        .applyInArrow(lambda rows: _fit_machine(rows, bits, seed), _MACHINES)
         .toArrow()
         .sort_by("match")
     )
@@ -192,13 +199,13 @@ def _fit_tournaments(
     return tournaments
 
 
-def _fit_machine(rows: pa.Table, seed: int) -> pa.Table:
+def _fit_machine(rows: pa.Table, slot_bits: int, seed: int) -> pa.Table:
     """Minimise the hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
     texts = text_bytes(folded(rows["text"].combine_chunks()))
     examples = sorted(zip(texts, rows["side"].to_pylist()))
     pieces, sides = zip(*((piece, side) for text, side in examples for piece in _pieces(text)))
-    vectors = _Grams.of(pieces).vectors()
-    weights, duals = np.zeros(1 << _SLOT_BITS), [0.0] * len(vectors)
+    vectors = _Grams.of(pieces, slot_bits).vectors()
+    weights, duals = np.zeros(1 << slot_bits), [0.0] * len(vectors)
     random = np.random.default_rng(seed)
     for _ in range(_EPOCHS):
         for at in random.permutation(len(vectors)).tolist():

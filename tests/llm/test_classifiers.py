@@ -107,6 +107,18 @@ def test_close_languages_are_separated_within_their_families(spark):
     assert all(0 <= score <= 1 for (score,) in collected(result, "score"))
 
 
+def test_many_machines_share_a_bounded_model(spark):
+    def labelled(seeds):
+        pairs = SYLLABLES_OF.items()
+        rows = [(" ".join(words(seed, 60, parts)), code) for code, parts in pairs for seed in seeds]
+        return small_table(spark, rows, "text string, lang string")
+
+    model = fit_languages(labelled(range(10)), families={}, model_bytes=300_000)
+    machines = model.within["other"].machines.values()
+    assert len(machines) == 15 and sum(weights.nbytes for weights in machines) <= 300_000
+    assert accuracy(identify_languages(labelled(range(50, 60)), model), "lang", "lang_pred") == 1
+
+
 def test_a_single_language_is_always_the_answer(spark):
     model = fit_languages(small_table(spark, [("words", "en")], "text string, lang string"))
     result = identify_languages(documents(spark, ["日本語"]), model)
