@@ -2,7 +2,8 @@
 
 All queries walk the graph together. In each hop the fresh nodes of a query's beam are joined
 with their links, and the query is sent once to each shard that holds some of the linked nodes.
-Neither the graph nor the queries are broadcast.
+Neither the graph nor the queries are broadcast. Equal queries walk once, and a shard that very
+many walks pass through, such as that of a hub, is copied to several tasks.
 """
 
 import math
@@ -20,9 +21,10 @@ from basketworks.llm.neighbour_graph import NeighbourGraph, usable_vectors
 from basketworks.llm.neighbour_lists import OFFERS, accept_offers, empty_lists, score_to_beat
 from basketworks.llm.vectors import as_matrix
 from basketworks.operators.ordering import top_per_group
-from basketworks.sources.scratch import measure_written, written
+from basketworks.sources.scratch import Measured, measure, measure_written, written
 
 _ENTRY_NODES = 64
+_SAMPLED_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,7 @@ def search_graph(
     beam: int = 160,
     min_recall: float = 0.93,
     probes: int = 100,
+    queries_per_task: int = 16_384,
 ) -> Found:
     """The ``k`` rows of largest inner product found for each ``vec_id`` and ``embedding``.
 
@@ -50,17 +53,20 @@ def search_graph(
     A walk follows the ``beam`` best nodes that it has seen, and ends with a hop that leaves the
     best quarter of them unchanged. Up to ``probes`` queries are also answered by one scan of all
     nodes, only to measure recall. Until that reaches ``min_recall``, the beam of all queries is
-    doubled and the walks go on.
+    doubled and the walks go on. ``queries_per_task`` bounds memory and changes no result.
     """
-    asked = written(usable_vectors(queries).withColumnRenamed("vec_id", "id"))
+    rows = written(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"))
+    asked = written(rows.groupBy("vector").agg(F.min("query_id").alias("id")))
+    walk = partial(_walk, graph, queries_per_task, empty_lists(asked))
     beam = max(beam, k + 1)
-    beams = _walk(graph, empty_lists(asked), _entry_nodes(graph, asked), beam)
+    beams = walk(_entry_nodes(graph, asked), beam)
     truth = _exact_nearest(graph, asked.orderBy(F.xxhash64("id")).limit(probes).toArrow(), k + 1)
     while (recall := _recall(beams, truth)) < min_recall and beam < graph.size:
         beam *= 2
         further = F.concat("neighbours", _spread_nodes(graph, beam))
-        beams = _walk(graph, empty_lists(asked), beams.select("id", further.alias("next")), beam)
-    return Found(_ranked_rows(graph, beams, k), recall, beam)
+        beams = walk(beams.select("id", further.alias("next")), beam)
+    askers = rows.join(asked, "vector").select(F.col("id").alias("walk"), "query_id")
+    return Found(_ranked_rows(graph, beams, written(askers), k), recall, beam)
 
 
 def _spread_nodes(graph: NeighbourGraph, count: int) -> Column:
@@ -77,13 +83,16 @@ def _entry_nodes(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
     return asked.join(homes, "vector", "left").select("id", start.alias("next"))
 
 
-def _walk(graph: NeighbourGraph, beams: DataFrame, steps: DataFrame, beam: int) -> DataFrame:
+def _walk(
+    graph: NeighbourGraph, queries_per_task: int, beams: DataFrame, steps: DataFrame, beam: int
+) -> DataFrame:
     """Score each query's ``next`` nodes, and follow the links of all that enter its beam."""
     links = graph.links.toDF("node", "linked")
     is_moving = F.array_contains(F.slice("fresh", 1, math.ceil(beam / 4)), True)
     while True:
         walks = beams.select("id", "vector", "neighbours", score_to_beat(beam)).join(steps, "id")
-        improved = accept_offers(beams, _score(graph, walks, beam), beam)
+        crowded = _crowded_shards(steps, graph.shards, queries_per_task)
+        improved = accept_offers(beams, _score(graph, walks, crowded, beam), beam)
         stored = measure_written(improved, moving=F.count_if(is_moving))
         beams = stored.frame
         if not stored.metrics["moving"]:
@@ -94,14 +103,32 @@ def _walk(graph: NeighbourGraph, beams: DataFrame, steps: DataFrame, beam: int)
         steps = reached.agg(F.flatten(F.collect_list("linked")).alias("next"))
 
 
-def _score(graph: NeighbourGraph, walks: DataFrame, beam: int) -> DataFrame:
-    shards, dimensions = graph.shards, graph.dimensions
+def _crowded_shards(steps: DataFrame, shards: int, queries_per_task: int) -> Measured:
+    """Each ``shard`` that needs several ``parts``, judged by where a sample of the walks go."""
+    one_in = max(1, queries_per_task // _SAMPLED_PER_TASK)
+    wanted = F.array_distinct(F.transform("next", lambda node: node % shards))
+    visits = steps.where(F.hash("id") % one_in == 0).select(F.explode(wanted).alias("shard"))
+    parts = F.ceil(F.count("*") * one_in / queries_per_task).alias("parts")
+    return measure(visits.groupBy("shard").agg(parts).where("parts > 1"))
+
+
+def _score(graph: NeighbourGraph, walks: DataFrame, crowded: Measured, beam: int) -> DataFrame:
+    shards, dimensions, parts = graph.shards, graph.dimensions, F.ifnull("parts", F.lit(1))
     schema = "shard long, id long, query array<double>, floor double, nodes array<long>"
-    requests = map_batches(walks, partial(_requests, shards), schema)
-    held = graph.nodes.toDF("node", "vector").groupBy(F.col("node") % shards)
+    requests = (
+        map_batches(walks, partial(_requests, shards), schema)
+        .join(crowded.lookup, "shard", "left")
+        .withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    )
+    held = (
+        graph.nodes.select(F.col("id").alias("node"), "vector")
+        .withColumn("home", F.col("node") % shards)
+        .join(crowded.lookup.toDF("home", "parts"), "home", "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), parts - 1)))
+    )
     return (
-        requests.groupBy("shard")
-        .cogroup(held)
+        requests.groupBy("shard", "part")
+        .cogroup(held.groupBy("home", "copy"))
         .applyInArrow(lambda sent, own: _answers(sent, own, shards, dimensions, beam), OFFERS)
     )
 
@@ -164,11 +191,13 @@ def _recall(beams: DataFrame, truth: DataFrame) -> float:
     return truth.join(beams, "id").agg(F.ifnull(F.avg(is_found), F.lit(1.0))).first()[0]
 
 
-def _ranked_rows(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
+def _ranked_rows(graph: NeighbourGraph, beams: DataFrame, askers: DataFrame, k: int) -> DataFrame:
     """From nodes back to rows. One more than ``k`` is enough, as only the query itself leaves."""
+    order = [F.desc("score"), "vec_id"]
     best = F.slice(F.arrays_zip("neighbours", "scores"), 1, k + 1)
-    nodes = beams.select("id", F.inline(best)).toDF("query_id", "id", "score")
+    nodes = beams.select("id", F.inline(best)).toDF("walk", "id", "score")
     members = top_per_group(graph.members, ["id"], ["vec_id"], k + 1, "copy")
-    rows = nodes.join(members, "id").where("vec_id != query_id")
-    ranked = top_per_group(rows, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    found = top_per_group(nodes.join(members, "id"), ["walk"], order, k + 1, "rank")
+    rows = askers.join(written(found.select("walk", "vec_id", "score")), "walk")
+    ranked = top_per_group(rows.where("vec_id != query_id"), ["query_id"], order, k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

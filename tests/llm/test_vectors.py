@@ -60,6 +60,24 @@ def test_indexed_queries_reach_the_recall(spark, indexed):
     assert recall_of(collected(found.neighbours), asked, 20) >= 0.95
 
 
+def test_copying_crowded_shards_changes_no_answer(spark, indexed):
+    vectors, graph = indexed
+    queries = embeddings(spark, vectors).where("vec_id % 20 = 0")
+    whole, split = (
+        sorted(collected(search_graph(graph, queries, 5, queries_per_task=bound).neighbours))
+        for bound in (10_000, 20)
+    )
+    assert whole == split and len(whole) == 5 * 150
+
+
+def test_equal_queries_each_find_the_others_and_not_themselves(spark):
+    frame = embeddings(spark, [[2.0, 0.0]] * 5 + [[1.0, 1.0]])
+    found = search_graph(build_graph(frame), frame.where("vec_id < 5"), k=2).neighbours
+    others = {0: (1, 2), 1: (0, 2), 2: (0, 1), 3: (0, 1), 4: (0, 1)}
+    expected = [(at, rank, to, 4.0) for at in others for rank, to in enumerate(others[at], 1)]
+    assert sorted(collected(found)) == expected
+
+
 def test_a_narrow_beam_is_widened_for_new_queries(spark, indexed):
     vectors, graph = indexed
     ids, queries = range(-40, 0), np.random.default_rng(1).normal(size=(40, 16))
