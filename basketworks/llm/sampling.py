@@ -33,10 +33,14 @@ def training_sample(
 
     A stratum within the bound is taken in full. However long its texts, it gives some 64 rows.
     """
-    keyed = examples.withColumn("stratum", F.struct(F.lit(0), *strata))
-    rows = F.count("*")
+    rows = F.greatest(F.count("*"), F.lit(1))
     fitting = F.try_divide(F.lit(bound.text_bytes), F.sum(F.octet_length("text")))
     rate = F.least(bound.rows / rows, F.greatest(F.ifnull(fitting, F.lit(1)), _FEWEST_ROWS / rows))
-    rates = measure(keyed.groupBy("stratum").agg(rate.alias("rate")))
-    drawn = keyed.join(rates.lookup, "stratum").where(uniform(seed, "text") < F.col("rate"))
+    if strata:
+        keyed = examples.withColumn("stratum", F.struct(*strata))
+        rates = measure(keyed.groupBy("stratum").agg(rate.alias("rate")))
+        rated = keyed.join(rates.lookup, "stratum")
+    else:
+        rated = examples.withColumn("rate", F.lit(examples.agg(rate).first()[0] or 1.0))
+    drawn = rated.where(uniform(seed, "text") < F.col("rate"))
     return measure(drawn.select(*examples.columns).distinct())
