@@ -74,6 +74,12 @@ def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made, with all that it holds."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a file."""
     file_system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ What is kept there outlives any executor, so a job that cuts its lineage here ca
 executors at any time.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructField
 
 from basketworks.session import overridden
+from basketworks.sources.files import remove_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.basketworks.broadcastBytes"
@@ -62,10 +64,7 @@ def checkpoint(frame: DataFrame, spread: bool = False) -> DataFrame:
 
 def written(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, through a Parquet table, which is smaller and can be read by column."""
-    folder = new_folder(frame.sparkSession, "table")
-    with overridden(frame.sparkSession, _WHILE_STORING):
-        frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _written_to(new_folder(frame.sparkSession, "table"), frame)
 
 
 def shared_out(frame: DataFrame) -> DataFrame:
@@ -120,6 +119,49 @@ def measure_written(frame: DataFrame, **metrics: Column) -> Measured:
     return _measured(written, frame, metrics)
 
 
+class Workspace:
+    """Tables that a job needs only for a while, so that its steps do not pile up on disk.
+
+    Only the latest ``keep`` tables stay, which suits a loop that makes each state from the one
+    before. An older one goes once its successor is whole. The end of a ``with`` block removes
+    the rest, so store the result with ``written`` or ``measure`` inside it. A workspace removes
+    no folder but those that it named and wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession, keep: float = math.inf) -> None:
+        self._spark = spark
+        self._keep = keep
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._shrink_to(0)
+
+    def written(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` as the latest table."""
+        folder = new_folder(self._spark, "step")
+        stored = _written_to(folder, frame)
+        self._folders.append(folder)
+        self._shrink_to(self._keep)
+        return stored
+
+    def measure(self, frame: DataFrame, **metrics: Column) -> Measured:
+        """Store ``frame`` as the latest table, with its size and any further aggregates."""
+        return _measured(self.written, frame, metrics)
+
+    def _shrink_to(self, tables: float) -> None:
+        while len(self._folders) > tables:
+            remove_folder(self._spark, self._folders.pop(0))
+
+
+def _written_to(folder: str, frame: DataFrame) -> DataFrame:
+    with overridden(frame.sparkSession, _WHILE_STORING):
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _measured(
     store: Callable[[DataFrame], DataFrame], frame: DataFrame, metrics: dict[str, Column]
 ) -> Measured:

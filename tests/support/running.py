@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketworks.queries.directory import Query
+from basketworks.sources.files import names_descending
 from basketworks.sources.literals import small_table
+from basketworks.sources.scratch import shared_folder
 from tests.support.compare import rows_of
 
 
@@ -28,6 +30,11 @@ def collected(frame: DataFrame, *columns: Column | str) -> list[tuple]:
     return rows_of((frame.select(*columns) if columns else frame).toArrow())
 
 
+def working_tables(spark: SparkSession) -> set[str]:
+    """The tables that workspaces now hold in the shared folder."""
+    return set(names_descending(spark, shared_folder(spark), "step-*"))
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Sequence, kind="string") -> list:
     """What an expression of the column ``value`` gives for each of the values."""
     frame = small_table(spark, zip(values), f"value {kind}")
