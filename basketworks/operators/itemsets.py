@@ -97,23 +97,32 @@ class CountedLines:
         fewest = max(1, _SAFE_SHARE * seen.get["baskets"]) if counts.rows else 0
         return cls(lines, counts.frame.dropna(), fewest)
 
-    def baskets(self, thresholds: Thresholds) -> Baskets:
-        """Merged and stored baskets of the items that can be frequent, from one more scan."""
+    def baskets(
+        self, thresholds: Thresholds, facts: Sequence[Column] = (), merge: bool = True
+    ) -> Baskets:
+        """Stored baskets of the items that can be frequent, from one more scan.
+
+        ``facts`` are further aggregates over all lines of a basket, in which other items are
+        null. With ``merge``, baskets that agree in items and facts are one row; without it, each
+        row keeps its ``basket``.
+        """
         floored = self.items.withColumn("fewest", F.lit(self.fewest_baskets))
         may_be_frequent = thresholds.is_frequent("n_lines", "fewest")
         possible = measure(floored.where(may_be_frequent).select("item"))
-        merged = (
+        built = (
             self.lines.join(possible.lookup.withColumn("kept", F.col("item")), "item", "left")
+            .withColumn("item", F.col("kept"))
             .groupBy("basket")
-            .agg(sorted_items("kept"))
-            .groupBy("items")
-            .agg(F.count("*").alias("weight"))
+            .agg(F.lit(1).alias("weight"), sorted_items(), *facts)
         )
+        if merge:
+            equal = built.groupBy(*built.drop("basket", "weight").columns)
+            built = equal.agg(F.sum("weight").alias("weight"))
         seen = Observation()
-        stored = checkpoint(merged.observe(seen, F.sum("weight").alias("total")), spread=True)
+        stored = checkpoint(built.observe(seen, F.sum("weight").alias("total")), spread=True)
         total = seen.get["total"] if self.fewest_baskets else 0
         if total < self.fewest_baskets:
-            return replace(self, fewest_baskets=total).baskets(thresholds)
+            return replace(self, fewest_baskets=total).baskets(thresholds, facts, merge)
         return Baskets(stored.withColumn("n_baskets", F.lit(total).cast("long")), (), total)
 
 

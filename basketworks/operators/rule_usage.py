@@ -16,6 +16,7 @@ from basketworks.functions.parsing import parse_order_date
 from basketworks.operators.baskets import item_lines
 from basketworks.operators.itemsets import (
     Baskets,
+    CountedLines,
     Itemsets,
     Thresholds,
     candidate_baskets,
@@ -64,7 +65,7 @@ def trend_by_quarter(orders: DataFrame, thresholds: Thresholds = Thresholds()) -
     """Each rule of all orders, measured in every quarter in which some order was first dated."""
     lines = item_lines(orders, keep=[parse_order_date(F.col("order_date")).alias("day")])
     quarter = F.trunc(F.min("day"), "quarter").alias("quarter_start")
-    baskets = candidate_baskets(lines, thresholds, facts=[quarter]).merged("quarter_start")
+    baskets = CountedLines.of(lines).baskets(thresholds, facts=[quarter])
     itemsets = mine_baskets(baskets, thresholds)
     dated = baskets.frame.where(F.col("quarter_start").isNotNull())
     # The calendar bounds this list, whatever the number of orders.
@@ -101,7 +102,7 @@ def bundle_revenue(orders: DataFrame, thresholds: Thresholds = Thresholds()) ->
         F.map_from_entries(F.collect_list(priced_item)).alias("item_sales"),
         F.sum("sales").alias("basket_sales"),
     ]
-    baskets = candidate_baskets(lines, thresholds, facts=amounts).stored()
+    baskets = CountedLines.of(lines).baskets(thresholds, facts=amounts, merge=False)
     members = (
         held_itemsets(baskets.frame, mine_baskets(baskets.merged(), thresholds))
         .where(F.size("itemset") > 1)
@@ -172,7 +173,7 @@ def cross_sell(orders: DataFrame, k: int = 3, thresholds: Thresholds = Threshold
 
     Suggestions are worked out once for each distinct basket, and then handed to its orders.
     """
-    baskets = candidate_baskets(item_lines(orders), thresholds).stored()
+    baskets = CountedLines.of(item_lines(orders)).baskets(thresholds, merge=False)
     distinct = baskets.merged()
     itemsets = mine_baskets(distinct, thresholds)
     rules = measure(

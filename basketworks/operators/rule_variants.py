@@ -13,9 +13,9 @@ from basketworks.functions.names import token_at
 from basketworks.operators.baskets import basket_items, item_lines
 from basketworks.operators.cleaning import is_returned
 from basketworks.operators.itemsets import (
+    CountedLines,
     Itemsets,
     Thresholds,
-    candidate_baskets,
     candidate_items,
     frequent_itemsets,
     held_itemsets,
@@ -147,7 +147,7 @@ def substitute_pairs(
     Pairs that never meet leave no trace in the baskets, so they come from the list of frequent
     items, whose length the support threshold bounds.
     """
-    baskets = candidate_baskets(lines, thresholds).merged()
+    baskets = CountedLines.of(lines).baskets(thresholds)
     singles = (
         baskets.frame.select(F.explode("items").alias("item"), "n_baskets", "weight")
         .groupBy("item", "n_baskets")

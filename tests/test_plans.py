@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketworks.operators.arrivals import OBJECT, fetch_files
+from basketworks.operators.rule_usage import cross_sell, trend_by_quarter
 from basketworks.plans.gold import build_gold
 from basketworks.queries import baskets, catalog, cleaning, enrichment, landing, mining, runs
 from basketworks.session import overridden
@@ -84,7 +85,9 @@ def test_content_stays_where_it_is_read_however_many_files_are_wanted(spark, lar
         assert re.search("ReadSchema: .*content", text) and not shuffled_columns(text)
 
 
-def test_gold_scans_its_source_twice(spark, warehouse, odd_dir):
+@pytest.fixture
+def watched(spark, odd_dir):
+    """Order lines, and a function that tells how often they have been scanned."""
     lines, rows_read = read_transactions(spark, odd_dir), spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -92,10 +95,20 @@ def test_gold_scans_its_source_twice(spark, warehouse, odd_dir):
             rows_read.add(len(batch))
             yield batch
 
-    read, source = Warehouse.read, lines.mapInArrow(counted, lines.schema)
+    return lines.mapInArrow(counted, lines.schema), lambda: rows_read.value / lines.count()
+
+
+def test_gold_scans_its_source_twice(warehouse, watched):
+    read, (source, scans) = Warehouse.read, watched
     with patch.object(Warehouse, "read", lambda *at: source if "feed" in at else read(*at)):
         build_gold(warehouse, source="feed")
-    assert rows_read.value == 2 * lines.count()
+    assert scans() == 2
+
+
+@pytest.mark.parametrize("job", [cross_sell, trend_by_quarter])
+def test_rules_are_mined_and_applied_in_two_scans(watched, job):
+    source, scans = watched
+    assert job(source).collect() and scans() == 2
 
 
 def test_the_brand_rollup_expands_no_row_twice(spark, odd_dir, plan):
