@@ -1,7 +1,8 @@
 """A forest of random-projection trees with spill (Dasgupta and Freund, 2008; Liu et al., 2004).
 
 All trees grow together, one level for each Spark job. The nodes of one tree and level share a
-random direction, so vectors are projected once and only those few numbers are carried along.
+random direction, so vectors are projected once and only those few numbers are carried along,
+each as far as the level that uses it.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketworks.llm.batches import Columns, list_column, with_computed
 from basketworks.llm.vectors import as_matrix, unit_rows
-from basketworks.sources.scratch import measure, written
+from basketworks.sources.scratch import Workspace, measure
 
 # Points within this share of the link distance of a cut go to both sides.
 _SPILL = 1 / 3
@@ -49,9 +50,10 @@ class Forest:
             return points.select("point", F.xxhash64("scope").alias("leaf"))
         parted = 1 - (1 - _PARTING_RATE) ** math.ceil(math.log2(overfill))
         trees = math.ceil(math.log(self.miss_rate, parted))
-        members = written(self._roots(points, dimensions, trees, levels))
-        for level in range(levels):
-            members = self._split(members, level, _SPILL * distance)
+        latest = Workspace(points.sparkSession, keep=1)
+        members = latest.written(self._roots(points, dimensions, trees, levels))
+        for _ in range(levels):
+            members = self._split(members, _SPILL * distance, latest)
         return members.select("point", F.col("node").alias("leaf"))
 
     def _roots(self, points: DataFrame, dimensions: int, trees: int, levels: int) -> DataFrame:
@@ -65,18 +67,21 @@ class Forest:
         by_tree = projected.select("*", F.posexplode_outer("trees").alias("tree", "heights"))
         return by_tree.select("point", "heights", F.xxhash64("scope", "tree").alias("node"))
 
-    def _split(self, members: DataFrame, level: int, spill: float) -> DataFrame:
-        height, cut = F.col("heights")[level], F.col("cut")
+    def _split(self, members: DataFrame, spill: float, latest: Workspace) -> DataFrame:
+        """Cut the full nodes by the first of the ``heights``, and pass on the others."""
+        height, cut = F.col("heights")[0], F.col("cut")
+        deeper = F.slice("heights", 2, F.size("heights")).alias("heights")
         marks = F.percentile_approx(height, [1 - _LARGEST_CHILD, 0.5, _LARGEST_CHILD], 1000)
         is_spread = (marks[0] < marks[1] - spill) & (marks[2] > marks[1] + spill)
         median = F.when((F.count("*") > self.leaf_size) & is_spread, marks[1])
         cuts = measure(members.groupBy("node").agg(median.alias("cut")).dropna())
         if not cuts.rows:
-            return members
+            return members.select("point", deeper, "node")
         children = F.array(
             F.when(cut.isNull(), F.col("node")),
             F.when(height <= cut + spill, F.xxhash64("node", F.lit(0))),
             F.when(height >= cut - spill, F.xxhash64("node", F.lit(1))),
         )
         node = F.explode(F.array_compact(children)).alias("node")
-        return written(members.join(cuts.lookup, "node", "left").select("point", "heights", node))
+        divided = members.join(cuts.lookup, "node", "left").select("point", deeper, node)
+        return latest.written(divided)
