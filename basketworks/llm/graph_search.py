@@ -2,6 +2,7 @@
 
 All queries walk the graph together. In each hop the fresh nodes of a query's beam are joined
 with their links, and the query is sent once to each shard that holds some of the linked nodes.
+Node i lies in shard ``i % shards``, and shards are as large as memory allows, so they are few.
 Neither the graph nor the queries are broadcast. Equal queries walk once, and a shard that very
 many walks pass through, such as that of a hub, is copied to several tasks.
 """
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from basketworks.llm.arrays import runs
 from basketworks.llm.batches import Columns, list_rows, map_batches
-from basketworks.llm.neighbour_graph import NeighbourGraph, usable_vectors
+from basketworks.llm.neighbour_graph import NeighbourGraph, shards_for, usable_vectors
 from basketworks.llm.neighbour_lists import OFFERS, accept_offers, empty_lists, score_to_beat
 from basketworks.llm.vectors import as_matrix
 from basketworks.operators.ordering import top_per_group
-from basketworks.sources.scratch import Measured, measure, measure_written, written
+from basketworks.sources.scratch import Measured, Workspace, measure, written
 
 _ENTRY_NODES = 64
 _SAMPLED_PER_TASK = 64
@@ -44,6 +45,7 @@ def search_graph(
     min_recall: float = 0.93,
     probes: int = 100,
     queries_per_task: int = 16_384,
+    shard_bytes: int = 32 * 1024 * 1024,
 ) -> Found:
     """The ``k`` rows of largest inner product found for each ``vec_id`` and ``embedding``.
 
@@ -53,20 +55,22 @@ def search_graph(
     A walk follows the ``beam`` best nodes that it has seen, and ends with a hop that leaves the
     best quarter of them unchanged. Up to ``probes`` queries are also answered by one scan of all
     nodes, only to measure recall. Until that reaches ``min_recall``, the beam of all queries is
-    doubled and the walks go on. ``queries_per_task`` bounds memory and changes no result.
+    doubled and the walks go on. ``queries_per_task`` and ``shard_bytes`` bound a task's memory,
+    and change no result.
     """
     rows = written(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"))
     asked = written(rows.groupBy("vector").agg(F.min("query_id").alias("id")))
-    walk = partial(_walk, graph, queries_per_task, empty_lists(asked))
-    beam = max(beam, k + 1)
-    beams = walk(_entry_nodes(graph, asked), beam)
-    truth = _exact_nearest(graph, asked.orderBy(F.xxhash64("id")).limit(probes).toArrow(), k + 1)
-    while (recall := _recall(beams, truth)) < min_recall and beam < graph.size:
-        beam *= 2
-        further = F.concat("neighbours", _spread_nodes(graph, beam))
-        beams = walk(beams.select("id", further.alias("next")), beam)
     askers = rows.join(asked, "vector").select(F.col("id").alias("walk"), "query_id")
-    return Found(_ranked_rows(graph, beams, written(askers), k), recall, beam)
+    truth = _exact_nearest(graph, asked.orderBy(F.xxhash64("id")).limit(probes).toArrow(), k + 1)
+    shards, beam = shards_for(graph.size, graph.dimensions, shard_bytes), max(beam, k + 1)
+    with Workspace(queries.sparkSession, keep=1) as latest:
+        walk = partial(_walk, graph, shards, queries_per_task, latest, empty_lists(asked))
+        beams = walk(_entry_nodes(graph, asked), beam)
+        while (recall := _recall(beams, truth)) < min_recall and beam < graph.size:
+            beam *= 2
+            further = F.concat("neighbours", _spread_nodes(graph, beam))
+            beams = walk(beams.select("id", further.alias("next")), beam)
+        return Found(_ranked_rows(graph, beams, written(askers), k), recall, beam)
 
 
 def _spread_nodes(graph: NeighbourGraph, count: int) -> Column:
@@ -84,16 +88,22 @@ def _entry_nodes(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
 
 
 def _walk(
-    graph: NeighbourGraph, queries_per_task: int, beams: DataFrame, steps: DataFrame, beam: int
+    graph: NeighbourGraph,
+    shards: int,
+    queries_per_task: int,
+    latest: Workspace,
+    beams: DataFrame,
+    steps: DataFrame,
+    beam: int,
 ) -> DataFrame:
     """Score each query's ``next`` nodes, and follow the links of all that enter its beam."""
     links = graph.links.toDF("node", "linked")
     is_moving = F.array_contains(F.slice("fresh", 1, math.ceil(beam / 4)), True)
     while True:
         walks = beams.select("id", "vector", "neighbours", score_to_beat(beam)).join(steps, "id")
-        crowded = _crowded_shards(steps, graph.shards, queries_per_task)
-        improved = accept_offers(beams, _score(graph, walks, crowded, beam), beam)
-        stored = measure_written(improved, moving=F.count_if(is_moving))
+        crowded = _crowded_shards(steps, shards, queries_per_task)
+        improved = accept_offers(beams, _score(graph, shards, walks, crowded, beam), beam)
+        stored = latest.measure(improved, moving=F.count_if(is_moving))
         beams = stored.frame
         if not stored.metrics["moving"]:
             return beams
@@ -112,9 +122,12 @@ def _crowded_shards(steps: DataFrame, shards: int, queries_per_task: int) -> Mea
     return measure(visits.groupBy("shard").agg(parts).where("parts > 1"))
 
 
-def _score(graph: NeighbourGraph, walks: DataFrame, crowded: Measured, beam: int) -> DataFrame:
-    shards, dimensions, parts = graph.shards, graph.dimensions, F.ifnull("parts", F.lit(1))
-    schema = "shard long, id long, query array<double>, floor double, nodes array<long>"
+def _score(
+    graph: NeighbourGraph, shards: int, walks: DataFrame, crowded: Measured, beam: int
+) -> DataFrame:
+    dimensions, parts = graph.dimensions, F.ifnull("parts", F.lit(1))
+    as_given = dict(walks.dtypes)["vector"]
+    schema = f"shard long, id long, query {as_given}, floor double, nodes array<long>"
     requests = (
         map_batches(walks, partial(_requests, shards), schema)
         .join(crowded.lookup, "shard", "left")

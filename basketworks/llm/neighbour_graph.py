@@ -18,9 +18,8 @@ from basketworks.llm.batches import list_column, prepare_workers
 from basketworks.llm.neighbour_lists import OFFERS, accept_offers, empty_lists, score_to_beat
 from basketworks.llm.vectors import as_matrix, is_usable
 from basketworks.operators.ordering import number_rows, top_per_group
-from basketworks.sources.scratch import measure_written, written
+from basketworks.sources.scratch import Workspace, measure_written, written
 
-_SHARD_NODES = 4096
 _FEWEST_SHARDS = 16
 _PAIRS_AT_ONCE = 1 << 20
 _RANDOM_CIRCLES = 2
@@ -33,7 +32,7 @@ class NeighbourGraph:
     """An index over distinct vectors, its nodes, numbered from 0 in the order of their ids.
 
     ``nodes`` has id and vector, ``links`` has id and neighbours, and ``members`` has the
-    ``vec_id`` values behind each id. Node i lies in shard ``i % shards``.
+    ``vec_id`` values behind each id.
     """
 
     nodes: DataFrame
@@ -41,7 +40,11 @@ class NeighbourGraph:
     members: DataFrame
     size: int
     dimensions: int
-    shards: int
+
+
+def shards_for(vectors: int, dimensions: int, shard_bytes: int) -> int:
+    """So many shards that each holds at most ``shard_bytes`` of the vectors, as doubles."""
+    return max(_FEWEST_SHARDS, math.ceil(vectors * dimensions * np.double().itemsize / shard_bytes))
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -56,6 +59,7 @@ def build_graph(
     degree: int = 32,
     min_change: float = 0.35,
     max_steps: int = 12,
+    shard_bytes: int = 128 * 1024 * 1024,
     seed: int = 0,
 ) -> NeighbourGraph:
     """Index every row of ``vec_id`` and ``embedding``, linking a node to its ``degree`` best.
@@ -63,33 +67,38 @@ def build_graph(
     The descent ends once a step replaces less than the share ``min_change`` of the links. Rows
     take no part if their id or vector is null, or the vector is zero or holds a null or
     non-finite number. Equal vectors share a node, and shorter ones are padded with zeros.
+    ``shard_bytes`` bounds the vectors that a task holds, however wide they are.
     """
-    prepare_workers(embeddings.sparkSession)
+    spark = embeddings.sparkSession
+    prepare_workers(spark)
     rows = measure_written(usable_vectors(embeddings), dimensions=F.max(F.size("vector")))
     distinct = rows.frame.groupBy("vector").agg(F.min("vec_id").alias("least_id"))
     numbered = number_rows(distinct, ["least_id"], "id")
     nodes, size = written(numbered.frame.select("id", "vector")), numbered.rows
     dimensions = rows.metrics["dimensions"] or 0
-    shards = max(_FEWEST_SHARDS, math.ceil(size / _SHARD_NODES))
+    shards = shards_for(size * 2 * degree, dimensions, shard_bytes)
+    # A step reads two tables: the lists, and the circles made from them.
+    latest = Workspace(spark, keep=2)
 
     def introduce(circles: DataFrame, lists: DataFrame) -> tuple[DataFrame, int]:
         offers = _local_join(circles, lists, shards, dimensions, degree)
         fresh = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
-        improved = measure_written(accept_offers(lists, offers, degree), fresh=fresh)
+        improved = latest.measure(accept_offers(lists, offers, degree), fresh=fresh)
         return improved.frame, improved.metrics["fresh"]
 
     strangers = _random_circles(nodes, size // (_RANDOM_CIRCLE_DEGREES * degree) or 1, seed)
-    lists, changed = introduce(strangers, empty_lists(nodes))
-    # Each node keeps a few of these first, far links, so that a search can cross the graph.
-    shortcuts = lists.select("id", F.slice("neighbours", 1, _SHORTCUTS).alias("far"))
-    for _ in range(max_steps):
-        if changed <= min_change * size * degree:
-            break
-        lists, changed = introduce(written(_circles(lists, degree)), lists)
-    around = _circles(lists, degree).withColumnRenamed("circle", "id").join(shortcuts, "id")
-    links = written(around.select("id", F.array_union("members", "far").alias("neighbours")))
+    with latest, Workspace(spark) as work:
+        lists, changed = introduce(strangers, empty_lists(nodes))
+        # Each node keeps a few of these first, far links, so that a search can cross the graph.
+        far = work.written(lists.select("id", F.slice("neighbours", 1, _SHORTCUTS).alias("far")))
+        for _ in range(max_steps):
+            if changed <= min_change * size * degree:
+                break
+            lists, changed = introduce(latest.written(_circles(lists, degree)), lists)
+        around = _circles(lists, degree).withColumnRenamed("circle", "id").join(far, "id")
+        links = written(around.select("id", F.array_union("members", "far").alias("neighbours")))
     members = rows.frame.join(nodes, "vector").select("id", "vec_id")
-    return NeighbourGraph(nodes, links, members, size, dimensions, shards)
+    return NeighbourGraph(nodes, links, members, size, dimensions)
 
 
 def _random_circles(nodes: DataFrame, count: int, seed: int) -> DataFrame:

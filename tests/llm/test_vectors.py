@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from basketworks.llm.embedding_dedup import near_duplicate_vectors
 from basketworks.llm.graph_search import search_graph
-from basketworks.llm.neighbour_graph import build_graph
+from basketworks.llm.neighbour_graph import build_graph, shards_for
 from basketworks.llm.projection_forest import Forest
 from tests.llm.corpus import embeddings, least_reachable, with_clashes
-from tests.support.running import collected
+from tests.support.running import collected, working_tables
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
 
@@ -60,22 +60,27 @@ def test_indexed_queries_reach_the_recall(spark, indexed):
     assert recall_of(collected(found.neighbours), asked, 20) >= 0.95
 
 
-def test_copying_crowded_shards_changes_no_answer(spark, indexed):
+def test_shards_are_bounded_in_bytes_however_wide_the_vectors():
+    assert [shards_for(2**24, width, shard_bytes=2**25) for width in (64, 1024)] == [256, 4096]
+
+
+def test_smaller_shards_and_copies_of_crowded_ones_change_no_answer(spark, indexed):
     vectors, graph = indexed
     queries = embeddings(spark, vectors).where("vec_id % 20 = 0")
     whole, split = (
-        sorted(collected(search_graph(graph, queries, 5, queries_per_task=bound).neighbours))
-        for bound in (10_000, 20)
+        sorted(collected(search_graph(graph, queries, 5, **bounds).neighbours))
+        for bounds in ({"queries_per_task": 10_000}, {"queries_per_task": 20, "shard_bytes": 9000})
     )
     assert whole == split and len(whole) == 5 * 150
 
 
 def test_equal_queries_each_find_the_others_and_not_themselves(spark):
-    frame = embeddings(spark, [[2.0, 0.0]] * 5 + [[1.0, 1.0]])
+    frame, before = embeddings(spark, [[2.0, 0.0]] * 5 + [[1.0, 1.0]]), working_tables(spark)
     found = search_graph(build_graph(frame), frame.where("vec_id < 5"), k=2).neighbours
     others = {0: (1, 2), 1: (0, 2), 2: (0, 1), 3: (0, 1), 4: (0, 1)}
     expected = [(at, rank, to, 4.0) for at in others for rank, to in enumerate(others[at], 1)]
     assert sorted(collected(found)) == expected
+    assert working_tables(spark) == before
 
 
 def test_a_narrow_beam_is_widened_for_new_queries(spark, indexed):
