@@ -67,6 +67,14 @@ def written(frame: DataFrame) -> DataFrame:
     return _written_to(new_folder(frame.sparkSession, "table"), frame)
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Free the plans, broadcasts and checkpoints that a long loop no longer refers to.
+
+    Spark notices them only in a garbage collection, and by itself asks for one each half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def shared_out(frame: DataFrame) -> DataFrame:
     """Deal a table to all cores ahead of costly work on its rows, if it is read by fewer.
 
