@@ -22,7 +22,14 @@ from basketworks.llm.neighbour_graph import NeighbourGraph, shards_for, usable_v
 from basketworks.llm.neighbour_lists import OFFERS, accept_offers, empty_lists, score_to_beat
 from basketworks.llm.vectors import as_matrix
 from basketworks.operators.ordering import top_per_group
-from basketworks.sources.scratch import Measured, Workspace, measure, written
+from basketworks.sources.scratch import (
+    Measured,
+    Workspace,
+    measure,
+    measure_written,
+    release_finished_steps,
+    written,
+)
 
 _ENTRY_NODES = 64
 _SAMPLED_PER_TASK = 64
@@ -59,13 +66,14 @@ def search_graph(
     and change no result.
     """
     rows = written(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"))
-    asked = written(rows.groupBy("vector").agg(F.min("query_id").alias("id")))
-    askers = rows.join(asked, "vector").select(F.col("id").alias("walk"), "query_id")
-    truth = _exact_nearest(graph, asked.orderBy(F.xxhash64("id")).limit(probes).toArrow(), k + 1)
+    asked = measure_written(rows.groupBy("vector").agg(F.min("query_id").alias("id")))
+    askers = rows.join(asked.frame, "vector").select(F.col("id").alias("walk"), "query_id")
+    probed = asked.frame.orderBy(F.xxhash64("id")).limit(probes)
+    truth = _exact_nearest(graph, probed.toArrow(), k + 1)
     shards, beam = shards_for(graph.size, graph.dimensions, shard_bytes), max(beam, k + 1)
     with Workspace(queries.sparkSession, keep=1) as latest:
-        walk = partial(_walk, graph, shards, queries_per_task, latest, empty_lists(asked))
-        beams = walk(_entry_nodes(graph, asked), beam)
+        walk = partial(_walk, graph, shards, queries_per_task, latest, asked)
+        beams = walk(_entry_nodes(graph, asked.frame), beam)
         while (recall := _recall(beams, truth)) < min_recall and beam < graph.size:
             beam *= 2
             further = F.concat("neighbours", _spread_nodes(graph, beam))
@@ -92,29 +100,37 @@ def _walk(
     shards: int,
     queries_per_task: int,
     latest: Workspace,
-    beams: DataFrame,
+    asked: Measured,
     steps: DataFrame,
     beam: int,
 ) -> DataFrame:
     """Score each query's ``next`` nodes, and follow the links of all that enter its beam."""
     links = graph.links.toDF("node", "linked")
     is_moving = F.array_contains(F.slice("fresh", 1, math.ceil(beam / 4)), True)
-    while True:
+    beams, moving = empty_lists(asked.frame), asked.rows
+    while moving:
         walks = beams.select("id", "vector", "neighbours", score_to_beat(beam)).join(steps, "id")
-        crowded = _crowded_shards(steps, shards, queries_per_task)
+        crowded = _crowded_shards(steps, moving, shards, queries_per_task)
         improved = accept_offers(beams, _score(graph, shards, walks, crowded, beam), beam)
         stored = latest.measure(improved, moving=F.count_if(is_moving))
-        beams = stored.frame
-        if not stored.metrics["moving"]:
-            return beams
+        beams, moving = stored.frame, stored.metrics["moving"]
+        release_finished_steps(beams.sparkSession)
         unfollowed = F.filter("neighbours", lambda _, at: F.col("fresh")[at])
         frontier = beams.where(is_moving).select("id", F.explode(unfollowed).alias("node"))
         reached = frontier.join(links, "node").groupBy("id")
         steps = reached.agg(F.flatten(F.collect_list("linked")).alias("next"))
+    return beams
 
 
-def _crowded_shards(steps: DataFrame, shards: int, queries_per_task: int) -> Measured:
-    """Each ``shard`` that needs several ``parts``, judged by where a sample of the walks go."""
+def _crowded_shards(
+    steps: DataFrame, walks: int, shards: int, queries_per_task: int
+) -> Measured | None:
+    """Each ``shard`` that needs several ``parts``, judged by where a sample of the walks go.
+
+    There is nothing to look for if one task could take all the walks.
+    """
+    if walks <= queries_per_task:
+        return None
     one_in = max(1, queries_per_task // _SAMPLED_PER_TASK)
     wanted = F.array_distinct(F.transform("next", lambda node: node % shards))
     visits = steps.where(F.hash("id") % one_in == 0).select(F.explode(wanted).alias("shard"))
@@ -122,22 +138,30 @@ def _crowded_shards(steps: DataFrame, shards: int, queries_per_task: int) -> Mea
     return measure(visits.groupBy("shard").agg(parts).where("parts > 1"))
 
 
+def _with_parts(rows: DataFrame, shard: str, crowded: Measured | None) -> DataFrame:
+    """Add the number of ``parts`` of the shard that each row goes to."""
+    one = F.lit(1).cast("long")
+    if crowded is None:
+        return rows.withColumn("parts", one)
+    joined = rows.join(crowded.lookup.toDF(shard, "parts"), shard, "left")
+    return joined.withColumn("parts", F.ifnull("parts", one))
+
+
 def _score(
-    graph: NeighbourGraph, shards: int, walks: DataFrame, crowded: Measured, beam: int
+    graph: NeighbourGraph, shards: int, walks: DataFrame, crowded: Measured | None, beam: int
 ) -> DataFrame:
-    dimensions, parts = graph.dimensions, F.ifnull("parts", F.lit(1))
-    as_given = dict(walks.dtypes)["vector"]
+    dimensions, as_given = graph.dimensions, dict(walks.dtypes)["vector"]
     schema = f"shard long, id long, query {as_given}, floor double, nodes array<long>"
     requests = (
         map_batches(walks, partial(_requests, shards), schema)
-        .join(crowded.lookup, "shard", "left")
-        .withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        .transform(_with_parts, "shard", crowded)
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     )
     held = (
         graph.nodes.select(F.col("id").alias("node"), "vector")
         .withColumn("home", F.col("node") % shards)
-        .join(crowded.lookup.toDF("home", "parts"), "home", "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .transform(_with_parts, "home", crowded)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
     return (
         requests.groupBy("shard", "part")

@@ -18,7 +18,7 @@ from basketworks.llm.batches import list_column, prepare_workers
 from basketworks.llm.neighbour_lists import OFFERS, accept_offers, empty_lists, score_to_beat
 from basketworks.llm.vectors import as_matrix, is_usable
 from basketworks.operators.ordering import number_rows, top_per_group
-from basketworks.sources.scratch import Workspace, measure_written, written
+from basketworks.sources.scratch import Workspace, measure_written, release_finished_steps, written
 
 _FEWEST_SHARDS = 16
 _PAIRS_AT_ONCE = 1 << 20
@@ -84,6 +84,7 @@ def build_graph(
         offers = _local_join(circles, lists, shards, dimensions, degree)
         fresh = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
         improved = latest.measure(accept_offers(lists, offers, degree), fresh=fresh)
+        release_finished_steps(spark)
         return improved.frame, improved.metrics["fresh"]
 
     strangers = _random_circles(nodes, size // (_RANDOM_CIRCLE_DEGREES * degree) or 1, seed)
