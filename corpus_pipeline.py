@@ -15,7 +15,7 @@ from basketworks.llm.simhash import drop_near_duplicates
 from basketworks.llm.substrings import remove_repeats
 from basketworks.llm.topics import with_tokens_and_topic
 from basketworks.sources.dataset import read_table
-from basketworks.sources.scratch import shared_out, written
+from basketworks.sources.scratch import Workspace, shared_out
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    """Apply the stages to the documents of a folder.
+
+    Each result is written to the shared folder, and stays there until the next one is whole.
+    """
+    docs, latest = read_table(spark, sf_dir, DOCUMENTS), Workspace(spark, keep=1)
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+        docs = latest.written(stage(spark, docs, sf_dir))
     return docs
 
 
