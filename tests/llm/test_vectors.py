@@ -1,13 +1,18 @@
 """Nearest neighbours and near-duplicate embeddings, against full matrices of products."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from basketworks.llm import graph_search, neighbour_graph
 from basketworks.llm.embedding_dedup import near_duplicate_vectors
 from basketworks.llm.graph_search import search_graph
 from basketworks.llm.neighbour_graph import build_graph, shards_for
 from basketworks.llm.projection_forest import Forest
+from basketworks.llm.vectors import packed, unpacked
 from tests.llm.corpus import embeddings, least_reachable, with_clashes
 from tests.support.running import collected, working_tables
 
@@ -74,6 +79,41 @@ def test_smaller_shards_and_copies_of_crowded_ones_change_no_answer(spark, index
     assert whole == split and len(whole) == 5 * 150
 
 
+def test_a_step_sends_its_circles_out_in_waves(spark):
+    vectors, sent = np.random.default_rng(3).normal(size=(300, 4)), []
+    local_join = neighbour_graph._local_join
+
+    def counted(circles, *others):
+        sent.append(circles.count())
+        return local_join(circles, *others)
+
+    with patch.object(neighbour_graph, "_local_join", counted):
+        graph = build_graph(embeddings(spark, vectors), degree=8, min_change=0.1, wave_bytes=80_000)
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    hits = [products[node].argmax() in linked for node, linked in collected(graph.links)]
+    assert set(sent[1:]) == {150} and np.mean(hits) > 0.85
+
+
+def test_queries_that_walk_in_waves_find_the_same(spark):
+    frame = embeddings(spark, np.random.default_rng(4).normal(size=(40, 4)))
+    graph = build_graph(frame)
+    with patch.object(graph_search, "_walk", wraps=graph_search._walk) as walks:
+        together, in_waves = (
+            sorted(collected(search_graph(graph, frame, 3, beam=8, wave_places=places).neighbours))
+            for places in (320, 160)
+        )
+    assert walks.call_count == 1 + 2 and together == in_waves and len(together) == 3 * 40
+
+
+def test_packed_vectors_are_small_and_close_at_any_scale():
+    scales = np.array([[1e-200], [1.0], [1e200]])
+    vectors = np.random.default_rng(5).uniform(-1, 1, (3, 64))
+    light = packed(vectors * scales)
+    assert {len(vector) for vector in light} == {136}
+    assert np.allclose(unpacked(pa.array(light), 64) / scales, vectors, rtol=0, atol=2e-5)
+
+
 def test_equal_queries_each_find_the_others_and_not_themselves(spark):
     frame, before = embeddings(spark, [[2.0, 0.0]] * 5 + [[1.0, 1.0]]), working_tables(spark)
     found = search_graph(build_graph(frame), frame.where("vec_id < 5"), k=2).neighbours
