@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.names import lower_tokens
+from basketworks.operators.lookups import join_within_groups
 from basketworks.operators.ordering import first_per_group
-from basketworks.sources.scratch import measure
+from basketworks.sources.scratch import measure, tasks_for
 
 # Every name has this feature, so a name without familiar words gets the commonest sub-category.
 # Its votes are made too light to overrule a word, however common that sub-category is.
@@ -21,6 +22,9 @@ _ANY_NAME_WEIGHT = 0.001
 # Counted as names against every feature, so that one seen only once or twice is trusted less.
 _DOUBT = 1.5
 
+# Room for one vote with the name of its sub-category.
+_VOTE_BYTES = 128
+
 
 def train_classifier(examples: DataFrame) -> DataFrame:
     """The model (feature, sub_category, vote) of rows with a product_name and a sub_category."""
@@ -40,11 +44,21 @@ def train_classifier(examples: DataFrame) -> DataFrame:
     return counts.select("feature", "sub_category", vote.alias("vote")).dropna()
 
 
-def classify(products: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_sub_category`` to distinct products; it is null only for an empty model."""
+def classify(products: DataFrame, model: DataFrame, tallies_per_task: int = 400_000) -> DataFrame:
+    """Add ``predicted_sub_category`` to distinct products; it is null only for an empty model.
+
+    A name has a tally for each sub-category. Its votes are unfolded only in the task that counts
+    them, which holds about ``tallies_per_task`` however common a word is.
+    """
+    names = measure(products.select("product_name"))
+    ballot = F.collect_list(F.struct("sub_category", "vote")).alias("ballot")
+    ballots = measure(model.groupBy("feature").agg(ballot), classes=F.max(F.size("ballot")))
+    classes = ballots.metrics["classes"] or 1
+    tasks = tasks_for(products.sparkSession, names.rows * classes, tallies_per_task)
+    uses = names.frame.withColumn("feature", F.explode(_features("product_name")))
     votes = (
-        products.select("product_name", F.explode(_features("product_name")).alias("feature"))
-        .join(measure(model).lookup, "feature")
+        join_within_groups(uses, ballots, "feature", "product_name", tasks, classes * _VOTE_BYTES)
+        .select("product_name", F.inline("ballot"))
         .groupBy("product_name", F.col("sub_category").alias("predicted_sub_category"))
         .agg(F.round(F.sum("vote"), 9).alias("votes"))
     )

@@ -84,6 +84,11 @@ def shared_out(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """So many tasks that each gets at most ``per_task`` of an amount, and no core is idle."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The measured size, in bytes, from which a table is no longer broadcast."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -98,6 +103,11 @@ class Measured:
     size_bytes: int
     metrics: dict[str, Any]
 
+    @property
+    def fits(self) -> bool:
+        """Whether the frame is small enough to be broadcast."""
+        return self.size_bytes < broadcast_limit(self.frame.sparkSession)
+
     @property
     def lookup(self) -> DataFrame:
         """The frame as the side of a join that holds about one row for each key.
@@ -105,8 +115,7 @@ class Measured:
         It is broadcast if its measured size allows. A larger one is joined by sort-merge,
         which spills to disk and whose hot partitions adaptive execution splits.
         """
-        fits = self.size_bytes < broadcast_limit(self.frame.sparkSession)
-        return self.frame.hint("broadcast" if fits else "merge")
+        return self.frame.hint("broadcast" if self.fits else "merge")
 
     def select(self, *columns: Column | str) -> "Measured":
         """The same rows with fewer or renamed columns, which cannot be any larger."""
