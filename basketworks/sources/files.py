@@ -39,6 +39,12 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> list[str
     return sorted((entry.getPath().getName() for entry in entries), reverse=True)
 
 
+def is_hidden(name: str, is_folder: bool) -> bool:
+    """Whether Spark's file sources pass over a file or folder of this name."""
+    is_summary = is_folder and name.startswith(("_metadata", "_common_metadata"))
+    return name.startswith(".") or name.startswith("_") and "=" not in name and not is_summary
+
+
 def overlooked_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, datetime, int]]:
     """The path, time and size of each file under a folder that is empty or hidden from Spark."""
     file_system, root = _locate(spark, folder)
@@ -47,12 +53,11 @@ def overlooked_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, da
         location, in_hidden = waiting.pop()
         for entry in file_system.listStatus(location):
             path = entry.getPath()
-            name = path.getName()
-            hidden = name.startswith(".") or name.startswith("_") and "=" not in name
-            if entry.isDirectory():
-                is_summary = name.startswith(("_metadata", "_common_metadata"))
-                waiting.append((path, in_hidden or hidden and not is_summary))
-            elif (in_hidden or hidden or not entry.getLen()) and not name.endswith("._COPYING_"):
+            name, is_folder = path.getName(), entry.isDirectory()
+            hidden = in_hidden or is_hidden(name, is_folder)
+            if is_folder:
+                waiting.append((path, hidden))
+            elif (hidden or not entry.getLen()) and not name.endswith("._COPYING_"):
                 modified = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
                 yield path.toString(), modified, entry.getLen()
 

@@ -1,31 +1,50 @@
 """A landing folder as a table or stream of whole files.
 
 The columns are those of the ``landed_files`` table: file_id, bucket, object_key, landed_at and
-content. Spark's file sources pass over empty files and names that begin with ``_`` or ``.``.
-These *overlooked* files are listed separately, and the executors read them through Arrow's file
-systems. Only Hadoop's own checksum files and unfinished copies are left out.
+content. The executors list and read the files through Arrow's file systems. Streams, and folders
+that Arrow cannot open, use Spark's file sources, which pass over empty files and names that begin
+with ``_`` or ``.``; these *overlooked* files are then listed separately. Only Hadoop's own
+checksum files and unfinished copies are left out.
 """
 
 import re
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from basketworks.functions.times import to_clock_time
-from basketworks.sources.files import overlooked_files, qualified_path, require_complete_listing
+from basketworks.operators.joins import union_all
+from basketworks.sources.files import (
+    is_hidden,
+    overlooked_files,
+    qualified_path,
+    require_complete_listing,
+)
 from basketworks.sources.literals import small_table
+from basketworks.sources.scratch import checkpoint, measure, tasks_for
 from basketworks.sources.shipping import ship_package
 
 DEFAULT_BATCH_BYTES = 16 * 1024**3
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long"
+_ENTRIES_PER_BATCH = 10_000
+_TASK_BYTES = 32 * 1024 * 1024
+# Opening a file is taken to cost as much as reading so many bytes.
+_OPENING_BYTES = 4 * 1024
 
 
 def read_landed_files(spark: SparkSession, folder: str, bucket: str | None = None) -> DataFrame:
     """Every file under ``folder``. The bucket is the folder's own name unless one is given."""
+    if _arrow_can_list(root := qualified_path(spark, folder)):
+        return with_content(_list_files(spark, root, F.lit(True)), folder, bucket)
     usual = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where("length > 0")
     overlooked = with_content(list_overlooked(spark, folder), folder, bucket)
     return _as_landed(usual, folder, bucket).unionByName(overlooked)
@@ -56,6 +75,8 @@ def watch_landed_files(
 
 def list_overlooked(spark: SparkSession, folder: str) -> DataFrame:
     """The path, modificationTime and length of each file that Spark's sources pass over."""
+    if _arrow_can_list(root := qualified_path(spark, folder)):
+        return _list_files(spark, root, F.expr("hidden OR length = 0"))
     return small_table(spark, overlooked_files(spark, folder), _LISTING_SCHEMA)
 
 
@@ -71,15 +92,66 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{quote(rest, '/:@')}")
 
 
-def _content() -> Column:
-    def read_one(path: str, length: int) -> bytes:
-        if not length:
-            return b""
-        file_system, location = arrow_location(path)
-        with file_system.open_input_file(location) as file:
-            return file.read()
+def _arrow_can_list(root: str) -> bool:
+    try:
+        file_system, location = arrow_location(root)
+        return file_system.get_file_info(location).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _list_files(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    """The wanted files, listed by the executors level by level, and dealt out to be read."""
+    ship_package(spark)
+    fields = StructType.fromDDL(f"{_LISTING_SCHEMA}, hidden boolean, is_folder boolean")
+    layout = to_arrow_schema(fields)
+
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = (folder for batch in batches for folder in batch.to_pylist())
+        entries = (entry for folder in folders for entry in _entries(**folder))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=layout)
+
+    is_wanted = ~F.col("is_folder") & wanted
+    cost = F.zeroifnull(F.sum(F.when(is_wanted, F.col("length") + _OPENING_BYTES)))
+    waiting, levels = small_table(spark, [(root, False)], "path string, hidden boolean"), []
+    while True:
+        found = waiting.mapInArrow(list_folders, fields)
+        levels.append(measure(found, folders=F.count_if("is_folder"), cost=cost))
+        if not (deeper := levels[-1].metrics["folders"]):
+            break
+        tasks = min(deeper, spark.sparkContext.defaultParallelism)
+        waiting = levels[-1].frame.where("is_folder").select("path", "hidden").repartition(tasks)
+    files = union_all(level.frame for level in levels).where(is_wanted).drop("hidden", "is_folder")
+    tasks = tasks_for(spark, sum(level.metrics["cost"] for level in levels), _TASK_BYTES)
+    return checkpoint(files.repartition(tasks))
+
+
+def _entries(path: str, hidden: bool) -> Iterator[tuple[str, int, int, bool, bool]]:
+    """What lies directly in a folder. Times are cut to milliseconds, as Spark reports them."""
+    file_system, location = arrow_location(path)
+    for entry in file_system.get_file_info(FileSelector(location)):
+        name, is_folder = entry.base_name, entry.type == FileType.Directory
+        inner, unseen = f"{path.rstrip('/')}/{name}", hidden or is_hidden(name, is_folder)
+        is_checksum = path.startswith("file:") and name.startswith(".") and name.endswith(".crc")
+        if is_folder:
+            yield inner, 0, 0, unseen, True
+        elif entry.is_file and not is_checksum and not name.endswith("._COPYING_"):
+            yield inner, entry.mtime_ns // 1_000_000 * 1_000, entry.size, unseen, False
+
 
+def _content() -> Column:
     def read_all(paths: pa.Array, lengths: pa.Array) -> pa.Array:
+        locate = cache(arrow_location)
+
+        def read_one(path: str, length: int) -> bytes:
+            if not length:
+                return b""
+            folder, _, name = path.rpartition("/")
+            file_system, location = locate(folder)
+            with file_system.open_input_file(f"{location}/{name}") as file:
+                return file.read()
+
         return pa.array(map(read_one, paths.to_pylist(), lengths.to_pylist()), pa.binary())
 
     return F.arrow_udf(read_all, "binary")("path", "length")

@@ -11,7 +11,7 @@ from basketworks.operators.arrivals import audit_files, check_arrivals, notifica
 from basketworks.session import overridden
 from basketworks.sources.csv_export import read_csv, read_header, write_csv
 from basketworks.sources.dataset import LANDED_FILES, NOTICES, read_table
-from basketworks.sources.landing import read_landed_files, watch_landed_files
+from basketworks.sources.landing import list_overlooked, read_landed_files, watch_landed_files
 from basketworks.sources.literals import small_table
 from basketworks.sources.retail_csv import read_csv_folder, scan_landed_csv
 from tests.support.brute_force import read_rows
@@ -58,6 +58,18 @@ def test_empty_and_hidden_files_are_read_like_any_other(spark, tmp_path):
         assert sorted(collected(lines, "order_id")) == sorted(zip(keys))
 
 
+def test_the_executors_find_the_same_files_as_hadoop(spark, tmp_path):
+    keys = ["a.csv", "_b.csv", "_held/deep/c é.csv", "day=1/d%20.csv"]
+    left_out = {".gone.csv.crc": b"1", "e.csv._COPYING_": b"1"}
+    folder = land(tmp_path, {"empty": b""} | dict.fromkeys(keys, b"text") | left_out)
+    readers = (read_landed_files, list_overlooked)
+    with patch("basketworks.sources.landing.overlooked_files", side_effect=AssertionError):
+        found = [sorted(collected(read(spark, folder))) for read in readers]
+    with patch("basketworks.sources.landing._arrow_can_list", return_value=False):
+        assert found == [sorted(collected(read(spark, folder))) for read in readers]
+    assert list(map(len, found)) == [5, 3]
+
+
 def test_json_of_the_wrong_type_is_a_bad_payload(spark):
     records = json.loads(payload("1.csv"))["Records"]
     keyed = [[{"s3": {"bucket": {"name": "drop"}, "object": {"key": k}}}] for k in ({"x": 1}, 1)]
