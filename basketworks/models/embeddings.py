@@ -2,36 +2,41 @@
 
 Every product starts with a random vector, which is repeatedly replaced by the average of the
 products that it is bought with (Rychalska et al., 2021). The average is taken through each
-order's sum, so the work grows with the number of order lines and no pair is ever formed.
+order's sum, so the work grows with the number of order lines and no pair is ever formed. Lines
+are brought together by order before they get their vectors, so that those need not travel.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.models.nearest import nearest_vectors
 from basketworks.operators.copurchase import numbered_products
-from basketworks.sources.scratch import Measured, checkpoint, measure
+from basketworks.operators.lookups import join_within_groups
+from basketworks.sources.scratch import Measured, measure, tasks_for
 
 # A product keeps a little of its own vector, so one that is always bought alone still has one.
 _INERTIA = 0.01
 
+_LINES_PER_TASK = 500_000
+
 
 def learn_vectors(
     orders: DataFrame, size: int = 32, min_orders: int = 10, passes: int = 3
 ) -> DataFrame:
     """Each product held by ``min_orders`` orders, with a unit ``vector`` of ``size`` numbers."""
     products, members = numbered_products(orders, min_orders)
-    contexts = checkpoint(members.select("order_id", "product"))
+    tasks = tasks_for(orders.sparkSession, members.count(), _LINES_PER_TASK)
     axes = [f"v{axis}" for axis in range(size)]
     random = [(F.xxhash64("product", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
     vectors = _normalized(products.frame.select("product", *random), axes)
 
-    others = F.greatest(F.count("*") - 1, F.lit(1)).alias("others")
-    sums = [F.expr(f"sum({axis}) AS all_{axis}") for axis in axes]
+    order = Window.partitionBy("order_id")
+    others = F.greatest(F.count("*").over(order) - 1, F.lit(1)).alias("others")
+    sums = [F.sum(axis).over(order).alias(f"all_{axis}") for axis in axes]
+    row_bytes = 1 + vectors.size_bytes // max(vectors.rows, 1)
     for _ in range(passes):
-        placed = contexts.join(vectors.lookup, "product")
-        totals = measure(placed.groupBy("order_id").agg(others, *sums))
-        shared = placed.join(totals.lookup, "order_id")
+        placed = join_within_groups(members, vectors, "product", "order_id", tasks, row_bytes)
+        shared = placed.select("*", others, *sums)
         pulls = [f"avg((all_{v} - {v}) / others + {_INERTIA} * {v}) AS {v}" for v in axes]
         vectors = _normalized(shared.groupBy("product").agg(*map(F.expr, pulls)), axes)
     return products.frame.join(vectors.lookup, "product").select(

@@ -1,7 +1,9 @@
 """How much the jobs shuffle, and how much one task gets. All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from basketworks.models.embeddings import learn_vectors
 from basketworks.models.sub_categories import classify, train_classifier
 from basketworks.session import overridden
 from basketworks.sources.scratch import BROADCAST_SETTING, written
@@ -19,3 +21,18 @@ def test_votes_are_unfolded_only_where_they_are_counted(spark):
         found = collected(classify(products, model), "sub_category", "predicted_sub_category")
     assert len(found) == 2_000 and all(known == predicted for known, predicted in found)
     assert 0 < seen.shuffled_rows < 2_000 * 40 / 2
+
+
+def test_product_vectors_do_not_travel_with_the_order_lines(spark):
+    lines = spark.range(0, 40_000, 1, 4).selectExpr(
+        "string(id % 9973) AS order_id",
+        "string(pmod(hash(id), if(id % 50 = 0, 90, 60))) AS product_name",
+    )
+    learned = []
+    for limit in ("1000000", "18000"):
+        with overridden(spark, {BROADCAST_SETTING: limit}), traffic(spark) as seen:
+            vectors = learn_vectors(lines, min_orders=2, passes=1)
+            learned.append(dict(collected(vectors, "product_name", "vector")))
+        assert 0 < seen.shuffled_bytes < 40_000 * 32 * 8 / 3
+    whole, split = learned
+    assert len(whole) == 90 and split == {name: pytest.approx(whole[name]) for name in whole}
