@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import astuple
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,10 +113,10 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break a run while it writes Silver, restart it, and list the layers."""
     warehouse, lines = Warehouse.scratch(spark), read_retail_lines(spark, data_dir)
-    run_key = "drill"
+    run_key, broken = "drill", MedallionSettings(tokenizer=_Outage())
     with _planned_outage():
-        run_medallion(warehouse, lines, MedallionSettings(tokenizer=_Outage()), run_key)
-    run_medallion(warehouse, lines, run_key=run_key)
+        run_medallion(warehouse, lines, broken, run_key, rescan=True)
+    run_medallion(warehouse, lines, run_key=run_key, rescan=True)
 
     run_names = {SILVER: SILVER_STAGE.run_name, GOLD: GOLD_STAGE.run_name}
     finished = warehouse.read(LEDGER).where(F.col("status") == FINISHED)
@@ -136,9 +137,9 @@ def layers_survive_failed_rebuild(spark: SparkSession, data_dir: str) -> DataFra
     The rebuild adds the resent lines. A failed write must leave the earlier table as it was.
     """
     warehouse, lines = Warehouse.scratch(spark), read_retail_lines(spark, data_dir)
-    run_medallion(warehouse, lines)
+    run_medallion(warehouse, lines, rescan=True)
     delivered = lines.unionByName(read_table(spark, data_dir, RESENDS).select(*RETAIL_COLUMNS))
-    builders = (lambda tables: load_bronze(tables, delivered), build_silver, build_gold)
+    builders = (partial(load_bronze, lines=delivered, rescan=True), build_silver, build_gold)
 
     def described(layer: str, phase: str) -> tuple:
         returned, lift = "count_if(returned_status = 'Yes')", "zeroifnull(max(lift))"

@@ -1,15 +1,34 @@
 """How much the jobs shuffle, and how much one task gets. All rows are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from basketworks.models.embeddings import learn_vectors
 from basketworks.models.sub_categories import classify, train_classifier
+from basketworks.operators.cleaning import clean_lines
+from basketworks.plans.bronze import load_bronze
 from basketworks.session import overridden
 from basketworks.sources.scratch import BROADCAST_SETTING, written
+from tests.support.compare import assert_same_table
 from tests.support.running import collected
+from tests.support.shop import frame, line
 from tests.support.traffic import traffic
 
+LINES = 4_000
+# No compression makes the customer names of the wide lines smaller than this.
+ALL_NAMES_BYTES = LINES * 16 * 32
+
+
+@pytest.fixture(scope="module")
+def wide_lines(spark):
+    """Stored lines with long random names. The first 40 share 20 keys, one of them null."""
+    noise = F.concat(*(F.expr(f"sha2(concat(id, '/{part}'), 256)") for part in range(16)))
+    order = F.expr("string(nullif(if(id < 40, id div 2, id), 0))")
+    lines = spark.range(0, LINES, 1, 16).crossJoin(F.broadcast(frame(spark, [line()])))
+    return written(lines.withColumns({"order_id": order, "customer_name": noise}).drop("id"))
+
 
 def test_votes_are_unfolded_only_where_they_are_counted(spark):
     products = spark.range(2_000).select(
@@ -36,3 +55,17 @@ def test_product_vectors_do_not_travel_with_the_order_lines(spark):
         assert 0 < seen.shuffled_bytes < 40_000 * 32 * 8 / 3
     whole, split = learned
     assert len(whole) == 90 and split == {name: pytest.approx(whole[name]) for name in whole}
+
+
+def test_loading_stored_lines_shuffles_only_the_repeated_keys(spark, warehouse, wide_lines):
+    with traffic(spark) as seen:
+        report = load_bronze(warehouse, wide_lines, rescan=True)
+    assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
+    assert report.figures == {"rows_read": LINES, "repeats_removed": 20, "rows_stored": LINES - 20}
+    assert_same_table(report.table.toArrow(), clean_lines(wide_lines).toArrow())
+
+
+def test_an_overfull_key_filter_changes_no_row(wide_lines):
+    with patch("basketworks.operators.key_filter._WORD_BITS", 1):
+        cleaned = clean_lines(wide_lines, rescan=True)
+    assert_same_table(cleaned.toArrow(), clean_lines(wide_lines).toArrow())
