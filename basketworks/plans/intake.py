@@ -42,7 +42,7 @@ def load_announced_files(warehouse: Warehouse, notices: DataFrame, files: DataFr
         checked = measure(file_outcomes(piece, [*OBJECT, "file_id"]), sound=F.count_if(is_sound))
         if checked.metrics["sound"] or not warehouse.exists(LOADED_FILES):
             lines = scan_landed_csv(piece, _FILE_VERSION).select(*RETAIL_COLUMNS, *_FILE_VERSION)
-            merge_into_bronze(warehouse, lines, newest=_FILE_VERSION)
+            merge_into_bronze(warehouse, lines, newest=_FILE_VERSION, rescan=False)
             warehouse.append(LOADED_FILES, checked.frame.where(is_sound))
         n_loaded += checked.metrics["sound"]
         refused.append(checked.frame.where(~is_sound))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from basketworks.models.embeddings import learn_vectors
 from basketworks.models.sub_categories import classify, train_classifier
 from basketworks.operators.cleaning import clean_lines
-from basketworks.plans.bronze import load_bronze
+from basketworks.plans.bronze import load_bronze, merge_into_bronze
+from basketworks.plans.layers import SILVER
+from basketworks.plans.silver import build_silver, refresh_silver
 from basketworks.session import overridden
 from basketworks.sources.scratch import BROADCAST_SETTING, written
 from tests.support.compare import assert_same_table
@@ -16,6 +18,10 @@ from tests.support.running import collected
 from tests.support.shop import frame, line
 from tests.support.traffic import traffic
 
+NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A table of many files then fills all cores, as a large one does.
+ONE_FILE_A_TASK = {"spark.sql.files.maxPartitionBytes": "4m"}
+
 LINES = 4_000
 # No compression makes the customer names of the wide lines smaller than this.
 ALL_NAMES_BYTES = LINES * 16 * 32
@@ -30,6 +36,12 @@ def wide_lines(spark):
     return written(lines.withColumns({"order_id": order, "customer_name": noise}).drop("id"))
 
 
+def corrections(lines):
+    """Later versions of ten of the wide lines, with a quantity of 77."""
+    changed = {"quantity": F.lit(77), "landed_at": F.expr("landed_at + INTERVAL 1 DAY")}
+    return lines.where("order_id LIKE '10_'").withColumns(changed)
+
+
 def test_votes_are_unfolded_only_where_they_are_counted(spark):
     products = spark.range(2_000).select(
         F.expr("concat('kind', id % 40, ' model', id) AS product_name"),
@@ -69,3 +81,15 @@ def test_an_overfull_key_filter_changes_no_row(wide_lines):
     with patch("basketworks.operators.key_filter._WORD_BITS", 1):
         cleaned = clean_lines(wide_lines, rescan=True)
     assert_same_table(cleaned.toArrow(), clean_lines(wide_lines).toArrow())
+
+
+def test_silver_is_built_refreshed_and_read_without_shuffling_it(spark, warehouse, wide_lines):
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
+        merge_into_bronze(warehouse, wide_lines)
+    with overridden(spark, NO_BROADCASTS | ONE_FILE_A_TASK), traffic(spark) as seen:
+        build_silver(warehouse)
+        merge_into_bronze(warehouse, corrections(wide_lines))
+        assert refresh_silver(warehouse) == 10
+        units = warehouse.read(SILVER).toArrow()["quantity"].to_pylist()
+    assert (len(units), units.count(77)) == (LINES - 20, 10)
+    assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
