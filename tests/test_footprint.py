@@ -11,7 +11,9 @@ from basketworks.operators.cleaning import clean_lines
 from basketworks.plans.bronze import load_bronze, merge_into_bronze
 from basketworks.plans.layers import SILVER
 from basketworks.plans.silver import build_silver, refresh_silver
+from basketworks.queries import storage
 from basketworks.session import overridden
+from basketworks.sources.dataset import TRANSACTIONS, table_path
 from basketworks.sources.scratch import BROADCAST_SETTING, written
 from tests.support.compare import assert_same_table
 from tests.support.running import collected
@@ -36,6 +38,14 @@ def wide_lines(spark):
     return written(lines.withColumns({"order_id": order, "customer_name": noise}).drop("id"))
 
 
+@pytest.fixture(scope="module")
+def wide_dir(wide_lines, tmp_path_factory):
+    """A data folder with the wide lines, in many files."""
+    folder = str(tmp_path_factory.mktemp("wide"))
+    wide_lines.write.option("maxRecordsPerFile", 50).parquet(table_path(folder, TRANSACTIONS))
+    return folder
+
+
 def corrections(lines):
     """Later versions of ten of the wide lines, with a quantity of 77."""
     changed = {"quantity": F.lit(77), "landed_at": F.expr("landed_at + INTERVAL 1 DAY")}
@@ -93,3 +103,10 @@ def test_silver_is_built_refreshed_and_read_without_shuffling_it(spark, warehous
         units = warehouse.read(SILVER).toArrow()["quantity"].to_pylist()
     assert (len(units), units.count(77)) == (LINES - 20, 10)
     assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
+
+
+def test_layers_are_stored_and_exported_without_shuffling_the_lines(spark, wide_dir):
+    with overridden(spark, ONE_FILE_A_TASK), traffic(spark) as seen:
+        exported = dict(collected(storage.export_layers(spark, wide_dir), "stage", "exported_rows"))
+    assert exported["bronze"] == exported["silver"] == LINES - 20
+    assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
