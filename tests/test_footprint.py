@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketworks.models.embeddings import learn_vectors
 from basketworks.models.sub_categories import classify, train_classifier
 from basketworks.operators.cleaning import clean_lines
+from basketworks.plans import gold
 from basketworks.plans.bronze import load_bronze, merge_into_bronze
 from basketworks.plans.layers import SILVER
 from basketworks.plans.silver import build_silver, refresh_silver
@@ -110,3 +111,13 @@ def test_layers_are_stored_and_exported_without_shuffling_the_lines(spark, wide_
         exported = dict(collected(storage.export_layers(spark, wide_dir), "stage", "exported_rows"))
     assert exported["bronze"] == exported["silver"] == LINES - 20
     assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
+
+
+def test_only_the_lines_of_changed_orders_are_shuffled_into_baskets(spark, warehouse, wide_lines):
+    merge_into_bronze(warehouse, wide_lines)
+    gold._refresh_baskets(warehouse)
+    merge_into_bronze(warehouse, corrections(wide_lines).withColumn("sub_category", F.lit("New")))
+    with overridden(spark, NO_BROADCASTS), traffic(spark) as seen:
+        items = collected(gold._refresh_baskets(warehouse), "item")
+    assert (len(items), items.count(("New",))) == (LINES - 20, 10)
+    assert 0 < seen.shuffled_rows < LINES / 4
