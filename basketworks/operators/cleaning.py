@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from basketworks.functions.numbers import total
-from basketworks.operators.joins import join_on
 from basketworks.operators.key_filter import KeyFilter
 from basketworks.operators.ordering import first_per_group
 from basketworks.schemas import LINE_KEY
-from basketworks.sources.scratch import measure
 
 # What a missing value stands for.
 DEFAULT_VALUES = {"returned_status": "No", "payment_mode": "Unknown"}
@@ -101,7 +99,7 @@ def dedupe_audit(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
 def key_conflicts(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
     """The keys whose rows disagree, with the columns in which they do.
 
-    Most keys have one row, so the repeated ones are found first, from the key columns alone.
+    Most keys have one row, so the repeated ones are found first, from hashes of the keys alone.
     """
 
     def differs(name: str) -> Column:
@@ -109,8 +107,7 @@ def key_conflicts(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame
         return partly_null | (F.min(name) != F.max(name))
 
     differing = [F.when(differs(name), name) for name in lines.columns if name not in keys]
-    repeated = measure(lines.groupBy(*keys).count().where(F.col("count") > 1))
-    per_key = _versions(join_on(lines, repeated.lookup, keys, "left_semi")).groupBy(*keys)
+    per_key = _versions(KeyFilter.of_repeats(lines, keys).passing(lines)).groupBy(*keys)
     return per_key.agg(
         F.sum("_copies").alias("n_rows"),
         F.count("*").alias("versions"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketworks.models.embeddings import learn_vectors
 from basketworks.models.sub_categories import classify, train_classifier
-from basketworks.operators.cleaning import clean_lines
+from basketworks.operators.cleaning import clean_lines, key_conflicts
 from basketworks.plans import gold
 from basketworks.plans.bronze import load_bronze, merge_into_bronze
 from basketworks.plans.layers import SILVER
@@ -121,3 +121,10 @@ def test_only_the_lines_of_changed_orders_are_shuffled_into_baskets(spark, wareh
         items = collected(gold._refresh_baskets(warehouse), "item")
     assert (len(items), items.count(("New",))) == (LINES - 20, 10)
     assert 0 < seen.shuffled_rows < LINES / 4
+
+
+def test_conflicts_are_found_without_shuffling_the_unique_lines(spark, wide_lines):
+    with overridden(spark, NO_BROADCASTS), traffic(spark) as seen:
+        found = collected(key_conflicts(wide_lines), "versions", "differing_columns")
+    assert found == [(2, "customer_name")] * 20
+    assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
