@@ -18,6 +18,20 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+TASK_BYTES_SETTING = "spark.basketworks.taskBytes"
+DEFAULT_TASK_BYTES = 16 * 1024 * 1024
+
+# Spark's sizes for partitions, each with the share of a task's bytes that it may reach.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 0.2,
+}
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MOST_PARTITIONS = 20_000
+# Order lines take about so many times their stored size in a shuffle.
+_SHUFFLE_GROWTH = 6
+
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and checkpoint folder come from the cluster."""
@@ -25,6 +39,26 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bound_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """Keep tasks small in a session that works on a stored table of the given size.
+
+    Spark sizes tasks by compressed bytes, but order lines are some fifteen times larger once they
+    are sorted or grouped. Frames are planned only when they run, so the settings stay with the
+    session. They are only ever tightened, and not at all for a table that one task can take.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limit = as_bytes(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    if table_bytes <= limit:
+        return
+    for key, share in _TASK_SIZES.items():
+        if as_bytes(spark.conf.get(key)) > share * limit:
+            spark.conf.set(key, int(share * limit))
+    given = spark.conf.get(_FIRST_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(_MOST_PARTITIONS, _SHUFFLE_GROWTH * table_bytes // limit)
+    if needed > int(given):
+        spark.conf.set(_FIRST_PARTITIONS, needed)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.schemas import RETAIL_COLUMNS, RETAIL_SCHEMA
+from basketworks.session import bound_tasks
+from basketworks.sources.files import stored_bytes
 from basketworks.sources.scratch import shared_out
 from basketworks.sources.warehouse import Warehouse
 
@@ -23,8 +25,11 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """All rows of an input table."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """All rows of an input table. Many order lines make the session use smaller tasks."""
+    path = table_path(data_dir, table)
+    if table in (TRANSACTIONS, RESENDS):
+        bound_tasks(spark, stored_bytes(spark, path))
+    return spark.read.parquet(path)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

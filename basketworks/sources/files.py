@@ -39,6 +39,13 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> list[str
     return sorted((entry.getPath().getName() for entry in entries), reverse=True)
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    entries = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
+
 def is_hidden(name: str, is_folder: bool) -> bool:
     """Whether Spark's file sources pass over a file or folder of this name."""
     is_summary = is_folder and name.startswith(("_metadata", "_common_metadata"))

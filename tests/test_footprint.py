@@ -12,8 +12,8 @@ from basketworks.plans import gold
 from basketworks.plans.bronze import load_bronze, merge_into_bronze
 from basketworks.plans.layers import SILVER
 from basketworks.plans.silver import build_silver, refresh_silver
-from basketworks.queries import storage
-from basketworks.session import overridden
+from basketworks.queries import catalog, storage
+from basketworks.session import TASK_BYTES_SETTING, overridden
 from basketworks.sources.dataset import TRANSACTIONS, table_path
 from basketworks.sources.scratch import BROADCAST_SETTING, written
 from tests.support.compare import assert_same_table
@@ -47,6 +47,14 @@ def wide_dir(wide_lines, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session of its own, for whose tasks the wide lines are a large table."""
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, "128k")
+    return session
+
+
 def corrections(lines):
     """Later versions of ten of the wide lines, with a quantity of 77."""
     changed = {"quantity": F.lit(77), "landed_at": F.expr("landed_at + INTERVAL 1 DAY")}
@@ -128,3 +136,10 @@ def test_conflicts_are_found_without_shuffling_the_unique_lines(spark, wide_line
         found = collected(key_conflicts(wide_lines), "versions", "differing_columns")
     assert found == [(2, "customer_name")] * 20
     assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
+
+
+def test_the_brand_rollup_of_a_large_table_runs_in_many_tasks(small_tasks, wide_dir):
+    with traffic(small_tasks) as seen:
+        report = catalog.brand_type_rollup(small_tasks, wide_dir)
+        assert collected(report, "n_lines", "n_orders") == [(LINES - 20, LINES - 21)] * 3
+    assert seen.most_tasks >= 80
