@@ -12,9 +12,9 @@ from basketworks.plans import gold
 from basketworks.plans.bronze import load_bronze, merge_into_bronze
 from basketworks.plans.layers import SILVER
 from basketworks.plans.silver import build_silver, refresh_silver
-from basketworks.queries import catalog, storage
-from basketworks.session import TASK_BYTES_SETTING, overridden
-from basketworks.sources.dataset import TRANSACTIONS, table_path
+from basketworks.queries import catalog, cleaning, storage
+from basketworks.session import TASK_BYTES_SETTING, bound_tasks, overridden
+from basketworks.sources.dataset import TRANSACTIONS, read_transactions, table_path
 from basketworks.sources.scratch import BROADCAST_SETTING, written
 from tests.support.compare import assert_same_table
 from tests.support.running import collected
@@ -143,3 +143,20 @@ def test_the_brand_rollup_of_a_large_table_runs_in_many_tasks(small_tasks, wide_
         report = catalog.brand_type_rollup(small_tasks, wide_dir)
         assert collected(report, "n_lines", "n_orders") == [(LINES - 20, LINES - 21)] * 3
     assert seen.most_tasks >= 80
+
+
+@pytest.mark.parametrize("query", [read_transactions, cleaning.dedupe_by_key])
+def test_no_task_gets_much_of_a_large_table_to_dedupe(small_tasks, wide_dir, query):
+    sizes = query(small_tasks, wide_dir).rdd.glom().map(len).collect()
+    assert sum(sizes) >= LINES - 20 and max(sizes) <= LINES / 20
+
+
+def test_task_sizes_are_only_tightened_and_only_for_large_tables(spark):
+    session, split = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(split, "1m")
+    before = session.conf.getAll
+    bound_tasks(session, 2**20)
+    assert session.conf.getAll == before
+    bound_tasks(session, 2**30)
+    assert session.conf.get(split) == "1m"
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "384"
