@@ -160,3 +160,9 @@ def test_task_sizes_are_only_tightened_and_only_for_large_tables(spark):
     bound_tasks(session, 2**30)
     assert session.conf.get(split) == "1m"
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "384"
+
+
+def test_an_overwrite_by_clean_lines_sorts_only_the_repeated_keys(spark, wide_dir):
+    with traffic(spark) as seen:
+        assert storage.table_overwrite(spark, wide_dir).count() == LINES - 20
+    assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
