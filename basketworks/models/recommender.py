@@ -13,10 +13,12 @@ are purchases, without scoring every product for every customer.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.operators.lookups import join_common_first
 from basketworks.operators.ordering import most_frequent, number_rows, top_per_group
-from basketworks.sources.scratch import Measured, checkpoint, measure
+from basketworks.sources.scratch import Measured, broadcast_limit, checkpoint, measure, tasks_for
 
 _PLACES_PER_ROW = 1_000
+_PLACES_PER_TASK = 500_000
 
 
 def recommend(orders: DataFrame, k: int = 10, prior_purchases: float = 8.0) -> DataFrame:
@@ -59,21 +61,23 @@ def recommend(orders: DataFrame, k: int = 10, prior_purchases: float = 8.0) -> D
     common_lists = customers.frame.withColumns(
         {"first": F.lit(0), "last": F.col("in_all") + (k - 1), "pull": everybody / all_purchases}
     )
-    familiar = (
-        _places(own_lists, "product")
-        .join(owned.lookup, ["customer_id", "product"], "left_anti")
-        .join(products.lookup, "product")
+    popular = _best_sellers(products)
+
+    def candidates(lists: DataFrame, n_lists: int, place: str) -> DataFrame:
+        tasks = tasks_for(orders.sparkSession, owned.rows + k * n_lists, _PLACES_PER_TASK)
+        return join_common_first(_places(lists, place, tasks), popular, products, place)
+
+    familiar = candidates(own_lists, tastes.rows, "product").join(
+        owned.lookup, ["customer_id", "product"], "left_anti"
     )
-    unfamiliar = (
-        _places(common_lists, "overall_place")
-        .join(products.lookup, "overall_place")
-        .join(tastes.lookup, ["customer_id", "category"], "left_anti")
+    unfamiliar = candidates(common_lists, customers.rows, "overall_place").join(
+        tastes.lookup, ["customer_id", "category"], "left_anti"
     )
     score = (F.col("pull") * F.col("buyers")).alias("score")
     scored = familiar.unionByName(unfamiliar).select("customer_id", "product", score)
     order = [F.desc("score"), "product"]
-    best = top_per_group(scored, ["customer_id"], order, k, "suggestion_rank")
-    return best.join(products.lookup, "product").select(
+    best = checkpoint(top_per_group(scored, ["customer_id"], order, k, "suggestion_rank"))
+    return join_common_first(best, popular, products, "product").select(
         "customer_id", "suggestion_rank", "product_name", "score"
     )
 
@@ -94,10 +98,20 @@ def _ranked_products(orders: DataFrame, purchases: DataFrame) -> Measured:
     return number_rows(overall.frame, ["category", "overall_place"], "product")
 
 
-def _places(lists: DataFrame, name: str) -> DataFrame:
+def _best_sellers(products: Measured) -> Measured:
+    """As many of the most bought products as can be broadcast. Nearly every list holds them."""
+    popular, limit = products, broadcast_limit(products.frame.sparkSession)
+    while popular.rows and not popular.fits:
+        room = popular.rows * limit // (2 * popular.size_bytes)
+        popular = measure(popular.frame.where(F.col("overall_place") < room))
+    return popular
+
+
+def _places(lists: DataFrame, name: str, tasks: int) -> DataFrame:
     """A row for each number from a list's first to its last; a long list is shared among tasks."""
     start = F.col("start")
     starts = F.explode(F.sequence("first", "last", F.lit(_PLACES_PER_ROW))).alias("start")
-    pieces = lists.select("customer_id", "pull", "last", starts).repartition("customer_id", "start")
+    pieces = lists.select("customer_id", "pull", "last", starts)
+    dealt = checkpoint(pieces.repartition(tasks, "customer_id", "start"))
     numbers = F.explode(F.sequence(start, F.least("last", start + (_PLACES_PER_ROW - 1))))
-    return checkpoint(pieces, spread=True).select("customer_id", "pull", numbers.alias(name))
+    return dealt.select("customer_id", "pull", numbers.alias(name))

@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from basketworks.sources.scratch import Measured, broadcast_limit, measure
 
 
+def join_common_first(rows: DataFrame, common: Measured, table: Measured, key: str) -> DataFrame:
+    """An inner join with ``table``, of whose rows ``common`` holds those of the common keys.
+
+    ``rows`` should be stored or cheap.
+    """
+    usual = rows.join(common.lookup, key)
+    if common.rows == table.rows:
+        return usual
+    rare = rows.join(common.lookup.select(key), key, "left_anti")
+    return usual.unionByName(rare.join(table.lookup, key))
+
+
 def join_within_groups(
     rows: DataFrame, table: Measured, key: str, group: str, tasks: int, row_bytes: int
 ) -> DataFrame:

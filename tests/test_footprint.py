@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketworks.models.embeddings import learn_vectors
+from basketworks.models.recommender import recommend
 from basketworks.models.sub_categories import classify, train_classifier
 from basketworks.operators.cleaning import clean_lines, key_conflicts
 from basketworks.plans import gold
@@ -166,3 +167,19 @@ def test_an_overwrite_by_clean_lines_sorts_only_the_repeated_keys(spark, wide_di
     with traffic(spark) as seen:
         assert storage.table_overwrite(spark, wide_dir).count() == LINES - 20
     assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
+
+
+def test_best_sellers_are_not_gathered_when_the_catalog_is_large(spark):
+    lines = spark.range(3_000).selectExpr(
+        "string(id div 3) AS customer_id",
+        "string(if(id % 3 = 0, id, -1 - pmod(hash(id), 30))) AS product_name",
+        "'Home' AS category",
+    )
+    expected = sorted(collected(recommend(lines)))
+    with overridden(spark, NO_BROADCASTS | {BROADCAST_SETTING: "10000"}):
+        offers = recommend(lines)
+        with traffic(spark) as seen:
+            assert sorted(collected(offers)) == expected and len(expected) == 10_000
+    assert seen.shuffled_rows < len(expected) / 4
+    with overridden(spark, NO_BROADCASTS | {BROADCAST_SETTING: "700"}):
+        assert sorted(collected(recommend(lines))) == expected
