@@ -10,8 +10,8 @@ from basketworks.models.recommender import recommend
 from basketworks.models.sub_categories import classify, train_classifier
 from basketworks.operators.cleaning import clean_lines, key_conflicts
 from basketworks.plans import gold
-from basketworks.plans.bronze import load_bronze, merge_into_bronze
-from basketworks.plans.layers import SILVER
+from basketworks.plans.bronze import add_by_order_month, load_bronze, merge_into_bronze
+from basketworks.plans.layers import BRONZE, SILVER
 from basketworks.plans.silver import build_silver, refresh_silver
 from basketworks.queries import catalog, cleaning, storage
 from basketworks.session import TASK_BYTES_SETTING, bound_tasks, overridden
@@ -56,6 +56,14 @@ def small_tasks(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def one_shuffle(spark, wide_lines):
+    """The bytes that it takes to shuffle the wide lines once."""
+    with traffic(spark) as seen:
+        written(wide_lines.repartition("order_id"))
+    return seen.shuffled_bytes
+
+
 def corrections(lines):
     """Later versions of ten of the wide lines, with a quantity of 77."""
     changed = {"quantity": F.lit(77), "landed_at": F.expr("landed_at + INTERVAL 1 DAY")}
@@ -183,3 +191,12 @@ def test_best_sellers_are_not_gathered_when_the_catalog_is_large(spark):
     assert seen.shuffled_rows < len(expected) / 4
     with overridden(spark, NO_BROADCASTS | {BROADCAST_SETTING: "700"}):
         assert sorted(collected(recommend(lines))) == expected
+
+
+def test_lines_reach_their_order_month_in_one_shuffle(spark, warehouse, wide_lines, one_shuffle):
+    with traffic(spark) as seen:
+        add_by_order_month(warehouse, wide_lines)
+    assert 0 < seen.shuffled_bytes < 1.3 * one_shuffle
+    with overridden(spark, NO_BROADCASTS):
+        assert add_by_order_month(warehouse, wide_lines) == []
+    assert warehouse.read(BRONZE).count() == LINES - 20
