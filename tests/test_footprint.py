@@ -200,3 +200,12 @@ def test_lines_reach_their_order_month_in_one_shuffle(spark, warehouse, wide_lin
     with overridden(spark, NO_BROADCASTS):
         assert add_by_order_month(warehouse, wide_lines) == []
     assert warehouse.read(BRONZE).count() == LINES - 20
+
+
+def test_a_load_a_merge_and_a_read_shuffle_bronze_once(spark, warehouse, wide_lines, one_shuffle):
+    with overridden(spark, NO_BROADCASTS), traffic(spark) as seen:
+        for delivery in (wide_lines, corrections(wide_lines)):
+            merge_into_bronze(warehouse, delivery)
+        actions = warehouse.read(BRONZE).toArrow()["merge_action"].to_pylist()
+    assert (actions.count("kept"), actions.count("updated")) == (LINES - 30, 10)
+    assert 0 < seen.shuffled_bytes < 1.3 * one_shuffle
