@@ -13,7 +13,7 @@ from basketworks.plans import gold
 from basketworks.plans.bronze import add_by_order_month, load_bronze, merge_into_bronze
 from basketworks.plans.layers import BRONZE, SILVER
 from basketworks.plans.silver import build_silver, refresh_silver
-from basketworks.queries import catalog, cleaning, storage
+from basketworks.queries import catalog, cleaning, mining, storage
 from basketworks.session import TASK_BYTES_SETTING, bound_tasks, overridden
 from basketworks.sources.dataset import TRANSACTIONS, read_transactions, table_path
 from basketworks.sources.scratch import BROADCAST_SETTING, written
@@ -209,3 +209,10 @@ def test_a_load_a_merge_and_a_read_shuffle_bronze_once(spark, warehouse, wide_li
         actions = warehouse.read(BRONZE).toArrow()["merge_action"].to_pylist()
     assert (actions.count("kept"), actions.count("updated")) == (LINES - 30, 10)
     assert 0 < seen.shuffled_bytes < 1.3 * one_shuffle
+
+
+def test_multilevel_baskets_of_a_large_table_are_built_in_many_tasks(spark, small_tasks, wide_dir):
+    with traffic(small_tasks) as seen:
+        rules = mining.multilevel_rules(small_tasks, wide_dir).toArrow()
+    assert seen.most_tasks >= 80
+    assert_same_table(rules, mining.multilevel_rules(spark, wide_dir).toArrow())
