@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketworks.operators import catalog, name_matching
 from basketworks.operators.cleaning import dedupe_by_key
 from basketworks.operators.enrichment import enrich_products
-from basketworks.sources.dataset import read_retail_lines, read_transactions
+from basketworks.sources.dataset import has_many_lines, read_retail_lines, read_transactions
 from basketworks.sources.warehouse import Warehouse
 
 
@@ -31,7 +31,7 @@ def brand_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines are de-duplicated first. Orders and customers are counted once at each level.
     """
-    lines = dedupe_by_key(read_retail_lines(spark, data_dir))
+    lines = dedupe_by_key(read_retail_lines(spark, data_dir), rescan=has_many_lines(spark, data_dir))
     return catalog.brand_type_rollup(enrich_products(lines))
 
 

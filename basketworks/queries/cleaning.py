@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketworks.operators import cleaning
 from basketworks.schemas import LINE_KEY
-from basketworks.sources.dataset import read_retail_lines, read_transactions
+from basketworks.sources.dataset import has_many_lines, read_retail_lines, read_transactions
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys compare exactly, with null equal to null. Of a key's lines, the least by the other
     columns is kept as it is; nothing is summed.
     """
-    return cleaning.dedupe_by_key(read_retail_lines(spark, data_dir))
+    lines = read_retail_lines(spark, data_dir)
+    return cleaning.dedupe_by_key(lines, rescan=has_many_lines(spark, data_dir))
 
 
 def dedupe_audit(spark: SparkSession, data_dir: str) -> DataFrame:

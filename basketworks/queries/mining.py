@@ -16,7 +16,12 @@ from basketworks.operators.cleaning import clean_lines
 from basketworks.operators.itemsets import Itemsets, Thresholds
 from basketworks.operators.rules import BRIEF_RULE_COLUMNS, PAIR_RULE_COLUMNS, rule_table
 from basketworks.schemas import GOLD_COLUMNS, RULE_SIDES
-from basketworks.sources.dataset import landed_before, read_retail_lines, read_transactions
+from basketworks.sources.dataset import (
+    has_many_lines,
+    landed_before,
+    read_retail_lines,
+    read_transactions,
+)
 
 SWEEP_SUPPORTS = (0.005, 0.01, 0.02, 0.05, 0.2)
 SWEEP_CONFIDENCES = (0.05, 0.1, 0.3, 0.6)
@@ -124,7 +129,7 @@ def return_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Here a case is a de-duplicated line, and lift compares with the overall share of returns.
     """
-    found = rule_variants.return_rules(clean_lines(read_retail_lines(spark, data_dir)))
+    found = rule_variants.return_rules(_clean_lines(spark, data_dir))
     return found.withColumn("conditions", F.array_join("conditions", WIDE_SEPARATOR))
 
 
@@ -196,7 +201,7 @@ def bundle_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines are de-duplicated first. An order counts for every set in it, so rows do not add up.
     """
-    bundles = rule_usage.bundle_revenue(clean_lines(read_retail_lines(spark, data_dir)))
+    bundles = rule_usage.bundle_revenue(_clean_lines(spark, data_dir))
     return bundles.withColumn("itemset", itemset_label("itemset"))
 
 
@@ -209,6 +214,10 @@ def cross_sell_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_usage.cross_sell(read_transactions(spark, data_dir))
 
 
+def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_lines(read_retail_lines(spark, data_dir), rescan=has_many_lines(spark, data_dir))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_lines(read_transactions(spark, data_dir))
 

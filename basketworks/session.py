@@ -39,6 +39,11 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of stored order lines one task should take."""
+    return _as_bytes(spark, spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
 def bound_tasks(spark: SparkSession, table_bytes: int) -> None:
     """Keep tasks small in a session that works on a stored table of the given size.
 
@@ -46,12 +51,11 @@ def bound_tasks(spark: SparkSession, table_bytes: int) -> None:
     are sorted or grouped. Frames are planned only when they run, so the settings stay with the
     session. They are only ever tightened, and not at all for a table that one task can take.
     """
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    limit = as_bytes(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    limit = task_bytes(spark)
     if table_bytes <= limit:
         return
     for key, share in _TASK_SIZES.items():
-        if as_bytes(spark.conf.get(key)) > share * limit:
+        if _as_bytes(spark, spark.conf.get(key)) > share * limit:
             spark.conf.set(key, int(share * limit))
     given = spark.conf.get(_FIRST_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
     needed = min(_MOST_PARTITIONS, _SHUFFLE_GROWTH * table_bytes // limit)
@@ -73,3 +77,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _as_bytes(spark: SparkSession, size: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)

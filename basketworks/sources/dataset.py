@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.schemas import RETAIL_COLUMNS, RETAIL_SCHEMA
-from basketworks.session import bound_tasks
+from basketworks.session import bound_tasks, task_bytes
 from basketworks.sources.files import stored_bytes
 from basketworks.sources.scratch import shared_out
 from basketworks.sources.warehouse import Warehouse
@@ -42,6 +42,11 @@ def read_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, data_dir).select(*RETAIL_COLUMNS)
 
 
+def has_many_lines(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the feed is more than one task takes, so that sorting it costs more than a rescan."""
+    return stored_bytes(spark, table_path(data_dir, TRANSACTIONS)) > task_bytes(spark)
+
+
 def read_files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files, shared among the cores, since each one unfolds into many lines."""
     return shared_out(read_table(spark, data_dir, LANDED_FILES))

@@ -160,6 +160,17 @@ def test_no_task_gets_much_of_a_large_table_to_dedupe(small_tasks, wide_dir, que
     assert sum(sizes) >= LINES - 20 and max(sizes) <= LINES / 20
 
 
+@pytest.mark.parametrize(
+    "query",
+    [cleaning.dedupe_by_key, catalog.brand_type_rollup, mining.return_rules, mining.bundle_revenue],
+)
+def test_only_the_repeated_keys_of_a_large_table_are_sorted(spark, small_tasks, wide_dir, query):
+    with traffic(small_tasks) as seen:
+        rows = query(small_tasks, wide_dir).toArrow()
+    assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES
+    assert_same_table(rows, query(spark, wide_dir).toArrow())
+
+
 def test_task_sizes_are_only_tightened_and_only_for_large_tables(spark):
     session, split = spark.newSession(), "spark.sql.files.maxPartitionBytes"
     session.conf.set(split, "1m")
