@@ -222,6 +222,30 @@ def test_a_load_a_merge_and_a_read_shuffle_bronze_once(spark, warehouse, wide_li
     assert 0 < seen.shuffled_bytes < 1.3 * one_shuffle
 
 
+def test_lines_that_lie_by_month_enter_bronze_without_a_shuffle(spark, warehouse, wide_lines):
+    with traffic(spark) as seen:
+        assert merge_into_bronze(warehouse, wide_lines) == LINES - 20
+    assert 0 < seen.shuffled_bytes < ALL_NAMES_BYTES / 4
+    stored = warehouse.read(BRONZE).select(*wide_lines.columns)
+    assert_same_table(stored.toArrow(), clean_lines(wide_lines, ["landed_at"]).toArrow())
+
+
+@pytest.mark.parametrize("month", ["id div 200", "id % 24"])
+def test_a_first_load_makes_few_files_however_its_months_lie(spark, warehouse, month):
+    changed = {
+        "order_id": F.expr("string(if(id % 5 = 0, id div 10 * 10, id))"),
+        "landed_at": F.expr(f"landed_at + make_ym_interval(0, int({month}))"),
+    }
+    numbered = spark.range(0, 4_800, 1, 8).crossJoin(F.broadcast(frame(spark, [line()])))
+    lines = written(numbered.withColumns(changed).drop("id"))
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, ONE_FILE_A_TASK | apart):
+        merge_into_bronze(warehouse, lines)
+    stored = warehouse.read(BRONZE).select(*lines.columns)
+    assert 24 <= len(spark.read.parquet(*warehouse.data_folders(BRONZE)).inputFiles()) <= 2 * 24
+    assert_same_table(stored.toArrow(), clean_lines(lines, ["landed_at"]).toArrow())
+
+
 def test_multilevel_baskets_of_a_large_table_are_built_in_many_tasks(spark, small_tasks, wide_dir):
     with traffic(small_tasks) as seen:
         rules = mining.multilevel_rules(small_tasks, wide_dir).toArrow()
