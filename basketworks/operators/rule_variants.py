@@ -20,12 +20,18 @@ from basketworks.operators.itemsets import (
     frequent_itemsets,
     held_itemsets,
 )
+from basketworks.operators.joins import join_on
 from basketworks.operators.pairs import pairs_in_array
 from basketworks.operators.rules import pair_rules
-from basketworks.sources.scratch import checkpoint, measure
+from basketworks.sources.scratch import Measured, checkpoint, measure, tasks_for
 
 RETURN_CONDITIONS = ("payment_mode", "region", "segment", "sub_category")
 
+# A line unfolds into several items, so tasks that build baskets are sized by lines, not by bytes.
+_LINES_PER_TASK = 200_000
+# A basket with more lines is condensed where they are read.
+_LARGE_BASKET = 1_000
+
 
 def customer_rules(orders: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Pair rules over each customer's whole history.
@@ -71,12 +77,13 @@ def multilevel_rules(orders: DataFrame, thresholds: Thresholds = Thresholds()) -
     lines = orders.select(
         F.col("order_id").alias("basket"),
         F.xxhash64("product_name").alias("product"),
-        *(_condition(name, value).alias(name) for name, value in levels.items()),
-    ).select("basket", "product", F.explode(F.array(*levels)).alias("item"))
-    candidates, n_baskets = candidate_items(lines, thresholds)
+        F.array(*(_condition(name, value) for name, value in levels.items())).alias("items"),
+    )
+    candidates, n_baskets = candidate_items(_unfolded(lines), thresholds)
     sole_product = F.when(F.min("product") == F.max("product"), F.min("product"))
     baskets = checkpoint(
-        lines.join(candidates.lookup, "item", "left_semi")
+        _unfolded(_dealt_by_basket(lines, candidates))
+        .join(candidates.lookup, "item", "left_semi")
         .groupBy("basket", "item")
         .agg(sole_product.alias("sole_product"))
         .groupBy("basket")
@@ -203,6 +210,30 @@ def sampled_itemsets(
     return frequent_itemsets(sample, thresholds)
 
 
+def _unfolded(lines: DataFrame) -> DataFrame:
+    """A row for each of a line's ``items``. A plain ``explode`` would compute them twice."""
+    return lines.select("basket", "product", F.explode_outer("items").alias("item"))
+
+
+def _dealt_by_basket(lines: DataFrame, candidates: Measured) -> DataFrame:
+    """The lines in tasks of bounded size, each basket in one task.
+
+    A large basket keeps only the least and the greatest product of each candidate item, which
+    still tells whether the item has a sole product, and which.
+    """
+    large = measure(lines.groupBy("basket").count().where(F.col("count") > _LARGE_BASKET))
+    condensed = (
+        _unfolded(join_on(lines, large.lookup, ["basket"], "left_semi"))
+        .join(candidates.lookup, "item", "left_semi")
+        .groupBy("basket", "item")
+        .agg(F.array(F.min("product"), F.max("product")).alias("ends"))
+        .select("basket", F.explode("ends").alias("product"), F.array("item").alias("items"))
+    )
+    small = join_on(lines, large.lookup, ["basket"], "left_anti")
+    tasks = tasks_for(lines.sparkSession, lines.count(), _LINES_PER_TASK)
+    return small.unionByName(condensed).repartition(tasks, "basket")
+
+
 def _condition(name: str, value: Column) -> Column:
     """``name=value``, or null for a null value."""
     return F.concat(F.lit(f"{name}="), value)

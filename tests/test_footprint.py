@@ -2,6 +2,7 @@
 
 from unittest.mock import patch
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +10,12 @@ from basketworks.models.embeddings import learn_vectors
 from basketworks.models.recommender import recommend
 from basketworks.models.sub_categories import classify, train_classifier
 from basketworks.operators.cleaning import clean_lines, key_conflicts
+from basketworks.operators.rule_variants import multilevel_rules
 from basketworks.plans import gold
 from basketworks.plans.bronze import add_by_order_month, load_bronze, merge_into_bronze
 from basketworks.plans.layers import BRONZE, SILVER
 from basketworks.plans.silver import build_silver, refresh_silver
-from basketworks.queries import catalog, cleaning, mining, storage
+from basketworks.queries import catalog, cleaning, mining, mining_sql, storage
 from basketworks.session import TASK_BYTES_SETTING, bound_tasks, overridden
 from basketworks.sources.dataset import TRANSACTIONS, read_transactions, table_path
 from basketworks.sources.scratch import BROADCAST_SETTING, written
@@ -251,3 +253,27 @@ def test_multilevel_baskets_of_a_large_table_are_built_in_many_tasks(spark, smal
         rules = mining.multilevel_rules(small_tasks, wide_dir).toArrow()
     assert seen.most_tasks >= 80
     assert_same_table(rules, mining.multilevel_rules(spark, wide_dir).toArrow())
+
+
+@pytest.mark.parametrize("in_huge_orders", [0, 40_000])
+def test_multilevel_lines_are_shuffled_once_and_huge_orders_condensed(spark, in_huge_orders):
+    small = spark.range(0, LINES, 1, 4).selectExpr(
+        "string(id div 40) AS order_id",
+        "concat('Lumo kind', pmod(hash(id), 60)) AS product_name",
+        "string(pmod(hash(id), 30)) AS category",
+        "string(pmod(hash(id), 60)) AS sub_category",
+    )
+    huge = spark.range(0, in_huge_orders, 1, 4).selectExpr(
+        "if(id % 2 = 0, NULL, 'OD-huge')",
+        "if(id % 3 = 0, 'Lumo kind0', concat('Lumo kind', id % 3, ' model', id % 50))",
+        "string(id % 3)",
+        "string(id % 3)",
+    )
+    lines = written(small.union(huge))
+    with traffic(spark) as seen:
+        rules = multilevel_rules(lines)
+    assert 0 < seen.shuffled_rows < 1.5 * LINES
+    database = duckdb.connect().register(TRANSACTIONS, lines.toArrow())
+    expected = database.sql(mining_sql.MULTILEVEL_RULES).to_arrow_table()
+    assert expected.num_rows > 1_000
+    assert_same_table(rules.select(*expected.column_names).toArrow(), expected)
